@@ -1,0 +1,85 @@
+"""What every job needs from Spark: a session, shared scratch space and concurrent actions."""
+
+import tempfile
+import uuid
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+import pyarrow as pa
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from hashmark.sources import files
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+CONCURRENT_ACTIONS = 12
+
+
+def build_session(app_name: str = "hashmark") -> SparkSession:
+    """Start or join a session. The master, sizing and ``spark.checkpoint.dir`` are left to the cluster."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Make a new folder that all executors can reach. It is removed when the application ends."""
+    path = f"{_shared_folder(spark).rstrip('/')}/hashmark-{label}-{uuid.uuid4().hex}"
+    files.make_transient_folder(spark, path)
+    return path
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="hashmark-"))
+    return context.getCheckpointDir()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space and read them back.
+
+    The copy outlives any executor, cuts the lineage, can be read column by column, and gives the
+    planner a measured size in place of an estimate.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark, 'rows')}/data"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """Turn a handful of Python tuples into a DataFrame that needs no Python worker to be read."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def map_concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Submit independent Spark actions side by side, so small ones fill the gaps that large ones leave.
+
+    Every action runs to its end; the first failure is raised after that.
+    """
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in futures]
+
+
+def run_concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``map_concurrently`` for actions that take no argument."""
+    return map_concurrently(spark, lambda action: action(), actions)
