@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.lookups import fits_broadcast
 from hashmark.runtime import materialize
 
 FINGERPRINT = "_fingerprint"
@@ -43,16 +42,17 @@ def repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return materialize(copies.where("count > 1").select(FINGERPRINT))
 
 
+def unrepeated_rows(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> DataFrame:
+    """The rows whose fingerprint is not among ``repeated``, and which therefore have no rival."""
+    return rows.join(repeated, F.expr(f"{fingerprint(keys)} = {FINGERPRINT}"), "left_anti")
+
+
 def least_wide_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``least_rows`` for a wide table in which most keys occur once.
 
-    Only rows that may have a rival are compared in full. The others are neither sorted nor shuffled,
-    and a later projection still prunes their scan. If the repeated keys are too many to broadcast,
-    every row is compared.
+    Only rows that may have a rival are compared in full, once and right away. The others are never
+    sorted by content, and a later projection still prunes their scan.
     """
     repeated = repeated_fingerprints(rows, keys)
-    if not fits_broadcast(repeated):
-        return least_rows(rows, keys)
-    is_repeated = F.expr(f"{fingerprint(keys)} = {FINGERPRINT}")
-    winners = least_rows(rows.join(repeated, is_repeated, "left_semi"), keys)
-    return rows.join(repeated, is_repeated, "left_anti").union(winners)
+    rivals = rows.join(repeated, F.expr(f"{fingerprint(keys)} = {FINGERPRINT}"), "left_semi")
+    return unrepeated_rows(rows, keys, repeated).union(materialize(least_rows(rivals, keys)))

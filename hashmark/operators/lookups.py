@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import quoted
+from hashmark.runtime import estimated_bytes
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size statistic for ``rows`` is within the session's broadcast limit."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
 
 
 def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:

@@ -1,15 +1,15 @@
 """Every silver and gold table by name, read from a warehouse where stored and derived otherwise."""
 
-from collections.abc import Callable, Collection
-from functools import wraps
+from collections.abc import Callable, Collection, Mapping
+from functools import partial, wraps
 from threading import Lock
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators.curation import clean_rows
-from hashmark.operators.lookups import translate
 from hashmark.plans import players, silver, star, teams
+from hashmark.runtime import configure, map_concurrently, materialize, run_concurrently
 from hashmark.sources.feeds import FeedReader, archive
 from hashmark.sources.warehouse import Table, Warehouse
 
@@ -41,8 +41,13 @@ class Model:
     """The football model over some feeds. ``seasons`` limits the gold tables that are derived."""
 
     def __init__(
-        self, feed: FeedReader, stored: dict[str, Table] | None = None, seasons: Collection[int] | None = None
+        self,
+        spark: SparkSession,
+        feed: FeedReader,
+        stored: Mapping[str, Table] | None = None,
+        seasons: Collection[int] | None = None,
     ) -> None:
+        self.spark = configure(spark)
         self.feed = feed
         self.stored = stored or {}
         self.seasons = seasons
@@ -51,11 +56,11 @@ class Model:
 
     def using(self, **tables: Table) -> Self:
         """The same model with some more tables taken from storage."""
-        return type(self)(self.feed, {**self.stored, **tables}, self.seasons)
+        return type(self)(self.spark, self.feed, {**self.stored, **tables}, self.seasons)
 
-    def with_team_ids(self, rows: DataFrame, table: silver.SilverTable) -> DataFrame:
-        """Add a silver table's franchise ids. An unknown abbreviation gives null and keeps its row."""
-        return translate(rows, self.teams, "team_abbr", "team_id", table.team_ids) if table.team_ids else rows
+    def tables(self, *names: str) -> list[DataFrame]:
+        """Several tables at once. Those that take Spark jobs to derive are derived side by side."""
+        return map_concurrently(self.spark, partial(getattr, self), names)
 
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
@@ -64,15 +69,20 @@ class Model:
         return self._frames[name]
 
     def _clean(self, table: silver.SilverTable) -> DataFrame:
-        return self.with_team_ids(clean_rows(self.feed(table.feed), table.spec), table)
+        def clean() -> DataFrame:
+            return clean_rows(self.feed(table.feed), table.spec)
+
+        if not table.team_ids:
+            return clean()
+        return table.with_team_ids(*run_concurrently(self.spark, clean, lambda: self.teams))
 
     @_table()
     def teams(self) -> DataFrame:
-        return self._clean(silver.TEAMS)
+        return materialize(self._clean(silver.TEAMS))
 
     @_table()
     def players(self) -> DataFrame:
-        return self._clean(silver.PLAYERS)
+        return materialize(self._clean(silver.PLAYERS))
 
     @_table()
     def plays(self) -> DataFrame:
@@ -80,7 +90,7 @@ class Model:
 
     @_table()
     def games(self) -> DataFrame:
-        return self._clean(silver.GAMES)
+        return materialize(self._clean(silver.GAMES))
 
     @_table()
     def participation(self) -> DataFrame:
@@ -100,7 +110,7 @@ class Model:
 
     @_table()
     def dim_team(self) -> DataFrame:
-        return star.team_dimension(self.teams, self.fact_play)
+        return materialize(star.team_dimension(*self.tables("teams", "fact_play")))
 
     @_table()
     def dim_player(self) -> DataFrame:
@@ -127,11 +137,12 @@ class Model:
 
     @_table()
     def agg_player_game(self) -> DataFrame:
-        return players.with_labels(players.with_rates(self.player_games), self.dim_player, self.dim_team)
+        totals, dim_player, dim_team = self.tables("player_games", "dim_player", "dim_team")
+        return players.with_labels(players.with_rates(totals), dim_player, dim_team)
 
     @_table()
     def agg_player_season(self) -> DataFrame:
-        return players.with_labels(self.player_seasons, self.dim_player, self.dim_team)
+        return players.with_labels(*self.tables("player_seasons", "dim_player", "dim_team"))
 
     @_table()
     def agg_qb_season(self) -> DataFrame:
@@ -153,35 +164,31 @@ class Model:
     @_table(stored_as="agg_team_game")
     def team_games(self) -> DataFrame:
         """``agg_team_game`` for callers that need neither its rates nor its labels."""
-        return teams.with_outcome(self.team_sides, self.dim_game)
+        return teams.with_outcome(*self.tables("team_sides", "dim_game"))
+
+    @_table(stored_as="agg_team_season")
+    def team_seasons(self) -> DataFrame:
+        """``agg_team_season`` for callers that need neither its rates nor its labels."""
+        return teams.season_totals(self.team_games)
 
     @_table()
     def agg_team_game(self) -> DataFrame:
-        return teams.game_statistics(self.team_games, self.dim_team)
+        return teams.game_statistics(*self.tables("team_games", "dim_team"))
 
     @_table()
     def agg_team_season(self) -> DataFrame:
-        return teams.season_statistics(teams.season_totals(self.team_games), self.dim_team)
-
-
-def stored_model(warehouse: Warehouse, layers: Collection[str] = ("silver", "gold")) -> Model:
-    """The model over a warehouse's bronze history and whichever tables of ``layers`` it holds."""
-    return Model(warehouse.feed, _stored_tables(warehouse, layers))
+        return teams.season_statistics(*self.tables("team_seasons", "dim_team"))
 
 
 def open_feeds(spark: SparkSession, location: str) -> FeedReader:
     """The feeds at ``location``: a warehouse's bronze tables, or a folder of ``<feed>.parquet`` histories."""
-    warehouse = Warehouse(spark, location)
+    warehouse = Warehouse(configure(spark), location)
     return warehouse.feed if warehouse.has_layer("bronze") else archive(spark, location)
 
 
 def open_model(spark: SparkSession, location: str) -> Model:
     """The model over the feeds at ``location``, using any silver and gold tables stored there."""
-    return Model(open_feeds(spark, location), _stored_tables(Warehouse(spark, location), ("silver", "gold")))
-
-
-def _stored_tables(warehouse: Warehouse, layers: Collection[str]) -> dict[str, Table]:
-    names = {"silver": silver.TABLES, "gold": GOLD_TABLES}
-    present = filter(warehouse.has_layer, layers)
-    tables = {name: warehouse.table(layer, name) for layer in present for name in names[layer]}
-    return {name: table for name, table in tables.items() if table.exists()}
+    warehouse = Warehouse(spark, location)
+    layers = {"silver": silver.TABLES, "gold": GOLD_TABLES}
+    tables = {name: warehouse.table(layer, name) for layer in filter(warehouse.has_layer, layers) for name in layers[layer]}
+    return Model(spark, open_feeds(spark, location), {name: table for name, table in tables.items() if table.exists()})

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.parsing import ID_SEPARATOR, clock_seconds, id_set, iso_date, zoned_timestamp
 from hashmark.operators.curation import TableSpec
+from hashmark.operators.lookups import translate
 from hashmark.sources import feeds
 
 KICKOFF_ZONE = "America/New_York"
@@ -102,6 +103,10 @@ class SilverTable:
     def quarantine_name(self) -> str:
         return f"{self.name}_quarantine"
 
+    def with_team_ids(self, rows: DataFrame, teams: DataFrame) -> DataFrame:
+        """Add the franchise ids. An unknown abbreviation gives null and keeps its row."""
+        return translate(rows, teams, "team_abbr", "team_id", self.team_ids)
+
 
 def _parse_play_text(plays: DataFrame) -> DataFrame:
     possession = clock_seconds(F.col("drive_time_of_possession"))

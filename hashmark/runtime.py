@@ -1,4 +1,4 @@
-"""What every job needs from Spark: a session, shared scratch space and concurrent actions."""
+"""What every job needs from Spark: a session, shared scratch space, sizes and concurrent actions."""
 
 import tempfile
 import uuid
@@ -19,18 +19,34 @@ Result = TypeVar("Result")
 
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# These change how plans run, never what they return.
+PLAN_SETTINGS = {
+    # Split a hot join key even when that costs a later step its partitioning.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets methods longer than this, which a fused stage over all play columns is.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 CONCURRENT_ACTIONS = 12
+# Spark gives a scan no more than one task for this many bytes of files.
+LEAST_SPLIT_BYTES = 4 << 20
 
 
 def build_session(app_name: str = "hashmark") -> SparkSession:
     """Start or join a session. The master, sizing and ``spark.checkpoint.dir`` are left to the cluster."""
-    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
+    return configure(SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate())
+
+
+def configure(spark: SparkSession) -> SparkSession:
+    """Apply those of ``PLAN_SETTINGS`` that the session's owner has left unset."""
+    for name, value in PLAN_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -58,11 +74,31 @@ def materialize(rows: DataFrame) -> DataFrame:
     planner a measured size in place of an estimate.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.parquet(path)
+    path = scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``: that of the files for a stored table, and an upper guess after a join."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def spread(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Prepare a partitioned write of rows that come from too few bytes to keep the cores busy.
+
+    Encoding costs far more than reading, so such rows are dealt out by partition first. Larger inputs
+    are left as they are read, and are written without a shuffle.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    paths = rows.inputFiles()
+    if not by or not paths or len(paths) >= cores:
+        return rows
+    size = sum(files.size(spark, path) for path in paths)
+    return rows.repartition(2 * cores, *by) if size < cores * LEAST_SPLIT_BYTES / 2 else rows
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """Turn a handful of Python tuples into a DataFrame that needs no Python worker to be read."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

@@ -1,6 +1,7 @@
 """Small-file access through the session's Hadoop file systems, so any scheme that Spark reads works."""
 
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -15,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file, named by URI as in ``DataFrame.inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The file's text, or the empty string when there is no such file."""
     file_system, location = _locate(spark, path)
