@@ -37,7 +37,7 @@ def refresh_gold(silver: Model, warehouse: Warehouse, seasons: Collection[int] |
     all other seasons are left out, even if they were stored before.
     """
     inputs = {name: table for name, table in silver.stored.items() if name not in GOLD_TABLES}
-    model = Model(silver.feed, inputs, seasons)
+    model = Model(silver.spark, silver.feed, inputs, seasons)
     for stage in GOLD_STAGES:
         model = store_gold(model, warehouse, stage)
     warehouse.publish("gold", GOLD_TABLES)
@@ -60,7 +60,7 @@ def summarize_gold(warehouse: Warehouse) -> DataFrame:
 def gold_refresh(spark: SparkSession, location: str, seasons: Collection[int] | None = None) -> DataFrame:
     """Store and publish the eleven gold tables, and summarize each by season."""
     warehouse = scratch_warehouse(spark)
-    refresh_gold(Model(open_feeds(spark, location)), warehouse, seasons)
+    refresh_gold(Model(spark, open_feeds(spark, location)), warehouse, seasons)
     return summarize_gold(warehouse)
 
 
@@ -71,4 +71,4 @@ def season_scope(spark: SparkSession, location: str, seasons: Collection[int] =
 
 def team_season_as_of(spark: SparkSession, location: str, day: date = date(2026, 9, 29)) -> DataFrame:
     """Team seasons exactly as the warehouse showed them on a past day, before later corrections."""
-    return Model(feeds_as_of(open_feeds(spark, location), day)).agg_team_season.drop(*TEAM_DETAIL)
+    return Model(spark, feeds_as_of(open_feeds(spark, location), day)).agg_team_season.drop(*TEAM_DETAIL)

@@ -63,12 +63,12 @@ def update_players(feeds: FeedReader, warehouse: Warehouse) -> Update:
 
     stale = {season for season in newest | built if season not in newest or newest[season] != built.get(season)}
     if newest.keys() - stale:
-        stale = with_linked_seasons(history, stale | _seasons_with_moved_teams(fact.read(), Model(feeds).teams))
+        stale = with_linked_seasons(history, stale | _seasons_with_moved_teams(fact.read(), Model(warehouse.spark, feeds).teams))
     if stale or not fact.exists():
         _record_snapshots(warehouse, newest, unfinished=stale)
         fact.replace_seasons(model_of_seasons(feeds, stale).fact_play, stale)
 
-    model = store_gold(Model(feeds, {"fact_play": fact}), warehouse, ["dim_team", "dim_player"])
+    model = store_gold(Model(warehouse.spark, feeds, {"fact_play": fact}), warehouse, ["dim_team", "dim_player"])
     outdated = set(stale)
     if settled := newest.keys() - stale:
         outdated |= _seasons_with_old_labels(in_seasons(by_game.read(), settled), model)

@@ -63,10 +63,10 @@ def refresh_silver(
 
     def store(model: Model, table: SilverTable) -> None:
         clean, quarantine = curated[table.name]
-        identified = Curated(model.with_team_ids(clean, table), quarantine)
+        identified = Curated(table.with_team_ids(clean, model.teams) if table.team_ids else clean, quarantine)
         store_curated(warehouse, table.name, identified, table.spec, run, table.partition_by)
 
-    model = Model(feeds)
+    model = Model(spark, feeds)
     for needs_teams in (False, True):
         stage = [table for table in tables if bool(table.team_ids) == needs_teams]
         map_concurrently(spark, partial(store, model), stage)
@@ -151,8 +151,8 @@ def silver_participation(spark: SparkSession, location: str) -> DataFrame:
 
 def curate_table(spark: SparkSession, location: str, table: SilverTable = silver.TRACKING) -> DataFrame:
     """Curate a feed by specification, and show every current row with its ``key_rank`` and ``verdict``."""
-    model = Model(open_feeds(spark, location))
-    spec = replace(table.spec, derive=lambda rows: model.with_team_ids(table.spec.derive(rows), table))
+    model = Model(spark, open_feeds(spark, location))
+    spec = replace(table.spec, derive=lambda rows: table.with_team_ids(table.spec.derive(rows), model.teams))
     clean, quarantine = refresh_table(scratch_warehouse(spark), table.name, model.feed(table.feed), spec)
     rejects = quarantine.withColumnRenamed("quarantine_reason", "verdict")
     return clean.selectExpr("*", "1 AS key_rank", "'clean' AS verdict").unionByName(rejects, allowMissingColumns=True)

@@ -28,4 +28,4 @@ def with_linked_seasons(play_history: DataFrame, seasons: Collection[int]) -> se
 
 def model_of_seasons(feeds: FeedReader, seasons: Collection[int]) -> Model:
     """A model that reads no plays but those of ``seasons``, which must include all linked seasons."""
-    return Model(lambda name: in_seasons(feeds(name), seasons) if name == PLAYS.feed else feeds(name))
+    return Model(feeds(PLAYS.feed).sparkSession, lambda name: in_seasons(feeds(name), seasons) if name == PLAYS.feed else feeds(name))

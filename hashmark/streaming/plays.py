@@ -39,7 +39,7 @@ def maintain_silver_plays(play_stream: DataFrame, team_history: DataFrame, wareh
         # Rejects without a game are ranked against each other across seasons, so all are ranked anew.
         is_rebuilt = F.col("season").isin(*seasons) | F.isnull("game_id")
         curated = curate(feeds(PLAYS.feed).where(is_rebuilt), PLAYS.spec)
-        plays.replace_seasons(Model(feeds).with_team_ids(curated.clean, PLAYS), seasons)
+        plays.replace_seasons(PLAYS.with_team_ids(curated.clean, Model(warehouse.spark, feeds).teams), seasons)
         upsert(quarantine, curated.quarantine, batch_id, lambda old, new: old.where(~is_rebuilt).unionByName(new, True))
 
     _follow_seasons("silver_plays", play_stream, team_history, warehouse, rebuild)
