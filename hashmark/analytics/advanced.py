@@ -46,5 +46,4 @@ def tracking_season(spark: SparkSession, location: str) -> DataFrame:
 
 def charting_season(spark: SparkSession, location: str) -> DataFrame:
     """Hand-charted counts per player season, with rates against the volume counted from the plays."""
-    model = open_model(spark, location)
-    return roll_up_charting(model.charting, model.players, model.player_roles)
+    return roll_up_charting(*open_model(spark, location).tables("charting", "players", "player_roles"))

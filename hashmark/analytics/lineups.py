@@ -11,7 +11,7 @@ from hashmark.functions.parsing import ID_SEPARATOR
 from hashmark.operators.lookups import lookup
 from hashmark.plans.model import Model, open_model
 from hashmark.plans.star import scrimmage_plays
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, run_concurrently
 
 FULL_LINEUP = 11
 FREQUENT_SHARE = 0.05
@@ -29,8 +29,8 @@ PERSONNEL_RESULTS = {
 
 def staffed_plays(model: Model) -> DataFrame:
     """The scrimmage plays whose participation is known, with its columns."""
-    participation = model.participation.drop("season", "ingest_date")
-    return scrimmage_plays(model.fact_play).join(participation, ["game_id", "play_id"])
+    fact, participation = model.tables("fact_play", "participation")
+    return scrimmage_plays(fact).join(participation.drop("season", "ingest_date"), ["game_id", "play_id"])
 
 
 def _appearances(plays: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def common_lineups(participation: DataFrame, least_share: float = FREQUENT_SHARE
     """
     team = ["season", "possession_team"]
     full = participation.where(f"possession_team IS NOT NULL AND n_offense = {FULL_LINEUP}")
-    lineups = materialize(full.groupBy(*team, F.col("offense_players").alias("lineup")).agg(F.count("*").alias("plays")))
+    by_lineup = full.groupBy(*team, F.col("offense_players").alias("lineup"))
+    lineups = materialize(by_lineup.agg(F.count("*").alias("plays")))
     compared = lookup(lineups, lineups.groupBy(team).agg(F.sum("plays").alias("team_plays")), team)
     frequent = compared.where(F.col("plays") / F.col("team_plays") >= least_share)
     return frequent.select(*team, "lineup", "team_plays", "plays")
@@ -100,7 +101,7 @@ def common_lineups(participation: DataFrame, least_share: float = FREQUENT_SHARE
 def snap_counts(spark: SparkSession, location: str) -> DataFrame:
     """How many of the team's scrimmage snaps each player was on the field for, on offense and defense."""
     model = open_model(spark, location)
-    return count_snaps(staffed_plays(model), model.dim_player)
+    return count_snaps(*run_concurrently(spark, lambda: staffed_plays(model), lambda: model.dim_player))
 
 
 def on_off_epa(spark: SparkSession, location: str) -> DataFrame:

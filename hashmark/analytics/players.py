@@ -11,7 +11,7 @@ from hashmark.plans import players
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON
 from hashmark.reports.standing import POOLS
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, run_concurrently
 
 LEADER_CATEGORIES = ("passing_yards", "rushing_yards", "receiving_yards", "total_tds")
 LEADERBOARD_SIZE = 10
@@ -60,9 +60,10 @@ def stints(player_games: DataFrame) -> DataFrame:
     """One row per unbroken run of a player's games with one franchise, numbered from 1."""
     order = ["season", "week", "game_id", "team_id", "season_type", "opponent_team_id"]
     production = {name: players.TOTALS[name] for name in STINT_PRODUCTION}
-    games = materialize(player_games.where("team_id IS NOT NULL").select("player_id", *order, *named(production)))
+    games = player_games.where("team_id IS NOT NULL").select("player_id", *order, *named(production))
 
-    career = in_sequence(games, ["player_id"], order).running(MAX, {"previous": F.struct(*order)}, include_current=False)
+    career = in_sequence(games, ["player_id"], order)
+    career = career.running(MAX, {"previous": F.struct(*order)}, include_current=False)
     has_moved = F.expr("int(previous.team_id IS DISTINCT FROM team_id)")
     numbered = career.running(SUM, {"stint": has_moved}).rows
     spells = numbered.groupBy("player_id", F.col("stint").cast("int").alias("stint"), "team_id")
@@ -125,14 +126,16 @@ def networks(player_games: DataFrame) -> DataFrame:
 def season_leaders(spark: SparkSession, location: str, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Leaderboards per regular season for yards and touchdowns."""
     model = open_model(spark, location)
-    labelled = players.with_labels(leaders(model.player_seasons, size), model.dim_player, model.dim_team)
+    boards, dimensions = run_concurrently(
+        spark, lambda: leaders(model.player_seasons, size), lambda: model.tables("dim_player", "dim_team")
+    )
+    labelled = players.with_labels(boards, *dimensions)
     return labelled.select("season", "category", "player_id", "player_name", "team_abbr", "stat_value", "leader_rank")
 
 
 def player_careers(spark: SparkSession, location: str) -> DataFrame:
     """Career totals and rates of every player."""
-    model = open_model(spark, location)
-    return careers(model.player_games, model.dim_player)
+    return careers(*open_model(spark, location).tables("player_games", "dim_player"))
 
 
 def player_stints(spark: SparkSession, location: str) -> DataFrame:
@@ -142,8 +145,7 @@ def player_stints(spark: SparkSession, location: str) -> DataFrame:
 
 def weekly_qualifiers(spark: SparkSession, location: str) -> DataFrame:
     """Who met the reports' rising volume bar after every week of each regular season."""
-    model = open_model(spark, location)
-    return qualifiers_by_week(model.player_roles, model.team_sides, model.dim_player)
+    return qualifiers_by_week(*open_model(spark, location).tables("player_roles", "team_sides", "dim_player"))
 
 
 def teammate_networks(spark: SparkSession, location: str) -> DataFrame:

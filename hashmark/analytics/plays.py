@@ -5,13 +5,12 @@ from itertools import combinations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import define, named, sums
+from hashmark.functions.expressions import named, sums
 from hashmark.operators.lookups import lookup, translate
 from hashmark.operators.sequences import in_sequence
 from hashmark.plans.model import open_model
 from hashmark.plans.players import RECEIVING
 from hashmark.plans.star import scrimmage_plays
-from hashmark.runtime import materialize
 
 # A drive's outcome is the first of these that any of its plays shows.
 DRIVE_OUTCOMES = {
@@ -83,10 +82,10 @@ def pair_passers(fact: DataFrame, dim_player: DataFrame) -> DataFrame:
     """One row per season, passer and receiver, with the receiver's share of and rank in the passer's targets."""
     passer, receiver = ["season", "passer_player_id"], "receiver_player_id"
     targets = fact.where(f"{RECEIVING.condition} AND passer_player_id IS NOT NULL")
-    pairs = materialize(targets.groupBy(*passer, receiver).agg(*named(PAIRING)))
+    pairs = in_sequence(targets.groupBy(*passer, receiver).agg(*named(PAIRING)), passer, [F.desc("targets"), receiver])
 
-    ranked = in_sequence(pairs, passer, [F.desc("targets"), receiver]).numbered("target_rank").rows
-    shared = lookup(ranked, pairs.groupBy(passer).agg(F.sum("targets").alias("passer_targets")), passer)
+    thrown = pairs.rows.groupBy(passer).agg(F.sum("targets").alias("passer_targets"))
+    shared = lookup(pairs.numbered("target_rank").rows, thrown, passer)
     names = {"passer_player_id": "passer_name", receiver: "receiver_name"}
     labelled = translate(shared, dim_player, "player_id", "player_name", names)
     share = "targets / passer_targets AS passer_share"
@@ -105,5 +104,4 @@ def situational_splits(spark: SparkSession, location: str) -> DataFrame:
 
 def passer_receiver_pairs(spark: SparkSession, location: str) -> DataFrame:
     """Volume and efficiency of every passer and receiver pairing."""
-    model = open_model(spark, location)
-    return pair_passers(model.fact_play, model.dim_player)
+    return pair_passers(*open_model(spark, location).tables("fact_play", "dim_player"))

@@ -9,7 +9,6 @@ from hashmark.operators.sequences import SUM, in_sequence
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON
 from hashmark.plans.teams import SIDES, game_results
-from hashmark.runtime import materialize
 
 RECENT_GAMES = 4
 RECORD = {
@@ -33,7 +32,7 @@ def rolling_form(team_games: DataFrame, recent_games: int = RECENT_GAMES) -> Dat
     team = ["season", "team_id"]
     measures = [f"{side}_{measure}" for side in SIDES for measure in ("epa", "plays")]
     games = team_games.where(f"{REGULAR_SEASON} AND team_id IS NOT NULL")
-    games = materialize(games.select(*team, "week", "game_id", "wins", *measures))
+    games = games.select(*team, "week", "game_id", "wins", *measures)
 
     so_far = {"game_number": F.lit(1), "wins_so_far": F.zeroifnull("wins")}
     so_far.update({f"season_{measure}": F.col(measure) for measure in measures})
@@ -62,7 +61,7 @@ def standings(dim_game: DataFrame, dim_team: DataFrame) -> DataFrame:
     records = results.groupBy(team).agg(*named(RECORD))
     faced = lookup(results, records.select(*team, "win_pct"), {"season": "season", "opponent_team_id": "team_id"})
     totals = faced.groupBy(team).agg(*named(RECORD), F.avg("win_pct").alias("opponent_win_pct"))
-    table = materialize(lookup(totals, dim_team.select("team_id", "team_abbr", "team_division"), ["team_id"]))
+    table = lookup(totals, dim_team.select("team_id", "team_abbr", "team_division"), ["team_id"])
 
     order = [F.desc("win_pct"), F.desc("point_differential"), "team_id"]
     ranked = in_sequence(table, ["season", "team_division"], order).numbered("division_rank").rows
@@ -76,5 +75,4 @@ def team_rolling_form(spark: SparkSession, location: str, recent_games: int = RE
 
 def division_standings(spark: SparkSession, location: str) -> DataFrame:
     """Records, strength of schedule and division rank per franchise, from the schedule's scores."""
-    model = open_model(spark, location)
-    return standings(model.dim_game, model.dim_team)
+    return standings(*open_model(spark, location).tables("dim_game", "dim_team"))

@@ -1,5 +1,6 @@
 """Helpers for definitions that are kept as tables of ``name: SQL expression``."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -31,10 +32,21 @@ def all_hold(conditions: Iterable[str]) -> str:
     return " AND ".join(f"(({condition}) IS TRUE)" for condition in conditions) or "true"
 
 
+def all_present(values: Iterable[str]) -> str:
+    """A condition that is true when none of the given SQL values is null."""
+    return " AND ".join(f"{value} IS NOT NULL" for value in values)
+
+
+def mentions(sql: str, name: str) -> bool:
+    """Whether ``name`` occurs in SQL text as a whole word, in any case."""
+    return bool(re.search(rf"(?<!\w){re.escape(name)}(?!\w)", sql, re.IGNORECASE))
+
+
 def define(rows: DataFrame, definitions: Mapping[str, str]) -> DataFrame:
     """Replace existing columns in place and append new ones, all in a single projection."""
     if not definitions:
         return rows
-    projection = {name: quoted(name) for name in rows.columns}
-    projection.update({name: f"{sql} AS {quoted(name)}" for name, sql in definitions.items()})
-    return rows.selectExpr(*projection.values())
+    defined = {name: f"{sql} AS {quoted(name)}" for name, sql in definitions.items()}
+    if defined.keys().isdisjoint(rows.columns):
+        return rows.selectExpr("*", *defined.values())
+    return rows.selectExpr(*({name: quoted(name) for name in rows.columns} | defined).values())

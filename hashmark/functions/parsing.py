@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 ISO_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 TIME_OF_DAY = r"\A([01]\d|2[0-3]):[0-5]\d\z"
 ID_SEPARATOR = ";"
+# The text between two separators, without the spaces around it.
+LISTED_ID = "[^; ](?:[^;]*[^; ])?"
 
 
 def iso_date(text: Column) -> Column:
@@ -31,5 +33,5 @@ def zoned_timestamp(day: Column, time: Column, zone: str) -> Column:
 
 def id_set(text: Column) -> Column:
     """The distinct, sorted, non-empty ids in a ``;``-separated list. A null list gives an empty array."""
-    ids = F.transform(F.split(F.coalesce(text, F.lit("")), ID_SEPARATOR), lambda part: F.trim(part))
-    return F.sort_array(F.array_distinct(F.array_remove(ids, "")))
+    ids = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LISTED_ID), 0)
+    return F.sort_array(F.array_distinct(ids))

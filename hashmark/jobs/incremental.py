@@ -6,8 +6,9 @@ in them is out of date. Everything else stays unwritten.
 """
 
 import json
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,14 +18,15 @@ from hashmark.jobs.gold import store_gold
 from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import newest_dates
 from hashmark.plans import players
-from hashmark.plans.model import Model, open_feeds
-from hashmark.plans.seasons import model_of_seasons, with_linked_seasons
+from hashmark.plans.model import GOLD_STAGES, Model, open_feeds
+from hashmark.plans.seasons import fact_of_seasons, with_linked_seasons
 from hashmark.plans.silver import PLAYS
-from hashmark.plans.star import in_seasons
+from hashmark.plans.star import in_seasons, team_dimension
+from hashmark.runtime import run_concurrently
 from hashmark.sources.feeds import FeedReader, feeds_as_of
 from hashmark.sources.warehouse import Warehouse, scratch_warehouse
 
-INCREMENTAL_TABLES = ("fact_play", "agg_player_game", "agg_player_season")
+PLAYER_TABLES = ("fact_play", "dim_team", "dim_player", "agg_player_game", "agg_player_season")
 SUMMARY_COLUMNS = """
     season season_type player_id player_name position_group team_id team_abbr games pass_plays carries targets
     scrimmage_yards total_tds total_epa target_share
@@ -52,52 +54,75 @@ def _record_snapshots(warehouse: Warehouse, snapshots: Mapping[int, date], unfin
     warehouse.table("gold", "fact_play").set_note("snapshots", json.dumps(record, default=date.isoformat))
 
 
+def update_gold(feeds: FeedReader, warehouse: Warehouse) -> Update:
+    """``update_players``, and then replace the much smaller other gold tables from what it has stored."""
+    update = update_players(feeds, warehouse)
+    model = Model(warehouse.spark, feeds, warehouse.stored("gold", PLAYER_TABLES))
+    for stage in GOLD_STAGES:
+        model = store_gold(model, warehouse, [name for name in stage if name not in PLAYER_TABLES])
+    return update
+
+
 def update_players(feeds: FeedReader, warehouse: Warehouse) -> Update:
     """Bring ``fact_play``, ``agg_player_game``, ``agg_player_season`` and their dimensions up to date.
 
     Seasons are marked unfinished before they are touched, so a rerun after a stop picks them up again.
     """
-    fact, by_game, by_season = (warehouse.table("gold", name) for name in INCREMENTAL_TABLES)
-    history = feeds(PLAYS.feed)
-    newest, built = dict(newest_dates(history, ["season"]).collect()), stored_snapshots(warehouse)
+    current = Model(warehouse.spark, feeds)
+    newest = dict(newest_dates(feeds(PLAYS.feed), ["season"]).collect())
+    rebuilt, _ = run_concurrently(
+        warehouse.spark,
+        lambda: _update_plays(current, warehouse, newest),
+        lambda: warehouse.table("gold", "dim_player").replace(current.dim_player),
+    )
+    update = Update(rebuilt, _update_aggregates(warehouse, newest, rebuilt))
+    _record_snapshots(warehouse, newest)
+    return update
 
-    stale = {season for season in newest | built if season not in newest or newest[season] != built.get(season)}
-    if newest.keys() - stale:
-        stale = with_linked_seasons(history, stale | _seasons_with_moved_teams(fact.read(), Model(warehouse.spark, feeds).teams))
+
+def _update_plays(current: Model, warehouse: Warehouse, newest: Mapping[int, date]) -> set[int]:
+    """Rewrite the stale seasons of the fact, then the team dimension that depends on it. Returns those seasons."""
+    fact, history, built = warehouse.table("gold", "fact_play"), current.feed(PLAYS.feed), stored_snapshots(warehouse)
+    unchanged = {season for season, day in newest.items() if built.get(season) == day}
+    stale = {*newest, *built} - unchanged
+    if unchanged:
+        stale |= _seasons_with_moved_teams(in_seasons(fact.read(), unchanged), current.teams)
+        stale = with_linked_seasons(history, stale)
     if stale or not fact.exists():
         _record_snapshots(warehouse, newest, unfinished=stale)
-        fact.replace_seasons(model_of_seasons(feeds, stale).fact_play, stale)
-
-    model = store_gold(Model(warehouse.spark, feeds, {"fact_play": fact}), warehouse, ["dim_team", "dim_player"])
-    outdated = set(stale)
-    if settled := newest.keys() - stale:
-        outdated |= _seasons_with_old_labels(in_seasons(by_game.read(), settled), model)
+        fact.replace_seasons(fact_of_seasons(history, current.teams, stale), stale)
+    warehouse.table("gold", "dim_team").replace(team_dimension(current.teams, fact.read()))
+    return stale
+
+
+def _update_aggregates(warehouse: Warehouse, newest: Mapping[int, date], rebuilt: set[int]) -> set[int]:
+    """Rewrite the player aggregates of the ``rebuilt`` seasons and of any with old labels. Returns all of those."""
+    fact, dim_team, dim_player, by_game, by_season = (warehouse.table("gold", name) for name in PLAYER_TABLES)
+    with_labels = partial(players.with_labels, dim_player=dim_player.read(), dim_team=dim_team.read())
+    outdated = set(rebuilt)
+    if others := newest.keys() - rebuilt:
+        outdated |= _seasons_with_old_labels(in_seasons(by_game.read(), others), with_labels)
     if outdated or not by_season.exists():
         _record_snapshots(warehouse, newest, unfinished=outdated)
-        plays = in_seasons(model.fact_play, outdated)
-        by_game.replace_seasons(_finish(players.with_team_volume(players.game_totals(plays), plays), model), outdated)
-        by_season.replace_seasons(_finish(players.season_totals(in_seasons(by_game.read(), outdated)), model), outdated)
-
-    _record_snapshots(warehouse, newest)
-    return Update(stale, outdated)
-
-
-def _finish(totals: DataFrame, model: Model) -> DataFrame:
-    return players.with_labels(players.with_rates(totals), model.dim_player, model.dim_team)
+        plays = in_seasons(fact.read(), outdated)
+        games = players.with_team_volume(players.game_totals(plays), plays)
+        by_game.replace_seasons(with_labels(players.with_rates(games)), outdated)
+        seasons = players.season_totals(in_seasons(by_game.read(), outdated))
+        by_season.replace_seasons(with_labels(players.with_rates(seasons)), outdated)
+    return outdated
 
 
 def _seasons_with_moved_teams(fact: DataFrame, teams: DataFrame) -> set[int]:
-    pairs = ", ".join(f"struct({abbr} AS team_abbr, {team_id} AS stored_id)" for abbr, team_id in PLAYS.team_ids.items())
+    pairs = [f"struct({abbr} AS team_abbr, {team_id} AS stored_id)" for abbr, team_id in PLAYS.team_ids.items()]
     used = fact.select("season", *PLAYS.team_ids, *PLAYS.team_ids.values()).distinct()
-    current = lookup(used.selectExpr("season", f"inline(array({pairs}))"), teams, ["team_abbr"])
+    current = lookup(used.selectExpr("season", f"inline(array({', '.join(pairs)}))"), teams, ["team_abbr"])
     return _seasons_of(current.where("stored_id IS DISTINCT FROM team_id"))
 
 
-def _seasons_with_old_labels(player_games: DataFrame, model: Model) -> set[int]:
+def _seasons_with_old_labels(player_games: DataFrame, with_labels: Callable[[DataFrame], DataFrame]) -> set[int]:
     labels = F.struct(*players.PLAYER_LABELS, "team_abbr")
     used = player_games.select("season", "player_id", "team_id", labels.alias("stored_labels")).distinct()
-    current = players.with_labels(used, model.dim_player, model.dim_team)
-    return _seasons_of(current.where(labels != F.col("stored_labels")))
+    return _seasons_of(with_labels(used).where(labels != F.col("stored_labels")))
 
 
 def _seasons_of(rows: DataFrame) -> set[int]:

@@ -24,7 +24,7 @@ from hashmark.operators.snapshots import SNAPSHOT_DATE, newest_snapshot
 from hashmark.plans.model import open_feeds
 from hashmark.runtime import literal_table, map_concurrently, scratch_folder
 from hashmark.sources.feeds import FEEDS, SCHEDULED_FEEDS, Feed, FeedReader, list_snapshots
-from hashmark.sources.raw import DEFAULT_PREFIX, RawStore
+from hashmark.sources.raw import RawStore
 
 log = logging.getLogger(__name__)
 
@@ -92,6 +92,11 @@ def _entries(text: str) -> list[str]:
     return list(dict.fromkeys(filter(None, map(str.strip, text.split(",")))))
 
 
+def today() -> date:
+    """The date in UTC, so that a snapshot's date does not depend on where the job runs."""
+    return datetime.now(UTC).date()
+
+
 def season_on(day: date) -> int:
     """The latest season to have opened by ``day``: that is on the Thursday after September's first Monday."""
     september = date(day.year, 9, 1)
@@ -111,7 +116,7 @@ def land(
     Datasets land side by side and independently. If any fails, ``LandingError`` is raised once the
     others are done. Landing again on the same date replaces that date's snapshots.
     """
-    run_date = run_date or datetime.now(UTC).date()
+    run_date = run_date or today()
     current_season = current_season or season_on(run_date)
 
     def land_dataset(name: str) -> Outcome:
@@ -158,7 +163,8 @@ def audit(spark: SparkSession, source: FeedReader, requests: Sequence[Request],
 
     pulled = sorted({dataset for _, dataset, _, _, status in expected if status is None})
     scope = ["dataset", "stat_type", "season"]
-    offered = list_snapshots(spark, source, pulled).groupBy(scope).agg(F.max_by("row_count", SNAPSHOT_DATE).alias("size"))
+    snapshots = list_snapshots(spark, source, pulled)
+    offered = snapshots.groupBy(scope).agg(F.max_by("row_count", SNAPSHOT_DATE).alias("size"))
     schema = "request_id int, dataset string, stat_type string, season int, unpulled string"
     sized = lookup(literal_table(spark, expected, schema), offered, scope, nulls_match=True)
     totals = sized.groupBy("request_id", "dataset", "unpulled").agg(
@@ -169,7 +175,7 @@ def audit(spark: SparkSession, source: FeedReader, requests: Sequence[Request],
 
 
 def _land_into_scratch(spark: SparkSession, location: str, request: Request, run_date: date) -> DataFrame:
-    raw = RawStore(spark, scratch_folder(spark, "lake"), DEFAULT_PREFIX)
+    raw = RawStore(spark, scratch_folder(spark, "lake"))
     land(open_feeds(spark, location), raw, request, run_date)
     return raw.inventory()
 

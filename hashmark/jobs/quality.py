@@ -32,7 +32,6 @@ def record_warnings(warehouse: Warehouse, run: int, name: str, rows: DataFrame,
 
 def warning_metrics(spark: SparkSession, location: str) -> DataFrame:
     """How many clean plays and games of each season break each warn-only rule."""
-    model = open_model(spark, location)
-    watched = [table for table in silver.CORE_TABLES if table.spec.warnings]
-    counts = [count_warnings(table.name, getattr(model, table.name), table.spec.warnings) for table in watched]
-    return reduce(DataFrame.union, counts)
+    watched = {table.name: table.spec.warnings for table in silver.CORE_TABLES if table.spec.warnings}
+    tables = open_model(spark, location).tables(*watched)
+    return reduce(DataFrame.union, map(count_warnings, watched, tables, watched.values()))

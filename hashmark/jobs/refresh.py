@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from hashmark.jobs.gold import refresh_gold
 from hashmark.jobs.silver import refresh_silver
-from hashmark.plans.model import GOLD_TABLES, Model
-from hashmark.plans.silver import CORE_TABLES, SilverTable
+from hashmark.plans.model import GOLD_TABLES
+from hashmark.plans.silver import CORE_TABLES, SilverTable, stored_names
 from hashmark.runtime import literal_table, map_concurrently
 from hashmark.sources.feeds import BRONZE_TABLES
 from hashmark.sources.raw import RawStore
@@ -27,24 +27,20 @@ def refresh_warehouse(
     warehouse: Warehouse,
     seasons: Collection[int] | None = None,
     silver_tables: Sequence[SilverTable] = CORE_TABLES,
-) -> Model:
+) -> int:
     """Load new snapshots into bronze, then replace silver from stored bronze and gold from stored silver.
 
     A stage that fails raises before the next one starts. Every stage can be repeated, so the way to
-    recover from a stop is to run again.
+    recover from a stop is to run again. Returns the run's number in the ``run_log``.
     """
     run = warehouse.start_run()
     ingest(raw, warehouse, run)
-    model = refresh_gold(refresh_silver(warehouse.feed, warehouse, silver_tables, run), warehouse, seasons)
+    refresh_gold(refresh_silver(warehouse.feed, warehouse, silver_tables, run), warehouse, seasons)
 
-    layers = {
-        "bronze": BRONZE_TABLES,
-        "silver": [name for table in silver_tables for name in (table.name, table.quarantine_name)],
-        "gold": GOLD_TABLES,
-    }
+    layers = {"bronze": BRONZE_TABLES, "silver": stored_names(silver_tables), "gold": GOLD_TABLES}
     counts = _count_rows(warehouse, [(layer, name) for layer, names in layers.items() for name in names])
     run_log(warehouse).replace_partitions(counts.select(F.lit(run).alias("run_number"), "*"), ["run_number"])
-    return model
+    return run
 
 
 def _count_rows(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> DataFrame:

@@ -5,7 +5,6 @@ that the source has deleted.
 """
 
 from collections.abc import Sequence
-from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,20 +56,25 @@ def refresh_silver(
 
     Teams are stored before the tables that take franchise ids from them.
     """
-    spark = warehouse.spark
     run = run or warehouse.start_run()
-    curated = dict(map_concurrently(spark, lambda table: (table.name, curate(feeds(table.feed), table.spec)), tables))
-
-    def store(model: Model, table: SilverTable) -> None:
-        clean, quarantine = curated[table.name]
-        identified = Curated(table.with_team_ids(clean, model.teams) if table.team_ids else clean, quarantine)
-        store_curated(warehouse, table.name, identified, table.spec, run, table.partition_by)
-
-    model = Model(spark, feeds)
-    for needs_teams in (False, True):
-        stage = [table for table in tables if bool(table.team_ids) == needs_teams]
-        map_concurrently(spark, partial(store, model), stage)
-        model = model.using(**{table.name: warehouse.table("silver", table.name) for table in stage})
+    model = Model(warehouse.spark, feeds, {table.name: warehouse.table("silver", table.name) for table in tables})
+    others = [table for table in tables if table is not silver.TEAMS]
+
+    def split(table: SilverTable) -> Curated:
+        return curate(feeds(table.feed), table.spec)
+
+    def refresh_teams() -> DataFrame | None:
+        if silver.TEAMS in tables:
+            store_curated(warehouse, silver.TEAMS.name, split(silver.TEAMS), silver.TEAMS.spec, run)
+        return model.teams if any(table.team_ids for table in others) else None
+
+    def store(table: SilverTable, curated: Curated) -> None:
+        if table.team_ids:
+            curated = curated._replace(clean=table.with_team_ids(curated.clean, teams))
+        store_curated(warehouse, table.name, curated, table.spec, run, table.partition_by)
+
+    teams, *splits = run_concurrently(model.spark, refresh_teams, *(partial(split, table) for table in others))
+    run_concurrently(model.spark, *(partial(store, *pair) for pair in zip(others, splits, strict=True)))
     return model
 
 
@@ -110,6 +114,12 @@ def _refresh_into_scratch(spark: SparkSession, location: str, table: SilverTable
     return getattr(model, table.name)
 
 
+def _quarantine_into_scratch(spark: SparkSession, location: str, table: SilverTable) -> DataFrame:
+    quarantine = scratch_warehouse(spark).table("silver", table.quarantine_name)
+    quarantine.replace(curate(open_feeds(spark, location)(table.feed), table.spec).quarantine)
+    return quarantine.read()
+
+
 def silver_refresh(spark: SparkSession, location: str) -> DataFrame:
     """Store the four core tables and their quarantines, and account for every row of the newest snapshots."""
     feeds, warehouse = open_feeds(spark, location), scratch_warehouse(spark)
@@ -124,9 +134,23 @@ def silver_plays(spark: SparkSession, location: str) -> DataFrame:
 
 def silver_plays_quarantine(spark: SparkSession, location: str) -> DataFrame:
     """The rejected plays of the newest snapshots, uncast, each with its reason."""
-    quarantine = scratch_warehouse(spark).table("silver", silver.PLAYS.quarantine_name)
-    quarantine.replace(curate(open_feeds(spark, location)(silver.PLAYS.feed), silver.PLAYS.spec).quarantine)
-    return quarantine.read().select(*silver.MAIN_PLAY_COLUMNS, "key_rank", "quarantine_reason")
+    rejects = _quarantine_into_scratch(spark, location, silver.PLAYS)
+    return rejects.select(*silver.MAIN_PLAY_COLUMNS, "key_rank", "quarantine_reason")
+
+
+def silver_games_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The rejected games of the newest snapshots, with dates and times as sent, each with its reason."""
+    return _quarantine_into_scratch(spark, location, silver.GAMES)
+
+
+def silver_players_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The newest snapshot's player rows that have no id or lost to another copy."""
+    return _quarantine_into_scratch(spark, location, silver.PLAYERS)
+
+
+def silver_teams_quarantine(spark: SparkSession, location: str) -> DataFrame:
+    """The newest snapshot's team rows that have no abbreviation or lost to another copy."""
+    return _quarantine_into_scratch(spark, location, silver.TEAMS)
 
 
 def silver_games(spark: SparkSession, location: str) -> DataFrame:
@@ -151,8 +175,8 @@ def silver_participation(spark: SparkSession, location: str) -> DataFrame:
 
 def curate_table(spark: SparkSession, location: str, table: SilverTable = silver.TRACKING) -> DataFrame:
     """Curate a feed by specification, and show every current row with its ``key_rank`` and ``verdict``."""
-    model = Model(spark, open_feeds(spark, location))
-    spec = replace(table.spec, derive=lambda rows: table.with_team_ids(table.spec.derive(rows), model.teams))
-    clean, quarantine = refresh_table(scratch_warehouse(spark), table.name, model.feed(table.feed), spec)
+    warehouse = scratch_warehouse(spark)
+    refresh_silver(open_feeds(spark, location), warehouse, [table])
+    clean, quarantine = read_curated(warehouse, table.name)
     rejects = quarantine.withColumnRenamed("quarantine_reason", "verdict")
     return clean.selectExpr("*", "1 AS key_rank", "'clean' AS verdict").unionByName(rejects, allowMissingColumns=True)

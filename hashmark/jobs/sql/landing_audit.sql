@@ -1,6 +1,7 @@
 -- uses: feed_branches, known_snapshots
 WITH offered AS (
-    SELECT dataset, table_name, last_season, unnest(coalesce(generate_series(first_season, last_season), [NULL])) AS season
+    SELECT dataset, table_name, last_season,
+           unnest(coalesce(generate_series(first_season, last_season), [NULL])) AS season
     FROM feed_branches
 ), asked AS (
     SELECT 1 AS request_id, *, season = last_season AS wanted FROM offered WHERE dataset <> 'participation'

@@ -5,8 +5,8 @@ WITH current AS (
     SELECT * REPLACE (try_cast(trunc(play_id) AS BIGINT) AS play_id), row_number() OVER () AS position FROM current
 ), listed AS (
     SELECT * EXCLUDE (position),
-           list_sort(list_distinct([nullif(trim(id, ' '), '') FOR id IN string_split(offense_players, ';')])) AS offense,
-           list_sort(list_distinct([nullif(trim(id, ' '), '') FOR id IN string_split(defense_players, ';')])) AS defense
+           list_sort(list_distinct([nullif(trim(id, ' '), '') FOR id IN split(offense_players, ';')])) AS offense,
+           list_sort(list_distinct([nullif(trim(id, ' '), '') FOR id IN split(defense_players, ';')])) AS defense
     FROM sorted
     WHERE game_id IS NOT NULL AND play_id IS NOT NULL
     QUALIFY position = min(position) OVER (PARTITION BY game_id, play_id)

@@ -7,10 +7,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import named
+from hashmark.functions.expressions import named, quoted
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON
-from hashmark.runtime import map_concurrently, materialize
+from hashmark.runtime import map_concurrently, materialize_measured
 
 STYLES = 5
 LEAST_TARGETS = 10
@@ -24,17 +24,17 @@ STYLE_FEATURES = {
 SEEDS = range(4)
 
 
-def cluster(rows: DataFrame, features: Sequence[str], clusters: int, name: str) -> DataFrame:
+def cluster(rows: DataFrame, features: Sequence[str], clusters: int, label: str) -> DataFrame:
     """Add a cluster number from 0, by Euclidean distance between features scaled to mean 0 and variance 1."""
-    rows = materialize(rows)
-    moments = rows.agg(*(F.struct(F.avg(feature), F.stddev_pop(feature)) for feature in features)).first()
-    if moments[0][0] is None:
-        return rows.withColumn(name, F.lit(0))
-    scaled = [(F.col(feature) - mean) / (spread or 1.0) for feature, (mean, spread) in zip(features, moments, strict=True)]
+    moments = {name: f"struct(avg({quoted(name)}) AS mean, stddev_pop({quoted(name)}) AS spread)" for name in features}
+    rows, measured = materialize_measured(rows, moments)
+    if measured[features[0]].mean is None:
+        return rows.withColumn(label, F.lit(0))
+    scaled = [(F.col(quoted(name)) - measured[name].mean) / (measured[name].spread or 1.0) for name in features]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol=name).fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol=label).fit(points)
 
     best = min(map_concurrently(rows.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
     return best.transform(points).drop("features")

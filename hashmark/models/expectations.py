@@ -17,7 +17,7 @@ from hashmark.functions.expressions import define
 from hashmark.operators.lookups import lookup
 from hashmark.operators.sequences import MIN, in_sequence
 from hashmark.plans.model import open_model
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize_measured
 
 PLAY = ("game_id", "play_id", "season")
 KNOWN_SITUATION = """
@@ -114,11 +114,11 @@ def fit_and_score(plays: DataFrame, model: Expectation, keep: Sequence[str] = ()
         least, greatest, usual = INPUT_RANGES[name]
         inputs.append(f"least(greatest(coalesce({name}, {usual}), {least}), {greatest}) AS {name}")
     shown = [*PLAY, *keep, model.label]
-    rows = materialize(plays.selectExpr(*shown, *inputs))
+    span = {"first": "min(season)", "last": "max(season)"}
+    rows, seasons = materialize_measured(plays.selectExpr(*shown, *inputs), span)
 
-    first_season, last_season = rows.agg(F.min("season"), F.max("season")).first()
-    is_holdout = F.col("season").eqNullSafe(last_season)
-    estimate = "double(NULL)" if first_season == last_season else _fit(rows.where(~is_holdout), model)
+    is_holdout = F.col("season").eqNullSafe(seasons["last"])
+    estimate = "double(NULL)" if seasons["first"] == seasons["last"] else _fit(rows.where(~is_holdout), model)
     return rows.select(*shown, is_holdout.alias("is_holdout"), F.expr(estimate).alias(model.estimate))
 
 
@@ -144,9 +144,8 @@ def with_next_score(fact: DataFrame) -> DataFrame:
     score = f"if(({POINTS}) IS NULL OR {SCORER} IS NULL, NULL, struct(play_id, {POINTS} AS points, {SCORER} AS scorer))"
     wanted = f"{KNOWN_SITUATION} AND posteam IS NOT NULL AS wanted"
     plays = fact.selectExpr(*PLAY, *EXPECTED_POINTS.inputs, "posteam", half, f"{score} AS score", wanted)
-    plays = materialize(plays.where("wanted OR score IS NOT NULL"))
 
-    backwards = in_sequence(plays, ["game_id", "half"], [F.desc("play_id")])
+    backwards = in_sequence(plays.where("wanted OR score IS NOT NULL"), ["game_id", "half"], [F.desc("play_id")])
     scored = backwards.running(MIN, {"upcoming": F.col("score")}).rows.where("wanted")
     return define(scored, {"next_score": "coalesce(if(upcoming.scorer = posteam, 1, -1) * upcoming.points, 0)"})
 
@@ -160,13 +159,13 @@ def with_game_outcome(fact: DataFrame, dim_game: DataFrame) -> DataFrame:
         "if(home_score > away_score, home_team_id, away_team_id) AS winner",
         "spread_line AS home_spread",
     )
-    plays = lookup(fact.where(KNOWN_SITUATION), decided, ["game_id"], "inner").where("posteam_team_id IN (host, visitor)")
+    plays = lookup(fact.where(KNOWN_SITUATION), decided, ["game_id"], "inner")
     own_view = {
         "won": "int(posteam_team_id <=> winner)",
         "is_home": "int(posteam_team_id <=> host)",
         "own_spread": "if(posteam_team_id = host, home_spread, -home_spread)",
     }
-    return define(plays, own_view)
+    return define(plays.where("posteam_team_id IN (host, visitor)"), own_view)
 
 
 def expected_points_model(spark: SparkSession, location: str) -> DataFrame:
@@ -176,8 +175,8 @@ def expected_points_model(spark: SparkSession, location: str) -> DataFrame:
 
 def win_probability_model(spark: SparkSession, location: str) -> DataFrame:
     """The offense's chance of winning before each play: always a valid probability, unlike the source's."""
-    model = open_model(spark, location)
-    return fit_and_score(with_game_outcome(model.fact_play, model.dim_game), WIN_PROBABILITY)
+    fact, dim_game = open_model(spark, location).tables("fact_play", "dim_game")
+    return fit_and_score(with_game_outcome(fact, dim_game), WIN_PROBABILITY)
 
 
 def completion_model(spark: SparkSession, location: str) -> DataFrame:

@@ -22,20 +22,24 @@ def player_effects(plays: DataFrame, penalty: float = PENALTY, tolerance: float
 
     Plays with the same two lineups are fitted as one weighted observation.
     """
-    usable = plays.where(is_finite("epa")).selectExpr("season", "offense_players AS off", "defense_players AS def", "epa")
-    totals = usable.dropna().groupBy("season", "off", "def").agg(*named({"weight": "count(*)", "epa": "sum(epa)"}))
-    lineups = materialize(totals.withColumn("observation", F.monotonically_increasing_id()))
+    sides = plays.selectExpr("season", "offense_players AS off", "defense_players AS def", "epa")
+    matchups = sides.where(is_finite("epa")).dropna().groupBy("season", "off", "def")
+    lineups = _numbered(matchups.agg(*named({"weight": "count(*)", "epa": "sum(epa)"})), "observation")
     means = lineups.groupBy("season").agg(F.expr("sum(epa) / sum(weight) AS mean_epa"))
-    targets = lookup(lineups, means, ["season"]).selectExpr("observation", "weight", "epa / weight - mean_epa AS target")
 
-    units = lineups.unpivot(["observation", "season", "weight"], ["off", "def"], "side", "lineup")
+    units = lineups.unpivot(["observation", "season", "weight", "epa"], ["off", "def"], "side", "lineup")
     listed = units.withColumn("player_id", F.explode(F.split("lineup", ID_SEPARATOR)))
     counted = listed.groupBy(*PLAYER).agg(F.sum("weight").alias("plays"))
-    players = materialize(counted.withColumn("feature", F.monotonically_increasing_id()))
-    memberships = lookup(listed, players, PLAYER).select("observation", "feature")
+    players = _numbered(lookup(counted, means, ["season"]), "feature")
 
-    effects = fit_ridge(materialize(targets), materialize(memberships), penalty, tolerance)
-    return players.join(effects, "feature").drop("feature")
+    target = "epa / weight - mean_epa AS target"
+    memberships = lookup(listed, players, PLAYER).selectExpr("observation", "feature", "weight", target)
+    return players.join(fit_ridge(memberships, penalty, tolerance), "feature").select(*PLAYER, "plays", "effect")
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Give each row a unique number. The rows are stored with it, so that a retried task cannot renumber them."""
+    return materialize(rows.withColumn(name, F.monotonically_increasing_id()))
 
 
 def adjusted_plus_minus(spark: SparkSession, location: str, penalty: float = PENALTY) -> DataFrame:

@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import named, sums
 from hashmark.functions.numeric import is_finite
-from hashmark.operators.lookups import broadcast_if_small, lookup
+from hashmark.operators.lookups import lookup
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON, scrimmage_plays
 from hashmark.plans.teams import game_results
-from hashmark.runtime import literal_table, materialize
+from hashmark.runtime import broadcast_if_small, cached, literal_table, materialize, materialize_measured
+
+TEAM = ("season", "team_id")
 
 ADJUSTMENT_SWEEPS = 20
 # An effect is shrunk as if the team had also had this many perfectly average plays.
 PRIOR_PLAYS = 100
-SWEEPS_PER_CHECKPOINT = 2
+SWEEPS_PER_CHECKPOINT = 4
 
 STARTING_RATING = 1500.0
 RATING_SCALE = 400
@@ -38,29 +40,29 @@ def adjust_for_opponents(fact: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) -> Da
     sides = plays.selectExpr("season", "posteam_team_id AS off", "defteam_team_id AS def", "epa").dropna()
     totals = materialize(sides.groupBy("season", "off", "def").agg(*named({"plays": "count(*)", "epa": "sum(epa)"})))
     means = totals.groupBy("season").agg(F.expr("sum(epa) / sum(plays) AS mean_epa"))
-    matchups = materialize(lookup(totals, means, ["season"]).selectExpr("*", "epa - plays * mean_epa AS surplus"))
-    teams = matchups.selectExpr("season", "explode(array(off, def))").distinct().count()
+    surplus = lookup(totals, means, ["season"]).selectExpr("*", "epa - plays * mean_epa AS surplus")
+    team_count = totals.selectExpr("season", "explode(array(off, def))").distinct().count()
 
     def refit(side: str, other_side: str, opponents: DataFrame) -> DataFrame:
-        known = broadcast_if_small(opponents.select("season", "team_id", "effect"), teams)
+        known = broadcast_if_small(opponents.select(*TEAM, "effect"), team_count)
         faced = lookup(matchups, known, {"season": "season", other_side: "team_id"})
         effect = f"sum(surplus - plays * coalesce(effect, 0)) / (sum(plays) + {PRIOR_PLAYS})"
         by_team = faced.groupBy("season", F.col(side).alias("team_id"))
         return by_team.agg(*named({"plays": "sum(plays)", "effect": effect}))
 
     defenses = literal_table(fact.sparkSession, [], "season int, team_id string, effect double")
-    for remaining in reversed(range(sweeps)):
-        offenses = refit("off", "def", defenses)
-        if remaining % SWEEPS_PER_CHECKPOINT == 0:
-            offenses = materialize(offenses)
-        defenses = refit("def", "off", offenses)
-
-    team = ["season", "team_id"]
-    both = offenses.toDF(*team, "off_plays", "off_effect").unionByName(
-        defenses.toDF(*team, "def_plays", "def_effect"), allowMissingColumns=True
+    with cached(materialize(surplus)) as matchups:
+        for remaining in reversed(range(sweeps)):
+            offenses = refit("off", "def", defenses)
+            if remaining % SWEEPS_PER_CHECKPOINT == 0:
+                offenses = materialize(offenses)
+            defenses = refit("def", "off", offenses)
+
+    both = offenses.toDF(*TEAM, "off_plays", "off_effect").unionByName(
+        defenses.toDF(*TEAM, "def_plays", "def_effect"), allowMissingColumns=True
     )
-    merged = both.fillna(0).groupBy(team).agg(*named(sums(both.columns[len(team) :])))
-    return lookup(merged, means, ["season"]).select(*team, "off_plays", "def_plays", "mean_epa", "off_effect", "def_effect")
+    merged = lookup(both.fillna(0).groupBy(*TEAM).agg(*named(sums(both.columns[len(TEAM) :]))), means, ["season"])
+    return merged.select(*TEAM, "off_plays", "def_plays", "mean_epa", "off_effect", "def_effect")
 
 
 def rate_by_week(dim_game: DataFrame, step: float = RATING_STEP) -> DataFrame:
@@ -68,33 +70,31 @@ def rate_by_week(dim_game: DataFrame, step: float = RATING_STEP) -> DataFrame:
 
     All games of a week are judged by the ratings from before it, so their order does not matter.
     """
-    results = game_results(dim_game).where("team_id != opponent_team_id")
-    results = materialize(results.select("season", "week", "team_id", "opponent_team_id", "score").sortWithinPartitions("week"))
-    weeks = sorted(row.week for row in results.select("week").distinct().collect())
+    games = game_results(dim_game).where("team_id != opponent_team_id").sortWithinPartitions("week")
+    results, calendar = materialize_measured(games, {"weeks": "sort_array(collect_set(week))"})
 
     columns = "season int, week int, team_id string, games long, rating_before double, rating_after double"
     standings = [literal_table(dim_game.sparkSession, [], columns)]
-    for week in weeks:
-        standings.append(materialize(_play_week(standings[-1], results.where(F.col("week") == week), week, step)))
+    for week in calendar["weeks"]:
+        standings.append(materialize(_play_week(standings[-1], results.where(f"week = {week}"), week, step)))
     return reduce(DataFrame.union, standings).where("games > 0")
 
 
 def _play_week(standing: DataFrame, results: DataFrame, week: int, step: float) -> DataFrame:
     """The ratings of all teams so far after one more week; idle teams have no ``games``."""
-    team = ["season", "team_id"]
-    ratings = standing.selectExpr(*team, "rating_after AS rating")
-    rated = lookup(results, ratings, team)
-    rated = lookup(rated, ratings.toDF("season", "opponent_team_id", "opposition"), ["season", "opponent_team_id"])
-    expected = f"1 / (1 + pow(10, (opposition - rating) / {RATING_SCALE}))"
-    surprises = rated.fillna(STARTING_RATING, ["rating", "opposition"]).selectExpr(
-        *team, "rating", f"score - {expected} AS surprise"
-    )
-    entries = surprises.union(ratings.selectExpr("*", "NULL"))
-    return entries.groupBy("season", F.lit(week).alias("week"), "team_id").agg(
-        F.count("surprise").alias("games"),
-        F.max("rating").alias("rating_before"),
-        (F.max("rating") + step * F.zeroifnull(F.avg("surprise"))).alias("rating_after"),
-    )
+    ratings = standing.selectExpr(*TEAM, "rating_after AS rating")
+    opposition = ratings.toDF("season", "opponent_team_id", "opposition")
+    rated = lookup(lookup(results, ratings, TEAM), opposition, ["season", "opponent_team_id"])
+    own, other = (f"coalesce({rating}, {STARTING_RATING}D)" for rating in ("rating", "opposition"))
+    expected = f"1 / (1 + pow(10, ({other} - {own}) / {RATING_SCALE}))"
+    surprises = rated.selectExpr(*TEAM, f"{own} AS rating", f"score - {expected} AS surprise")
+    update = {
+        "games": "count(surprise)",
+        "rating_before": "max(rating)",
+        "rating_after": f"max(rating) + {step}D * coalesce(avg(surprise), 0)",
+    }
+    updated = surprises.union(ratings.selectExpr("*", "NULL")).groupBy(*TEAM).agg(*named(update))
+    return updated.selectExpr("season", f"{week} AS week", "team_id", *update)
 
 
 def opponent_adjusted_epa(spark: SparkSession, location: str, sweeps: int = ADJUSTMENT_SWEEPS) -> DataFrame:

@@ -33,7 +33,10 @@ def flag_shrinkage(snapshots: DataFrame, least_percent: float = LEAST_SIZE_PERCE
 
 
 def flag_reject_spikes(
-    rejects: DataFrame, scope: Sequence[str], most_rate: float = MOST_REJECT_RATE, most_growth: float = MOST_REJECT_GROWTH
+    rejects: DataFrame,
+    scope: Sequence[str],
+    most_rate: float = MOST_REJECT_RATE,
+    most_growth: float = MOST_REJECT_GROWTH,
 ) -> DataFrame:
     """Flag the snapshots whose share of rejects is high, or has grown sharply since the one before."""
     rated = define(rejects, {"reject_rate": f"({' + '.join(REASONS)}) / row_count"})
@@ -43,7 +46,9 @@ def flag_reject_spikes(
     return rated.withColumns({"previous_rate": previous, "is_spike": is_spike})
 
 
-def check_schedule(snapshots: DataFrame, datasets: Sequence[str], weekdays: Sequence[int] = LANDING_WEEKDAYS) -> DataFrame:
+def check_schedule(
+    snapshots: DataFrame, datasets: Sequence[str], weekdays: Sequence[int] = LANDING_WEEKDAYS
+) -> DataFrame:
     """For each planned day and dataset: ``landed``, ``empty`` if only others did, ``missed`` if none did."""
     landings = materialize(snapshots.selectExpr(f"{SNAPSHOT_DATE} AS run_date", "dataset", "row_count"))
     days = landings.selectExpr("explode(sequence(min(run_date), max(run_date))) AS run_date")

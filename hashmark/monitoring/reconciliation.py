@@ -50,13 +50,14 @@ def find_orphans(model: Model) -> DataFrame:
         used = values.groupBy("check_name", "orphan_value").agg(*usage)
         return used.withColumn("kind", F.col("check_name")).replace(dict(kinds), subset="kind")
 
+    fact, games, players, teams = model.tables("fact_play", "dim_game", "dim_player", "teams")
     keys = [
-        model.dim_game.selectExpr("'game' AS kind", "game_id AS orphan_value"),
-        model.dim_player.selectExpr("'player'", "player_id"),
-        model.teams.selectExpr("'team'", "team_abbr"),
+        games.selectExpr("'game' AS kind", "game_id AS orphan_value"),
+        players.selectExpr("'player'", "player_id"),
+        teams.selectExpr("'team'", "team_abbr"),
     ]
-    used = links(model.fact_play, PLAY_LINKS).union(links(model.dim_game, GAME_LINKS))
-    return used.join(reduce(DataFrame.union, keys), ["kind", "orphan_value"], "left_anti").select(used.drop("kind").columns)
+    used = links(fact, PLAY_LINKS).union(links(games, GAME_LINKS))
+    return lookup(used, reduce(DataFrame.union, keys), ["kind", "orphan_value"], "left_anti").drop("kind")
 
 
 def reconcile_scores(fact: DataFrame, dim_game: DataFrame) -> DataFrame:
@@ -81,7 +82,9 @@ def reconcile_tracking(player_games: DataFrame, tracking: DataFrame) -> DataFram
     return define(counts, {"difference": "play_count - tracked_plays", "status": TRACKING_STATUS})
 
 
-def reconcile_published(player_games: DataFrame, published: DataFrame, epa_tolerance: float = EPA_TOLERANCE) -> DataFrame:
+def reconcile_published(
+    player_games: DataFrame, published: DataFrame, epa_tolerance: float = EPA_TOLERANCE
+) -> DataFrame:
     """Compare season totals with a source's published player statistics, one row per player and statistic.
 
     ``published`` holds weekly or season rows with ``season``, ``season_type``, ``player_id`` and any
@@ -94,8 +97,8 @@ def reconcile_published(player_games: DataFrame, published: DataFrame, epa_toler
         raise ValueError("the published table has none of the player measures")
 
     def season_values(rows: DataFrame, name: str) -> DataFrame:
-        totals = rows.groupBy(*PLAYER_SEASON).agg(*named({measure: f"double(sum({measure}))" for measure in statistics}))
-        return totals.unpivot(list(PLAYER_SEASON), statistics, "statistic", name)
+        totals = named({measure: f"double(sum({measure}))" for measure in statistics})
+        return rows.groupBy(*PLAYER_SEASON).agg(*totals).unpivot(list(PLAYER_SEASON), statistics, "statistic", name)
 
     both = season_values(player_games, "play_value").unionByName(season_values(published, "published_value"), True)
     values = both.groupBy(*PLAYER_SEASON, "statistic").agg(*named(sums(["play_value", "published_value"])))
@@ -111,11 +114,9 @@ def orphan_keys(spark: SparkSession, location: str) -> DataFrame:
 
 def score_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Whether each game's final score in the schedule agrees with the running score of its plays."""
-    model = open_model(spark, location)
-    return reconcile_scores(model.fact_play, model.dim_game)
+    return reconcile_scores(*open_model(spark, location).tables("fact_play", "dim_game"))
 
 
 def tracking_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Whether each player's weekly volume in the plays agrees with the tracking feed's own count."""
-    model = open_model(spark, location)
-    return reconcile_tracking(model.player_roles, model.tracking)
+    return reconcile_tracking(*open_model(spark, location).tables("player_roles", "tracking"))

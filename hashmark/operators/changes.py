@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import quoted
-from hashmark.operators.dedupe import least_rows, least_wide_rows
+from hashmark.functions.expressions import all_present, quoted
+from hashmark.operators.dedupe import least_bulky_rows, least_rows
 from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import SNAPSHOT_DATE, snapshot_calendar
 from hashmark.runtime import materialize
@@ -24,26 +24,24 @@ def diff_snapshots(history: DataFrame, keys: Sequence[str], scope: Sequence[str]
     """
     snapshot = [*scope, SNAPSHOT_DATE]
     calendar = materialize(snapshot_calendar(history, scope).dropna(how="all", subset=["previous_date", "next_date"]))
-    keyed = history.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys))
-    versions = least_wide_rows(lookup(keyed, calendar, snapshot, "inner"), [quoted(name) for name in (*snapshot, *keys)])
+    keyed = lookup(history.where(all_present(map(quoted, keys))), calendar, snapshot, "inner")
+    versions = least_bulky_rows(keyed, [quoted(name) for name in (*snapshot, *keys)])
 
     compared = sorted(set(history.columns).difference(snapshot, keys))
     content = F.expr(f"struct({', '.join(map(quoted, compared))}) AS content")
     by_date = Window.partitionBy(*scope, *keys).orderBy(SNAPSHOT_DATE)
-    paired = versions.select(*snapshot, *keys, "previous_date", "next_date", content).withColumns(
-        {
-            "before": F.when(F.lag(SNAPSHOT_DATE).over(by_date) == F.col("previous_date"), F.lag("content").over(by_date)),
-            "stays": F.lead(SNAPSHOT_DATE).over(by_date).eqNullSafe(F.col("next_date")),
-        }
-    )
+    before = F.when(F.lag(SNAPSHOT_DATE).over(by_date) == F.col("previous_date"), F.lag("content").over(by_date))
+    stays = F.lead(SNAPSHOT_DATE).over(by_date).eqNullSafe(F.col("next_date"))
+    packed = versions.select(*snapshot, *keys, "previous_date", "next_date", content)
+    paired = packed.withColumns({"before": before, "stays": stays})
 
-    differences = ", ".join(f"if(content.{quoted(name)} <=> before.{quoted(name)}, NULL, {name!r})" for name in compared)
+    names = ", ".join(f"if(content.{quoted(name)} <=> before.{quoted(name)}, NULL, {name!r})" for name in compared)
     arrival = f"""struct(
         {SNAPSHOT_DATE}, previous_date,
         CASE WHEN previous_date IS NULL THEN NULL
              WHEN before IS NULL THEN 'added'
              WHEN before != content THEN 'changed' END AS change,
-        if(before != content, concat_ws(',', {differences}), NULL) AS changed_columns)"""
+        if(before != content, concat_ws(',', {names}), NULL) AS changed_columns)"""
     departure = f"""struct(
         next_date AS {SNAPSHOT_DATE}, {SNAPSHOT_DATE} AS previous_date,
         if(stays, NULL, 'removed') AS change, string(NULL) AS changed_columns)"""

@@ -8,7 +8,6 @@ two tables. A reject gets the first reason that applies:
 ``failed_rule``    a rule is not true of the cast values
 """
 
-import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -16,18 +15,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import all_hold, define, named, quoted
+from hashmark.functions.expressions import all_hold, all_present, mentions, named, quoted
 from hashmark.operators.columns import cast_columns, cast_sql, null_blanks, require_columns
-from hashmark.operators.dedupe import FINGERPRINT, fingerprint, least_rows, least_wide_rows, repeated_fingerprints
+from hashmark.operators.dedupe import contested_keys, except_keys, least_rows, only_keys, rank_copies
 from hashmark.operators.drift import LINEAGE_COLUMNS
-from hashmark.operators.lookups import lookup
-from hashmark.operators.sequences import in_sequence
 from hashmark.operators.snapshots import SNAPSHOT_DATE, newest_snapshot
 from hashmark.runtime import materialize
 
 REASONS = ("missing_key", "duplicate_key", "failed_rule")
-# From this many columns on, a pass over the keys costs less than shuffling rows that have no rival.
-WIDE_TABLE_COLUMNS = 40
 
 
 @dataclass(frozen=True)
@@ -41,6 +36,7 @@ class TableSpec:
     rules     conditions on cast values that a clean row must meet
     warnings  conditions on clean rows that are counted but reject nothing
     derive    adds or retypes columns of the clean rows, keeping one row per key
+    bulky     whether rows are so large that a pass over the keys costs less than shuffling them all
     """
 
     keys: Sequence[str]
@@ -50,19 +46,31 @@ class TableSpec:
     rules: Mapping[str, str] = field(default_factory=dict)
     warnings: Mapping[str, str] = field(default_factory=dict)
     derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    bulky: bool = False
+
+    def __post_init__(self) -> None:
+        if not self.keys:
+            raise ValueError("a table needs at least one key column")
 
     @property
     def cast_keys(self) -> list[str]:
-        """SQL for the key of an uncast row."""
+        """SQL for a row's key, whether or not the row has been cast."""
         return [cast_sql(name, self.casts) for name in self.keys]
 
     @property
     def has_key(self) -> str:
-        """SQL that tells whether an uncast row has a complete key."""
-        return " AND ".join(f"{key} IS NOT NULL" for key in self.cast_keys)
+        """SQL that tells whether a row has a complete key."""
+        return all_present(self.cast_keys)
+
+    @property
+    def passes_rules(self) -> str:
+        """SQL that tells whether a cast row meets every rule."""
+        return all_hold(self.rules.values())
 
 
 class Curated(NamedTuple):
+    """The two tables that together hold every row of the newest snapshots."""
+
     clean: DataFrame
     quarantine: DataFrame
 
@@ -75,10 +83,15 @@ def current_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
 
 def clean_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
     """The clean table alone, for callers that have no use for the rejects."""
-    keyed = current_rows(history, spec).where(spec.has_key)
-    choose = least_wide_rows if len(keyed.columns) >= WIDE_TABLE_COLUMNS else least_rows
-    winners = cast_columns(choose(keyed, spec.cast_keys), spec.casts)
-    return spec.derive(winners.where(all_hold(spec.rules.values())))
+
+    def passing_winners(rows: DataFrame) -> DataFrame:
+        return cast_columns(least_rows(rows.where(spec.has_key), spec.cast_keys), spec.casts).where(spec.passes_rules)
+
+    snapshot = current_rows(history, spec)
+    if not spec.bulky:
+        return spec.derive(passing_winners(snapshot))
+    undisputed, doubtful = _triage(snapshot, spec)
+    return spec.derive(undisputed.union(materialize(passing_winners(doubtful))))
 
 
 def curate(history: DataFrame, spec: TableSpec) -> Curated:
@@ -86,15 +99,16 @@ def curate(history: DataFrame, spec: TableSpec) -> Curated:
 
     Rows that are in doubt are set aside once and ranked; all others go straight to the clean table.
     """
-    snapshot = current_rows(history, spec)
-    checked = _check(snapshot, spec)
-    doubtful = _judge(checked.where("_in_doubt"), spec)
-
-    columns = [quoted(name) for name in snapshot.columns]
-    undisputed = checked.where("NOT _in_doubt").select("_raw.*")
-    cleared = doubtful.where("quarantine_reason IS NULL").selectExpr(*columns)
-    clean = spec.derive(cast_columns(undisputed.union(cleared), spec.casts))
-    return Curated(clean, doubtful.where("quarantine_reason IS NOT NULL"))
+    undisputed, doubtful = _triage(current_rows(history, spec), spec)
+    ranked = rank_copies(doubtful, spec.cast_keys, "key_rank").selectExpr("*", "struct(*) AS _evidence")
+    reason = f"""
+        CASE WHEN NOT ({spec.has_key}) THEN 'missing_key'
+             WHEN key_rank > 1 THEN 'duplicate_key'
+             WHEN NOT ({spec.passes_rules}) THEN 'failed_rule' END AS quarantine_reason"""
+    judged = cast_columns(ranked, spec.casts).selectExpr("*", reason)
+    cleared = judged.where("quarantine_reason IS NULL").drop("key_rank", "_evidence", "quarantine_reason")
+    rejects = judged.where("quarantine_reason IS NOT NULL").select("_evidence.*", "quarantine_reason")
+    return Curated(spec.derive(undisputed.union(cleared)), rejects)
 
 
 def count_rejects(history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -103,8 +117,7 @@ def count_rejects(history: DataFrame, spec: TableSpec) -> DataFrame:
     Columns after the last one that a key or rule mentions cannot change a verdict and are not read.
     """
     snapshot = [*spec.scope, SNAPSHOT_DATE]
-    mentioned = " ".join([*spec.keys, *spec.rules.values()])
-    needed = [bool(re.search(rf"\b{re.escape(name)}\b", mentioned, re.IGNORECASE)) for name in history.columns]
+    needed = [name in spec.keys or mentions(spec.passes_rules, name) for name in history.columns]
     compared = [quoted(name) for position, name in enumerate(history.columns) if any(needed[position:])]
 
     keys = {"_has_key": spec.has_key, **{f"_key_{index}": key for index, key in enumerate(spec.cast_keys)}}
@@ -114,34 +127,14 @@ def count_rejects(history: DataFrame, spec: TableSpec) -> DataFrame:
         "row_count": "sum(_copies)",
         "missing_key": "sum(if(_has_key, 0, _copies))",
         "duplicate_key": "sum(if(_has_key, _copies - 1, 0))",
-        "failed_rule": f"count_if(_has_key AND NOT ({all_hold(spec.rules.values())}))",
+        "failed_rule": f"count_if(_has_key AND NOT ({spec.passes_rules}))",
     }
     typed = cast_columns(winners.select("_snapshot", "_has_key", "_copies", "_winner.*"), spec.casts)
     return typed.groupBy("_snapshot").agg(*named(counts)).select("_snapshot.*", *counts)
 
 
-def _check(snapshot: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each row as ``_raw``, with whether it passes the rules and whether anything puts it in doubt."""
-    repeated = repeated_fingerprints(snapshot.where(spec.has_key), spec.cast_keys)
-    typed = snapshot.selectExpr(
-        *(f"{cast_sql(name, spec.casts)} AS {quoted(name)}" for name in snapshot.columns),
-        "struct(*) AS _raw",
-        f"{spec.has_key} AS _has_key",
-        f"{fingerprint(spec.cast_keys)} AS {FINGERPRINT}",
-    )
-    judged = typed.selectExpr("_raw", "_has_key", FINGERPRINT, f"{all_hold(spec.rules.values())} AS _passes")
-    flagged = lookup(judged, repeated.withColumn("_repeated", F.lit(True)), [FINGERPRINT])
-    return flagged.selectExpr("_raw", "_passes", "_repeated IS NOT NULL OR NOT (_has_key AND _passes) AS _in_doubt")
-
-
-def _judge(doubtful: DataFrame, spec: TableSpec) -> DataFrame:
-    """Rank the copies of each key, least row first, and give every loser its reason."""
-    keys = {f"_key_{index}": key for index, key in enumerate(spec.cast_keys)}
-    order = [quoted(name) for name in doubtful.schema["_raw"].dataType.names]
-    rows = materialize(define(doubtful.select("_raw.*", "_passes"), keys))
-    reason = f"""
-        CASE WHEN NOT ({spec.has_key}) THEN 'missing_key'
-             WHEN _rank > 1 THEN 'duplicate_key'
-             WHEN NOT _passes THEN 'failed_rule' END"""
-    ranked = in_sequence(rows, list(keys), order).numbered("_rank").rows
-    return ranked.selectExpr(*order, "_rank AS key_rank", f"{reason} AS quarantine_reason")
+def _triage(snapshot: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """The cast rows that are certainly clean, and the uncast rows of every key that is in any doubt."""
+    typed = cast_columns(snapshot, spec.casts)
+    contested = contested_keys(typed, spec.cast_keys, is_flawed=f"NOT ({spec.has_key} AND {spec.passes_rules})")
+    return except_keys(typed, spec.cast_keys, contested), only_keys(snapshot, spec.cast_keys, contested)

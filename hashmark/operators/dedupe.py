@@ -9,10 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hashmark.operators.sequences import in_sequence
 from hashmark.runtime import materialize
 
-FINGERPRINT = "_fingerprint"
-
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The first row of each key in the given SQL ordering.
@@ -26,33 +25,53 @@ def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Da
 
 def least_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The least row of each key."""
-    aliases = {f"_key_{index}": key for index, key in enumerate(keys)}
-    packed = rows.selectExpr(*(f"{key} AS {alias}" for alias, key in aliases.items()), "struct(*) AS _row")
-    return first_rows(packed, list(aliases), ["_row"]).select("_row.*")
+    packed, key_columns = _pack(rows, keys)
+    return first_rows(packed, key_columns, ["_row"]).select("_row.*")
 
 
-def fingerprint(keys: Sequence[str]) -> str:
-    """SQL for an eight-byte stand-in for a key. Different keys may, very rarely, share one."""
-    return f"xxhash64({', '.join(keys)})"
-
+def least_bulky_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``least_rows`` for large rows of which few have a rival.
 
-def repeated_fingerprints(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The fingerprints that several rows share, computed right away from the key columns alone."""
-    copies = rows.groupBy(F.expr(f"{fingerprint(keys)} AS {FINGERPRINT}")).count()
-    return materialize(copies.where("count > 1").select(FINGERPRINT))
+    Only those are compared in full, once and right away. The others are never sorted by content, and
+    a later projection still prunes their scan.
+    """
+    contested = contested_keys(rows, keys)
+    winners = materialize(least_rows(only_keys(rows, keys, contested), keys))
+    return except_keys(rows, keys, contested).union(winners)
 
 
-def unrepeated_rows(rows: DataFrame, keys: Sequence[str], repeated: DataFrame) -> DataFrame:
-    """The rows whose fingerprint is not among ``repeated``, and which therefore have no rival."""
-    return rows.join(repeated, F.expr(f"{fingerprint(keys)} = {FINGERPRINT}"), "left_anti")
+def rank_copies(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """Number the rows of each key from 1, least row first. Null keys equal each other."""
+    packed, key_columns = _pack(rows, keys)
+    return in_sequence(packed, key_columns, ["_row"]).numbered(name).rows.select("_row.*", name)
 
 
-def least_wide_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``least_rows`` for a wide table in which most keys occur once.
+def contested_keys(rows: DataFrame, keys: Sequence[str], is_flawed: str = "false") -> DataFrame:
+    """The keys that have several rows or a flawed one, found right away without reading other columns.
 
-    Only rows that may have a rival are compared in full, once and right away. The others are never
-    sorted by content, and a later projection still prunes their scan.
+    They are held as eight-byte fingerprints, so an innocent key may very rarely be counted among them.
     """
-    repeated = repeated_fingerprints(rows, keys)
-    rivals = rows.join(repeated, F.expr(f"{fingerprint(keys)} = {FINGERPRINT}"), "left_semi")
-    return unrepeated_rows(rows, keys, repeated).union(materialize(least_rows(rivals, keys)))
+    by_key = rows.groupBy(F.expr(f"{_fingerprint(keys)} AS _fingerprint"))
+    judged = by_key.agg(F.expr(f"count(*) > 1 OR bool_or({is_flawed}) AS _is_contested"))
+    return materialize(judged.where("_is_contested").select("_fingerprint"))
+
+
+def only_keys(rows: DataFrame, keys: Sequence[str], contested: DataFrame) -> DataFrame:
+    """The rows of ``contested_keys``."""
+    return rows.join(contested, F.expr(f"{_fingerprint(keys)} = _fingerprint"), "left_semi")
+
+
+def except_keys(rows: DataFrame, keys: Sequence[str], contested: DataFrame) -> DataFrame:
+    """The rows that ``only_keys`` leaves out."""
+    return rows.join(contested, F.expr(f"{_fingerprint(keys)} = _fingerprint"), "left_anti")
+
+
+def _fingerprint(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})"
+
+
+def _pack(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Each row as the struct ``_row`` beside its key columns, and their names."""
+    aliases = {f"_key_{index}": key for index, key in enumerate(keys)}
+    packed = rows.selectExpr(*(f"{key} AS {alias}" for alias, key in aliases.items()), "struct(*) AS _row")
+    return packed, list(aliases)

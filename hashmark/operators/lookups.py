@@ -1,7 +1,7 @@
 """Joins against tables that have one row per key and may be of any size.
 
-No dimension is assumed to be small: teams, players and games all grow with the plays. A side is
-broadcast only when it is within ``spark.sql.autoBroadcastJoinThreshold``, and shuffled otherwise.
+No dimension is assumed to be small: teams, players and games all grow with the plays. Spark broadcasts
+a side only while its size is within the session's limit, and otherwise shuffles and splits hot keys.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,24 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import quoted
-from hashmark.runtime import estimated_bytes
+from hashmark.runtime import fits_broadcast
 
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size statistic for ``rows`` is within the session's broadcast limit."""
-    return estimated_bytes(rows) <= _broadcast_limit(rows)
-
-
-def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
-    """Mark ``rows`` for broadcast if a counted bound on them is within the session's broadcast limit.
-
-    Spark overestimates whatever comes out of a join, and would first shuffle the other side in vain.
-    """
-    return F.broadcast(rows) if most_rows * rows._jdf.schema().defaultSize() <= _broadcast_limit(rows) else rows
-
-
-def _broadcast_limit(rows: DataFrame) -> int:
-    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+ALL_PARTITIONS = 2**31 - 1
 
 
 def lookup(
@@ -40,17 +25,16 @@ def lookup(
 ) -> DataFrame:
     """Join ``table``'s other columns to ``rows``; ``on`` lists shared keys or maps ours to the table's.
 
-    Keys are always compared null-safely, after dropping the table's null keys unless ``nulls_match``.
-    That gives both sides of a shuffled join an exchange of their own, which adaptive execution needs
-    in order to split a hot key over many tasks. With a plain equality, a table that was just grouped
-    by the same key keeps its partitioning, and the hot key lands in a single task.
+    Adaptive execution splits a hot key over many tasks only when both sides have an exchange of their
+    own, which a table that was just grouped by the same key would lack. Coalescing it to all the
+    partitions that it already has moves no row, but makes Spark forget how they are partitioned.
     """
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
     aliases = {theirs: f"_lookup_{index}" for index, theirs in enumerate(pairs.values())}
-    if not nulls_match:
-        table = table.where(" AND ".join(f"{quoted(theirs)} IS NOT NULL" for theirs in aliases))
-    condition = " AND ".join(f"{quoted(ours)} <=> {aliases[theirs]}" for ours, theirs in pairs.items())
-    return rows.join(table.withColumnsRenamed(aliases), F.expr(condition), how).drop(*aliases.values())
+    equals = "<=>" if nulls_match else "="
+    condition = " AND ".join(f"{quoted(ours)} {equals} {aliases[theirs]}" for ours, theirs in pairs.items())
+    entries = table.withColumnsRenamed(aliases).coalesce(ALL_PARTITIONS)
+    return rows.join(entries, F.expr(condition), how).drop(*aliases.values())
 
 
 def translate(rows: DataFrame, table: DataFrame, key: str, value: str, columns: Mapping[str, str]) -> DataFrame:
@@ -59,7 +43,8 @@ def translate(rows: DataFrame, table: DataFrame, key: str, value: str, columns:
     When the table is too large to broadcast, the distinct combinations of the columns are translated
     first, so ``rows`` is shuffled once and not once per column.
     """
-    pairs = table.select(key, value)
+    # Grouping proves to Spark that keys are unique, so it drops any join whose value goes unused.
+    pairs = table.groupBy(key).agg(F.max(value))
 
     def translated(source: DataFrame) -> DataFrame:
         for column, target in columns.items():
@@ -68,4 +53,6 @@ def translate(rows: DataFrame, table: DataFrame, key: str, value: str, columns:
 
     if len(columns) == 1 or fits_broadcast(pairs):
         return translated(rows)
-    return lookup(rows, translated(rows.select(*columns).distinct()), list(columns), nulls_match=True)
+    combined = rows.withColumn("_combination", F.struct(*columns))
+    combinations = combined.select("_combination").distinct().select("*", "_combination.*")
+    return lookup(combined, translated(combinations).drop(*columns), ["_combination"]).drop("_combination")

@@ -55,20 +55,22 @@ def place_points(
     """
     require_columns(rows, [axes.x, axes.y, *by, *ties, *([volume] if volume else [])])
     x, y = quoted(axes.x), quoted(axes.y)
-    rows = materialize(cast_columns(rows, {axes.x: "double", axes.y: "double"}))
+    typed = cast_columns(rows, {axes.x: "double", axes.y: "double"})
     is_complete = (is_finite(x) & is_finite(y)).eqNullSafe(True)
-    points = rows.where(is_complete)
-
-    means = points.groupBy(*by).agg(F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"))
     if volume:
-        points = in_sequence(points, by, [F.asc_nulls_last(quoted(volume)), *ties]).numbered("draw_order").rows
+        drawn = in_sequence(typed, by, [is_complete.desc(), F.asc_nulls_last(quoted(volume)), *ties])
+        stored, points = drawn.rows, drawn.numbered("draw_order").rows
+    else:
+        stored = points = materialize(typed)
+
+    means = stored.where(is_complete).groupBy(*by).agg(F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"))
     if by:
         points = lookup(points, means, by, nulls_match=True)
     else:
-        points = points.withColumns({name: F.lit(mean).cast("double") for name, mean in means.first().asDict().items()})
+        points = points.withColumns({name: means.select(name).scalar() for name in means.columns})
 
     added = ["mean_x", "mean_y", _quadrant(axes).alias("quadrant"), *(["draw_order"] if volume else [])]
-    return Scatter(points.select(*map(quoted, rows.columns), *added), rows.where(~is_complete))
+    return Scatter(points.where(is_complete).select(*map(quoted, rows.columns), *added), stored.where(~is_complete))
 
 
 def _quadrant(axes: Axes) -> Column:

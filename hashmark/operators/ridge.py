@@ -1,57 +1,63 @@
 """Ridge regression on 0/1 features that are too many for a coefficient vector on one machine.
 
-The normal equations are solved by conjugate gradients with a diagonal preconditioner. The vectors
-are tables with one row per feature, a product with the matrix is a pair of joins and sums, and only
-scalars leave the executors.
+The normal equations are solved by conjugate gradients with a diagonal preconditioner, in the form of
+Chronopoulos and Gear (1989), which needs all its inner products at one point. The vectors are columns
+of a table with one row per feature, so an iteration is a single query, and only three numbers leave
+the executors.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.lookups import broadcast_if_small, lookup
-from hashmark.runtime import materialize
+from hashmark.functions.expressions import define, named
+from hashmark.operators.lookups import lookup
+from hashmark.runtime import cached, materialize, materialize_measured, shuffle_partitions
 
 MAX_ITERATIONS = 500
+PROGRESS = {
+    "size": "sum(residual * step)",
+    "curvature": "sum(step_image * step)",
+    "worst": "coalesce(max(abs(step)), 0)",
+}
 
 
-def fit_ridge(observations: DataFrame, memberships: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def fit_ridge(memberships: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """The ``effect`` of each ``feature`` that minimises weighted squared error plus ``penalty`` times squared effects.
 
-    observations  ``observation`` id, ``weight`` and ``target``
-    memberships   one (``observation``, ``feature``) row for each feature that an observation has
-
-    Both are read in every iteration, so pass stored or materialized tables. The fit ends when no
-    feature's gradient exceeds ``tolerance`` times its weight plus the penalty.
+    ``memberships`` has one row for each ``feature`` of an ``observation``, with that observation's
+    ``weight`` and ``target``. The fit ends when no feature's gradient exceeds ``tolerance`` times its
+    weight plus the penalty.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    weighted = lookup(memberships, observations, ["observation"], "inner")
-    start = weighted.groupBy("feature").agg(
-        (F.sum("weight") + float(penalty)).alias("diagonal"), F.expr("sum(weight * target) AS residual")
-    )
-    state = materialize(start).selectExpr("*", "0D AS effect", "0D AS direction")
-    features, observation_count = state.count(), observations.count()
-
-    def times_matrix(vector: DataFrame) -> DataFrame:
-        spread = lookup(memberships, broadcast_if_small(vector.select("feature", "direction"), features), ["feature"])
-        fitted = spread.groupBy("observation").agg(F.sum("direction").alias("fitted"))
-        pulls = lookup(fitted, observations, ["observation"]).selectExpr("observation", "weight * fitted AS pull")
-        gathered = lookup(memberships, broadcast_if_small(pulls, observation_count), ["observation"])
-        product = lookup(gathered.groupBy("feature").agg(F.sum("pull").alias("pull")), vector, ["feature"])
-        return product.withColumn("product", F.col("pull") + penalty * F.col("direction")).drop("pull")
-
-    scaled_residual = F.col("residual") / F.col("diagonal")
-    previous_size = None
-    for _ in range(MAX_ITERATIONS):
-        size, worst = state.agg(F.sum(F.col("residual") * scaled_residual), F.max(F.abs(scaled_residual))).first()
-        if worst is None or worst <= tolerance:
-            return state.select("feature", "effect")
-        momentum = size / previous_size if previous_size else 0.0
-        state = materialize(times_matrix(state.withColumn("direction", scaled_residual + momentum * F.col("direction"))))
-        step = size / state.agg(F.expr("sum(direction * product)")).first()[0]
-        moved = {
-            "effect": F.col("effect") + step * F.col("direction"),
-            "residual": F.col("residual") - step * F.col("product"),
-        }
-        state, previous_size = state.withColumns(moved).drop("product"), size
+    by_observation = memberships.repartition(shuffle_partitions(memberships.sparkSession), "observation")
+    with cached(by_observation.sortWithinPartitions("observation")) as matrix:
+        start = {"diagonal": f"sum(weight) + {penalty}D", "residual": "sum(weight * target)"}
+        state = materialize(matrix.groupBy("feature").agg(*named(start)))
+        state = define(state, dict.fromkeys(["effect", "direction", "direction_image"], "0D"))
+        size, bend = None, 0.0
+        for _ in range(MAX_ITERATIONS):
+            state, progress = materialize_measured(_with_step(state, matrix, penalty), PROGRESS)
+            if progress["worst"] <= tolerance:
+                return state.select("feature", "effect")
+            momentum = progress["size"] / size if size else 0.0
+            size, bend = progress["size"], progress["curvature"] - momentum**2 * bend
+            state = _advance(state, momentum, size / bend)
     raise RuntimeError(f"the ridge fit did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _with_step(state: DataFrame, matrix: DataFrame, penalty: float) -> DataFrame:
+    """Add ``step``, the preconditioned residual, and ``step_image``, its product with the normal matrix."""
+    state = define(state, {"step": "residual / diagonal"})
+    stepped = lookup(matrix, state.select("feature", "step"), ["feature"])
+    fitted = stepped.groupBy("observation").agg(F.expr("sum(weight * step) AS pull"))
+    pulls = matrix.join(fitted.hint("merge"), "observation").groupBy("feature").agg(F.expr("sum(pull) AS pull"))
+    return define(lookup(pulls, state, ["feature"]), {"step_image": f"pull + {penalty}D * step"}).drop("pull")
+
+
+def _advance(state: DataFrame, momentum: float, length: float) -> DataFrame:
+    """Turn the search direction toward the latest step, and move the effects ``length`` along it."""
+    direction = F.col("step") + momentum * F.col("direction")
+    image = F.col("step_image") + momentum * F.col("direction_image")
+    moved = {"effect": F.col("effect") + length * direction, "residual": F.col("residual") - length * image}
+    return state.withColumns({"direction": direction, "direction_image": image, **moved})

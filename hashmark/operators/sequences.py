@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import materialize
+from hashmark.runtime import materialize, materialize_measured, shuffle_partitions
 
 SMALL_GROUP_SETTING = "spark.hashmark.smallGroupRows"
 SMALL_GROUP_ROWS = 20_000
@@ -78,21 +78,21 @@ class Sequences:
 
 
 def in_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> Sequences:
-    """Order rows within groups, cutting them into blocks if a group exceeds one task's share.
+    """Materialize ``rows`` for ordering within groups, cut into blocks if a group exceeds one task's share.
 
-    ``rows`` is read more than once, so pass a stored or materialized table. With no ``by`` the whole
-    table is one group, and is always cut.
+    With no ``by`` the whole table is one group, and is always cut.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if by and not _has_hot_group(rows, by, tasks):
+    tasks = shuffle_partitions(rows.sparkSession)
+    rows, measured = materialize_measured(rows, {"rows": "count(*)"})
+    if by and not _has_hot_group(rows, by, measured["rows"], tasks):
         return Sequences(rows, by, order, blocks=None)
-    # The arrival number lets a boundary fall inside a run of identical rows.
+    # The arrival number lets a boundary fall inside a run of identical rows. A retried task reads the
+    # same files in the same order, so it gives every row the same number again.
     ranged = rows.withColumn("_arrival", F.monotonically_increasing_id()).repartitionByRange(*by, *order, "_arrival")
     return Sequences(materialize(ranged.drop("_arrival").withColumn(BLOCK, F.spark_partition_id())), by, order, tasks)
 
 
-def _has_hot_group(rows: DataFrame, by: Sequence[str], tasks: int) -> bool:
+def _has_hot_group(rows: DataFrame, by: Sequence[str], row_count: int, tasks: int) -> bool:
     small = int(rows.sparkSession.conf.get(SMALL_GROUP_SETTING, str(SMALL_GROUP_ROWS)))
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
-    return total is not None and largest > max(small, total / tasks)
+    return row_count > small and not sizes.where(F.col("_rows") > max(small, row_count / tasks)).isEmpty()

@@ -167,9 +167,9 @@ class Model:
         return teams.with_outcome(*self.tables("team_sides", "dim_game"))
 
     @_table(stored_as="agg_team_season")
-    def team_seasons(self) -> DataFrame:
-        """``agg_team_season`` for callers that need neither its rates nor its labels."""
-        return teams.season_totals(self.team_games)
+    def team_side_seasons(self) -> DataFrame:
+        """``agg_team_season`` for callers that need only the games and the rates of offense and defense."""
+        return teams.side_seasons(self.team_sides)
 
     @_table()
     def agg_team_game(self) -> DataFrame:
@@ -177,7 +177,7 @@ class Model:
 
     @_table()
     def agg_team_season(self) -> DataFrame:
-        return teams.season_statistics(*self.tables("team_seasons", "dim_team"))
+        return teams.season_statistics(*self.tables("team_games", "dim_team"))
 
 
 def open_feeds(spark: SparkSession, location: str) -> FeedReader:
@@ -190,5 +190,5 @@ def open_model(spark: SparkSession, location: str) -> Model:
     """The model over the feeds at ``location``, using any silver and gold tables stored there."""
     warehouse = Warehouse(spark, location)
     layers = {"silver": silver.TABLES, "gold": GOLD_TABLES}
-    tables = {name: warehouse.table(layer, name) for layer in filter(warehouse.has_layer, layers) for name in layers[layer]}
-    return Model(spark, open_feeds(spark, location), {name: table for name, table in tables.items() if table.exists()})
+    stored = {name: table for layer, names in layers.items() for name, table in warehouse.stored(layer, names).items()}
+    return Model(spark, open_feeds(spark, location), stored)

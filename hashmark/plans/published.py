@@ -53,6 +53,11 @@ def receiving_by_game(spark: SparkSession, location: str) -> DataFrame:
     return players.role_by_game(open_model(spark, location).fact_play, players.RECEIVING)
 
 
+def team_targets_by_game(spark: SparkSession, location: str) -> DataFrame:
+    """Each offense's targets and air yards per game: the denominators of its players' shares."""
+    return players.team_volume(open_model(spark, location).fact_play)
+
+
 def agg_player_game(spark: SparkSession, location: str) -> DataFrame:
     """Totals of all three roles, team shares and rates per player and game."""
     return open_model(spark, location).agg_player_game.drop(*PLAYER_DETAIL, "headshot_url")

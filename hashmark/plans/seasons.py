@@ -5,10 +5,9 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.plans.model import Model
+from hashmark.operators.curation import clean_rows
 from hashmark.plans.silver import PLAYS
-from hashmark.plans.star import in_seasons
-from hashmark.sources.feeds import FeedReader
+from hashmark.plans.star import in_seasons, play_fact
 
 
 def with_linked_seasons(play_history: DataFrame, seasons: Collection[int]) -> set[int]:
@@ -19,13 +18,12 @@ def with_linked_seasons(play_history: DataFrame, seasons: Collection[int]) -> se
     """
     if not seasons:
         return set()
-    filings = play_history.select("game_id", "season").dropna().distinct()
-    by_game = filings.groupBy("game_id").agg(F.collect_list("season").alias("seasons"))
+    by_game = play_history.where("game_id IS NOT NULL").groupBy("game_id").agg(F.collect_set("season").alias("seasons"))
     shared = by_game.where(F.size("seasons") > 1).select(F.explode("seasons").alias("season")).distinct()
     linked = {row.season for row in shared.collect()}
     return set(seasons) if linked.isdisjoint(seasons) else linked.union(seasons)
 
 
-def model_of_seasons(feeds: FeedReader, seasons: Collection[int]) -> Model:
-    """A model that reads no plays but those of ``seasons``, which must include all linked seasons."""
-    return Model(feeds(PLAYS.feed).sparkSession, lambda name: in_seasons(feeds(name), seasons) if name == PLAYS.feed else feeds(name))
+def fact_of_seasons(play_history: DataFrame, silver_teams: DataFrame, seasons: Collection[int]) -> DataFrame:
+    """The ``fact_play`` rows of ``seasons``, which must include all linked seasons. No others are read."""
+    return play_fact(PLAYS.with_team_ids(clean_rows(in_seasons(play_history, seasons), PLAYS.spec), silver_teams))

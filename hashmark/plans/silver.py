@@ -1,6 +1,6 @@
 """The silver tables: each source at its own grain, with one typed and validated row per key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -108,6 +108,11 @@ class SilverTable:
         return translate(rows, teams, "team_abbr", "team_id", self.team_ids)
 
 
+def stored_names(tables: Iterable[SilverTable]) -> list[str]:
+    """The names of some tables and of their quarantines."""
+    return [name for table in tables for name in (table.name, table.quarantine_name)]
+
+
 def _parse_play_text(plays: DataFrame) -> DataFrame:
     possession = clock_seconds(F.col("drive_time_of_possession"))
     return plays.withColumns({"game_date": iso_date(F.col("game_date")), "drive_time_of_possession_sec": possession})
@@ -147,6 +152,7 @@ PLAYS = SilverTable(
         rules=CALENDAR_RULES,
         warnings=PLAY_WARNINGS,
         derive=_parse_play_text,
+        bulky=True,
     ),
     team_ids=PLAY_TEAM_IDS,
     partition_by=["season"],
@@ -168,7 +174,11 @@ PARTICIPATION = SilverTable(
     "participation",
     feeds.PARTICIPATION.name,
     TableSpec(
-        keys=["game_id", "play_id"], scope=feeds.PARTICIPATION.scope, casts={"play_id": "bigint"}, derive=_tidy_lineups
+        keys=["game_id", "play_id"],
+        scope=feeds.PARTICIPATION.scope,
+        casts={"play_id": "bigint"},
+        derive=_tidy_lineups,
+        bulky=True,
     ),
     partition_by=["season"],
 )

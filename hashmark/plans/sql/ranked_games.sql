@@ -4,9 +4,9 @@ WITH current AS (
 ), sorted AS (
     SELECT *, row_number() OVER () AS position FROM current
 )
-SELECT * EXCLUDE (position),
+SELECT * EXCLUDE (position), row_number() OVER (PARTITION BY game_id ORDER BY position)::INT AS key_rank,
        CASE WHEN game_id IS NULL THEN 'missing_key'
-            WHEN position > min(position) OVER (PARTITION BY game_id) THEN 'duplicate_key'
+            WHEN key_rank > 1 THEN 'duplicate_key'
             WHEN NOT coalesce(season BETWEEN 1999 AND 2100 AND week BETWEEN 1 AND 23, false) THEN 'failed_rule'
        END AS quarantine_reason
 FROM sorted

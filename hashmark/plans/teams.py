@@ -3,6 +3,8 @@
 EPA keeps the offense's sign on both sides, so for a defense lower is better.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -119,18 +121,13 @@ def with_outcome(team_games: DataFrame, dim_game: DataFrame) -> DataFrame:
 
 def game_results(dim_game: DataFrame) -> DataFrame:
     """Each completed game once per side, with its point ``margin`` and a ``score`` of 1, 0.5 or 0."""
-    sides = """stack(2, home_team_id, away_team_id, bigint(home_score) - away_score,
-                        away_team_id, home_team_id, bigint(away_score) - home_score)"""
-    results = dim_game.where("is_completed").selectExpr("season", "week", f"{sides} AS (team_id, opponent_team_id, margin)")
+    sides = """
+        stack(2, home_team_id, away_team_id, bigint(home_score) - away_score,
+                 away_team_id, home_team_id, bigint(away_score) - home_score) AS (team_id, opponent_team_id, margin)"""
+    results = dim_game.where("is_completed").selectExpr("season", "week", sides)
     return define(results, {"score": "(sign(margin) + 1) / 2"})
 
 
-def season_totals(team_games: DataFrame) -> DataFrame:
-    """One row per team, season and season type. ``games`` counts those with plays, scored or not."""
-    measures = {"games": "count(DISTINCT game_id)", **sums(ADDITIVE_MEASURES)}
-    return team_games.groupBy("season", "season_type", "team_id").agg(*named(measures))
-
-
 def game_statistics(team_games: DataFrame, dim_team: DataFrame) -> DataFrame:
     """Game totals with their rates, margins, the opponent's abbreviation and the team's labels."""
     rated = define(team_games, {**RATES, **MARGINS})
@@ -138,9 +135,21 @@ def game_statistics(team_games: DataFrame, dim_team: DataFrame) -> DataFrame:
     return _with_labels(opposed, dim_team)
 
 
-def season_statistics(team_seasons: DataFrame, dim_team: DataFrame) -> DataFrame:
+def side_seasons(team_games: DataFrame) -> DataFrame:
+    """The part of ``season_statistics`` that needs no schedule: games, and both sides' totals and rates."""
+    return define(_season_totals(team_games, SIDED_MEASURES), RATES)
+
+
+def season_statistics(team_games: DataFrame, dim_team: DataFrame) -> DataFrame:
     """Season totals with their rates, margins, per-game averages and the team's labels."""
-    return _with_labels(define(team_seasons, {**RATES, **MARGINS, **PER_GAME}), dim_team)
+    totals = _season_totals(team_games, ADDITIVE_MEASURES)
+    return _with_labels(define(totals, {**RATES, **MARGINS, **PER_GAME}), dim_team)
+
+
+def _season_totals(team_games: DataFrame, measures: Iterable[str]) -> DataFrame:
+    """One row per team, season and season type. ``games`` counts those with plays, scored or not."""
+    totals = {"games": "count(DISTINCT game_id)", **sums(measures)}
+    return team_games.groupBy("season", "season_type", "team_id").agg(*named(totals))
 
 
 def _with_labels(rows: DataFrame, dim_team: DataFrame) -> DataFrame:

@@ -1,17 +1,22 @@
 """Questions that have no standing report: any SQL over the star schema, and a scatter of any rows."""
 
 import logging
-import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hashmark.functions.expressions import mentions
 from hashmark.operators.quadrants import Axes, place_points
+from hashmark.plans import silver
 from hashmark.plans.model import GOLD_TABLES, Model, open_model
-from hashmark.runtime import map_concurrently
+from hashmark.sources.feeds import BRONZE_TABLES
+from hashmark.sources.warehouse import Warehouse, view_name
 
 log = logging.getLogger(__name__)
 
+LOWER_LAYERS = {"bronze": BRONZE_TABLES, "silver": silver.stored_names(silver.TABLES.values())}
+
 # Uses the team dimension in two roles, and the player dimension for whoever had the ball.
 PRODUCTION_BY_MATCHUP = """
     SELECT play.season, game.roof,
@@ -29,14 +34,15 @@ PRODUCTION_BY_MATCHUP = """
 """
 
 
-def run_sql(spark: SparkSession, model: Model, text: str, **parameters) -> DataFrame:
+def run_sql(model: Model, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Answer Spark SQL in which the gold tables go by their names and ``:name`` marks a parameter.
 
     Only the tables that the text mentions are opened and published.
     """
-    mentioned = [name for name in GOLD_TABLES if re.search(rf"\b{name}\b", text, re.IGNORECASE)]
-    map_concurrently(spark, lambda name: getattr(model, name).createOrReplaceTempView(name), mentioned)
-    return spark.sql(text, args=parameters)
+    names = [name for name in GOLD_TABLES if mentions(text, name)]
+    for name, table in zip(names, model.tables(*names), strict=True):
+        table.createOrReplaceTempView(name)
+    return model.spark.sql(text, args=dict(parameters or {}))
 
 
 def scatter(rows: DataFrame, axes: Axes, volume: str | None = None, ties: Sequence[str] = ()) -> DataFrame:
@@ -47,9 +53,16 @@ def scatter(rows: DataFrame, axes: Axes, volume: str | None = None, ties: Sequen
     return placed.points
 
 
-def warehouse_sql(spark: SparkSession, location: str, text: str = PRODUCTION_BY_MATCHUP) -> DataFrame:
-    """Answer SQL over the star schema; by default, production by roof, divisions and position group."""
-    return run_sql(spark, open_model(spark, location), text)
+def warehouse_sql(
+    spark: SparkSession, location: str, text: str = PRODUCTION_BY_MATCHUP, parameters: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Answer SQL over the star schema; by default, production by roof, divisions and position group.
+
+    A warehouse's other tables can be named too, as in ``bronze_pbp`` or ``silver_plays_quarantine``.
+    """
+    for layer, names in LOWER_LAYERS.items():
+        Warehouse(spark, location).publish(layer, [name for name in names if mentions(text, view_name(layer, name))])
+    return run_sql(open_model(spark, location), text, parameters)
 
 
 def mean_quadrants(spark: SparkSession, location: str) -> DataFrame:

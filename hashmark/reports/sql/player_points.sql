@@ -5,7 +5,8 @@ WITH seasons AS (
     FROM player_statistics AS player JOIN agg_team_season AS team USING (season, season_type, team_id)
     WHERE grain = 'season' AND season_type = 'REG'
 ), catches AS (
-    SELECT season, passer_player_id AS player_id, sum(comp_air_epa) / count(*) AS air, sum(comp_yac_epa) / count(*) AS yac
+    SELECT season, passer_player_id AS player_id,
+           sum(comp_air_epa) / count(*) AS air, sum(comp_yac_epa) / count(*) AS yac
     FROM clean_plays
     WHERE season_type = 'REG' AND play_type = 'pass' AND is_scrimmage_play = 1 AND complete_pass = 1 GROUP BY ALL
 ), candidates AS (

@@ -1,7 +1,8 @@
 """The nine standing reports: two measures per player or team, around each regular season's average."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,9 @@ from hashmark.functions.expressions import named
 from hashmark.operators.lookups import lookup
 from hashmark.operators.quadrants import Axes, Labels, place_points
 from hashmark.plans.model import Model, open_model
-from hashmark.plans.players import VIEWS
+from hashmark.plans.players import PLAYER_LABELS, VIEWS
 from hashmark.plans.star import NOT_TWO_POINT, REGULAR_SEASON
+from hashmark.runtime import run_concurrently
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,15 @@ class Report:
     axes: Axes
     pool: str | None = None
 
+    @property
+    def columns(self) -> list[str]:
+        placement = ["mean_x", "mean_y", "quadrant"]
+        if self.pool is None:
+            return ["season", "team_id", *TEAM_LABELS, *TEAM_FIGURES, *placement]
+        pool = POOLS[self.pool]
+        identity = ["season", "player_id", "player_name", *(["position"] if pool.position else [])]
+        return [*identity, *TEAM_LABELS, pool.volume, self.axes.x, self.axes.y, *placement, "draw_order"]
+
 
 # The charts' quadrant captions: top left, top right, bottom left, bottom right.
 ACCURACY = Labels(
@@ -83,9 +94,8 @@ REPORTS = {
         Axes("def_epa_per_play", "def_success_rate", CONSISTENCY, invert_x=True, invert_y=True)
     ),
 }
-TEAM_COLUMNS = """
-    season team_id team_abbr team_logo_espn games off_epa_per_play def_epa_per_play off_success_rate def_success_rate
-""".split()
+TEAM_LABELS = ("team_abbr", "team_logo_espn")
+TEAM_FIGURES = ("games", "off_epa_per_play", "def_epa_per_play", "off_success_rate", "def_success_rate")
 # Completions without a value still count, so these are not plain averages.
 COMPLETION_VALUE = {
     "air_epa_per_completion": "sum(comp_air_epa) / count(*)",
@@ -100,25 +110,36 @@ def build_report(
     report = REPORTS[name]
     period = REGULAR_SEASON if season is None else f"{REGULAR_SEASON} AND season = {season:d}"
     if report.pool is None:
-        return place_points(model.agg_team_season.where(period).select(TEAM_COLUMNS), report.axes, by=["season"]).points
+        place = partial(_team_points, model, report.axes, period)
+    else:
+        pool = POOLS[report.pool]
+        pool = replace(pool, cutoff=(cutoffs or {}).get(report.pool, pool.cutoff))
+        place = partial(_player_points, model, report.axes, period, pool)
+    points, dim_team = run_concurrently(model.spark, place, lambda: model.dim_team)
+    return lookup(points, dim_team.select("team_id", *TEAM_LABELS), ["team_id"]).select(report.columns)
+
+
+def qualified_players(model: Model, pool: PlayerPool, period: str = REGULAR_SEASON) -> DataFrame:
+    """The pool's player seasons that reach the bar set by the games of their latest team."""
+    seasons, dim_player, team_seasons = model.tables("player_seasons", "dim_player", "team_side_seasons")
+    members = dim_player.where(pool.membership).select("player_id", *PLAYER_LABELS)
+    players = lookup(seasons.where(period).drop(*PLAYER_LABELS), members, ["player_id"], "inner")
+    keys = ["season", "season_type", "team_id"]
+    schedules = team_seasons.where(period).selectExpr(*keys, "games AS team_games")
+    return lookup(players, schedules, keys, "inner").where(F.col(pool.volume) >= pool.cutoff * F.col("team_games"))
 
-    pool = POOLS[report.pool]
-    players = qualified_players(model, pool, (cutoffs or {}).get(report.pool, pool.cutoff), period)
-    if report.axes.x in COMPLETION_VALUE:
-        players = lookup(players, _completion_value(model.fact_play.where(period)), ["season", "player_id"])
-    identity = ["season", "player_id", "player_name", *(["position"] if pool.position else [])]
-    points = players.select(*identity, "team_abbr", "team_logo_espn", pool.volume, report.axes.x, report.axes.y)
-    return place_points(points, report.axes, by=["season"], volume=pool.volume, ties=["player_id"]).points
 
+def _team_points(model: Model, axes: Axes, period: str) -> DataFrame:
+    teams = model.team_side_seasons.where(period).select("season", "team_id", *TEAM_FIGURES)
+    return place_points(teams, axes, by=["season"]).points
 
-def qualified_players(model: Model, pool: PlayerPool, cutoff: float, period: str = REGULAR_SEASON) -> DataFrame:
-    """The pool's player seasons that reach the bar set by their latest team's games, with that team's logo."""
-    players = getattr(model, pool.view).where(period)
-    if pool.position:
-        players = players.where(F.col("position") == pool.position)
-    keys = ["season", "season_type", "team_id"]
-    teams = model.agg_team_season.where(period).selectExpr(*keys, "games AS team_games", "team_logo_espn")
-    return lookup(players, teams, keys, "inner").where(F.col(pool.volume) >= cutoff * F.col("team_games"))
+
+def _player_points(model: Model, axes: Axes, period: str, pool: PlayerPool) -> DataFrame:
+    players = qualified_players(model, pool, period)
+    if axes.x in COMPLETION_VALUE:
+        players = lookup(players, _completion_value(model.fact_play.where(period)), ["season", "player_id"])
+    points = players.select("season", "player_id", "player_name", "position", "team_id", pool.volume, axes.x, axes.y)
+    return place_points(points, axes, by=["season"], volume=pool.volume, ties=["player_id"]).points
 
 
 def _completion_value(fact: DataFrame) -> DataFrame:

@@ -1,27 +1,19 @@
 """Small-file access through the session's Hadoop file systems, so any scheme that Spark reads works."""
 
 from contextlib import closing
-from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+PATH_CLASS = "org.apache.hadoop.fs.Path"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
-def size(spark: SparkSession, uri: str) -> int:
-    """The bytes in a file, named by URI as in ``DataFrame.inputFiles``."""
-    file_system, location = _locate(spark, unquote(uri))
-    return file_system.getFileStatus(location).getLen()
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     """The file's text, or the empty string when there is no such file."""
     file_system, location = _locate(spark, path)
@@ -32,6 +24,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make ``text`` the file's whole content."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
         stream.write(text.encode())
@@ -44,3 +37,8 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = getattr(spark._jvm, PATH_CLASS)(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,14 +8,14 @@ Earlier dates are never touched, which keeps corrections visible and any past st
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.operators.columns import cast_columns
 from hashmark.operators.drift import SOURCE_FILE
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.runtime import map_concurrently
+from hashmark.runtime import map_concurrently, write_parquet
 from hashmark.sources.feeds import Feed
 
 DEFAULT_PREFIX = "raw"
@@ -68,10 +68,8 @@ class RawStore:
             rows = pinned
             if stat_type is not None:
                 rows = rows.where(F.col("stat_type") == stat_type).drop("stat_type", *feed.foreign_measures(stat_type))
-            written = Observation()
-            writer = rows.observe(written, F.count("*").alias("rows")).write.partitionBy(*feed.partition_columns)
-            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(feed, stat_type))
-            return written.get["rows"]
+            path, counts = self.path(feed, stat_type), {"rows": "count(*)"}
+            return write_parquet(rows, path, feed.partition_columns, replace="partitions", measures=counts)["rows"]
 
         return sum(map_concurrently(self.spark, write_branch, feed.tables.values()))
 

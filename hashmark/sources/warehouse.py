@@ -1,17 +1,17 @@
 """The warehouse: named Parquet tables under ``<root>/<layer>/<name>``."""
 
 import json
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.operators.drift import LINEAGE_COLUMNS
-from hashmark.runtime import map_concurrently, scratch_folder
-from hashmark.sources import files
+from hashmark.runtime import files, literal_table, map_concurrently, scratch_folder, write_parquet
 from hashmark.sources.feeds import FEEDS, Feed
 
 # A file stream otherwise ignores files that are a week older than the newest it has seen.
@@ -30,11 +30,14 @@ class Table:
     path: str
 
     def schema(self) -> StructType | None:
+        """The saved schema, if there is one."""
         text = self.note("schema")
         return StructType.fromJson(json.loads(text)) if text else None
 
     def declare(self, schema: StructType) -> None:
-        self.set_note("schema", schema.json())
+        """Save the schema. Declaring one before any rows are written makes an empty table."""
+        if self.schema() != schema.toNullable():
+            self.set_note("schema", schema.toNullable().json())
 
     def exists(self) -> bool:
         return bool(self.note("schema"))
@@ -43,22 +46,28 @@ class Table:
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self.spark.read.schema(schema).parquet(self.path).to(schema.toNullable())
+        return self.spark.read.schema(schema).parquet(self.path).to(schema)
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table, notes included."""
-        self._write(rows, partition_by, "static")
+        write_parquet(rows, self.path, partition_by, replace="everything")
+        self.declare(rows.schema)
 
-    def replace_partitions(self, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions for which there are rows and leave all others unwritten."""
-        self._write(rows, partition_by, "dynamic")
+    def replace_partitions(
+        self, rows: DataFrame, partition_by: Sequence[str], measures: Mapping[str, str] | None = None
+    ) -> dict[str, Any]:
+        """Replace just the partitions for which there are rows, and return SQL ``measures`` of those rows."""
+        measured = write_parquet(rows, self.path, partition_by, replace="partitions", measures=measures)
+        self.declare(rows.schema)
+        return measured
 
     def replace_seasons(self, rows: DataFrame, seasons: Collection[int]) -> None:
         """Make ``rows`` the whole content of ``seasons``, emptying any for which there are no rows."""
-        written = Observation()
-        self.replace_partitions(rows.observe(written, F.collect_set("season").alias("seasons")), ["season"])
-        for season in set(seasons).difference(written.get["seasons"]):
-            rows.drop("season").limit(0).write.mode("overwrite").parquet(f"{self.path}/season={season:d}")
+        written = self.replace_partitions(rows, ["season"], {"seasons": "collect_set(season)"})["seasons"]
+        for season in set(seasons).difference(written):
+            path = f"{self.path}/season={season:d}"
+            if files.exists(self.spark, path):
+                write_parquet(literal_table(self.spark, [], rows.drop("season").schema), path, replace="everything")
 
     def note(self, name: str) -> str:
         """A short text kept with the table; empty when there is none."""
@@ -67,12 +76,6 @@ class Table:
     def set_note(self, name: str, text: str) -> None:
         files.write_text(self.spark, f"{self.path}/_{name}", text)
 
-    def _write(self, rows: DataFrame, partition_by: Sequence[str], overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(*partition_by).parquet(self.path)
-        if self.schema() != rows.schema:
-            self.declare(rows.schema)
-
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -91,6 +94,11 @@ class Warehouse:
     def has_layer(self, layer: str) -> bool:
         return files.exists(self.spark, f"{self.root}/{layer}")
 
+    def stored(self, layer: str, names: Iterable[str]) -> dict[str, Table]:
+        """Those of the named tables that have been written."""
+        tables = {name: self.table(layer, name) for name in names} if self.has_layer(layer) else {}
+        return {name: table for name, table in tables.items() if table.exists()}
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: with the tables it fills, as one is useless without the other."""
         return f"{self.root}/checkpoints/{stream}"
@@ -103,23 +111,20 @@ class Warehouse:
         return number
 
     def publish(self, layer: str, names: Iterable[str]) -> None:
-        """Make stored tables available to SQL: gold under plain names, others as ``<layer>_<name>``."""
+        """Make stored tables available to SQL under their ``view_name``."""
 
         def publish_table(name: str) -> None:
-            table = self.table(layer, name)
-            if table.exists():
-                table.read().createOrReplaceTempView(name if layer == "gold" else f"{layer}_{name}")
+            self.table(layer, name).read().createOrReplaceTempView(view_name(layer, name))
 
-        map_concurrently(self.spark, publish_table, names)
+        map_concurrently(self.spark, publish_table, self.stored(layer, names))
 
     def feed(self, name: str) -> DataFrame:
         """A feed's snapshot history from bronze, all stat types together."""
         feed = FEEDS[name]
         parts = []
-        for table_name, stat_type in feed.tables.items():
-            table = self.table("bronze", table_name)
-            if table.exists():
-                parts.append(table.read().withColumn("stat_type", F.lit(stat_type)) if stat_type else table.read())
+        for table_name, table in self.stored("bronze", feed.tables).items():
+            stat_type = feed.tables[table_name]
+            parts.append(table.read().withColumn("stat_type", F.lit(stat_type)) if stat_type else table.read())
         if not parts:
             raise FileNotFoundError(f"nothing of {name} has been loaded into {self.root}")
         return _as_sent(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), feed)
@@ -131,6 +136,11 @@ class Warehouse:
         return _as_sent(reader.option("maxFileAge", ANY_FILE_AGE).parquet(table.path), FEEDS[name])
 
 
+def view_name(layer: str, name: str) -> str:
+    """What SQL calls a table: gold tables go by their plain names, and others by ``<layer>_<name>``."""
+    return name if layer == "gold" else f"{layer}_{name}"
+
+
 def _as_sent(rows: DataFrame, feed: Feed) -> DataFrame:
     """Bronze rows without lineage and in the source's column order, which settles the least row of a key."""
     order = dict.fromkeys([*(name for name in feed.leading if name in rows.columns), *rows.columns])

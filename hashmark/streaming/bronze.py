@@ -16,14 +16,13 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import parquet
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hashmark.operators.drift import INGESTED_AT, LINEAGE_COLUMNS, RESCUED_DATA, SOURCE_FILE, conform, widen
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.runtime import literal_table, map_concurrently
-from hashmark.sources import files
+from hashmark.runtime import files, literal_table, map_concurrently
 from hashmark.sources.feeds import BRONZE_TABLES, FEEDS
 from hashmark.sources.raw import RawStore, branch, branch_of
 from hashmark.sources.warehouse import ANY_FILE_AGE, Table, Warehouse
@@ -34,7 +33,9 @@ log = logging.getLogger(__name__)
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 # Each raw branch's bronze table, feed and stat type.
 DESTINATIONS = {
-    branch(feed, stat_type): (name, feed, stat_type) for feed in FEEDS.values() for name, stat_type in feed.tables.items()
+    branch(feed, stat_type): (name, feed, stat_type)
+    for feed in FEEDS.values()
+    for name, stat_type in feed.tables.items()
 }
 
 
@@ -126,10 +127,8 @@ def _append(raw: RawStore, warehouse: Warehouse, branch_name: str, groups: list[
     schema = StructType([*source_fields, widened[SOURCE_FILE], widened[INGESTED_AT]])
     rows = reduce(DataFrame.union, (conform(part, schema) for part in parts))
 
-    loaded = Observation()
-    counted = rows.observe(loaded, F.count("*").alias("rows"), F.count(RESCUED_DATA).alias("rescued"))
-    table.replace_partitions(counted, feed.partition_columns)
-    counts = loaded.get
+    measures = {"rows": "count(*)", "rescued": f"count({RESCUED_DATA})"}
+    counts = table.replace_partitions(rows, feed.partition_columns, measures)
     if counts["rescued"]:
         log.warning("%s: %d of %d rows had a value of a conflicting type", name, counts["rescued"], counts["rows"])
     return name, counts["rows"], counts["rescued"]

@@ -6,19 +6,20 @@ withdraws whatever the source has corrected or deleted. All other seasons stay u
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import named
-from hashmark.operators.curation import curate
+from hashmark.operators.curation import clean_rows, curate
+from hashmark.operators.dedupe import rank_copies
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.plans.model import Model
-from hashmark.plans.seasons import model_of_seasons, with_linked_seasons
+from hashmark.plans.seasons import fact_of_seasons, with_linked_seasons
 from hashmark.plans.silver import PLAYS, TEAMS
-from hashmark.plans.star import scrimmage_plays
+from hashmark.plans.star import in_seasons, scrimmage_plays
 from hashmark.plans.teams import BOTH_SIDES
-from hashmark.sources.feeds import FeedReader
+from hashmark.runtime import materialize, run_concurrently
 from hashmark.sources.warehouse import Table, Warehouse
 from hashmark.streaming.batches import drain, upsert
 
@@ -34,26 +35,36 @@ EFFICIENCY = {
 def maintain_silver_plays(play_stream: DataFrame, team_history: DataFrame, warehouse: Warehouse) -> Table:
     """Bring the silver plays and their quarantine up to date with the stream, and return the plays."""
     plays, quarantine = warehouse.table("silver", PLAYS.name), warehouse.table("silver", PLAYS.quarantine_name)
+    teams = materialize(clean_rows(team_history, TEAMS.spec))
 
-    def rebuild(feeds: FeedReader, seasons: set[int], batch_id: int) -> None:
-        # Rejects without a game are ranked against each other across seasons, so all are ranked anew.
-        is_rebuilt = F.col("season").isin(*seasons) | F.isnull("game_id")
-        curated = curate(feeds(PLAYS.feed).where(is_rebuilt), PLAYS.spec)
-        plays.replace_seasons(PLAYS.with_team_ids(curated.clean, Model(warehouse.spark, feeds).teams), seasons)
-        upsert(quarantine, curated.quarantine, batch_id, lambda old, new: old.where(~is_rebuilt).unionByName(new, True))
+    def rebuild(history: DataFrame, seasons: set[int], batch_id: int) -> None:
+        clean, rejects = curate(in_seasons(history, seasons), PLAYS.spec)
+        run_concurrently(
+            warehouse.spark,
+            lambda: plays.replace_seasons(PLAYS.with_team_ids(clean, teams), seasons),
+            lambda: upsert(quarantine, rejects, batch_id, partial(_merge_rejects, seasons)),
+        )
 
-    _follow_seasons("silver_plays", play_stream, team_history, warehouse, rebuild)
+    _follow_seasons("silver_plays", play_stream, warehouse, rebuild)
     return plays
 
 
+def _merge_rejects(seasons: set[int], stored: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Replace the rejects of ``seasons``. Those without a game share their keys across seasons and are ranked anew."""
+    merged = stored.where(~F.col("season").isin(*seasons)).unionByName(rejects, allowMissingColumns=True)
+    gameless = rank_copies(merged.where("game_id IS NULL").drop("key_rank"), PLAYS.spec.cast_keys, "key_rank")
+    return merged.where("game_id IS NOT NULL").unionByName(gameless)
+
+
 def maintain_team_efficiency(play_stream: DataFrame, team_history: DataFrame, warehouse: Warehouse) -> Table:
     """Bring each team's efficiency per season and side up to date with the stream, and return its table."""
     efficiency = warehouse.table("live", "team_efficiency")
+    teams = materialize(clean_rows(team_history, TEAMS.spec))
 
-    def rebuild(feeds: FeedReader, seasons: set[int], batch_id: int) -> None:
-        efficiency.replace_seasons(team_efficiency(model_of_seasons(feeds, seasons).fact_play), seasons)
+    def rebuild(history: DataFrame, seasons: set[int], batch_id: int) -> None:
+        efficiency.replace_seasons(team_efficiency(fact_of_seasons(history, teams, seasons)), seasons)
 
-    _follow_seasons("team_efficiency", play_stream, team_history, warehouse, rebuild)
+    _follow_seasons("team_efficiency", play_stream, warehouse, rebuild)
     return efficiency
 
 
@@ -64,21 +75,18 @@ def team_efficiency(fact: DataFrame) -> DataFrame:
 
 
 def _follow_seasons(
-    name: str,
-    play_stream: DataFrame,
-    team_history: DataFrame,
-    warehouse: Warehouse,
-    rebuild: Callable[[FeedReader, set[int], int], None],
+    name: str, play_stream: DataFrame, warehouse: Warehouse, rebuild: Callable[[DataFrame, set[int], int], None]
 ) -> None:
+    """Keep each batch, then call ``rebuild`` with everything received so far and the seasons that it changed."""
     received = warehouse.table("received", name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        received.replace_partitions(batch.withColumn("batch_id", F.lit(batch_id)), ["season", SNAPSHOT_DATE, "batch_id"])
+        numbered = batch.withColumn("batch_id", F.lit(batch_id))
+        received.replace_partitions(numbered, ["season", SNAPSHOT_DATE, "batch_id"])
         history = received.read()
         latest = history.groupBy("season").agg(F.max(F.struct(SNAPSHOT_DATE, "batch_id")).alias("addition")).collect()
         changed = [row.season for row in latest if row.addition.batch_id == batch_id]
-        if changed:
-            feeds = {PLAYS.feed: history.drop("batch_id"), TEAMS.feed: team_history}
-            rebuild(feeds.__getitem__, with_linked_seasons(history, changed), batch_id)
+        if changed or not latest:
+            rebuild(history.drop("batch_id"), with_linked_seasons(history, changed), batch_id)
 
     drain(play_stream, warehouse.checkpoint(name), apply)

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from hashmark.functions.expressions import named
+from hashmark.functions.expressions import named, sums
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.silver import PLAY_TEAM_IDS, PLAY_WARNINGS, WEEK_RULE
 from hashmark.sources.warehouse import Table, Warehouse
-from hashmark.streaming.batches import drain
+from hashmark.streaming.batches import drain, upsert
 
 
 def _breaks(*warnings: str) -> str:
@@ -20,20 +20,19 @@ DEFECTS = {
     "bad_timeouts": _breaks("posteam_timeouts_sane", "defteam_timeouts_sane"),
     "bad_probabilities": _breaks("home_wp_post_in_range", "away_wp_post_in_range"),
 }
+COUNTS = {"row_count": "count(*)", **{name: f"count_if({name})" for name in DEFECTS}}
+SNAPSHOT = ("season", SNAPSHOT_DATE)
 
 
-def count_defects(raw_plays: DataFrame) -> DataFrame:
-    """Per snapshot, its rows and how many of them show each defect. Works on a table or a stream."""
-    counts = {"row_count": "count(*)", **{name: f"count_if({condition})" for name, condition in DEFECTS.items()}}
-    return raw_plays.groupBy("season", SNAPSHOT_DATE).agg(*named(counts))
+def maintain_quality_metrics(play_stream: DataFrame, warehouse: Warehouse) -> Table:
+    """Add each batch to the stored counts of rows and defects, and return their table. No row is ever too late."""
+    metrics = warehouse.table("live", "quality_metrics")
 
+    def add_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
+        return stored.unionByName(counts).groupBy(*SNAPSHOT).agg(*named(sums(COUNTS)))
 
-def maintain_quality_metrics(play_stream: DataFrame, warehouse: Warehouse) -> Table:
-    """Bring the counts up to date with the stream, and return their table.
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        upsert(metrics, batch.groupBy(*SNAPSHOT).agg(*named(COUNTS)), batch_id, add_up)
 
-    The state is one row per snapshot, so it needs no watermark and no row is ever too late.
-    """
-    metrics = warehouse.table("live", "quality_metrics")
-    checkpoint = warehouse.checkpoint("quality_metrics")
-    drain(count_defects(play_stream), checkpoint, lambda counts, _: metrics.replace(counts), mode="complete")
+    drain(play_stream.select(*SNAPSHOT, *named(DEFECTS)), warehouse.checkpoint("quality_metrics"), apply)
     return metrics
