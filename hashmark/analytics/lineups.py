@@ -30,7 +30,8 @@ PERSONNEL_RESULTS = {
 def staffed_plays(model: Model) -> DataFrame:
     """The scrimmage plays whose participation is known, with its columns."""
     fact, participation = model.tables("fact_play", "participation")
-    return scrimmage_plays(fact).join(participation.drop("season", "ingest_date"), ["game_id", "play_id"])
+    # Both sides have a row per play, however small their compressed files make them look.
+    return scrimmage_plays(fact).hint("merge").join(participation.drop("season", "ingest_date"), ["game_id", "play_id"])
 
 
 def _appearances(plays: DataFrame) -> DataFrame:

@@ -33,5 +33,6 @@ def zoned_timestamp(day: Column, time: Column, zone: str) -> Column:
 
 def id_set(text: Column) -> Column:
     """The distinct, sorted, non-empty ids in a ``;``-separated list. A null list gives an empty array."""
-    ids = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(LISTED_ID), 0)
-    return F.sort_array(F.array_distinct(ids))
+    text = F.coalesce(text, F.lit(""))
+    padded, plain = F.regexp_extract_all(text, F.lit(LISTED_ID), 0), F.array_remove(F.split(text, ID_SEPARATOR), "")
+    return F.sort_array(F.array_distinct(F.when(text.contains(" "), padded).otherwise(plain)))

@@ -32,9 +32,9 @@ def player_effects(plays: DataFrame, penalty: float = PENALTY, tolerance: float
     counted = listed.groupBy(*PLAYER).agg(F.sum("weight").alias("plays"))
     players = _numbered(lookup(counted, means, ["season"]), "feature")
 
-    target = "epa / weight - mean_epa AS target"
-    memberships = lookup(listed, players, PLAYER).selectExpr("observation", "feature", "weight", target)
-    return players.join(fit_ridge(memberships, penalty, tolerance), "feature").select(*PLAYER, "plays", "effect")
+    described = {"weight": "max(weight)", "target": "max(epa / weight - mean_epa)", "features": "collect_list(feature)"}
+    observations = lookup(listed, players, PLAYER).groupBy("observation").agg(*named(described))
+    return lookup(players, fit_ridge(observations, penalty, tolerance), ["feature"]).select(*PLAYER, "plays", "effect")
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:

@@ -6,12 +6,14 @@ of a table with one row per feature, so an iteration is a single query, and only
 the executors.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define, named
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import cached, materialize, materialize_measured, shuffle_partitions
+from hashmark.runtime import cached, materialize, materialize_measured
 
 MAX_ITERATIONS = 500
 PROGRESS = {
@@ -21,19 +23,18 @@ PROGRESS = {
 }
 
 
-def fit_ridge(memberships: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def fit_ridge(observations: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """The ``effect`` of each ``feature`` that minimises weighted squared error plus ``penalty`` times squared effects.
 
-    ``memberships`` has one row for each ``feature`` of an ``observation``, with that observation's
-    ``weight`` and ``target``. The fit ends when no feature's gradient exceeds ``tolerance`` times its
-    weight plus the penalty.
+    Each row has a unique ``observation`` id, a ``weight``, a ``target`` and an array of the ``features``
+    that are 1 for it. The fit ends when no feature's gradient exceeds ``tolerance`` times its weight
+    plus the penalty.
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    by_observation = memberships.repartition(shuffle_partitions(memberships.sparkSession), "observation")
-    with cached(by_observation.sortWithinPartitions("observation")) as matrix:
+    with cached(observations) as matrix:
         start = {"diagonal": f"sum(weight) + {penalty}D", "residual": "sum(weight * target)"}
-        state = materialize(matrix.groupBy("feature").agg(*named(start)))
+        state = materialize(_by_feature(matrix, start))
         state = define(state, dict.fromkeys(["effect", "direction", "direction_image"], "0D"))
         size, bend = None, 0.0
         for _ in range(MAX_ITERATIONS):
@@ -46,12 +47,16 @@ def fit_ridge(memberships: DataFrame, penalty: float, tolerance: float) -> DataF
     raise RuntimeError(f"the ridge fit did not converge in {MAX_ITERATIONS} iterations")
 
 
+def _by_feature(observations: DataFrame, totals: Mapping[str, str]) -> DataFrame:
+    return observations.selectExpr("*", "explode(features) AS feature").groupBy("feature").agg(*named(totals))
+
+
 def _with_step(state: DataFrame, matrix: DataFrame, penalty: float) -> DataFrame:
     """Add ``step``, the preconditioned residual, and ``step_image``, its product with the normal matrix."""
     state = define(state, {"step": "residual / diagonal"})
-    stepped = lookup(matrix, state.select("feature", "step"), ["feature"])
-    fitted = stepped.groupBy("observation").agg(F.expr("sum(weight * step) AS pull"))
-    pulls = matrix.join(fitted.hint("merge"), "observation").groupBy("feature").agg(F.expr("sum(pull) AS pull"))
+    entries = matrix.selectExpr("observation", "explode(features) AS feature")
+    fitted = lookup(entries, state, ["feature"]).groupBy("observation").agg(F.expr("sum(step) AS fitted"))
+    pulls = _by_feature(lookup(matrix, fitted, ["observation"]), {"pull": "sum(weight * fitted)"})
     return define(lookup(pulls, state, ["feature"]), {"step_image": f"pull + {penalty}D * step"}).drop("pull")
 
 

@@ -36,8 +36,7 @@ def upsert(
     staged = Table(table.spark, f"{table.path}.staged")
     if staged.note("batch") != str(batch_id):
         stored = table.read() if table.exists() else literal_table(table.spark, [], changes.schema)
-        merged = merge(stored, changes)
-        staged.replace(merged.hint("rebalance", *partition_by) if partition_by else merged)
+        staged.replace(merge(stored, changes))
         staged.set_note("batch", str(batch_id))
     if partition_by:
         table.replace_partitions(staged.read(), partition_by)
