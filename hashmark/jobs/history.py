@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hashmark.operators.changes import extend_versions
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.model import open_feeds
-from hashmark.runtime import materialize
 from hashmark.sources.feeds import PLAYERS
+from hashmark.sources.revisions import Revisions
 from hashmark.sources.warehouse import Table, Warehouse, scratch_warehouse
 
 TRACKED = ("latest_team", "position", "jersey_number", "status")
@@ -17,11 +17,12 @@ TRACKED = ("latest_team", "position", "jersey_number", "status")
 def update_player_history(player_snapshots: DataFrame, warehouse: Warehouse) -> Table:
     """Extend the stored history with the snapshots that it has not seen, and return its table.
 
-    The history is rebuilt from all snapshots if one turns up that is older than those applied, or if
-    an earlier update stopped while it was writing.
+    Each revision is named after the dates that it covers. A snapshot that is older than those makes
+    the history be rebuilt, and must therefore come with all the others.
     """
     table = warehouse.table("gold", "player_history")
-    applied = set(map(date.fromisoformat, table.note("snapshots").split()))
+    revisions = Revisions(table)
+    applied = set(map(date.fromisoformat, revisions.current().split()))
     offered = {row[0] for row in player_snapshots.select(SNAPSHOT_DATE).distinct().collect()}
     new = offered - applied
     if applied and not new:
@@ -29,13 +30,12 @@ def update_player_history(player_snapshots: DataFrame, warehouse: Warehouse) ->
 
     snapshots = player_snapshots.withColumnRenamed("gsis_id", "player_id")
     if applied and min(new) > max(applied):
-        history = materialize(extend_versions(table.read(), snapshots, list(new), "player_id", TRACKED))
+        history = extend_versions(table.read(), snapshots, list(new), "player_id", TRACKED)
     elif applied <= offered:
         history = extend_versions(None, snapshots, list(offered), "player_id", TRACKED)
     else:
         raise ValueError(f"the snapshot of {min(new)} is late; pass all snapshots so that the history can be rebuilt")
-    table.replace(history)
-    table.set_note("snapshots", " ".join(day.isoformat() for day in sorted(applied | offered)))
+    revisions.commit(history, " ".join(day.isoformat() for day in sorted(applied | offered)))
     return table
 
 

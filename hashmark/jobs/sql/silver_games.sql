@@ -1,6 +1,6 @@
 -- uses: ranked_games, silver_teams
 WITH dated AS (
-    SELECT * EXCLUDE (quarantine_reason) REPLACE (
+    SELECT * EXCLUDE (key_rank, quarantine_reason) REPLACE (
         CASE WHEN regexp_full_match(gameday, '\d{4}-\d\d-\d\d') THEN try_cast(gameday AS DATE) END AS gameday)
     FROM ranked_games WHERE quarantine_reason IS NULL
 ), timed AS (

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from hashmark.runtime import literal_table
+from hashmark.sources.revisions import Revisions
 from hashmark.sources.warehouse import Table
 
 
@@ -30,15 +31,9 @@ def upsert(
 ) -> None:
     """Replace a table by ``merge(stored, changes)``; with ``partition_by``, only the partitions returned.
 
-    The merged rows are staged in full before the table is touched. A replay of the batch publishes
-    the staged rows again and never reads the table, which a stop may have left half written.
+    Each batch is a revision of the table, so one that is replayed is not merged a second time.
     """
-    staged = Table(table.spark, f"{table.path}.staged")
-    if staged.note("batch") != str(batch_id):
+    revisions = Revisions(table, partition_by)
+    if revisions.current() != f"batch {batch_id}":
         stored = table.read() if table.exists() else literal_table(table.spark, [], changes.schema)
-        staged.replace(merge(stored, changes))
-        staged.set_note("batch", str(batch_id))
-    if partition_by:
-        table.replace_partitions(staged.read(), partition_by)
-    else:
-        table.replace(staged.read())
+        revisions.commit(merge(stored, changes), f"batch {batch_id}")

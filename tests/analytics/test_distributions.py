@@ -4,7 +4,7 @@ from collections import defaultdict
 from hashmark.analytics.distributions import PERCENTILES, epa_quantiles
 from tests.support.compare import SQL, run_duckdb
 
-VALUED_PLAYS = f"SELECT season, pass, epa FROM ({SQL.statement('clean_plays')}) WHERE is_scrimmage_play AND isfinite(epa)"
+VALUED_PLAYS = f"SELECT * FROM ({SQL.statement('clean_plays')}) WHERE is_scrimmage_play AND isfinite(epa)"
 
 
 def test_each_estimate_is_a_real_value_of_nearly_the_right_rank(spark, rough_warehouse):

@@ -30,11 +30,12 @@ def test_each_column_gets_the_narrowest_safe_type(spark):
 
 def test_estimates_are_close_to_the_exact_counts(spark, rough_archive):
     exact = {row["scope"]: row for row in sql_result("exact_cardinalities", rough_archive).to_pylist()}
-    estimates = {row.scope: row.asDict() for row in bronze_cardinalities(spark, rough_archive).collect()}
+    estimates = {row.scope: row for row in bronze_cardinalities(spark, rough_archive).collect()}
     assert estimates.keys() == exact.keys()
     for scope, estimate in estimates.items():
-        assert estimate["row_count"] == exact[scope]["row_count"]
-        assert estimate == pytest.approx(exact[scope], rel=0.03, abs=1)
+        assert estimate.row_count == exact[scope]["row_count"]
+        for name in ("games", "plays", "players"):
+            assert estimate[name] == pytest.approx(exact[scope][name], rel=0.03, abs=1)
 
 
 def test_nothing_to_count_gives_zero(spark, tmp_path):

@@ -44,7 +44,7 @@ def test_a_scatter_of_any_query(spark, home, tmp_path):
     [
         ("query division_standings --location {home}/store", "division_rank"),
         ("weekly --warehouse {home}/store --season 2024 --no-refresh --report rb_efficiency --cutoff rb=1", "Player R"),
-        ("land --source {home}/monday --target {home}/lake --datasets pfr_advstats --seasons 2010 --dry-run", "skipped"),
+        ("land --source {home}/monday --target {home}/lake --seasons 2010 --dry-run", "skipped"),
         ("silver --warehouse {home}/store --tables teams", "clean_rows"),
         ("gold --source {home}/monday --warehouse {home}/other --seasons 2024", "agg_team_season"),
         ("reconcile --location {home}/store --published {home}/store/gold/agg_rb_season", "only_plays"),
