@@ -11,7 +11,7 @@ from hashmark.plans import players
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON
 from hashmark.reports.standing import POOLS
-from hashmark.runtime import materialize, run_concurrently
+from hashmark.runtime import materialize
 
 LEADER_CATEGORIES = ("passing_yards", "rushing_yards", "receiving_yards", "total_tds")
 LEADERBOARD_SIZE = 10
@@ -125,11 +125,8 @@ def networks(player_games: DataFrame) -> DataFrame:
 
 def season_leaders(spark: SparkSession, location: str, size: int = LEADERBOARD_SIZE) -> DataFrame:
     """Leaderboards per regular season for yards and touchdowns."""
-    model = open_model(spark, location)
-    boards, dimensions = run_concurrently(
-        spark, lambda: leaders(model.player_seasons, size), lambda: model.tables("dim_player", "dim_team")
-    )
-    labelled = players.with_labels(boards, *dimensions)
+    seasons, dim_player, dim_team = open_model(spark, location).tables("player_seasons", "dim_player", "dim_team")
+    labelled = players.with_labels(leaders(seasons, size), dim_player, dim_team)
     return labelled.select("season", "category", "player_id", "player_name", "team_abbr", "stat_value", "leader_rank")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.expressions import all_present, quoted
 from hashmark.operators.dedupe import least_bulky_rows, least_rows
 from hashmark.operators.lookups import lookup
-from hashmark.operators.snapshots import SNAPSHOT_DATE, snapshot_calendar
+from hashmark.operators.snapshots import SNAPSHOT_DATE, only_snapshots, snapshot_calendar
 from hashmark.runtime import materialize
 
 
@@ -24,8 +24,8 @@ def diff_snapshots(history: DataFrame, keys: Sequence[str], scope: Sequence[str]
     """
     snapshot = [*scope, SNAPSHOT_DATE]
     calendar = materialize(snapshot_calendar(history, scope).dropna(how="all", subset=["previous_date", "next_date"]))
-    keyed = lookup(history.where(all_present(map(quoted, keys))), calendar, snapshot, "inner")
-    versions = least_bulky_rows(keyed, [quoted(name) for name in (*snapshot, *keys)])
+    keyed = only_snapshots(history, calendar, scope).where(all_present(map(quoted, keys)))
+    versions = lookup(least_bulky_rows(keyed, [quoted(name) for name in (*snapshot, *keys)]), calendar, snapshot)
 
     compared = sorted(set(history.columns).difference(snapshot, keys))
     content = F.expr(f"struct({', '.join(map(quoted, compared))}) AS content")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from hashmark.operators.lookups import lookup
 
 SNAPSHOT_DATE = "ingest_date"
-MAX_LISTED_SCOPES = 500
+MAX_LISTED_SNAPSHOTS = 500
 
 
 def newest_dates(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -25,16 +25,20 @@ def newest_dates(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def newest_snapshot(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """All rows of each scope's newest snapshot, so that rows deleted at the source disappear.
+    """All rows of each scope's newest snapshot, so that rows deleted at the source disappear."""
+    return only_snapshots(history, newest_dates(history, scope), scope)
 
-    The newest dates are found right away and turned into a literal filter, which keeps superseded
-    partitions and row groups from being read. Scopes too many to list are joined instead.
+
+def only_snapshots(history: DataFrame, snapshots: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """All rows of the given snapshots.
+
+    These are looked up right away and turned into a literal filter, which keeps other partitions and
+    row groups from being read. Snapshots too many to list are joined instead.
     """
-    newest = newest_dates(history, scope)
     names = [SNAPSHOT_DATE, *scope]
-    listed = newest.take(MAX_LISTED_SCOPES + 1)
-    if len(listed) > MAX_LISTED_SCOPES or any(value is None for row in listed for value in row):
-        return lookup(history, newest, names, "left_semi", nulls_match=True)
+    listed = snapshots.take(MAX_LISTED_SNAPSHOTS + 1)
+    if len(listed) > MAX_LISTED_SNAPSHOTS or any(row[name] is None for row in listed for name in names):
+        return lookup(history, snapshots, names, "left_semi", nulls_match=True)
     return history.where(_matches_any(listed, names))
 
 

@@ -82,7 +82,7 @@ class Model:
 
     @_table()
     def players(self) -> DataFrame:
-        return materialize(self._clean(silver.PLAYERS))
+        return self._clean(silver.PLAYERS)
 
     @_table()
     def plays(self) -> DataFrame:
@@ -90,7 +90,7 @@ class Model:
 
     @_table()
     def games(self) -> DataFrame:
-        return materialize(self._clean(silver.GAMES))
+        return self._clean(silver.GAMES)
 
     @_table()
     def participation(self) -> DataFrame:
@@ -110,7 +110,7 @@ class Model:
 
     @_table()
     def dim_team(self) -> DataFrame:
-        return materialize(star.team_dimension(*self.tables("teams", "fact_play")))
+        return star.team_dimension(*self.tables("teams", "fact_play"))
 
     @_table()
     def dim_player(self) -> DataFrame:

@@ -55,9 +55,10 @@ def in_seasons(rows: DataFrame, seasons: Collection[int] | None) -> DataFrame:
 
 def team_dimension(teams: DataFrame, plays: DataFrame) -> DataFrame:
     """One row per franchise: its first abbreviation that has the ball in ``plays``, else its first."""
-    in_use = plays.selectExpr("posteam AS team_abbr").distinct().withColumn("in_use", F.lit(True))
-    candidates = lookup(teams, in_use, ["team_abbr"])
-    return first_rows(candidates, ["team_id"], ["in_use NULLS LAST", "team_abbr"]).select(TEAM_COLUMNS)
+    # Unlike an outer join, a semi-join tells the planner that the result is no larger than the teams.
+    in_use = lookup(teams, plays.select("posteam").distinct(), {"team_abbr": "posteam"}, "left_semi")
+    candidates = in_use.selectExpr("*", "1 AS preference").union(teams.selectExpr("*", "2"))
+    return first_rows(candidates, ["team_id"], ["preference", "team_abbr"]).select(TEAM_COLUMNS)
 
 
 def player_dimension(players: DataFrame) -> DataFrame:

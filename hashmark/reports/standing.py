@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +12,6 @@ from hashmark.operators.quadrants import Axes, Labels, place_points
 from hashmark.plans.model import Model, open_model
 from hashmark.plans.players import PLAYER_LABELS, VIEWS
 from hashmark.plans.star import NOT_TWO_POINT, REGULAR_SEASON
-from hashmark.runtime import run_concurrently
 
 
 @dataclass(frozen=True)
@@ -52,12 +50,12 @@ class Report:
 
     @property
     def columns(self) -> list[str]:
-        placement = ["mean_x", "mean_y", "quadrant"]
+        """What is shown of each point, ahead of its placement."""
         if self.pool is None:
-            return ["season", "team_id", *TEAM_LABELS, *TEAM_FIGURES, *placement]
+            return ["season", "team_id", *TEAM_LABELS, *TEAM_FIGURES]
         pool = POOLS[self.pool]
         identity = ["season", "player_id", "player_name", *(["position"] if pool.position else [])]
-        return [*identity, *TEAM_LABELS, pool.volume, self.axes.x, self.axes.y, *placement, "draw_order"]
+        return [*identity, *TEAM_LABELS, pool.volume, self.axes.x, self.axes.y]
 
 
 # The charts' quadrant captions: top left, top right, bottom left, bottom right.
@@ -109,14 +107,17 @@ def build_report(
     """One report's points for one season or for each. ``cutoffs`` overrides the pools' defaults by name."""
     report = REPORTS[name]
     period = REGULAR_SEASON if season is None else f"{REGULAR_SEASON} AND season = {season:d}"
-    if report.pool is None:
-        place = partial(_team_points, model, report.axes, period)
+    pool = POOLS.get(report.pool)
+    if pool:
+        rows = qualified_players(model, replace(pool, cutoff=(cutoffs or {}).get(report.pool, pool.cutoff)), period)
     else:
-        pool = POOLS[report.pool]
-        pool = replace(pool, cutoff=(cutoffs or {}).get(report.pool, pool.cutoff))
-        place = partial(_player_points, model, report.axes, period, pool)
-    points, dim_team = run_concurrently(model.spark, place, lambda: model.dim_team)
-    return lookup(points, dim_team.select("team_id", *TEAM_LABELS), ["team_id"]).select(report.columns)
+        rows = model.team_side_seasons.where(period)
+    if report.axes.x in COMPLETION_VALUE:
+        rows = lookup(rows, _completion_value(model.fact_play.where(period)), ["season", "player_id"])
+
+    labelled = lookup(rows.drop(*TEAM_LABELS), model.dim_team.select("team_id", *TEAM_LABELS), ["team_id"])
+    drawing = {"volume": pool.volume, "ties": ["player_id"]} if pool else {}
+    return place_points(labelled.select(report.columns), report.axes, by=["season"], **drawing).points
 
 
 def qualified_players(model: Model, pool: PlayerPool, period: str = REGULAR_SEASON) -> DataFrame:
@@ -129,19 +130,6 @@ def qualified_players(model: Model, pool: PlayerPool, period: str = REGULAR_SEAS
     return lookup(players, schedules, keys, "inner").where(F.col(pool.volume) >= pool.cutoff * F.col("team_games"))
 
 
-def _team_points(model: Model, axes: Axes, period: str) -> DataFrame:
-    teams = model.team_side_seasons.where(period).select("season", "team_id", *TEAM_FIGURES)
-    return place_points(teams, axes, by=["season"]).points
-
-
-def _player_points(model: Model, axes: Axes, period: str, pool: PlayerPool) -> DataFrame:
-    players = qualified_players(model, pool, period)
-    if axes.x in COMPLETION_VALUE:
-        players = lookup(players, _completion_value(model.fact_play.where(period)), ["season", "player_id"])
-    points = players.select("season", "player_id", "player_name", "position", "team_id", pool.volume, axes.x, axes.y)
-    return place_points(points, axes, by=["season"], volume=pool.volume, ties=["player_id"]).points
-
-
 def _completion_value(fact: DataFrame) -> DataFrame:
     completions = fact.where(f"play_type = 'pass' AND complete_pass = 1 AND {NOT_TWO_POINT}")
     return completions.groupBy("season", F.col("passer_player_id").alias("player_id")).agg(*named(COMPLETION_VALUE))

@@ -4,15 +4,8 @@ from collections.abc import Mapping, Sequence
 from typing import Any, Literal
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import named
-from hashmark.runtime.sizes import input_bytes
-
-# Spark reads this little with a few tasks at most, and each would encode its partitions one by one.
-# Their partitions are dealt out to more writers, without bringing a hot one together.
-SMALL_INPUT_BYTES = 16 << 20
-SMALL_INPUT_WRITERS = 12
 
 
 def write_parquet(
@@ -26,10 +19,8 @@ def write_parquet(
     """Write ``rows`` and return the SQL aggregates in ``measures``, taken from the rows on their way out.
 
     ``replace`` says what may be overwritten: nothing, the partitions for which there are rows, or the
-    whole folder. Rows are written where they are computed, without a shuffle, unless the input is small.
+    whole folder. Rows are written where they are computed, without a shuffle.
     """
-    if partition_by and input_bytes(rows) < SMALL_INPUT_BYTES:
-        rows = rows.repartition(SMALL_INPUT_WRITERS, F.spark_partition_id(), *partition_by)
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *named(measures))

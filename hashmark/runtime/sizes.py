@@ -4,12 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The size of the tables from which ``rows`` are computed."""
-    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for ``rows``, which for a stored table is that of its files, is within the limit."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= _broadcast_limit(rows)

@@ -31,6 +31,9 @@ from hashmark.streaming.batches import drain
 log = logging.getLogger(__name__)
 
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+INVENTORY = """
+    folder string, table_name string, season int, ingest_date date, run_number int, row_count long, rescued_rows long"""
+LINEAGE_TYPES = f"{SOURCE_FILE} string, {INGESTED_AT} timestamp, {RESCUED_DATA} string"
 # Each raw branch's bronze table, feed and stat type.
 DESTINATIONS = {
     branch(feed, stat_type): (name, feed, stat_type)
@@ -49,6 +52,13 @@ def rescue_log(warehouse: Warehouse) -> Table:
     return warehouse.table("audit", "bronze_warnings")
 
 
+def start_table(warehouse: Warehouse, name: str, schema: StructType) -> None:
+    """Give a bronze table known columns and types before any file arrives. An existing table is left alone."""
+    table = warehouse.table("bronze", name)
+    if not table.exists():
+        table.declare(widen([schema, StructType.fromDDL(LINEAGE_TYPES)]))
+
+
 def ingest(raw: RawStore, warehouse: Warehouse, run: int | None = None) -> None:
     """Load every snapshot that no earlier run has loaded, then stop. Nothing is cleaned or dropped."""
     run = run or warehouse.start_run()
@@ -142,9 +152,10 @@ def inventory(raw: RawStore, warehouse: Warehouse) -> DataFrame:
         season = "season" if "season" in rows.columns else "int(NULL) AS season"
         return rows.selectExpr(SOURCE_FILE, f"'{name}' AS table_name", season, SNAPSHOT_DATE, RESCUED_DATA)
 
-    names = [name for name in BRONZE_TABLES if warehouse.table("bronze", name).exists()]
+    if not load_log(warehouse).exists():
+        return literal_table(warehouse.spark, [], INVENTORY)
     keys = ["table_name", "season", SNAPSHOT_DATE]
-    rows = reduce(DataFrame.union, map_concurrently(warehouse.spark, lineage, names))
+    rows = reduce(DataFrame.union, map_concurrently(raw.spark, lineage, warehouse.stored("bronze", BRONZE_TABLES)))
     by_file = rows.groupBy(SOURCE_FILE, *keys).agg(F.count("*").alias("rows"), F.count(RESCUED_DATA).alias("rescued"))
     by_folder = by_file.groupBy(raw.folder_of(F.col(SOURCE_FILE)).alias("folder"), *keys).agg(
         F.sum("rows").alias("row_count"), F.sum("rescued").alias("rescued_rows")

@@ -12,7 +12,7 @@ HISTORY = [(2023, DAY_1, "old season"), (2024, DAY_1, "deleted"), (2024, DAY_2,
 
 @pytest.mark.parametrize("most_listed", [1, 500])
 def test_each_scope_has_its_own_newest_snapshot(spark, monkeypatch, most_listed):
-    monkeypatch.setattr(snapshots, "MAX_LISTED_SCOPES", most_listed)
+    monkeypatch.setattr(snapshots, "MAX_LISTED_SNAPSHOTS", most_listed)
     newest = newest_snapshot(literal_table(spark, HISTORY, COLUMNS), ["season"])
     assert values_of(newest, "id") == ["current", "old season"]
 
