@@ -91,9 +91,9 @@ def common_lineups(participation: DataFrame, least_share: float = FREQUENT_SHARE
     The counts are exact. They are summed before the shuffle, so a sketch would save nothing.
     """
     team = ["season", "possession_team"]
-    full = participation.where(f"possession_team IS NOT NULL AND n_offense = {FULL_LINEUP}")
-    by_lineup = full.groupBy(*team, F.col("offense_players").alias("lineup"))
-    lineups = materialize(by_lineup.agg(F.count("*").alias("plays")))
+    offenses = participation.where("possession_team IS NOT NULL").withColumnRenamed("offense_players", "lineup")
+    counted = offenses.groupBy(*team, "lineup").agg(F.count_if(F.col("n_offense") == FULL_LINEUP).alias("plays"))
+    lineups = materialize(counted.where("plays > 0"))
     compared = lookup(lineups, lineups.groupBy(team).agg(F.sum("plays").alias("team_plays")), team)
     frequent = compared.where(F.col("plays") / F.col("team_plays") >= least_share)
     return frequent.select(*team, "lineup", "team_plays", "plays")

@@ -3,7 +3,7 @@
 from hashmark.analytics import advanced, distributions, lineups, players, plays, teams
 from hashmark.jobs import gold, quality
 from hashmark.models import archetypes, expectations, plus_minus, ratings
-from hashmark.monitoring import alerts, corrections, profiles, reconciliation
+from hashmark.monitoring import alerts, assumptions, conflicts, corrections, profiles, reconciliation
 from hashmark.plans import published
 from hashmark.reports import adhoc, standing
 
@@ -45,7 +45,10 @@ MONITORING = (
     alerts.snapshot_shrink_alert,
     alerts.quarantine_spike_alert,
     alerts.missed_run_alert,
+    assumptions.assumption_checks,
+    conflicts.duplicate_conflicts,
     corrections.play_corrections,
+    corrections.restated_player_totals,
     profiles.column_profile,
     profiles.bronze_cardinalities,
     reconciliation.orphan_keys,

@@ -44,6 +44,7 @@ def build_parser() -> ArgumentParser:
         commands.update: [_warehouse, _source],
         commands.stream: [_stream_name, _warehouse],
         commands.weekly: [_warehouse, _source, _reports, _output],
+        commands.publish: [_warehouse, _database_prefix],
         commands.query: [_query_name, _location, _output],
         commands.sql: [_location, _sql_text, _output],
         commands.scatter: [_location, _sql_text, _axes, _output],
@@ -121,6 +122,10 @@ def _seasons(parser: ArgumentParser) -> None:
     parser.add_argument("--seasons", nargs="+", type=int, help="keep only these seasons in gold")
 
 
+def _database_prefix(parser: ArgumentParser) -> None:
+    parser.add_argument("--database-prefix", default="", help="put before the database names bronze, silver and gold")
+
+
 def _stream_name(parser: ArgumentParser) -> None:
     parser.add_argument("name", choices=commands.STREAMS)
 
@@ -151,6 +156,7 @@ def _sql_text(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--parameter", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="the value of :NAME"
     )
+    parser.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="see gold as it stood on this day")
 
 
 def _axes(parser: ArgumentParser) -> None:

@@ -11,12 +11,13 @@ from hashmark.jobs import landing
 from hashmark.jobs.gold import refresh_gold, summarize_gold
 from hashmark.jobs.history import update_player_history
 from hashmark.jobs.incremental import update_gold
+from hashmark.jobs.publishing import register_tables
 from hashmark.jobs.refresh import refresh_warehouse, run_log
 from hashmark.jobs.silver import account_for_rows, refresh_silver
 from hashmark.jobs.weekly import run_weekly, write_reports
 from hashmark.monitoring.reconciliation import reconcile_published
 from hashmark.operators.quadrants import Axes, Labels
-from hashmark.plans.model import open_feeds, open_model
+from hashmark.plans.model import model_as_of, open_feeds, open_model
 from hashmark.plans.silver import TABLES
 from hashmark.reports import adhoc
 from hashmark.runtime import literal_table
@@ -121,13 +122,22 @@ def weekly(
     return run_weekly(open_feeds(spark, source or warehouse), store, season, cutoffs, report)
 
 
+def publish(spark: SparkSession, warehouse: str, database_prefix: str) -> None:
+    """Register the stored tables in the session's catalog, for other applications to query."""
+    log.info("registered %s", ", ".join(register_tables(Warehouse(spark, warehouse), database_prefix)))
+
+
 def query(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Run one of the named queries."""
     return QUERIES[name](spark, location)
 
 
-def sql(spark: SparkSession, location: str, text: str, parameter: Sequence[tuple[str, str]]) -> DataFrame:
+def sql(
+    spark: SparkSession, location: str, text: str, parameter: Sequence[tuple[str, str]], as_of: date | None
+) -> DataFrame:
     """Answer SQL over the warehouse's tables."""
+    if as_of:
+        return adhoc.run_sql(model_as_of(spark, location, as_of), text, dict(parameter))
     return adhoc.warehouse_sql(spark, location, text, dict(parameter))
 
 
@@ -136,6 +146,7 @@ def scatter(
     location: str,
     text: str,
     parameter: Sequence[tuple[str, str]],
+    as_of: date | None,
     x: str,
     y: str,
     invert_x: bool,
@@ -146,7 +157,7 @@ def scatter(
 ) -> DataFrame:
     """Place the rows of any SQL query in quadrants around their means."""
     axes = Axes(x, y, Labels(*labels), invert_x, invert_y)
-    return adhoc.scatter(sql(spark, location, text, parameter), axes, volume, ties)
+    return adhoc.scatter(sql(spark, location, text, parameter, as_of), axes, volume, ties)
 
 
 def reconcile(spark: SparkSession, location: str, published: str) -> DataFrame:

@@ -37,6 +37,12 @@ def all_present(values: Iterable[str]) -> str:
     return " AND ".join(f"{value} IS NOT NULL" for value in values)
 
 
+def differing_fields(left: str, right: str, names: Iterable[str]) -> str:
+    """SQL for an array of those ``names`` in which two structs differ. Null equals null, and NaN equals NaN."""
+    marks = [f"if({left}.{quoted(name)} <=> {right}.{quoted(name)}, '', {name!r})" for name in names]
+    return f"array_remove(array({', '.join(marks)}), '')"
+
+
 def mentions(sql: str, name: str) -> bool:
     """Whether ``name`` occurs in SQL text as a whole word, in any case."""
     return bool(re.search(rf"(?<!\w){re.escape(name)}(?!\w)", sql, re.IGNORECASE))

@@ -31,6 +31,11 @@ def zoned_timestamp(day: Column, time: Column, zone: str) -> Column:
     return F.when(day.rlike(ISO_DATE) & time.rlike(TIME_OF_DAY), text.try_cast("timestamp_ltz"))
 
 
+def lists_an_id(text: Column) -> Column:
+    """Whether ``id_set`` would find anything, at a fraction of its cost."""
+    return text.rlike("[^; ]")
+
+
 def id_set(text: Column) -> Column:
     """The distinct, sorted, non-empty ids in a ``;``-separated list. A null list gives an empty array."""
     text = F.coalesce(text, F.lit(""))

@@ -7,10 +7,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.plans.model import GOLD_STAGES, GOLD_TABLES, Model, open_feeds
+from hashmark.plans.model import GOLD_STAGES, GOLD_TABLES, Model, model_as_of, open_feeds
 from hashmark.plans.published import TEAM_DETAIL
 from hashmark.runtime import map_concurrently
-from hashmark.sources.feeds import feeds_as_of
 from hashmark.sources.warehouse import Warehouse, scratch_warehouse
 
 # The tables that are large enough to be read and replaced season by season.
@@ -71,4 +70,4 @@ def season_scope(spark: SparkSession, location: str, seasons: Collection[int] =
 
 def team_season_as_of(spark: SparkSession, location: str, day: date = date(2026, 9, 29)) -> DataFrame:
     """Team seasons exactly as the warehouse showed them on a past day, before later corrections."""
-    return Model(spark, feeds_as_of(open_feeds(spark, location), day)).agg_team_season.drop(*TEAM_DETAIL)
+    return model_as_of(spark, location, day).agg_team_season.drop(*TEAM_DETAIL)

@@ -105,7 +105,7 @@ def _update_aggregates(warehouse: Warehouse, newest: Mapping[int, date], rebuilt
     if outdated or not by_season.exists():
         _record_snapshots(warehouse, newest, unfinished=outdated)
         plays = in_seasons(fact.read(), outdated)
-        games = players.with_team_volume(players.game_totals(plays), plays)
+        games = players.with_team_volume(players.role_totals(plays), plays)
         by_game.replace_seasons(with_labels(players.with_rates(games)), outdated)
         seasons = players.season_totals(in_seasons(by_game.read(), outdated))
         by_season.replace_seasons(with_labels(players.with_rates(seasons)), outdated)

@@ -14,7 +14,7 @@ from hashmark.operators.lookups import lookup
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON, scrimmage_plays
 from hashmark.plans.teams import game_results
-from hashmark.runtime import broadcast_if_small, cached, literal_table, materialize, materialize_measured
+from hashmark.runtime import broadcast_if_small, literal_table, materialize, materialize_measured
 
 TEAM = ("season", "team_id")
 
@@ -40,7 +40,7 @@ def adjust_for_opponents(fact: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) -> Da
     sides = plays.selectExpr("season", "posteam_team_id AS off", "defteam_team_id AS def", "epa").dropna()
     totals = materialize(sides.groupBy("season", "off", "def").agg(*named({"plays": "count(*)", "epa": "sum(epa)"})))
     means = totals.groupBy("season").agg(F.expr("sum(epa) / sum(plays) AS mean_epa"))
-    surplus = lookup(totals, means, ["season"]).selectExpr("*", "epa - plays * mean_epa AS surplus")
+    matchups = materialize(lookup(totals, means, ["season"]).selectExpr("*", "epa - plays * mean_epa AS surplus"))
     team_count = totals.selectExpr("season", "explode(array(off, def))").distinct().count()
 
     def refit(side: str, other_side: str, opponents: DataFrame) -> DataFrame:
@@ -51,12 +51,11 @@ def adjust_for_opponents(fact: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) -> Da
         return by_team.agg(*named({"plays": "sum(plays)", "effect": effect}))
 
     defenses = literal_table(fact.sparkSession, [], "season int, team_id string, effect double")
-    with cached(materialize(surplus)) as matchups:
-        for remaining in reversed(range(sweeps)):
-            offenses = refit("off", "def", defenses)
-            if remaining % SWEEPS_PER_CHECKPOINT == 0:
-                offenses = materialize(offenses)
-            defenses = refit("def", "off", offenses)
+    for remaining in reversed(range(sweeps)):
+        offenses = refit("off", "def", defenses)
+        if remaining % SWEEPS_PER_CHECKPOINT == 0:
+            offenses = materialize(offenses)
+        defenses = refit("def", "off", offenses)
 
     both = offenses.toDF(*TEAM, "off_plays", "off_effect").unionByName(
         defenses.toDF(*TEAM, "def_plays", "def_effect"), allowMissingColumns=True

@@ -1,12 +1,48 @@
 """The source's stat corrections, made visible by the append-only snapshot history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hashmark.functions.expressions import define, named
 from hashmark.operators.changes import diff_snapshots
-from hashmark.plans.model import open_feeds
+from hashmark.operators.lookups import lookup
+from hashmark.plans.model import model_as_of, open_feeds, open_model
+from hashmark.plans.players import PLAYER_SEASON_KEYS, ROLE_MEASURES, role_totals
 from hashmark.plans.silver import PLAYS
+from hashmark.runtime import run_concurrently
+
+# Sums of the same plays can differ by this much when they are added in another order.
+ROUNDING = 1e-6
+
+
+def restate_totals(fact_then: DataFrame, fact_now: DataFrame) -> DataFrame:
+    """The player season statistics whose value has changed, over just the games that were already known then.
+
+    Later games are left out, so every difference is a correction and none is mere progress.
+    """
+
+    def values(fact: DataFrame, name: str) -> DataFrame:
+        totals = role_totals(fact, PLAYER_SEASON_KEYS).unpivot(PLAYER_SEASON_KEYS, ROLE_MEASURES, "statistic", name)
+        return totals.where(F.col(name) != 0)
+
+    same_games = lookup(fact_now, fact_then.select("game_id").distinct(), ["game_id"], "left_semi")
+    both = values(fact_then, "value_then").unionByName(values(same_games, "value_now"), allowMissingColumns=True)
+    paired = {name: f"coalesce(max({name}), 0)" for name in ("value_then", "value_now")}
+    compared = both.groupBy(*PLAYER_SEASON_KEYS, "statistic").agg(*named(paired))
+    changed = compared.where(f"value_now != value_then AND abs(value_now - value_then) > {ROUNDING}")
+    return define(changed, {"difference": "value_now - value_then"})
 
 
 def play_corrections(spark: SparkSession, location: str) -> DataFrame:
     """The plays added, removed or changed between consecutive snapshots of a season."""
     return diff_snapshots(open_feeds(spark, location)(PLAYS.feed), PLAYS.spec.keys, PLAYS.spec.scope)
+
+
+def restated_player_totals(spark: SparkSession, location: str, day: date = date(2026, 9, 29)) -> DataFrame:
+    """Which player figures that the warehouse showed on ``day`` have since been corrected, and by how much."""
+    facts = run_concurrently(
+        spark, lambda: model_as_of(spark, location, day).fact_play, lambda: open_model(spark, location).fact_play
+    )
+    return restate_totals(*facts)

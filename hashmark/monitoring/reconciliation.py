@@ -10,7 +10,7 @@ from hashmark.functions.expressions import define, named, sums
 from hashmark.operators.columns import require_columns
 from hashmark.operators.lookups import lookup
 from hashmark.plans.model import Model, open_model
-from hashmark.plans.players import PASSING, RECEIVING, ROLES, RUSHING
+from hashmark.plans.players import PASSING, PLAYER_SEASON_KEYS, RECEIVING, ROLE_MEASURES, ROLES, RUSHING
 
 # The columns that point into another table, with the kind of key that they hold.
 PLAY_LINKS = {"game_id": "game", **{role.player: "player" for role in ROLES}, "posteam": "team", "defteam": "team"}
@@ -33,7 +33,6 @@ TRACKING_STATUS = """
 
 # The source values a few plays differently in its published totals, so EPA may be this far off.
 EPA_TOLERANCE = 2.0
-PLAYER_SEASON = ("season", "season_type", "player_id")
 PUBLISHED_STATUS = """
     CASE WHEN published_value IS NULL THEN 'only_plays'
          WHEN play_value IS NULL THEN 'only_published'
@@ -91,17 +90,18 @@ def reconcile_published(
     of the role measures under their names. Counts must be equal, and EPA within ``epa_tolerance``.
     A statistic that is zero or absent on both sides gives no row.
     """
-    require_columns(published, PLAYER_SEASON)
-    statistics = [measure for role in ROLES for measure in role.amounts if measure in published.columns]
+    require_columns(published, PLAYER_SEASON_KEYS)
+    statistics = [measure for measure in ROLE_MEASURES if measure in published.columns]
     if not statistics:
         raise ValueError("the published table has none of the player measures")
 
     def season_values(rows: DataFrame, name: str) -> DataFrame:
         totals = named({measure: f"double(sum({measure}))" for measure in statistics})
-        return rows.groupBy(*PLAYER_SEASON).agg(*totals).unpivot(list(PLAYER_SEASON), statistics, "statistic", name)
+        seasons = rows.groupBy(*PLAYER_SEASON_KEYS).agg(*totals)
+        return seasons.unpivot(PLAYER_SEASON_KEYS, statistics, "statistic", name)
 
     both = season_values(player_games, "play_value").unionByName(season_values(published, "published_value"), True)
-    values = both.groupBy(*PLAYER_SEASON, "statistic").agg(*named(sums(["play_value", "published_value"])))
+    values = both.groupBy(*PLAYER_SEASON_KEYS, "statistic").agg(*named(sums(["play_value", "published_value"])))
     tolerance = F.when(F.col("statistic").endswith("_epa"), epa_tolerance).otherwise(0.0)
     compared = values.where("play_value != 0 OR published_value != 0").withColumn("tolerance", tolerance)
     return define(compared, {"difference": "play_value - published_value", "status": PUBLISHED_STATUS})

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import all_present, quoted
+from hashmark.functions.expressions import all_present, differing_fields, quoted
 from hashmark.operators.dedupe import least_bulky_rows, least_rows
 from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import SNAPSHOT_DATE, only_snapshots, snapshot_calendar
@@ -35,7 +35,7 @@ def diff_snapshots(history: DataFrame, keys: Sequence[str], scope: Sequence[str]
     packed = versions.select(*snapshot, *keys, "previous_date", "next_date", content)
     paired = packed.withColumns({"before": before, "stays": stays})
 
-    names = ", ".join(f"if(content.{quoted(name)} <=> before.{quoted(name)}, NULL, {name!r})" for name in compared)
+    names = differing_fields("content", "before", compared)
     arrival = f"""struct(
         {SNAPSHOT_DATE}, previous_date,
         CASE WHEN previous_date IS NULL THEN NULL

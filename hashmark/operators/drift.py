@@ -42,3 +42,10 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if conflicting:
         rescued = F.nullif(F.to_json(F.struct(*conflicting), {"ignoreNullFields": "true"}), F.lit("{}"))
     return rows.withColumns({**absent, RESCUED_DATA: rescued}).selectExpr(*map(quoted, schema.names), RESCUED_DATA)
+
+
+def restore_rescued(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Put the rescued values of the named columns back, cast to each column's type where they fit."""
+    rescued, wanted = F.try_parse_json(RESCUED_DATA), set(names)
+    values = {name: F.try_variant_get(rescued, f"$['{name}']", kind) for name, kind in rows.dtypes if name in wanted}
+    return rows.withColumns({name: F.coalesce(quoted(name), value) for name, value in values.items()})

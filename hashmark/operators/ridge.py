@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define, named
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import cached, materialize, materialize_measured
+from hashmark.runtime import materialize, materialize_measured
 
 MAX_ITERATIONS = 500
 PROGRESS = {
@@ -32,18 +32,18 @@ def fit_ridge(observations: DataFrame, penalty: float, tolerance: float) -> Data
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    with cached(observations) as matrix:
-        start = {"diagonal": f"sum(weight) + {penalty}D", "residual": "sum(weight * target)"}
-        state = materialize(_by_feature(matrix, start))
-        state = define(state, dict.fromkeys(["effect", "direction", "direction_image"], "0D"))
-        size, bend = None, 0.0
-        for _ in range(MAX_ITERATIONS):
-            state, progress = materialize_measured(_with_step(state, matrix, penalty), PROGRESS)
-            if progress["worst"] <= tolerance:
-                return state.select("feature", "effect")
-            momentum = progress["size"] / size if size else 0.0
-            size, bend = progress["size"], progress["curvature"] - momentum**2 * bend
-            state = _advance(state, momentum, size / bend)
+    matrix = materialize(observations)
+    start = {"diagonal": f"sum(weight) + {penalty}D", "residual": "sum(weight * target)"}
+    state = materialize(_by_feature(matrix, start))
+    state = define(state, dict.fromkeys(["effect", "direction", "direction_image"], "0D"))
+    size, bend = None, 0.0
+    for _ in range(MAX_ITERATIONS):
+        state, progress = materialize_measured(_with_step(state, matrix, penalty), PROGRESS)
+        if progress["worst"] <= tolerance:
+            return state.select("feature", "effect")
+        momentum = progress["size"] / size if size else 0.0
+        size, bend = progress["size"], progress["curvature"] - momentum**2 * bend
+        state = _advance(state, momentum, size / bend)
     raise RuntimeError(f"the ridge fit did not converge in {MAX_ITERATIONS} iterations")
 
 

@@ -1,6 +1,7 @@
 """Every silver and gold table by name, read from a warehouse where stored and derived otherwise."""
 
 from collections.abc import Callable, Collection, Mapping
+from datetime import date
 from functools import partial, wraps
 from threading import Lock
 from typing import Self
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hashmark.operators.curation import clean_rows
 from hashmark.plans import players, silver, star, teams
 from hashmark.runtime import configure, map_concurrently, materialize, run_concurrently
-from hashmark.sources.feeds import FeedReader, archive
+from hashmark.sources.feeds import BRONZE_TABLES, FeedReader, archive, feeds_as_of
 from hashmark.sources.warehouse import Table, Warehouse
 
 # The gold tables in building order. Those of one stage do not depend on each other.
@@ -21,6 +22,7 @@ GOLD_STAGES = (
     ("agg_qb_season", "agg_rb_season", "agg_wr_te_season"),
 )
 GOLD_TABLES = [name for stage in GOLD_STAGES for name in stage]
+LAYERS = {"bronze": BRONZE_TABLES, "silver": silver.stored_names(silver.TABLES.values()), "gold": GOLD_TABLES}
 
 
 def _table(stored_as: str | None = None) -> Callable:
@@ -123,7 +125,7 @@ class Model:
     @_table(stored_as="agg_player_game")
     def player_roles(self) -> DataFrame:
         """``agg_player_game`` for callers that need only the measures of the three roles."""
-        return players.game_totals(self.fact_play)
+        return players.role_totals(self.fact_play)
 
     @_table(stored_as="agg_player_game")
     def player_games(self) -> DataFrame:
@@ -192,3 +194,8 @@ def open_model(spark: SparkSession, location: str) -> Model:
     layers = {"silver": silver.TABLES, "gold": GOLD_TABLES}
     stored = {name: table for layer, names in layers.items() for name, table in warehouse.stored(layer, names).items()}
     return Model(spark, open_feeds(spark, location), stored)
+
+
+def model_as_of(spark: SparkSession, location: str, day: date) -> Model:
+    """Every table as it stood at the end of ``day``, rebuilt from the snapshots taken until then."""
+    return Model(spark, feeds_as_of(open_feeds(spark, location), day))

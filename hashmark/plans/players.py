@@ -14,6 +14,7 @@ from hashmark.operators.lookups import lookup
 from hashmark.plans.star import GAME_KEYS, NOT_TWO_POINT
 
 PLAYER_GAME_KEYS = (*GAME_KEYS, "player_id", "team_id", "opponent_team_id")
+PLAYER_SEASON_KEYS = ("season", "season_type", "player_id")
 PLAYER_LABELS = ("player_name", "position", "position_group", "headshot_url")
 OFFENSE_AND_DEFENSE = ("posteam_team_id AS team_id", "defteam_team_id AS opponent_team_id")
 
@@ -86,8 +87,9 @@ RECEIVING = Role(
     },
 )
 ROLES = (PASSING, RUSHING, RECEIVING)
+ROLE_MEASURES = [measure for role in ROLES for measure in role.amounts]
 TEAM_VOLUME = {"team_targets": "count(*)", "team_air_yards": "sum(air_yards)"}
-ADDITIVE_MEASURES = (*(measure for role in ROLES for measure in role.amounts), *TEAM_VOLUME)
+ADDITIVE_MEASURES = (*ROLE_MEASURES, *TEAM_VOLUME)
 
 RATES = ratios(
     {
@@ -130,8 +132,8 @@ def _credited_plays(fact: DataFrame) -> DataFrame:
     return credits.where("player_id IS NOT NULL")
 
 
-def game_totals(fact: DataFrame) -> DataFrame:
-    """The additive measures of all roles per player and game, from one aggregation.
+def role_totals(fact: DataFrame, keys: Sequence[str] = PLAYER_GAME_KEYS) -> DataFrame:
+    """The measures of all roles per player and game, or per other ``keys``, from one aggregation.
 
     A role's measures are 0 for a player who did not have it.
     """
@@ -140,7 +142,7 @@ def game_totals(fact: DataFrame) -> DataFrame:
         for index, role in enumerate(ROLES)
         for measure, amount in role.amounts.items()
     }
-    return _credited_plays(fact).groupBy(*PLAYER_GAME_KEYS).agg(*named(measures))
+    return _credited_plays(fact).groupBy(*keys).agg(*named(measures))
 
 
 def team_volume(fact: DataFrame) -> DataFrame:
@@ -162,7 +164,7 @@ def roll_up(player_games: DataFrame, keys: Sequence[str], others: Mapping[str, s
 def season_totals(player_games: DataFrame) -> DataFrame:
     """One row per player, season and season type. A traded player is listed under their latest team."""
     others = {"games": "count(DISTINCT game_id)", "team_id": "max(struct(week, game_id, team_id)).team_id"}
-    return roll_up(player_games, ["season", "season_type", "player_id"], others)
+    return roll_up(player_games, PLAYER_SEASON_KEYS, others)
 
 
 def with_rates(totals: DataFrame) -> DataFrame:

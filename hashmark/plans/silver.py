@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.parsing import ID_SEPARATOR, clock_seconds, id_set, iso_date, zoned_timestamp
+from hashmark.functions.parsing import ID_SEPARATOR, clock_seconds, id_set, iso_date, lists_an_id, zoned_timestamp
 from hashmark.operators.curation import TableSpec
 from hashmark.operators.lookups import translate
 from hashmark.sources import feeds
@@ -124,14 +124,12 @@ def _parse_game_text(games: DataFrame) -> DataFrame:
 
 
 def _tidy_lineups(plays: DataFrame) -> DataFrame:
-    units = ("offense", "defense")
-    listed = plays.withColumns({f"{unit}_players": id_set(F.col(f"{unit}_players")) for unit in units})
-    tidy = {}
-    for unit in units:
-        players = F.col(f"{unit}_players")
-        tidy[f"{unit}_players"] = F.when(F.size(players) > 0, F.array_join(players, ID_SEPARATOR))
-        tidy[f"n_{unit}"] = F.size(players)
-    return listed.withColumns(tidy)
+    for unit in ("offense", "defense"):
+        listed = F.col(f"{unit}_players")
+        tidy = F.when(lists_an_id(listed), F.array_join("_ids", ID_SEPARATOR))
+        plays = plays.withColumn("_ids", id_set(listed))
+        plays = plays.withColumns({f"{unit}_players": tidy, f"n_{unit}": F.size("_ids")}).drop("_ids")
+    return plays
 
 
 TEAMS = SilverTable("teams", feeds.TEAMS.name, TableSpec(keys=["team_abbr"]))

@@ -8,15 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.functions.expressions import mentions
 from hashmark.operators.quadrants import Axes, place_points
-from hashmark.plans import silver
-from hashmark.plans.model import GOLD_TABLES, Model, open_model
-from hashmark.sources.feeds import BRONZE_TABLES
+from hashmark.plans.model import GOLD_TABLES, LAYERS, Model, open_model
 from hashmark.sources.warehouse import Warehouse, view_name
 
 log = logging.getLogger(__name__)
 
-LOWER_LAYERS = {"bronze": BRONZE_TABLES, "silver": silver.stored_names(silver.TABLES.values())}
-
 # Uses the team dimension in two roles, and the player dimension for whoever had the ball.
 PRODUCTION_BY_MATCHUP = """
     SELECT play.season, game.roof,
@@ -60,8 +56,9 @@ def warehouse_sql(
 
     A warehouse's other tables can be named too, as in ``bronze_pbp`` or ``silver_plays_quarantine``.
     """
-    for layer, names in LOWER_LAYERS.items():
-        Warehouse(spark, location).publish(layer, [name for name in names if mentions(text, view_name(layer, name))])
+    for layer in ("bronze", "silver"):
+        mentioned = [name for name in LAYERS[layer] if mentions(text, view_name(layer, name))]
+        Warehouse(spark, location).publish(layer, mentioned)
     return run_sql(open_model(spark, location), text, parameters)
 
 

@@ -2,14 +2,13 @@
 
 from hashmark.runtime.concurrency import map_concurrently, run_concurrently
 from hashmark.runtime.parquet import write_parquet
-from hashmark.runtime.scratch import cached, materialize, materialize_measured, scratch_folder
+from hashmark.runtime.scratch import materialize, materialize_measured, scratch_folder
 from hashmark.runtime.session import build_session, configure, literal_table, shuffle_partitions
 from hashmark.runtime.sizes import broadcast_if_small, fits_broadcast
 
 __all__ = [
     "broadcast_if_small",
     "build_session",
-    "cached",
     "configure",
     "fits_broadcast",
     "literal_table",

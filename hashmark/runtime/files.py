@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and from the root, as it must be for any other application."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The file's text, or the empty string when there is no such file."""
     file_system, location = _locate(spark, path)

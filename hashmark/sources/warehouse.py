@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.drift import LINEAGE_COLUMNS
+from hashmark.operators.drift import LINEAGE_COLUMNS, restore_rescued
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.runtime import files, literal_table, map_concurrently, scratch_folder, write_parquet
 from hashmark.sources.feeds import FEEDS, Feed
@@ -143,10 +143,14 @@ def view_name(layer: str, name: str) -> str:
 
 
 def _as_sent(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Bronze rows without lineage and in the source's column order, which settles the least row of a key."""
+    """Bronze rows without lineage and in the source's column order, which settles the least row of a key.
+
+    Values of pinned columns that were rescued before the pin existed are restored, so that pinning a
+    column repairs its history without landing anything again.
+    """
     others = [name for name in rows.columns if name not in (*feed.leading, SNAPSHOT_DATE, *LINEAGE_COLUMNS)]
     order = [*(name for name in feed.leading if name in rows.columns), *others, SNAPSHOT_DATE]
-    return rows.to(StructType([rows.schema[name] for name in order]))
+    return restore_rescued(rows, feed.pinned_types).to(StructType([rows.schema[name] for name in order]))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:

@@ -1,6 +1,8 @@
+import math
+
 from pyspark.sql.types import StructType
 
-from hashmark.operators.drift import conform, widen
+from hashmark.operators.drift import conform, restore_rescued, widen
 from hashmark.runtime import literal_table
 from tests.support.compare import rows_of
 
@@ -14,3 +16,13 @@ def test_conflicting_values_are_rescued_but_nulls_are_not(spark):
     rows = literal_table(spark, [(7, 1), (None, 2)], "yards int, id long")
     conformed = conform(rows, StructType.fromDDL("id long, yards double, down int"))
     assert rows_of(conformed) == [(1, None, None, '{"yards":7}'), (2, None, None, None)]
+
+
+def test_rescued_values_are_restored_where_they_fit(spark):
+    sent = literal_table(spark, [(1, 7.9, 3), (2, 1e30, None), (3, math.nan, 4)], "id int, play double, yards int")
+    conformed = conform(sent, StructType.fromDDL("id int, play long, yards double"))
+    assert rows_of(restore_rescued(conformed, ["play", "yards", "absent"]), "id", "play", "yards") == [
+        (1, 7, 3.0),
+        (2, None, None),
+        (3, None, 4.0),
+    ]

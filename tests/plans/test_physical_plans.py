@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from hashmark.operators.drift import conform
 from hashmark.operators.snapshots import newest_snapshot
 from hashmark.plans import players, teams
 from hashmark.plans.model import open_model
@@ -27,7 +28,7 @@ def test_undisputed_plays_are_never_shuffled(derived):
 
 
 def test_all_roles_come_from_one_narrow_scan_and_one_aggregation(derived):
-    plan = final_plan(players.game_totals(derived.fact_play))
+    plan = final_plan(players.role_totals(derived.fact_play))
     assert (plan.count("pbp.parquet"), shuffles(plan)) == (1, ["season", "team_abbr"])
     assert "play_desc" not in plan and "home_team" not in plan
 
@@ -48,6 +49,6 @@ def test_a_season_filter_prunes_the_stored_fact(spark, rough_warehouse):
 
 def test_superseded_snapshots_are_pruned_from_bronze(spark, warehouse):
     history = feed_frame(spark, "pbp", [carry(1, ingest_date=day) for day in (DAY_1, DAY_2)])
-    warehouse.table("bronze", "pbp").replace(history, ["season", "ingest_date"])
+    warehouse.table("bronze", "pbp").replace(conform(history, history.schema), ["season", "ingest_date"])
     plan = final_plan(newest_snapshot(warehouse.feed("pbp"), ["season"]))
     assert re.search(rf"PartitionFilters: \[[^\]]*ingest_date#\d+ = {DAY_2}", plan)

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from hashmark.runtime import cached, files, materialize_measured, scratch_folder
+from hashmark.runtime import files, materialize_measured, scratch_folder
 from tests.support.compare import values_of
 from tests.support.disturb import settings
 
@@ -38,10 +38,3 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
 def test_scratch_folders_are_new(spark):
     first, second = scratch_folder(spark, "rows"), scratch_folder(spark, "rows")
     assert first != second and not Path(first).exists()
-
-
-def test_a_cache_is_released_after_a_failure(spark):
-    with pytest.raises(ZeroDivisionError), cached(spark.range(3)) as rows:
-        assert rows.is_cached
-        raise ZeroDivisionError
-    assert not rows.is_cached

@@ -78,7 +78,7 @@ def test_columns_may_come_and_go(raw, warehouse):
     assert bronze_plays(warehouse, "epa", "cpoe") == [(None, 8.0), (0.5, None), (1.5, 9.0)]
 
 
-def test_a_conflicting_type_is_rescued_file_by_file_and_counted(raw, warehouse):
+def test_a_conflicting_type_is_rescued_file_by_file_counted_and_restored_when_pinned(raw, warehouse):
     deliver(raw, DAY_1, play_id=[1], goal_to_go=[1.0])
     deliver(raw, DAY_2, "first", play_id=[2, 3], goal_to_go=[1, None])
     deliver(raw, DAY_2, "second", play_id=[4], goal_to_go=[0.0])
@@ -90,6 +90,7 @@ def test_a_conflicting_type_is_rescued_file_by_file_and_counted(raw, warehouse):
         (4, 0.0, None),
     ]
     assert rows_of(rescue_log(warehouse).read(), "table_name", "rows_checked", "violations") == [("pbp", 4, 1)]
+    assert rows_of(warehouse.feed("pbp"), "play_id", "goal_to_go") == [(1, 1.0), (2, 1.0), (3, None), (4, 0.0)]
 
 
 def test_the_folder_decides_the_season_and_old_files_are_not_overlooked(spark, tmp_path, warehouse):

@@ -45,6 +45,7 @@ def test_a_scatter_of_any_query(spark, home, tmp_path):
         ("query division_standings --location {home}/store", "division_rank"),
         ("weekly --warehouse {home}/store --season 2024 --no-refresh --report rb_efficiency --cutoff rb=1", "Player R"),
         ("land --source {home}/monday --target {home}/lake --seasons 2010 --dry-run", "skipped"),
+        (f"sql --location {{home}}/store --as-of {DAY_1} --sql 'SELECT sum(yards_gained) FROM fact_play'", "23"),
         ("silver --warehouse {home}/store --tables teams", "clean_rows"),
         ("gold --source {home}/monday --warehouse {home}/other --seasons 2024", "agg_team_season"),
         ("reconcile --location {home}/store --published {home}/store/gold/agg_rb_season", "only_plays"),
@@ -55,6 +56,11 @@ def test_commands_print_their_rows(home, capsys, line, printed):
     assert printed in capsys.readouterr().out
 
 
+def test_published_tables_are_in_the_catalog(spark, home):
+    run(f"publish --warehouse {home}/store --database-prefix cli_")
+    assert rows_of(spark.table("cli_bronze.pbp").groupBy("ingest_date").count()) == [(DAY_1, 2), (DAY_2, 2)]
+
+
 def test_a_stream_follows_bronze(spark, home):
     run(f"stream team_efficiency --warehouse {home}/store")
     efficiency = spark.read.parquet(f"{home}/store/live/team_efficiency")
