@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.expressions import named, quoted
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON
-from hashmark.runtime import map_concurrently, materialize_measured
+from hashmark.runtime import materialize_measured
 
 STYLES = 5
 LEAST_TARGETS = 10
@@ -20,8 +20,7 @@ STYLE_FEATURES = {
     "target_share": "target_share",
     "yac_per_target": "try_divide(receiving_yards_after_catch, targets)",
 }
-# K-means only finds a local optimum, so the best of several starts is kept.
-SEEDS = range(4)
+SEED = 0
 
 
 def cluster(rows: DataFrame, features: Sequence[str], clusters: int, label: str) -> DataFrame:
@@ -32,12 +31,8 @@ def cluster(rows: DataFrame, features: Sequence[str], clusters: int, label: str)
         return rows.withColumn(label, F.lit(0))
     scaled = [(F.col(quoted(name)) - measured[name].mean) / (measured[name].spread or 1.0) for name in features]
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
-
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol=label).fit(points)
-
-    best = min(map_concurrently(rows.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
-    return best.transform(points).drop("features")
+    styles = KMeans(k=clusters, seed=SEED, maxIter=100, tol=0.01, predictionCol=label).fit(points)
+    return styles.transform(points).drop("features")
 
 
 def receiver_styles(player_seasons: DataFrame, least_targets: int = LEAST_TARGETS) -> DataFrame:

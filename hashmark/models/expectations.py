@@ -22,7 +22,6 @@ from hashmark.runtime import materialize_measured
 PLAY = ("game_id", "play_id", "season")
 KNOWN_SITUATION = """
     is_scrimmage_play = 1 AND down BETWEEN 1 AND 4 AND ydstogo BETWEEN 1 AND 99 AND yardline_100 BETWEEN 1 AND 99"""
-PENALTY = 1e-3
 MOST_POINTS = 7
 
 # Each input's (least, greatest, stand-in for null). Impossible values are pulled back into the range.
@@ -47,13 +46,17 @@ DOWN_AND_DISTANCE = ("int(down = 2)", "int(down = 3)", "int(down = 4)", "ln(ydst
 
 @dataclass(frozen=True)
 class Expectation:
-    """A generalised linear model of ``label``. Its ``features`` are SQL over the cleaned ``inputs``."""
+    """A generalised linear model of ``label``. Its ``features`` are SQL over the cleaned ``inputs``.
+
+    Coefficients are shrunk with the weight of ``prior_plays`` plays, which fades as the training rows grow.
+    """
 
     label: str
     estimate: str
     inputs: Sequence[str]
     features: Sequence[str]
     is_probability: bool = True
+    prior_plays: int = 5
 
 
 EXPECTED_POINTS = Expectation(
@@ -80,6 +83,8 @@ WIN_PROBABILITY = Expectation(
         "own_spread * sqrt(game_seconds_remaining)",
         "is_home * sqrt(game_seconds_remaining)",
     ],
+    # All plays of a game share one outcome, so they are far less evidence than their number suggests.
+    prior_plays=300,
 )
 COMPLETION = Expectation(
     "complete_pass",
@@ -126,10 +131,11 @@ def _fit(training: DataFrame, model: Expectation) -> str:
     """Fit with MLlib, and return the estimate as SQL so that scoring stays in generated code."""
     features = F.expr(f"array({', '.join(f'double({feature})' for feature in model.features)})")
     examples = training.select(F.col(model.label).alias("label"), array_to_vector(features).alias("features"))
+    penalty = model.prior_plays / training.count()
     if model.is_probability:
-        fitted = LogisticRegression(family="binomial", regParam=PENALTY, tol=1e-5).fit(examples)
+        fitted = LogisticRegression(family="binomial", regParam=penalty, tol=1e-5).fit(examples)
     else:
-        fitted = LinearRegression(solver="normal", regParam=PENALTY).fit(examples)
+        fitted = LinearRegression(solver="normal", regParam=penalty).fit(examples)
 
     terms = zip(fitted.coefficients.toArray().tolist(), model.features, strict=True)
     margin = " + ".join([f"double('{fitted.intercept}')", *(f"{weight}D * ({feature})" for weight, feature in terms)])

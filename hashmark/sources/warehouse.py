@@ -130,11 +130,11 @@ class Warehouse:
             raise FileNotFoundError(f"nothing of {name} has been loaded into {self.root}")
         return _as_sent(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), feed)
 
-    def feed_stream(self, name: str, files_per_batch: int = 1000) -> DataFrame:
+    def feed_stream(self, name: str) -> DataFrame:
         """The bronze rows of a feed without stat types, as a stream that follows each ingest."""
         table = self.table("bronze", name)
-        reader = self.spark.readStream.schema(table.read().schema).option("maxFilesPerTrigger", files_per_batch)
-        return _as_sent(reader.option("maxFileAge", ANY_FILE_AGE).parquet(table.path), FEEDS[name])
+        reader = self.spark.readStream.schema(table.read().schema).option("maxFileAge", ANY_FILE_AGE)
+        return _as_sent(reader.parquet(table.path), FEEDS[name])
 
 
 def view_name(layer: str, name: str) -> str:
