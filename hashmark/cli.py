@@ -141,6 +141,7 @@ def _reports(parser: ArgumentParser) -> None:
     parser.add_argument("--no-refresh", action="store_true", help="report from gold as it stands")
     parser.add_argument(
         "--cutoff",
+        dest="cutoffs",
         type=_assignment,
         action="append",
         default=[],
@@ -154,7 +155,13 @@ def _sql_text(parser: ArgumentParser) -> None:
     text.add_argument("--sql", dest="text", help="the statement")
     text.add_argument("--sql-file", dest="text", type=_file_text, metavar="PATH", help="a local file that holds it")
     parser.add_argument(
-        "--parameter", type=_assignment, action="append", default=[], metavar="NAME=VALUE", help="the value of :NAME"
+        "--parameter",
+        dest="parameters",
+        type=_assignment,
+        action="append",
+        default=[],
+        metavar="NAME=VALUE",
+        help="the value of :NAME in the statement",
     )
     parser.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="see gold as it stood on this day")
 

@@ -102,7 +102,7 @@ def stream(spark: SparkSession, name: str, warehouse: str) -> None:
     """Bring a live table up to date with what bronze has received since it last ran."""
     store = Warehouse(spark, warehouse)
     maintain, followed, others = STREAMS[name]
-    table = maintain(store.feed_stream(followed.name), *(store.feed(feed.name) for feed in others), store)
+    table = maintain(store.inbox(followed.name), *(store.feed(feed.name) for feed in others), store)
     log.info("%s is up to date", table.path)
 
 
@@ -112,14 +112,14 @@ def weekly(
     source: str | None,
     season: int,
     report: str | None,
-    cutoff: Sequence[tuple[str, str]],
+    cutoffs: Sequence[tuple[str, str]],
     no_refresh: bool,
 ) -> DataFrame:
     """Refresh silver and gold, then store the data behind one season's charts."""
-    store, cutoffs = Warehouse(spark, warehouse), {pool: float(plays) for pool, plays in cutoff}
+    store, bars = Warehouse(spark, warehouse), {pool: float(plays) for pool, plays in cutoffs}
     if no_refresh:
-        return write_reports(open_model(spark, source or warehouse), store, season, cutoffs, report)
-    return run_weekly(open_feeds(spark, source or warehouse), store, season, cutoffs, report)
+        return write_reports(open_model(spark, source or warehouse), store, season, bars, report)
+    return run_weekly(open_feeds(spark, source or warehouse), store, season, bars, report)
 
 
 def publish(spark: SparkSession, warehouse: str, database_prefix: str) -> None:
@@ -133,19 +133,19 @@ def query(spark: SparkSession, name: str, location: str) -> DataFrame:
 
 
 def sql(
-    spark: SparkSession, location: str, text: str, parameter: Sequence[tuple[str, str]], as_of: date | None
+    spark: SparkSession, location: str, text: str, parameters: Sequence[tuple[str, str]], as_of: date | None
 ) -> DataFrame:
     """Answer SQL over the warehouse's tables."""
     if as_of:
-        return adhoc.run_sql(model_as_of(spark, location, as_of), text, dict(parameter))
-    return adhoc.warehouse_sql(spark, location, text, dict(parameter))
+        return adhoc.run_sql(model_as_of(spark, location, as_of), text, dict(parameters))
+    return adhoc.warehouse_sql(spark, location, text, dict(parameters))
 
 
 def scatter(
     spark: SparkSession,
     location: str,
     text: str,
-    parameter: Sequence[tuple[str, str]],
+    parameters: Sequence[tuple[str, str]],
     as_of: date | None,
     x: str,
     y: str,
@@ -157,7 +157,7 @@ def scatter(
 ) -> DataFrame:
     """Place the rows of any SQL query in quadrants around their means."""
     axes = Axes(x, y, Labels(*labels), invert_x, invert_y)
-    return adhoc.scatter(sql(spark, location, text, parameter, as_of), axes, volume, ties)
+    return adhoc.scatter(sql(spark, location, text, parameters, as_of), axes, volume, ties)
 
 
 def reconcile(spark: SparkSession, location: str, published: str) -> DataFrame:

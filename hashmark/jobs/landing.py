@@ -144,9 +144,12 @@ def _pull(offered: DataFrame, feed: Feed, pulls: Sequence[Pull]) -> DataFrame:
     """The rows of the requested snapshots. A source that keeps dated versions offers its newest."""
     for column in feed.scope:
         offered = offered.where(F.col(column).isin(sorted({getattr(pull, column) for pull in pulls})))
-    if SNAPSHOT_DATE in offered.columns:
-        offered = newest_snapshot(offered, feed.scope)
-    return offered.drop(*LINEAGE_COLUMNS)
+    return newest_snapshot(_dated(offered), feed.scope).drop(*LINEAGE_COLUMNS)
+
+
+def _dated(offered: DataFrame) -> DataFrame:
+    """A source's rows as a history. One that keeps no dated versions has a single snapshot."""
+    return offered if SNAPSHOT_DATE in offered.columns else offered.withColumn(SNAPSHOT_DATE, F.lit(today()))
 
 
 def audit(spark: SparkSession, source: FeedReader, requests: Sequence[Request], current_season: int) -> DataFrame:
@@ -163,7 +166,7 @@ def audit(spark: SparkSession, source: FeedReader, requests: Sequence[Request],
 
     pulled = sorted({dataset for _, dataset, _, _, status in expected if status is None})
     scope = ["dataset", "stat_type", "season"]
-    snapshots = list_snapshots(spark, source, pulled)
+    snapshots = list_snapshots(spark, lambda name: _dated(source(name)), pulled)
     offered = snapshots.groupBy(scope).agg(F.max_by("row_count", SNAPSHOT_DATE).alias("size"))
     schema = "request_id int, dataset string, stat_type string, season int, unpulled string"
     sized = lookup(literal_table(spark, expected, schema), offered, scope, nulls_match=True)

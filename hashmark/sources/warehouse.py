@@ -14,9 +14,7 @@ from hashmark.operators.drift import LINEAGE_COLUMNS, restore_rescued
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.runtime import files, literal_table, map_concurrently, scratch_folder, write_parquet
 from hashmark.sources.feeds import FEEDS, Feed
-
-# A file stream otherwise ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
+from hashmark.sources.inbox import Inbox
 
 
 @dataclass(frozen=True)
@@ -130,11 +128,10 @@ class Warehouse:
             raise FileNotFoundError(f"nothing of {name} has been loaded into {self.root}")
         return _as_sent(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts), feed)
 
-    def feed_stream(self, name: str) -> DataFrame:
-        """The bronze rows of a feed without stat types, as a stream that follows each ingest."""
+    def inbox(self, name: str) -> Inbox:
+        """The bronze table of a feed without stat types, for a stream that follows each ingest."""
         table = self.table("bronze", name)
-        reader = self.spark.readStream.schema(table.read().schema).option("maxFileAge", ANY_FILE_AGE)
-        return _as_sent(reader.parquet(table.path), FEEDS[name])
+        return Inbox(self.spark, table.path, table.read().schema, prepare=partial(_as_sent, feed=FEEDS[name]))
 
 
 def view_name(layer: str, name: str) -> str:

@@ -8,14 +8,15 @@ from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.silver import PLAYS
 from hashmark.plans.star import in_seasons
+from hashmark.sources.inbox import Inbox
 from hashmark.sources.warehouse import Table, Warehouse
 from hashmark.streaming.batches import drain, upsert
 
 KEYS = ("season", *PLAYS.spec.keys)
 
 
-def maintain_play_register(play_stream: DataFrame, warehouse: Warehouse) -> Table:
-    """Upsert each batch into the register, rewriting only its seasons, and return the register.
+def maintain_play_register(inbox: Inbox, warehouse: Warehouse) -> Table:
+    """Upsert each batch of plays into the register, rewriting only its seasons, and return the register.
 
     Rows without a usable key share one entry per season, since they still prove that a snapshot was taken.
     """
@@ -33,7 +34,7 @@ def maintain_play_register(play_stream: DataFrame, warehouse: Warehouse) -> Tabl
 
     spec = PLAYS.spec
     keys = [f"if({spec.has_key}, {cast_sql(name, spec.casts)}, NULL) AS {name}" for name in spec.keys]
-    entries = play_stream.selectExpr("season", *keys, f"array({SNAPSHOT_DATE}) AS dates")
+    entries = inbox.stream().selectExpr("season", *keys, f"array({SNAPSHOT_DATE}) AS dates")
     drain(entries, warehouse.checkpoint("play_register"), apply)
     return register
 

@@ -24,8 +24,9 @@ from hashmark.operators.drift import INGESTED_AT, LINEAGE_COLUMNS, RESCUED_DATA,
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.runtime import files, literal_table, map_concurrently
 from hashmark.sources.feeds import BRONZE_TABLES, FEEDS
+from hashmark.sources.inbox import ANY_FILE_AGE
 from hashmark.sources.raw import RawStore, branch, branch_of
-from hashmark.sources.warehouse import ANY_FILE_AGE, Table, Warehouse
+from hashmark.sources.warehouse import Table, Warehouse
 from hashmark.streaming.batches import drain
 
 log = logging.getLogger(__name__)

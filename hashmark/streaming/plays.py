@@ -1,8 +1,9 @@
 """Keep tables of the newest play snapshots current while snapshots stream in.
 
-A snapshot may be split over batches, and an older one may follow a newer one. So every batch is
-first kept with those before it. Then the seasons whose newest snapshot it added to are rebuilt, which
-withdraws whatever the source has corrected or deleted. All other seasons stay unwritten.
+A snapshot may be split over batches, and an older one may follow a newer one. So each batch is first
+entered in a small manifest of what has been received. Then the seasons whose newest snapshot it added
+to are rebuilt from the received files, which withdraws whatever the source has corrected or deleted.
+All other seasons stay unwritten.
 """
 
 from collections.abc import Callable
@@ -14,15 +15,20 @@ from pyspark.sql import functions as F
 from hashmark.functions.expressions import named
 from hashmark.operators.curation import clean_rows, curate
 from hashmark.operators.dedupe import rank_copies
+from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.seasons import fact_of_seasons, with_linked_seasons
 from hashmark.plans.silver import PLAYS, TEAMS
 from hashmark.plans.star import in_seasons, scrimmage_plays
 from hashmark.plans.teams import BOTH_SIDES
 from hashmark.runtime import materialize, run_concurrently
+from hashmark.sources.inbox import INBOX_FILE, Inbox
 from hashmark.sources.warehouse import Table, Warehouse
 from hashmark.streaming.batches import drain, upsert
 
+Rebuild = Callable[[DataFrame, set[int], int], None]
+"""Rewrites some seasons, given all plays received so far, those seasons and the batch's id."""
+
 EFFICIENCY = {
     "snapshot_date": f"max({SNAPSHOT_DATE})",
     "games": "count(DISTINCT game_id)",
@@ -32,39 +38,32 @@ EFFICIENCY = {
 }
 
 
-def maintain_silver_plays(play_stream: DataFrame, team_history: DataFrame, warehouse: Warehouse) -> Table:
-    """Bring the silver plays and their quarantine up to date with the stream, and return the plays."""
+def maintain_silver_plays(inbox: Inbox, team_history: DataFrame, warehouse: Warehouse) -> Table:
+    """Bring the silver plays and their quarantine up to date with the arriving plays, and return the former."""
     plays, quarantine = warehouse.table("silver", PLAYS.name), warehouse.table("silver", PLAYS.quarantine_name)
     teams = materialize(clean_rows(team_history, TEAMS.spec))
 
-    def rebuild(history: DataFrame, seasons: set[int], batch_id: int) -> None:
-        clean, rejects = curate(in_seasons(history, seasons), PLAYS.spec)
+    def rebuild(received: DataFrame, seasons: set[int], batch_id: int) -> None:
+        clean, rejects = curate(in_seasons(received, seasons), PLAYS.spec)
         run_concurrently(
             warehouse.spark,
             lambda: plays.replace_seasons(PLAYS.with_team_ids(clean, teams), seasons),
             lambda: upsert(quarantine, rejects, batch_id, partial(_merge_rejects, seasons)),
         )
 
-    _follow_seasons("silver_plays", play_stream, warehouse, rebuild)
+    _follow_seasons("silver_plays", inbox, warehouse, rebuild)
     return plays
 
 
-def _merge_rejects(seasons: set[int], stored: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Replace the rejects of ``seasons``. Those without a game share their keys across seasons and are ranked anew."""
-    merged = stored.where(~F.col("season").isin(*seasons)).unionByName(rejects, allowMissingColumns=True)
-    gameless = rank_copies(merged.where("game_id IS NULL").drop("key_rank"), PLAYS.spec.cast_keys, "key_rank")
-    return merged.where("game_id IS NOT NULL").unionByName(gameless)
-
-
-def maintain_team_efficiency(play_stream: DataFrame, team_history: DataFrame, warehouse: Warehouse) -> Table:
-    """Bring each team's efficiency per season and side up to date with the stream, and return its table."""
+def maintain_team_efficiency(inbox: Inbox, team_history: DataFrame, warehouse: Warehouse) -> Table:
+    """Bring each team's efficiency per season and side up to date with the arriving plays, and return its table."""
     efficiency = warehouse.table("live", "team_efficiency")
     teams = materialize(clean_rows(team_history, TEAMS.spec))
 
-    def rebuild(history: DataFrame, seasons: set[int], batch_id: int) -> None:
-        efficiency.replace_seasons(team_efficiency(fact_of_seasons(history, teams, seasons)), seasons)
+    def rebuild(received: DataFrame, seasons: set[int], batch_id: int) -> None:
+        efficiency.replace_seasons(team_efficiency(fact_of_seasons(received, teams, seasons)), seasons)
 
-    _follow_seasons("team_efficiency", play_stream, warehouse, rebuild)
+    _follow_seasons("team_efficiency", inbox, warehouse, rebuild)
     return efficiency
 
 
@@ -74,19 +73,24 @@ def team_efficiency(fact: DataFrame) -> DataFrame:
     return sides.groupBy("season", "season_type", "side", "team_id").agg(*named(EFFICIENCY))
 
 
-def _follow_seasons(
-    name: str, play_stream: DataFrame, warehouse: Warehouse, rebuild: Callable[[DataFrame, set[int], int], None]
-) -> None:
-    """Keep each batch, then call ``rebuild`` with everything received so far and the seasons that it changed."""
-    received = warehouse.table("received", name)
+def _follow_seasons(name: str, inbox: Inbox, warehouse: Warehouse, rebuild: Rebuild) -> None:
+    manifest = warehouse.table("manifests", name)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        numbered = batch.withColumn("batch_id", F.lit(batch_id))
-        received.replace_partitions(numbered, ["season", SNAPSHOT_DATE, "batch_id"])
-        history = received.read()
-        latest = history.groupBy("season").agg(F.max(F.struct(SNAPSHOT_DATE, "batch_id")).alias("addition")).collect()
+        manifest.replace_partitions(batch.distinct().withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
+        entries = manifest.read()
+        latest = entries.groupBy("season").agg(F.max(F.struct(SNAPSHOT_DATE, "batch_id")).alias("addition")).collect()
         changed = [row.season for row in latest if row.addition.batch_id == batch_id]
         if changed or not latest:
-            rebuild(history.drop("batch_id"), with_linked_seasons(history, changed), batch_id)
+            files = materialize(entries.select(INBOX_FILE).distinct())
+            received = lookup(inbox.read(), files, [INBOX_FILE], "left_semi").drop(INBOX_FILE)
+            rebuild(received, with_linked_seasons(entries, changed), batch_id)
 
-    drain(play_stream, warehouse.checkpoint(name), apply)
+    drain(inbox.stream().select(INBOX_FILE, "season", SNAPSHOT_DATE, "game_id"), warehouse.checkpoint(name), apply)
+
+
+def _merge_rejects(seasons: set[int], stored: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Replace the rejects of ``seasons``. Those without a game share their keys across seasons and are ranked anew."""
+    merged = stored.where(~F.col("season").isin(*seasons)).unionByName(rejects, allowMissingColumns=True)
+    gameless = rank_copies(merged.where("game_id IS NULL").drop("key_rank"), PLAYS.spec.cast_keys, "key_rank")
+    return merged.where("game_id IS NOT NULL").unionByName(gameless)

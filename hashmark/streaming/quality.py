@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from hashmark.functions.expressions import named, sums
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.silver import PLAY_TEAM_IDS, PLAY_WARNINGS, WEEK_RULE
+from hashmark.sources.inbox import Inbox
 from hashmark.sources.warehouse import Table, Warehouse
 from hashmark.streaming.batches import drain, upsert
 
@@ -24,8 +25,8 @@ COUNTS = {"row_count": "count(*)", **{name: f"count_if({name})" for name in DEFE
 SNAPSHOT = ("season", SNAPSHOT_DATE)
 
 
-def maintain_quality_metrics(play_stream: DataFrame, warehouse: Warehouse) -> Table:
-    """Add each batch to the stored counts of rows and defects, and return their table. No row is ever too late."""
+def maintain_quality_metrics(inbox: Inbox, warehouse: Warehouse) -> Table:
+    """Add each batch of plays to the stored counts, and return their table. No row is ever too late."""
     metrics = warehouse.table("live", "quality_metrics")
 
     def add_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
@@ -34,5 +35,5 @@ def maintain_quality_metrics(play_stream: DataFrame, warehouse: Warehouse) -> Ta
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(metrics, batch.groupBy(*SNAPSHOT).agg(*named(COUNTS)), batch_id, add_up)
 
-    drain(play_stream.select(*SNAPSHOT, *named(DEFECTS)), warehouse.checkpoint("quality_metrics"), apply)
+    drain(inbox.stream().select(*SNAPSHOT, *named(DEFECTS)), warehouse.checkpoint("quality_metrics"), apply)
     return metrics

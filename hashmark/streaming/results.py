@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hashmark.functions.expressions import named
+from hashmark.sources.inbox import Inbox
 from hashmark.sources.warehouse import Table, Warehouse
 from hashmark.streaming.batches import drain, upsert
 
@@ -25,14 +26,14 @@ MERGED = {
 }
 
 
-def maintain_game_results(schedule_stream: DataFrame, warehouse: Warehouse) -> Table:
-    """Upsert each batch into a table with one row per game ever seen, and return that table."""
+def maintain_game_results(inbox: Inbox, warehouse: Warehouse) -> Table:
+    """Upsert each batch of schedules into a table with one row per game ever seen, and return that table."""
     games = warehouse.table("live", "game_results")
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return _by_game(stored.unionByName(changes).selectExpr("*", "explode_outer(scores) AS score"))
 
-    sightings = schedule_stream.where("game_id IS NOT NULL").select("game_id", *named(SIGHTING))
+    sightings = inbox.stream().where("game_id IS NOT NULL").select("game_id", *named(SIGHTING))
     checkpoint = warehouse.checkpoint("game_results")
     drain(sightings, checkpoint, lambda batch, batch_id: upsert(games, _by_game(batch), batch_id, merge))
     return games

@@ -2,7 +2,7 @@ from datetime import date
 
 import pytest
 
-from hashmark.jobs.landing import LandingError, Outcome, Request, land, season_on
+from hashmark.jobs.landing import LandingError, Outcome, Request, audit, land, season_on
 from hashmark.sources.feeds import PBP, archive
 from tests.support.compare import rows_of
 from tests.support.league import DAY_2, DAY_3, carry, write_archive
@@ -40,6 +40,14 @@ def test_the_newest_snapshot_lands_once_under_the_run_date(source, raw):
     assert rows_of(raw.read(PBP), "play_id", "ingest_date") == [(2, DAY_3), (2, DAY_3)]
 
 
+def test_a_source_without_dates_lands_what_its_audit_foretells(spark, source, raw):
+    def undated(name):
+        return source(name).drop("ingest_date")
+
+    assert rows_of(audit(spark, undated, [Request("pbp")], 2024)) == [(1, "pbp", "completed", 1, 3)]
+    assert land(undated, raw, Request("pbp"), DAY_3) == [Outcome("pbp", "completed", 1, 3)]
+
+
 def test_an_empty_dataset_warns_and_an_uncovered_one_is_skipped(source, raw, caplog):
     outcomes = land(source, raw, Request("pbp,pfr_advstats", "2010"), DAY_3)
     assert outcomes == [Outcome("pbp", "empty", 1, 0), Outcome("pfr_advstats", "skipped")]

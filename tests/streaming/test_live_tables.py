@@ -8,6 +8,7 @@ from pyarrow import parquet
 from hashmark.operators.curation import curate
 from hashmark.plans.model import open_model
 from hashmark.plans.silver import PLAYS
+from hashmark.sources.inbox import Inbox
 from hashmark.streaming.arrivals import maintain_play_register, play_arrivals
 from hashmark.streaming.plays import maintain_silver_plays, maintain_team_efficiency
 from hashmark.streaming.quality import maintain_quality_metrics
@@ -35,7 +36,7 @@ PLAY_BATCHES = [
 
 @pytest.fixture
 def arrive(spark, tmp_path):
-    """Adds batches to an inbox, and gives a stream that takes them one at a time."""
+    """Adds batches to a folder, and gives an inbox that hands them over one at a time."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
 
@@ -43,7 +44,7 @@ def arrive(spark, tmp_path):
         for number, rows in enumerate(batches, start=len(os.listdir(inbox)) + 1):
             parquet.write_table(feed_table(feed, rows), inbox / f"{number}.parquet")
             os.utime(inbox / f"{number}.parquet", (number, number))
-        return spark.readStream.schema(feed_frame(spark, feed, []).schema).load(str(inbox), maxFilesPerTrigger=1)
+        return Inbox(spark, str(inbox), feed_frame(spark, feed, []).schema, files_per_batch=1)
 
     return add
 
@@ -87,6 +88,18 @@ def test_team_efficiency_withdraws_what_was_corrected_or_deleted(stop_and_resume
     ]
 
 
+def test_a_batch_sees_no_file_of_a_later_batch(arrive, teams, warehouse):
+    efficiency = maintain_team_efficiency(arrive("pbp", PLAY_BATCHES[:1]), teams, warehouse)
+    with stopped_after_writing("live/team_efficiency"):
+        maintain_team_efficiency(arrive("pbp", PLAY_BATCHES[1:]), teams, warehouse)
+    assert rows_of(efficiency.read().where("season = 2024 AND side = 'off'"), "plays", "epa_per_play") == [(1, 4.0)]
+
+
+def test_a_late_older_snapshot_rewrites_nothing(arrive, teams, warehouse):
+    before = maintain_team_efficiency(arrive("pbp", PLAY_BATCHES[2:3]), teams, warehouse).read().inputFiles()
+    assert maintain_team_efficiency(arrive("pbp", PLAY_BATCHES[3:]), teams, warehouse).read().inputFiles() == before
+
+
 def test_a_replayed_batch_is_counted_once(stop_and_resume, warehouse):
     metrics = stop_and_resume(
         lambda stream: maintain_quality_metrics(stream, warehouse), "pbp", PLAY_BATCHES, "live/quality_metrics"
