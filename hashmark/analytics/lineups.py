@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.expressions import define, named
 from hashmark.functions.numeric import is_finite
 from hashmark.functions.parsing import ID_SEPARATOR
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_group_totals, with_true_size
 from hashmark.plans.model import Model, open_model
 from hashmark.plans.star import scrimmage_plays
 from hashmark.runtime import materialize, run_concurrently
@@ -47,7 +47,7 @@ def _beside_unit(totals: DataFrame, unit: Sequence[str], measures: Sequence[str]
     """The players' rows of aggregated ``_appearances``, each with its unit's measures as ``team_<name>``."""
     totals = materialize(totals)
     units = totals.where("player_id IS NULL").selectExpr(*unit, *(f"{name} AS team_{name}" for name in measures))
-    return lookup(totals.where("player_id IS NOT NULL"), units, unit, nulls_match=True)
+    return lookup(totals.where("player_id IS NOT NULL"), with_true_size(units), unit, nulls_match=True)
 
 
 def count_snaps(plays: DataFrame, dim_player: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def personnel_usage(plays: DataFrame) -> DataFrame:
     keys = named({"team_id": "posteam_team_id", "offense_personnel": "coalesce(offense_personnel, 'unknown')"})
     grouped = plays.where("posteam_team_id IS NOT NULL").groupBy("season", *keys)
     groupings = materialize(grouped.agg(*named({"plays": "count(*)", **PERSONNEL_RESULTS})))
-    compared = lookup(groupings, groupings.groupBy(team).agg(F.sum("plays").alias("team_plays")), team)
+    compared = with_group_totals(groupings, team, {"team_plays": "sum(plays)"})
     usage = "plays / team_plays AS usage_rate"
     return compared.selectExpr(*team, "offense_personnel", "plays", usage, *PERSONNEL_RESULTS)
 
@@ -94,7 +94,7 @@ def common_lineups(participation: DataFrame, least_share: float = FREQUENT_SHARE
     offenses = participation.where("possession_team IS NOT NULL").withColumnRenamed("offense_players", "lineup")
     counted = offenses.groupBy(*team, "lineup").agg(F.count_if(F.col("n_offense") == FULL_LINEUP).alias("plays"))
     lineups = materialize(counted.where("plays > 0"))
-    compared = lookup(lineups, lineups.groupBy(team).agg(F.sum("plays").alias("team_plays")), team)
+    compared = with_group_totals(lineups, team, {"team_plays": "sum(plays)"})
     frequent = compared.where(F.col("plays") / F.col("team_plays") >= least_share)
     return frequent.select(*team, "lineup", "team_plays", "plays")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define, named, sums
 from hashmark.operators.components import connected_components
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_group_totals, with_true_size
 from hashmark.operators.sequences import MAX, SUM, in_sequence
 from hashmark.plans import players
 from hashmark.plans.model import open_model
@@ -45,7 +45,7 @@ def leaders(player_seasons: DataFrame, size: int = LEADERBOARD_SIZE) -> DataFram
     rank = (F.zeroifnull(F.sum("count").over(ahead)) + 1).alias("leader_rank")
     ranks = entries.groupBy(*board, "stat_value").count().select(*board, "stat_value", rank)
     top = ranks.where(F.col("leader_rank") <= size).withColumn("leader_rank", F.col("leader_rank").cast("int"))
-    return lookup(entries, top, [*board, "stat_value"], "inner")
+    return lookup(entries, with_true_size(top), [*board, "stat_value"], "inner")
 
 
 def careers(player_games: DataFrame, dim_player: DataFrame) -> DataFrame:
@@ -76,7 +76,7 @@ def qualifiers_by_week(player_games: DataFrame, team_games: DataFrame, dim_playe
     Both sides are summed per week before anything is accumulated, so no window exceeds a season's weeks.
     """
     schedule = materialize(team_games.where(REGULAR_SEASON).select("season", "week", "team_id", "game_id"))
-    calendar = schedule.groupBy("season").agg(F.collect_set("week").alias("weeks"))
+    calendar = with_true_size(schedule.groupBy("season").agg(F.collect_set("week").alias("weeks")))
     played = schedule.groupBy("season", "team_id", "game_id").agg(F.min("week").alias("week"))
     weekly_games = played.groupBy("season", "team_id", "week").agg(F.count("*").alias("team_games"))
 
@@ -117,10 +117,9 @@ def networks(player_games: DataFrame) -> DataFrame:
     """
     lineup = ["game_id", "team_id"]
     members = materialize(player_games.where("team_id IS NOT NULL").select(*lineup, "player_id"))
-    anchored = lookup(members, members.groupBy(lineup).agg(F.min("player_id").alias("anchor")), lineup)
-    assigned = connected_components(anchored.select("player_id", "anchor")).toDF("player_id", "network_id")
-    sizes = assigned.groupBy("network_id").agg(F.count("*").alias("network_size"))
-    return lookup(assigned, sizes, ["network_id"])
+    links = with_group_totals(members, lineup, {"anchor": "min(player_id)"}).select("player_id", "anchor")
+    assigned = materialize(connected_components(links).toDF("player_id", "network_id"))
+    return with_group_totals(assigned, ["network_id"], {"network_size": "count(*)"})
 
 
 def season_leaders(spark: SparkSession, location: str, size: int = LEADERBOARD_SIZE) -> DataFrame:

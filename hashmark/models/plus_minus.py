@@ -7,7 +7,7 @@ from hashmark.analytics.lineups import staffed_plays
 from hashmark.functions.expressions import named
 from hashmark.functions.numeric import is_finite
 from hashmark.functions.parsing import ID_SEPARATOR
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.ridge import fit_ridge
 from hashmark.plans.model import open_model
 from hashmark.runtime import materialize
@@ -25,7 +25,7 @@ def player_effects(plays: DataFrame, penalty: float = PENALTY, tolerance: float
     sides = plays.selectExpr("season", "offense_players AS off", "defense_players AS def", "epa")
     matchups = sides.where(is_finite("epa")).dropna().groupBy("season", "off", "def")
     lineups = _numbered(matchups.agg(*named({"weight": "count(*)", "epa": "sum(epa)"})), "observation")
-    means = lineups.groupBy("season").agg(F.expr("sum(epa) / sum(weight) AS mean_epa"))
+    means = with_true_size(lineups.groupBy("season").agg(F.expr("sum(epa) / sum(weight) AS mean_epa")))
 
     units = lineups.unpivot(["observation", "season", "weight", "epa"], ["off", "def"], "side", "lineup")
     listed = units.withColumn("player_id", F.explode(F.split("lineup", ID_SEPARATOR)))

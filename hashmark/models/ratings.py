@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import named, sums
 from hashmark.functions.numeric import is_finite
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON, scrimmage_plays
 from hashmark.plans.teams import game_results
@@ -39,7 +39,7 @@ def adjust_for_opponents(fact: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) -> Da
     plays = scrimmage_plays(fact).where(REGULAR_SEASON).where(is_finite("epa"))
     sides = plays.selectExpr("season", "posteam_team_id AS off", "defteam_team_id AS def", "epa").dropna()
     totals = materialize(sides.groupBy("season", "off", "def").agg(*named({"plays": "count(*)", "epa": "sum(epa)"})))
-    means = totals.groupBy("season").agg(F.expr("sum(epa) / sum(plays) AS mean_epa"))
+    means = with_true_size(totals.groupBy("season").agg(F.expr("sum(epa) / sum(plays) AS mean_epa")))
     matchups = materialize(lookup(totals, means, ["season"]).selectExpr("*", "epa - plays * mean_epa AS surplus"))
     team_count = totals.selectExpr("season", "explode(array(off, def))").distinct().count()
 

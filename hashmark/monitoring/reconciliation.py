@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define, named, sums
 from hashmark.operators.columns import require_columns
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.plans.model import Model, open_model
 from hashmark.plans.players import PASSING, PLAYER_SEASON_KEYS, RECEIVING, ROLE_MEASURES, ROLES, RUSHING
 
@@ -74,7 +74,8 @@ def reconcile_tracking(player_games: DataFrame, tracking: DataFrame) -> DataFram
     theirs = tracking.where("tracked_plays IS NOT NULL").withColumnRenamed("player_gsis_id", "player_id")
     volumes = [F.col(measure).alias(stat_type) for stat_type, measure in TRACKED_VOLUME.items()]
     ours = player_games.unpivot(keys[1:], volumes, "stat_type", "play_count").where("play_count > 0")
-    covered = lookup(ours, theirs.select("stat_type", "season").distinct(), ["stat_type", "season"], "left_semi")
+    coverage = with_true_size(theirs.select("stat_type", "season").distinct())
+    covered = lookup(ours, coverage, coverage.columns, "left_semi")
 
     both = covered.unionByName(theirs.select(*keys, "tracked_plays"), allowMissingColumns=True)
     counts = both.groupBy(keys).agg(*named(sums(["play_count", "tracked_plays"])))

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.sequences import in_sequence
 from hashmark.runtime import materialize
 
@@ -51,7 +51,7 @@ def losing_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct row that lost as the struct ``loser``, with its ``key``, losing ``copies`` and ``winner``."""
     packed, key_columns = _pack(only_keys(rows, keys, contested_keys(rows, keys)), keys)
     versions = materialize(packed.groupBy(F.struct(*key_columns).alias("key"), "_row").count())
-    winners = first_rows(versions, ["key"], ["_row"]).selectExpr("key", "_row AS winner")
+    winners = with_true_size(first_rows(versions, ["key"], ["_row"]).selectExpr("key", "_row AS winner"))
     copies = "count - int(_row = winner) AS copies"
     return lookup(versions, winners, ["key"]).selectExpr("key", "_row AS loser", "winner", copies).where("copies > 0")
 

@@ -9,8 +9,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import quoted
-from hashmark.runtime import fits_broadcast
+from hashmark.functions.expressions import named, quoted
+from hashmark.runtime import fits_broadcast, materialize
 
 ALL_PARTITIONS = 2**31 - 1
 
@@ -37,6 +37,23 @@ def lookup(
     return rows.join(entries, F.expr(condition), how).drop(*aliases.values())
 
 
+def with_true_size(summary: DataFrame) -> DataFrame:
+    """Materialize a table if the planner's guess at its size rules out a broadcast.
+
+    An aggregate is guessed to be as large as its input. Once measured it is often broadcast after all,
+    which spares the other side a shuffle by very few keys.
+    """
+    return summary if fits_broadcast(summary) else materialize(summary)
+
+
+def with_group_totals(rows: DataFrame, by: Sequence[str], totals: Mapping[str, str]) -> DataFrame:
+    """Add SQL aggregates of each row's group, as a window would, but without gathering a group in one task.
+
+    ``rows`` is read twice, so pass a stored or materialized table.
+    """
+    return lookup(rows, with_true_size(rows.groupBy(*by).agg(*named(totals))), by, nulls_match=True)
+
+
 def translate(rows: DataFrame, table: DataFrame, key: str, value: str, columns: Mapping[str, str]) -> DataFrame:
     """Look several columns up in one table; ``columns`` maps each to the name of its new ``value`` column.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.expressions import quoted
 from hashmark.functions.numeric import is_finite
 from hashmark.operators.columns import cast_columns, require_columns
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.sequences import in_sequence
 from hashmark.runtime import materialize
 
@@ -65,7 +65,7 @@ def place_points(
 
     means = stored.where(is_complete).groupBy(*by).agg(F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"))
     if by:
-        points = lookup(points, means, by, nulls_match=True)
+        points = lookup(points, with_true_size(means), by, nulls_match=True)
     else:
         points = points.withColumns({name: means.select(name).scalar() for name in means.columns})
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define, named
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import materialize, materialize_measured
+from hashmark.runtime import broadcast_if_small, materialize, materialize_measured
 
 MAX_ITERATIONS = 500
 PROGRESS = {
@@ -32,13 +32,13 @@ def fit_ridge(observations: DataFrame, penalty: float, tolerance: float) -> Data
     """
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    matrix = materialize(observations)
+    matrix, counted = materialize_measured(observations, {"rows": "count(*)"})
     start = {"diagonal": f"sum(weight) + {penalty}D", "residual": "sum(weight * target)"}
     state = materialize(_by_feature(matrix, start))
     state = define(state, dict.fromkeys(["effect", "direction", "direction_image"], "0D"))
     size, bend = None, 0.0
     for _ in range(MAX_ITERATIONS):
-        state, progress = materialize_measured(_with_step(state, matrix, penalty), PROGRESS)
+        state, progress = materialize_measured(_with_step(state, matrix, counted["rows"], penalty), PROGRESS)
         if progress["worst"] <= tolerance:
             return state.select("feature", "effect")
         momentum = progress["size"] / size if size else 0.0
@@ -51,12 +51,13 @@ def _by_feature(observations: DataFrame, totals: Mapping[str, str]) -> DataFrame
     return observations.selectExpr("*", "explode(features) AS feature").groupBy("feature").agg(*named(totals))
 
 
-def _with_step(state: DataFrame, matrix: DataFrame, penalty: float) -> DataFrame:
+def _with_step(state: DataFrame, matrix: DataFrame, row_count: int, penalty: float) -> DataFrame:
     """Add ``step``, the preconditioned residual, and ``step_image``, its product with the normal matrix."""
     state = define(state, {"step": "residual / diagonal"})
     entries = matrix.selectExpr("observation", "explode(features) AS feature")
     fitted = lookup(entries, state, ["feature"]).groupBy("observation").agg(F.expr("sum(step) AS fitted"))
-    pulls = _by_feature(lookup(matrix, fitted, ["observation"]), {"pull": "sum(weight * fitted)"})
+    weighed = lookup(matrix, broadcast_if_small(fitted, row_count), ["observation"])
+    pulls = _by_feature(weighed, {"pull": "sum(weight * fitted)"})
     return define(lookup(pulls, state, ["feature"]), {"step_image": f"pull + {penalty}D * step"}).drop("pull")
 
 

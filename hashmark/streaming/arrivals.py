@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.columns import cast_sql
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_group_totals, with_true_size
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.silver import PLAYS
 from hashmark.plans.star import in_seasons
@@ -44,9 +44,8 @@ def play_arrivals(register: DataFrame) -> DataFrame:
     entries = register.selectExpr(
         *KEYS, "array_min(dates) AS first_seen", "array_max(dates) AS last_seen", "bigint(size(dates)) AS snapshots"
     )
-    plays = entries.where("game_id IS NOT NULL")
-    games = plays.groupBy("season", "game_id").agg(F.min("first_seen").alias("game_first_seen"))
-    seasons = entries.groupBy("season").agg(F.max("last_seen").alias("season_last_seen"))
-    dated = lookup(lookup(plays, games, ["season", "game_id"]), seasons, ["season"])
+    dated = with_group_totals(entries, ["season"], {"season_last_seen": "max(last_seen)"})
+    games = entries.groupBy("season", "game_id").agg(F.min("first_seen").alias("game_first_seen"))
+    plays = lookup(dated, with_true_size(games), ["season", "game_id"], "inner")
     flags = ["first_seen > game_first_seen AS is_late", "last_seen < season_last_seen AS is_deleted"]
-    return dated.selectExpr(*plays.columns, *flags)
+    return plays.selectExpr(*entries.columns, *flags)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hashmark.functions.expressions import named
 from hashmark.operators.curation import clean_rows, curate
 from hashmark.operators.dedupe import rank_copies
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.seasons import fact_of_seasons, with_linked_seasons
 from hashmark.plans.silver import PLAYS, TEAMS
@@ -82,7 +82,7 @@ def _follow_seasons(name: str, inbox: Inbox, warehouse: Warehouse, rebuild: Rebu
         latest = entries.groupBy("season").agg(F.max(F.struct(SNAPSHOT_DATE, "batch_id")).alias("addition")).collect()
         changed = [row.season for row in latest if row.addition.batch_id == batch_id]
         if changed or not latest:
-            files = materialize(entries.select(INBOX_FILE).distinct())
+            files = with_true_size(entries.select(INBOX_FILE).distinct())
             received = lookup(inbox.read(), files, [INBOX_FILE], "left_semi").drop(INBOX_FILE)
             rebuild(received, with_linked_seasons(entries, changed), batch_id)
 

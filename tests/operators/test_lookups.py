@@ -1,6 +1,6 @@
 import pytest
 
-from hashmark.operators.lookups import lookup, translate
+from hashmark.operators.lookups import lookup, translate, with_group_totals
 from hashmark.runtime import literal_table
 from tests.support.compare import rows_of
 from tests.support.disturb import AS_IF_HUGE, final_plan, settings
@@ -28,6 +28,14 @@ def test_translation_keeps_every_row_and_costs_nothing_when_unused(spark, teams,
         assert "Join" not in final_plan(translated.select("home"))
 
 
+def test_few_totals_of_many_rows_are_broadcast_although_they_are_guessed_to_be_large(spark):
+    rows = spark.range(9000).selectExpr("nullif(id % 3, 0) AS key")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        totalled = with_group_totals(rows, ["key"], {"size": "count(*)"})
+        assert "hashpartitioning" not in final_plan(totalled)
+        assert rows_of(totalled.distinct()) == [(None, 3000), (1, 3000), (2, 3000)]
+
+
 def test_a_hot_key_is_split_even_against_a_table_grouped_by_it(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 500) AS key", "xxhash64(id) AS load")
     eager_to_split = {
