@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.sequences import BLOCK, MAX, MIN, SUM, in_sequence
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.disturb import AS_IF_HUGE, settings
+from tests.support.disturb import AS_IF_HUGE, lose_shuffle_output, settings
 
 
 @pytest.fixture(autouse=True)
@@ -46,5 +46,12 @@ def test_a_whole_table_is_numbered_without_gaps(rows):
     assert rows_of(numbered, "place", "id") == [(place, 1200 - place) for place in range(1, 1201)]
 
 
+def test_numbers_stay_the_same_when_lost_work_is_redone(spark, rows):
+    numbered = in_sequence(rows.repartition(5), ["team"], ["value", "id"]).numbered("place").rows
+    before = rows_of(numbered)
+    lose_shuffle_output(spark)
+    assert rows_of(numbered) == before
+
+
 def test_no_rows_give_no_rows(rows):
     assert in_sequence(rows.where("id < 0"), [], ["id"]).numbered("place").rows.isEmpty()

@@ -45,6 +45,12 @@ def stopped_after_writing(table: str) -> Iterator[None]:
         yield
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Forget everything that has been shuffled so far, as happens when the executors that hold it are lost."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution ended with."""
     rows.collect()
