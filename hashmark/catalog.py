@@ -1,5 +1,11 @@
 """The queries that only read, by name. Each takes a session and the location of a warehouse or an archive."""
 
+from collections.abc import Mapping
+from datetime import date
+from inspect import Parameter, signature
+
+from pyspark.sql import DataFrame, SparkSession
+
 from hashmark.analytics import advanced, distributions, lineups, players, plays, teams
 from hashmark.jobs import gold, quality
 from hashmark.models import archetypes, expectations, plus_minus, ratings
@@ -86,3 +92,16 @@ MODELS = (
 )
 
 QUERIES = {query.__name__: query for query in (*STAR_SCHEMA, *REPORTS, *MONITORING, *ANALYTICS, *MODELS)}
+PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+
+
+def run_query(spark: SparkSession, name: str, location: str, overrides: Mapping[str, str]) -> DataFrame:
+    """Run a query by name. ``overrides`` holds texts for any of its parameters that have a default."""
+    parsers = {
+        parameter.name: PARSERS[parameter.annotation]
+        for parameter in signature(QUERIES[name]).parameters.values()
+        if parameter.default is not Parameter.empty and parameter.annotation in PARSERS
+    }
+    if unknown := overrides.keys() - parsers.keys():
+        raise ValueError(f"{name} has no parameter {min(unknown)!r}; it takes {', '.join(parsers) or 'none'}")
+    return QUERIES[name](spark, location, **{key: parsers[key](text) for key, text in overrides.items()})

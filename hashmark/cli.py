@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from hashmark import commands
@@ -17,20 +18,22 @@ from hashmark.reports.standing import POOLS, REPORTS
 from hashmark.runtime import build_session
 from hashmark.sources.raw import DEFAULT_PREFIX
 
+OUTPUT_OPTIONS = ("out", "file_format", "show", "fail_if")
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run a command. A problem with the request or its data ends the process with a message and status 1."""
     options = vars(build_parser().parse_args(arguments))
     command = options.pop("command")
-    output = {name: options.pop(name) for name in ("out", "file_format", "show") if name in options}
+    output = {name: options.pop(name) for name in OUTPUT_OPTIONS if name in options}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hashmark").setLevel(logging.INFO)
     try:
         rows = command(build_session(f"hashmark {command.__name__}"), **options)
-    except (LandingError, ValueError, FileNotFoundError) as error:
+        if output:
+            _deliver(rows, **output)
+    except (AnalysisException, FileNotFoundError, LandingError, ValueError) as error:
         raise SystemExit(f"hashmark: {error}") from error
-    if output:
-        _deliver(rows, **output)
 
 
 def build_parser() -> ArgumentParser:
@@ -45,9 +48,9 @@ def build_parser() -> ArgumentParser:
         commands.stream: [_stream_name, _warehouse],
         commands.weekly: [_warehouse, _source, _reports, _output],
         commands.publish: [_warehouse, _database_prefix],
-        commands.query: [_query_name, _location, _output],
-        commands.sql: [_location, _sql_text, _output],
-        commands.scatter: [_location, _sql_text, _axes, _output],
+        commands.query: [_query_name, _location, _parameters, _output],
+        commands.sql: [_location, _sql_text, _parameters, _output],
+        commands.scatter: [_location, _sql_text, _parameters, _axes, _output],
         commands.reconcile: [_location, _published, _output],
     }
     parser = ArgumentParser(prog="hashmark", description="A Spark warehouse for American-football play-by-play.")
@@ -60,11 +63,13 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
-def _deliver(rows: DataFrame, out: str | None, file_format: str, show: int) -> None:
+def _deliver(rows: DataFrame, out: str | None, file_format: str, show: int, fail_if: str | None) -> None:
     if out:
         rows.write.format(file_format).option("header", True).save(out)
     else:
         rows.show(show, truncate=False)
+    if fail_if and (alarming := rows.where(fail_if).count()):
+        raise SystemExit(f"hashmark: {fail_if} holds for {alarming} of the rows")
 
 
 def _assignment(text: str) -> tuple[str, str]:
@@ -85,6 +90,7 @@ def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--out", help="write all rows to this new folder instead of printing some")
     parser.add_argument("--format", dest="file_format", choices=["parquet", "csv", "json"], default="parquet")
     parser.add_argument("--show", type=int, default=50, metavar="ROWS", help="how many rows to print")
+    parser.add_argument("--fail-if", metavar="CONDITION", help="end with status 1 if this SQL is true of any row")
 
 
 def _landing(parser: ArgumentParser) -> None:
@@ -154,6 +160,10 @@ def _sql_text(parser: ArgumentParser) -> None:
     text = parser.add_mutually_exclusive_group(required=True)
     text.add_argument("--sql", dest="text", help="the statement")
     text.add_argument("--sql-file", dest="text", type=_file_text, metavar="PATH", help="a local file that holds it")
+    parser.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="see gold as it stood on this day")
+
+
+def _parameters(parser: ArgumentParser) -> None:
     parser.add_argument(
         "--parameter",
         dest="parameters",
@@ -161,9 +171,8 @@ def _sql_text(parser: ArgumentParser) -> None:
         action="append",
         default=[],
         metavar="NAME=VALUE",
-        help="the value of :NAME in the statement",
+        help="a parameter of the named query, or the value of :NAME in SQL",
     )
-    parser.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", help="see gold as it stood on this day")
 
 
 def _axes(parser: ArgumentParser) -> None:

@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.catalog import QUERIES
+from hashmark.catalog import run_query
 from hashmark.jobs import landing
 from hashmark.jobs.gold import refresh_gold, summarize_gold
 from hashmark.jobs.history import update_player_history
@@ -127,9 +127,9 @@ def publish(spark: SparkSession, warehouse: str, database_prefix: str) -> None:
     log.info("registered %s", ", ".join(register_tables(Warehouse(spark, warehouse), database_prefix)))
 
 
-def query(spark: SparkSession, name: str, location: str) -> DataFrame:
+def query(spark: SparkSession, name: str, location: str, parameters: Sequence[tuple[str, str]]) -> DataFrame:
     """Run one of the named queries."""
-    return QUERIES[name](spark, location)
+    return run_query(spark, name, location, dict(parameters))
 
 
 def sql(

@@ -18,6 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashmark.operators.columns import require_columns
 from hashmark.operators.drift import LINEAGE_COLUMNS
 from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import SNAPSHOT_DATE, newest_snapshot
@@ -154,16 +155,24 @@ def _dated(offered: DataFrame) -> DataFrame:
 
 def audit(spark: SparkSession, source: FeedReader, requests: Sequence[Request], current_season: int) -> DataFrame:
     """The outcome that landing each request would have, numbered from 1, without writing anything."""
-    expected = []
-    for request_id, request in enumerate(requests, start=1):
-        for dataset in request.dataset_names():
-            try:
-                pulls, status = request.pulls(dataset, current_season), "skipped"
-            except ValueError:
-                pulls, status = [], "failed"
-            attempts = [(request_id, dataset, *pull, None) for pull in pulls]
-            expected += attempts or [(request_id, dataset, None, None, status)]
 
+    def attempts(request: Request, dataset: str) -> list[tuple]:
+        """A row for each pull, or a single row with the status that explains why there is none."""
+        try:
+            pulls = request.pulls(dataset, current_season)
+            if not pulls:
+                return [(None, None, "skipped")]
+            require_columns(source(dataset), FEEDS[dataset].scope)
+        except (ValueError, FileNotFoundError):
+            return [(None, None, "failed")]
+        return [(*pull, None) for pull in pulls]
+
+    expected = [
+        (request_id, dataset, *attempt)
+        for request_id, request in enumerate(requests, start=1)
+        for dataset in request.dataset_names()
+        for attempt in attempts(request, dataset)
+    ]
     pulled = sorted({dataset for _, dataset, _, _, status in expected if status is None})
     scope = ["dataset", "stat_type", "season"]
     snapshots = list_snapshots(spark, lambda name: _dated(source(name)), pulled)

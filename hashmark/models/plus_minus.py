@@ -32,6 +32,7 @@ def player_effects(plays: DataFrame, penalty: float = PENALTY, tolerance: float
     counted = listed.groupBy(*PLAYER).agg(F.sum("weight").alias("plays"))
     players = _numbered(lookup(counted, means, ["season"]), "feature")
 
+    # An observation collects just the players of its own two lineups.
     described = {"weight": "max(weight)", "target": "max(epa / weight - mean_epa)", "features": "collect_list(feature)"}
     observations = lookup(listed, players, PLAYER).groupBy("observation").agg(*named(described))
     return lookup(players, fit_ridge(observations, penalty, tolerance), ["feature"]).select(*PLAYER, "plays", "effect")

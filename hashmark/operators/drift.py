@@ -1,8 +1,8 @@
 """Fit files whose columns drift to one table schema without losing a row or a value."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -44,8 +44,12 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.withColumns({**absent, RESCUED_DATA: rescued}).selectExpr(*map(quoted, schema.names), RESCUED_DATA)
 
 
-def restore_rescued(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Put the rescued values of the named columns back, cast to each column's type where they fit."""
-    rescued, wanted = F.try_parse_json(RESCUED_DATA), set(names)
-    values = {name: F.try_variant_get(rescued, f"$['{name}']", kind) for name, kind in rows.dtypes if name in wanted}
-    return rows.withColumns({name: F.coalesce(quoted(name), value) for name, value in values.items()})
+def rescued_value(name: str, kind: str) -> Column:
+    """What was rescued of a column, cast to the type ``kind``; null if there is nothing or it does not fit."""
+    return F.try_variant_get(F.try_parse_json(RESCUED_DATA), f"$['{name}']", kind)
+
+
+def restore_rescued(rows: DataFrame, names: Collection[str]) -> DataFrame:
+    """Put the rescued values of the named columns back, in the types that those columns have."""
+    types = {name: kind for name, kind in rows.dtypes if name in names}
+    return rows.withColumns({name: F.coalesce(quoted(name), rescued_value(name, kind)) for name, kind in types.items()})

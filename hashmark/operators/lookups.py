@@ -15,6 +15,16 @@ from hashmark.runtime import fits_broadcast, materialize
 ALL_PARTITIONS = 2**31 - 1
 
 
+def splittable(table: DataFrame) -> DataFrame:
+    """The same table, in a form that lets Spark split the hot keys of whatever is joined to it.
+
+    Adaptive execution does that only when both sides have an exchange of their own, which a table that
+    was just grouped by the join key would lack. Coalescing it to all the partitions that it already has
+    moves no row, but makes Spark forget how they are partitioned.
+    """
+    return table.coalesce(ALL_PARTITIONS)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -23,17 +33,12 @@ def lookup(
     *,
     nulls_match: bool = False,
 ) -> DataFrame:
-    """Join ``table``'s other columns to ``rows``; ``on`` lists shared keys or maps ours to the table's.
-
-    Adaptive execution splits a hot key over many tasks only when both sides have an exchange of their
-    own, which a table that was just grouped by the same key would lack. Coalescing it to all the
-    partitions that it already has moves no row, but makes Spark forget how they are partitioned.
-    """
+    """Join ``table``'s other columns to ``rows``; ``on`` lists shared keys or maps ours to the table's."""
     pairs = on if isinstance(on, Mapping) else {name: name for name in on}
     aliases = {theirs: f"_lookup_{index}" for index, theirs in enumerate(pairs.values())}
     equals = "<=>" if nulls_match else "="
     condition = " AND ".join(f"{quoted(ours)} {equals} {aliases[theirs]}" for ours, theirs in pairs.items())
-    entries = table.withColumnsRenamed(aliases).coalesce(ALL_PARTITIONS)
+    entries = splittable(table.withColumnsRenamed(aliases))
     return rows.join(entries, F.expr(condition), how).drop(*aliases.values())
 
 

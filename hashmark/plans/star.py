@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define
 from hashmark.operators.dedupe import first_rows
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, splittable
 
 GAME_KEYS = ("season", "season_type", "week", "game_id")
 REGULAR_SEASON = "season_type = 'REG'"
@@ -58,7 +58,7 @@ def team_dimension(teams: DataFrame, plays: DataFrame) -> DataFrame:
     # Unlike an outer join, a semi-join tells the planner that the result is no larger than the teams.
     in_use = lookup(teams, plays.select("posteam").distinct(), {"team_abbr": "posteam"}, "left_semi")
     candidates = in_use.selectExpr("*", "1 AS preference").union(teams.selectExpr("*", "2"))
-    return first_rows(candidates, ["team_id"], ["preference", "team_abbr"]).select(TEAM_COLUMNS)
+    return splittable(first_rows(candidates, ["team_id"], ["preference", "team_abbr"]).select(TEAM_COLUMNS))
 
 
 def player_dimension(players: DataFrame) -> DataFrame:

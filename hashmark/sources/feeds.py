@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.operators.snapshots import SNAPSHOT_DATE, as_of, snapshot_sizes
-from hashmark.runtime import literal_table, map_concurrently
+from hashmark.runtime import files, literal_table, map_concurrently
 
 FeedReader = Callable[[str], DataFrame]
-"""Gives the rows of a feed by its name."""
+"""Gives the rows of a feed by its name, or raises ``FileNotFoundError`` for one that it has never had."""
 
 
 @dataclass(frozen=True)
@@ -113,7 +113,15 @@ BRONZE_TABLES = [table for feed in FEEDS.values() for table in feed.tables]
 
 def archive(spark: SparkSession, folder: str) -> FeedReader:
     """Read feeds from a folder that holds each one's snapshot history as ``<feed>.parquet``."""
-    return cache(lambda name: spark.read.parquet(f"{folder}/{name}.parquet"))
+
+    @cache
+    def read(name: str) -> DataFrame:
+        path = f"{folder}/{name}.parquet"
+        if not files.exists(spark, path):
+            raise FileNotFoundError(f"there is no {path}")
+        return spark.read.parquet(path)
+
+    return read
 
 
 def feeds_as_of(feeds: FeedReader, day: date) -> FeedReader:
@@ -123,10 +131,14 @@ def feeds_as_of(feeds: FeedReader, day: date) -> FeedReader:
 
 def list_snapshots(spark: SparkSession, feeds: FeedReader, names: Iterable[str]) -> DataFrame:
     """One row per snapshot of the named feeds, with its size. Scope columns that a feed lacks are null."""
+    none = literal_table(spark, [], "dataset string, stat_type string, season int, ingest_date date, row_count long")
 
     def sizes(name: str) -> DataFrame:
-        return snapshot_sizes(feeds(name), FEEDS[name].scope).withColumn("dataset", F.lit(name))
+        try:
+            history = feeds(name)
+        except FileNotFoundError:
+            return none
+        return snapshot_sizes(history, FEEDS[name].scope).withColumn("dataset", F.lit(name))
 
-    header = literal_table(spark, [], "dataset string, stat_type string, season int, ingest_date date, row_count long")
     union = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return reduce(union, map_concurrently(spark, sizes, names), header)
+    return reduce(union, map_concurrently(spark, sizes, names), none)

@@ -18,7 +18,8 @@ KEYS = ("season", *PLAYS.spec.keys)
 def maintain_play_register(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Upsert each batch of plays into the register, rewriting only its seasons, and return the register.
 
-    Rows without a usable key share one entry per season, since they still prove that a snapshot was taken.
+    An entry holds at most one date per pull, however often the play was repeated. Rows without a usable
+    key share one entry per season, since they still prove that a snapshot was taken.
     """
     register = warehouse.table("live", "play_register")
 

@@ -48,6 +48,11 @@ def test_a_source_without_dates_lands_what_its_audit_foretells(spark, source, ra
     assert land(undated, raw, Request("pbp"), DAY_3) == [Outcome("pbp", "completed", 1, 3)]
 
 
+def test_the_audit_foretells_that_a_missing_source_fails(spark, tmp_path):
+    outcomes = audit(spark, archive(spark, str(tmp_path)), [Request("pbp, pfr_advstats", "2010")], 2024)
+    assert rows_of(outcomes, "dataset", "status") == [("pbp", "failed"), ("pfr_advstats", "skipped")]
+
+
 def test_an_empty_dataset_warns_and_an_uncovered_one_is_skipped(source, raw, caplog):
     outcomes = land(source, raw, Request("pbp,pfr_advstats", "2010"), DAY_3)
     assert outcomes == [Outcome("pbp", "empty", 1, 0), Outcome("pfr_advstats", "skipped")]

@@ -1,5 +1,11 @@
-from hashmark.monitoring.corrections import restated_player_totals
-from tests.support.compare import rows_of
+from datetime import date
+
+import numpy as np
+import pytest
+
+from hashmark.monitoring.corrections import ROUNDING, restated_player_totals
+from hashmark.plans.players import PLAYER_SEASON_KEYS, ROLE_MEASURES
+from tests.support.compare import rows_of, sql_result
 from tests.support.league import DAY_1, DAY_2, carry, write_archive
 
 
@@ -14,3 +20,18 @@ def test_corrections_restate_totals_and_new_games_do_not(spark, tmp_path):
         ("R", "carries", 3, 2, -1),
         ("R", "rushing_yards", 9, 7, -2),
     ]
+
+
+def test_restatements_are_the_differences_between_the_game_totals_of_two_days(spark, rough_warehouse):
+    def season_values(games):
+        values = games.melt(PLAYER_SEASON_KEYS, ROLE_MEASURES, "statistic").fillna({"season_type": "unknown"})
+        return values.groupby([*PLAYER_SEASON_KEYS, "statistic"]).value.agg(lambda column: column.sum(skipna=False))
+
+    day = date(2026, 9, 29)
+    then, now = (sql_result("player_game_totals", rough_warehouse, end).to_pandas() for end in (day, date.max))
+    before, after = season_values(then).to_dict(), season_values(now[now.game_id.isin(then.game_id)]).to_dict()
+    pairs = {key: (before.get(key, 0), after.get(key, 0)) for key in before | after}
+    expected = {key: pair for key, pair in pairs.items() if not np.isclose(*pair, 0, ROUNDING, equal_nan=True)}
+
+    restated = restated_player_totals(spark, rough_warehouse, day).fillna({"season_type": "unknown"}).collect()
+    assert expected and {row[:4]: pytest.approx(row[4:6], nan_ok=True) for row in restated} == expected

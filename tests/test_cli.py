@@ -43,6 +43,7 @@ def test_a_scatter_of_any_query(spark, home, tmp_path):
     ("line", "printed"),
     [
         ("query division_standings --location {home}/store", "division_rank"),
+        (f"query restated_player_totals --location {{home}}/store --parameter day={DAY_1}", "rushing_yards"),
         ("weekly --warehouse {home}/store --season 2024 --no-refresh --report rb_efficiency --cutoff rb=1", "Player R"),
         ("land --source {home}/monday --target {home}/lake --seasons 2010 --dry-run", "skipped"),
         (f"sql --location {{home}}/store --as-of {DAY_1} --sql 'SELECT sum(yards_gained) FROM fact_play'", "23"),
@@ -67,9 +68,18 @@ def test_a_stream_follows_bronze(spark, home):
     assert rows_of(efficiency, "side", "snapshot_date", "plays") == [("def", DAY_2, 2), ("off", DAY_2, 2)]
 
 
-def test_a_failed_landing_ends_with_a_message(home):
-    with pytest.raises(SystemExit, match="could not land injuries"):
-        run(f"land --source {home}/monday --target {home}/lake --datasets injuries")
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("land --source {home}/monday --target {home}/lake --datasets injuries", "could not land injuries"),
+        ("query season_leaders --location {home}/store --parameter top=3", "no parameter 'top'; it takes size"),
+        ("query missed_run_alert --location {home}/store --fail-if 'days_stale > 0'", "holds for 3 of the rows"),
+        ("sql --location {home}/store --sql 'FROM injuries'", "TABLE_OR_VIEW_NOT_FOUND"),
+    ],
+)
+def test_a_problem_ends_the_process_with_a_message(home, line, message):
+    with pytest.raises(SystemExit, match=message):
+        run(line.format(home=home))
 
 
 @pytest.mark.parametrize("line", ["land --source feeds", "weekly --warehouse store --report kicker_range", "sql", ""])
