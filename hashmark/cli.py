@@ -32,7 +32,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         rows = command(build_session(f"hashmark {command.__name__}"), **options)
         if output:
             _deliver(rows, **output)
-    except (AnalysisException, FileNotFoundError, LandingError, ValueError) as error:
+    except (AnalysisException, FileExistsError, FileNotFoundError, LandingError, ValueError) as error:
         raise SystemExit(f"hashmark: {error}") from error
 
 

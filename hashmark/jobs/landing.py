@@ -41,6 +41,8 @@ class Pull(NamedTuple):
 
 
 class Outcome(NamedTuple):
+    """What became of one dataset. An attempt is one pull."""
+
     dataset: str
     status: str
     attempts: int = 0
@@ -67,6 +69,7 @@ class Request:
     seasons: str = ""
 
     def dataset_names(self) -> list[str]:
+        """The requested names without repeats, known or not."""
         shortcuts = {"": SCHEDULED_FEEDS, EVERYTHING: list(FEEDS)}
         return shortcuts.get(self.datasets.strip().lower(), _entries(self.datasets))
 

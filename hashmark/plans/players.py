@@ -190,6 +190,7 @@ class PositionView:
         return f"position_group IN ({', '.join(map(repr, self.groups))})"
 
     def of(self, player_seasons: DataFrame) -> DataFrame:
+        """The view's rows and columns of ``agg_player_season``."""
         return player_seasons.where(self.membership).select(*VIEW_IDENTITY, *self.statistics)
 
 

@@ -59,6 +59,7 @@ class Feed:
         return {f"{self.table_prefix}_{stat_type}": stat_type for stat_type in self.stat_types} or {self.name: None}
 
     def coverage(self, current_season: int) -> range:
+        """The seasons that the source has."""
         return range(self.first_season, current_season - self.season_lag + 1)
 
     def foreign_measures(self, stat_type: str) -> list[str]:

@@ -36,6 +36,8 @@ def branch_of(file_path: Column) -> Column:
 
 @dataclass(frozen=True)
 class RawStore:
+    """The raw layer in the folder ``prefix`` of a ``target`` location."""
+
     spark: SparkSession
     target: str
     prefix: str = DEFAULT_PREFIX
@@ -49,6 +51,7 @@ class RawStore:
         return f"{self.target.rstrip('/')}/{self.prefix}"
 
     def path(self, feed: Feed, stat_type: str | None = None) -> str:
+        """The folder of a feed, or of one of its stat types."""
         return f"{self.root}/{branch(feed, stat_type)}"
 
     def folder_of(self, file_path: Column) -> Column:

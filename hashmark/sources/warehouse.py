@@ -39,9 +39,11 @@ class Table:
             self.set_note("schema", schema.toNullable().json())
 
     def exists(self) -> bool:
+        """Whether a write has finished."""
         return bool(self.note("schema"))
 
     def read(self) -> DataFrame:
+        """The rows as they stand now. Read again after a write."""
         schema = self.schema()
         if schema is None:
             raise FileNotFoundError(f"no finished table at {self.path}")
@@ -49,6 +51,7 @@ class Table:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Replace the whole table, notes included."""
+        self._claim()
         write_parquet(rows, self.path, partition_by, replace="everything")
         self.declare(rows.schema)
 
@@ -56,6 +59,7 @@ class Table:
         self, rows: DataFrame, partition_by: Sequence[str], measures: Mapping[str, str] | None = None
     ) -> dict[str, Any]:
         """Replace just the partitions for which there are rows, and return SQL ``measures`` of those rows."""
+        self._claim()
         measured = write_parquet(rows, self.path, partition_by, replace="partitions", measures=measures)
         self.declare(rows.schema)
         return measured
@@ -73,11 +77,24 @@ class Table:
         return files.read_text(self.spark, f"{self.path}/_{name}")
 
     def set_note(self, name: str, text: str) -> None:
+        """Keep a short text with the table until it is next replaced as a whole."""
+        self._claim()
         files.write_text(self.spark, f"{self.path}/_{name}", text)
 
+    def _claim(self) -> None:
+        """Mark the folder as ours before first writing to it, so that a mistaken root overwrites nobody's files."""
+        parent, _, name = self.path.rpartition("/")
+        marker = f"{parent}/_{name}.claimed"
+        if not files.exists(self.spark, marker):
+            if files.exists(self.spark, self.path):
+                raise FileExistsError(f"{self.path} was not made by this warehouse and will not be written to")
+            files.write_text(self.spark, marker, "")
+
 
 @dataclass(frozen=True)
 class Warehouse:
+    """The tables of all layers below one ``root``, which may be in any file system that Spark can reach."""
+
     spark: SparkSession
     root: str
 
@@ -86,11 +103,13 @@ class Warehouse:
             raise ValueError("a location is required for the warehouse")
 
     def table(self, layer: str, name: str) -> Table:
+        """A table by name, whether or not it has been written."""
         if not (layer.isidentifier() and name.isidentifier()):
             raise ValueError(f"not a table name: {layer}.{name}")
         return Table(self.spark, f"{self.root}/{layer}/{name}")
 
     def has_layer(self, layer: str) -> bool:
+        """Whether anything has been written to a layer."""
         return files.exists(self.spark, f"{self.root}/{layer}")
 
     def stored(self, layer: str, names: Iterable[str]) -> dict[str, Table]:

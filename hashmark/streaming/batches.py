@@ -9,12 +9,12 @@ from hashmark.sources.revisions import Revisions
 from hashmark.sources.warehouse import Table
 
 
-def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None], mode: str = "append") -> None:
+def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
     """Hand everything that has arrived to ``apply(batch, batch_id)``, then stop.
 
     A batch that was under way when a run stopped is handed over again under the same id.
     """
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     query = writer.foreachBatch(apply).start()
     try:
         query.awaitTermination()

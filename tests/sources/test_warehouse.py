@@ -37,6 +37,14 @@ def test_an_unfinished_write_is_not_mistaken_for_a_table(spark, table):
         table.read()
 
 
+def test_a_folder_that_something_else_made_is_never_overwritten(spark, warehouse):
+    foreign = warehouse.table("gold", "sales")
+    spark.range(3).write.parquet(foreign.path)
+    with pytest.raises(FileExistsError):
+        foreign.replace(spark.range(1))
+    assert spark.read.parquet(foreign.path).count() == 3
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b"])
 def test_a_table_name_cannot_lead_out_of_its_layer(warehouse, name):
     with pytest.raises(ValueError, match="not a table name"):
