@@ -12,12 +12,14 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.operators.lookups import lookup
+from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.runtime import materialize, materialize_measured, shuffle_partitions
 
 SMALL_GROUP_SETTING = "spark.hashmark.smallGroupRows"
 SMALL_GROUP_ROWS = 20_000
 BLOCK = "_block"
+# Rises by one from each row of a block to the next.
+POSITION = "_position"
 
 
 class Fold(NamedTuple):
@@ -43,12 +45,23 @@ class Sequences:
 
     @property
     def rows(self) -> DataFrame:
-        return self.frame.drop(BLOCK) if self.blocks else self.frame
+        return self.frame.drop(BLOCK, POSITION) if self.blocks else self.frame
 
     def numbered(self, name: str) -> Self:
         """Number rows from 1, ties consecutively: as an int within groups, as a bigint through a whole table."""
-        counted = self.running(SUM, {name: F.lit(1)}).frame
-        return replace(self, frame=counted.withColumn(name, F.col(name).cast("int")) if self.by else counted)
+        if not self.blocks:
+            numbers = F.row_number().over(Window.partitionBy(*self.by).orderBy(*self.order))
+            return replace(self, frame=self.frame.withColumn(name, numbers))
+
+        block_keys = [BLOCK, *self.by]
+        pieces = self.frame.groupBy(block_keys).agg(F.count("*").alias("_rows"), F.max(POSITION).alias("_last"))
+        last_number = F.sum("_rows").over(Window.partitionBy(*self.by).orderBy(BLOCK))
+        offsets = pieces.select(*block_keys, (last_number - F.col("_last")).alias("_offset"))
+        # Groups can be any number, but a whole table has just one offset per block.
+        offsets = with_true_size(offsets) if self.by else F.broadcast(offsets)
+        numbers = (F.col(POSITION) + F.col("_offset")).cast("int" if self.by else "bigint")
+        shifted = lookup(self.frame, offsets, block_keys, nulls_match=True)
+        return replace(self, frame=shifted.withColumn(name, numbers).drop("_offset"))
 
     def running(self, fold: Fold, values: Mapping[str, Column], *, include_current: bool = True) -> Self:
         """Aggregate each value over the group's rows so far, into a new column of the given name."""
@@ -89,7 +102,9 @@ def in_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str
     # The arrival number lets a boundary fall inside a run of identical rows. A retried task reads the
     # same files in the same order, so it gives every row the same number again.
     ranged = rows.withColumn("_arrival", F.monotonically_increasing_id()).repartitionByRange(*by, *order, "_arrival")
-    return Sequences(materialize(ranged.drop("_arrival").withColumn(BLOCK, F.spark_partition_id())), by, order, tasks)
+    ordered = ranged.drop("_arrival").sortWithinPartitions(*by, *order)
+    placed = ordered.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
+    return Sequences(materialize(placed), by, [POSITION], tasks)
 
 
 def _has_hot_group(rows: DataFrame, by: Sequence[str], row_count: int, tasks: int) -> bool:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.sequences import BLOCK, MAX, MIN, SUM, in_sequence
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.disturb import AS_IF_HUGE, lose_shuffle_output, settings
+from tests.support.disturb import AS_IF_HUGE, final_plan, lose_shuffle_output, settings
 
 
 @pytest.fixture(autouse=True)
@@ -32,6 +32,11 @@ def test_blocks_give_the_answer_of_a_window(rows, by):
     assert_same_rows(actual, rows.withColumns({**scans, "record": F.max(value).over(before)}))
 
 
+def test_numbers_start_afresh_in_each_group_and_continue_across_blocks(rows):
+    expected = rows.withColumn("place", F.row_number().over(Window.partitionBy("team").orderBy("value", "id")))
+    assert_same_rows(in_sequence(rows, ["team"], ["value", "id"]).numbered("place").rows, expected)
+
+
 def test_no_block_holds_a_hot_group_even_if_its_rows_are_tied(rows):
     blocks = in_sequence(rows.withColumn("tie", F.lit(0)), ["team"], ["tie"]).frame.groupBy(BLOCK).count()
     assert max(values_of(blocks, "count")) < 250
@@ -41,9 +46,11 @@ def test_even_groups_are_left_uncut(rows):
     assert in_sequence(rows.where("team IS NOT NULL"), ["team"], ["id"]).blocks is None
 
 
-def test_a_whole_table_is_numbered_without_gaps(rows):
+def test_a_whole_table_is_numbered_without_gaps_or_a_second_shuffle(rows):
     numbered = in_sequence(rows, [], [F.desc("id")]).numbered("place").rows
     assert rows_of(numbered, "place", "id") == [(place, 1200 - place) for place in range(1, 1201)]
+    row_side, offset_side = final_plan(numbered).split("BroadcastExchange")
+    assert "Exchange" not in row_side and "partial_count" in offset_side
 
 
 def test_numbers_stay_the_same_when_lost_work_is_redone(spark, rows):
