@@ -31,9 +31,14 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Make ``text`` the file's whole content."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Make ``content`` the file's whole content."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, True)) as stream:
-        stream.write(text.encode())
+        stream.write(content)
 
 
 def make_transient_folder(spark: SparkSession, path: str) -> None:
