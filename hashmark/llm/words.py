@@ -46,7 +46,7 @@ class Words:
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Sum a whole number per word within each text."""
-        return np.diff(np.append(0, np.cumsum(values, dtype=np.int64))[self.bounds])
+        return sum_per_text(values.astype(np.int64), self.bounds)
 
 
 def split_words(texts: pa.LargeStringArray) -> Words:
@@ -77,6 +77,13 @@ def distinct_per_text(owners: np.ndarray, values: np.ndarray, texts: int) -> tup
     return pairs & 0xFFFFFFFF, np.searchsorted(pairs, np.arange(texts + 1) << 32)
 
 
+def sum_per_text(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sum the rows of ``values`` between each two ``bounds``; a text without rows has zeros."""
+    sums, filled = np.zeros((len(bounds) - 1, *values.shape[1:]), values.dtype), np.flatnonzero(np.diff(bounds))
+    sums[filled] = np.add.reduceat(values, bounds[filled])
+    return sums
+
+
 def raw_bytes(values: pa.LargeStringArray | pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
     """The values' bytes end to end, without a copy, and the bounds between the values."""
     _, offsets, content = values.buffers()
