@@ -11,17 +11,52 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.llm import bpe, packing, repetition, secrets, simhash
+from hashmark.llm import bpe, cross_entropy, packing, pii, quality, repetition, secrets, simhash, toxicity
+from hashmark.llm.pii_patterns import PATTERN_KINDS
+from hashmark.llm.training import is_held_out
 from hashmark.runtime import configure
 
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
+TOXIC_THRESHOLD = 0.7
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return configure(spark).read.parquet(f"{folder}/documents.parquet")
 
 
+def training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The labels that may be learned from, which are those outside the held-out fold."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(~is_held_out())
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being toxic, and the verdict at ``TOXIC_THRESHOLD``."""
+    texts = _texts(spark, folder)
+    model = toxicity.fit_toxicity_model(texts, training_labels(spark, folder))
+    return _verdicts(toxicity.with_toxicity(texts, model), TOXIC_THRESHOLD)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probability of being good prose, and the verdict at even odds."""
+    texts = _texts(spark, folder)
+    model = quality.fit_quality_model(texts, training_labels(spark, folder))
+    return _verdicts(quality.with_quality(texts, model), quality.THRESHOLD)
+
+
+def personal_data_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's personal data: counts and a digest of what the patterns find, and the spans of all."""
+    texts = _texts(spark, folder)
+    found = pii.with_personal_data(texts, pii.fit_pii_model(pii.with_pattern_spans(texts)))
+    return found.select("doc_id", *_span_report(F.col("pattern_spans"), F.col("spans"), PATTERN_KINDS))
+
+
+def cross_entropy_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more each document is like those labelled good than like the corpus as a whole; lower is more."""
+    good = training_labels(spark, folder).where("quality = 1")
+    return cross_entropy.cross_entropy_difference(_texts(spark, folder), good)
+
+
 def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word, symbol and repetition counts, and whether the quality rules keep it."""
     return repetition.with_repetition(_texts(spark, folder)).drop("text", "repeated_spans")
@@ -67,6 +102,11 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_documents(spark, folder).select("doc_id", "text")
 
 
+def _verdicts(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def _tokenizer_file(name: str, tokenizer_dir: str | None) -> Path:
     return Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
