@@ -99,7 +99,7 @@ class _Block:
 
         hashes = [np.full(len(self.lengths), EMPTY), tokens]
         while len(hashes) <= order:
-            hashes.append(_mixed(self.shifted(hashes[-1], BOUNDARY)) + tokens)
+            hashes.append(_mixed(self.shifted(hashes[-1], BOUNDARY) + len(hashes)) + tokens)
         self.ngrams, self.codes = np.unique(np.concatenate(hashes), return_inverse=True)
         self.sections = np.split(self.codes, len(self.lengths) + len(tokens) * np.arange(order))
 
