@@ -31,7 +31,7 @@ CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/_-=
 ALPHABET = "".join(CLASSES)
 STATE_CLASSES = [0, *(number for number, members in enumerate(CLASSES, start=1) for _ in members)]
 # The share of each transition that is estimated between classes, which covers spellings that training lacked.
-CLASS_WEIGHT = 0.3
+CLASS_WEIGHT = 0.5
 
 MIN_LOG_RATIO = 12.0
 SAMPLE_DOCUMENTS = 2_000
