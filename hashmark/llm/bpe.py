@@ -69,7 +69,11 @@ class RankQueue:
 
 
 class ByteCodec:
-    """A vocabulary of byte strings, in which a string's id is also the rank of the merge that forms it."""
+    """A vocabulary of byte strings, in which a string's id is also the rank of the merge that forms it.
+
+    Letters and digits are those of the ``regex`` module's Unicode version. A tokenizer built on an older version
+    takes the characters added since for symbols, and may split next to them differently.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):

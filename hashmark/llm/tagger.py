@@ -7,7 +7,7 @@ in parallel and then reconciled, which gives the best path through each whole te
 Arrays have the windows on their last axis, so that every operation runs over contiguous memory.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, fields
 from typing import NamedTuple
 
@@ -60,16 +60,19 @@ class Tagger:
         scores = np.empty((CORE, len(self.transitions), len(owners)), np.float32)
         framed = np.lib.stride_tricks.sliding_window_view(tape, CORE + 2 * MARGIN)
         for part in np.array_split(np.arange(len(owners)), -(-len(owners) // PARALLEL_WINDOWS)):
-            states = (step.hidden for step in self._steps(framed[origins[part]].T))
-            scores[:, :, part[0] : part[-1] + 1] = self._tag_scores(states, CORE + 2 * MARGIN, len(part))[MARGIN:-MARGIN]
+            scores[:, :, part[0] : part[-1] + 1] = self.tag_scores(framed[origins[part]].T)[MARGIN:-MARGIN]
         paths = best_paths(scores, self.transitions, np.append(owners[1:] == owners[:-1], False)).T.ravel()
         return [paths[CORE * window :][: len(text)] for text, window in zip(texts, first[:-1], strict=True)]
 
+    def tag_scores(self, symbols: np.ndarray) -> np.ndarray:
+        """The score of each tag as (position, tag, window), for symbols given as (position, window)."""
+        return self._projected((step.hidden for step in self._steps(symbols)), *symbols.shape)
+
     def gradients(self, symbols: np.ndarray, tags: np.ndarray) -> list[np.ndarray]:
         """Of the negative log-likelihood of ``tags`` per character, by each field in order."""
         steps = list(self._steps(symbols))
         inputs, gates, previous_cells, squashed, hidden = map(np.stack, zip(*steps, strict=True))
-        by_score, by_transition = _path_gradients(self._tag_scores(hidden, *symbols.shape), self.transitions, tags)
+        by_score, by_transition = _path_gradients(self._projected(hidden, *symbols.shape), self.transitions, tags)
         by_score = _both_ways(by_score)
         by_hidden = self.output.mT @ by_score
 
@@ -108,7 +111,7 @@ class Tagger:
             hidden = emit * squashed
             yield _Step(inputs, gates, previous, squashed, hidden)
 
-    def _tag_scores(self, states: Iterator[np.ndarray], length: int, windows: int) -> np.ndarray:
+    def _projected(self, states: Iterable[np.ndarray], length: int, windows: int) -> np.ndarray:
         scores = np.zeros((length, len(self.transitions), windows), self.output.dtype)
         for at, hidden in enumerate(states):
             forward, backward = self.output @ hidden

@@ -56,7 +56,19 @@ class WordVectors:
 def fit_word_vectors(
     documents: DataFrame, slots: int = SLOTS, dimensions: int = DIMENSIONS, text: str = "text"
 ) -> WordVectors:
-    """Accumulate context vectors over every word of every document. Case and punctuation are kept.
+    """Learn vectors from every word of every document. Case is kept, and a run of punctuation is a word."""
+    contexts = context_sums(documents, slots, dimensions, text).astype(np.float32)
+    # The commonest words are everybody's neighbours. Their direction tells words apart least, and is taken out.
+    common = _unit(contexts.sum(axis=0))
+    contexts -= np.outer(contexts @ common, common)
+    # A word is once its own neighbour, so that one which the corpus lacks has a vector too.
+    places, signs = index_vectors(slots, dimensions)
+    np.add.at(contexts, (np.arange(slots), places), signs)
+    return WordVectors(_unit(contexts))
+
+
+def context_sums(documents: DataFrame, slots: int, dimensions: int, text: str = "text") -> np.ndarray:
+    """The context vector of each slot.
 
     Each task sums into a table of its own and Spark adds these up by slot, so a frequent word costs no more than a
     rare one. The sums are whole numbers and do not depend on partitioning. Only the final table is collected.
@@ -68,22 +80,15 @@ def fit_word_vectors(
         for texts in (piece for batch in batches for piece in text_slices(batch[0])):
             _add_contexts(sums, split_tokens(texts), places, signs)
         used = np.flatnonzero(sums.any(axis=1))
-        yield pa.record_batch([used, nested(sums[used].ravel(), dimensions * np.arange(len(used) + 1))], ["slot", "sums"])
+        yield pa.record_batch({"slot": used, "sums": nested(sums[used].ravel(), dimensions * np.arange(len(used) + 1))})
 
     prepare_executors(documents.sparkSession)
     partial = documents.select(whole_text(text).alias("text")).mapInArrow(accumulate, "slot bigint, sums array<bigint>")
     total = F.expr(f"array({', '.join(f'sum(sums[{dimension}])' for dimension in range(dimensions))})")
     summed = partial.groupBy("slot").agg(total.alias("sums")).toArrow()
-    contexts = np.zeros((slots, dimensions), np.float32)
+    contexts = np.zeros((slots, dimensions), np.int64)
     contexts[summed["slot"].to_numpy()] = summed["sums"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-
-    # The commonest words are everybody's neighbours. Their direction tells words apart least, and is taken out.
-    common = _unit(contexts.sum(axis=0))
-    contexts -= np.outer(contexts @ common, common)
-    # A word is once its own neighbour, so that one which the corpus lacks has a vector too.
-    places, signs = index_vectors(slots, dimensions)
-    np.add.at(contexts, (np.arange(slots), places), signs)
-    return WordVectors(_unit(contexts))
+    return contexts
 
 
 def index_vectors(slots: int, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
