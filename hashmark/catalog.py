@@ -6,7 +6,7 @@ from inspect import Parameter, signature
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hashmark.analytics import advanced, distributions, lineups, players, plays, teams
+from hashmark.analytics import advanced, distributions, laterals, lineups, players, plays, teams
 from hashmark.jobs import gold, quality
 from hashmark.models import archetypes, expectations, plus_minus, ratings
 from hashmark.monitoring import alerts, assumptions, conflicts, corrections, profiles, reconciliation
@@ -60,12 +60,14 @@ MONITORING = (
     reconciliation.orphan_keys,
     reconciliation.score_reconciliation,
     reconciliation.tracking_reconciliation,
+    reconciliation.published_stats_reconciliation,
 )
 ANALYTICS = (
     plays.drive_summary,
     plays.situational_splits,
     plays.passer_receiver_pairs,
     distributions.epa_quantiles,
+    laterals.lateral_credit,
     players.season_leaders,
     players.player_careers,
     players.player_stints,
@@ -92,7 +94,7 @@ MODELS = (
 )
 
 QUERIES = {query.__name__: query for query in (*STAR_SCHEMA, *REPORTS, *MONITORING, *ANALYTICS, *MODELS)}
-PARSERS = {int: int, float: float, str: str, date: date.fromisoformat}
+PARSERS = {int: int, int | None: int, float: float, str: str, date: date.fromisoformat}
 
 
 def run_query(spark: SparkSession, name: str, location: str, overrides: Mapping[str, str]) -> DataFrame:

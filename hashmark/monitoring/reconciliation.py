@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define, named, sums
 from hashmark.operators.columns import require_columns
+from hashmark.operators.curation import TableSpec, clean_rows
 from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.plans.model import Model, open_model
 from hashmark.plans.players import PASSING, PLAYER_SEASON_KEYS, RECEIVING, ROLE_MEASURES, ROLES, RUSHING
+from hashmark.plans.silver import CALENDAR_RULES
+from hashmark.runtime import run_concurrently
+from hashmark.sources.feeds import archive
 
 # The columns that point into another table, with the kind of key that they hold.
 PLAY_LINKS = {"game_id": "game", **{role.player: "player" for role in ROLES}, "posteam": "team", "defteam": "team"}
@@ -31,6 +35,7 @@ TRACKING_STATUS = """
          WHEN play_count = tracked_plays THEN 'match'
          ELSE 'mismatch' END"""
 
+BOX_SCORES = TableSpec(keys=["season", "season_type", "week", "player_id"], scope=["season"], rules=CALENDAR_RULES)
 # The source values a few plays differently in its published totals, so EPA may be this far off.
 EPA_TOLERANCE = 2.0
 PUBLISHED_STATUS = """
@@ -121,3 +126,17 @@ def score_reconciliation(spark: SparkSession, location: str) -> DataFrame:
 def tracking_reconciliation(spark: SparkSession, location: str) -> DataFrame:
     """Whether each player's weekly volume in the plays agrees with the tracking feed's own count."""
     return reconcile_tracking(*open_model(spark, location).tables("player_roles", "tracking"))
+
+
+def published_stats_reconciliation(spark: SparkSession, location: str) -> DataFrame:
+    """Each player's season totals beside the source's own box scores in ``player_stats.parquet``.
+
+    The box scores are curated like any feed. They give yards after a lateral to the player who caught it, so
+    rushing and receiving yards are expected to differ by what ``lateral_credit`` moves.
+    """
+    ours, theirs = run_concurrently(
+        spark,
+        lambda: open_model(spark, location).player_roles,
+        lambda: clean_rows(archive(spark, location)("player_stats"), BOX_SCORES),
+    )
+    return reconcile_published(ours, theirs)

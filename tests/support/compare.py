@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from hashmark.crosscheck import SqlLibrary
-from hashmark.sources.feeds import FEEDS
+from tests.support.league import ALL_FEEDS
 
 SQL = SqlLibrary()
 
@@ -29,7 +29,7 @@ def run_duckdb(statement: str, archive: str, through: date = date.max) -> pa.Tab
     """Run SQL over an archive's feeds as they stood on some day."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in FEEDS:
+        for name in ALL_FEEDS:
             path = Path(archive) / f"{name}.parquet"
             connection.execute(f"CREATE VIEW {name} AS FROM '{path}' WHERE ingest_date <= DATE '{through}'")
         return connection.sql(statement).to_arrow_table()

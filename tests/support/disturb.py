@@ -1,13 +1,14 @@
 """Change the conditions under which a job runs: its settings, and whether it gets to finish."""
 
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hashmark.operators.sequences import SMALL_GROUP_SETTING
-from hashmark.runtime import write_parquet
+from hashmark.runtime import files, write_parquet
 from hashmark.sources import warehouse
 
 # Makes a few rows take the paths of a table that is too large to broadcast and has hot groups.
@@ -36,7 +37,7 @@ def stopped_after_writing(table: str) -> Iterator[None]:
 
     def write_then_stop(rows: DataFrame, path: str, *arguments, **options) -> dict:
         measured = write_parquet(rows, path, *arguments, **options)
-        if path.endswith(table):
+        if path.rpartition("/")[0].endswith(table):
             raise InterruptedError("stopped by the test")
         return measured
 
@@ -45,6 +46,43 @@ def stopped_after_writing(table: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_inside_note(name: str) -> Iterator[None]:
+    """Expect a job to die halfway through writing a small file whose path holds ``name``."""
+    write_bytes = files.write_bytes
+
+    def write_half(spark: SparkSession, path: str, content: bytes) -> None:
+        write_bytes(spark, path, content[: len(content) // 2] if name in path else content)
+        if name in path:
+            raise InterruptedError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(files, "write_bytes", write_half)
+        yield
+
+
+@contextmanager
+def recorded_shuffles() -> Iterator[list[set[str]]]:
+    """Gives a list that receives ``shuffled_columns`` for every table or intermediate result that a job writes."""
+    shuffles, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer: DataFrameWriter, *arguments) -> None:
+        shuffles.extend(shuffled_columns(writer._df))
+        write(writer, *arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record_and_write)
+        yield shuffles
+
+
+def shuffled_columns(rows: DataFrame) -> list[set[str]]:
+    """Run a query and give the column names that each of its shuffles carried. A reused shuffle counts once."""
+    rows.collect()
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    executed = re.findall(r"\bExchange \((\d+)\)", plan.split("== Initial Plan ==")[0])
+    return [set(re.findall(r"(\w+)#", re.search(rf"\({node}\) Exchange\n(.*)", plan)[1])) for node in executed]
+
+
 def lose_shuffle_output(spark: SparkSession) -> None:
     """Forget everything that has been shuffled so far, as happens when the executors that hold it are lost."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()

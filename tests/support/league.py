@@ -13,6 +13,7 @@ from hashmark.plans.silver import PLAY_FLAGS
 from hashmark.sources.feeds import FEEDS
 
 DATA = Path(os.environ["TEST_DATA_DIR"])
+ALL_FEEDS = (*FEEDS, "laterals", "player_stats")
 DAY_1, DAY_2, DAY_3 = date(2024, 9, 9), date(2024, 9, 10), date(2024, 9, 16)
 CALENDAR = {"game_id": "G1", "season": 2024, "week": 1, "ingest_date": DAY_1}
 
@@ -62,8 +63,8 @@ def feed_frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataF
 
 
 def write_archive(folder: Path, **rows: Iterable[Mapping]) -> str:
-    """Write all seven feeds; one that is not given has its ``USUAL_ROWS`` or none."""
+    """Write every feed; one that is not given has its ``USUAL_ROWS`` or none."""
     folder.mkdir(exist_ok=True)
-    for name in FEEDS:
+    for name in ALL_FEEDS:
         parquet.write_table(feed_table(name, (USUAL_ROWS | rows).get(name, [])), folder / f"{name}.parquet")
     return str(folder)

@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow as pa
 from pyarrow import parquet
 
-from hashmark.sources.feeds import FEEDS
+from tests.support.league import ALL_FEEDS
 
 FOLDER_COLUMNS = ("stat_type", "season", "ingest_date")
 ODD_VALUES = {
     pa.float64(): [None, None, math.nan, math.inf, -1.5, 300.0, 1e12],
     pa.int32(): [None, 0, 99],
+    pa.int64(): [None, 0],
     pa.string(): [None, "", " x", "Ünï"],
     pa.bool_(): [None],
 }
@@ -21,7 +22,7 @@ ODD_VALUES = {
 def roughen(source: Path, target: Path) -> str:
     """Add exact repeats, differing copies, odd values, keys filed under two seasons and one hot key."""
     chance = random.Random(7)
-    for name in FEEDS:
+    for name in ALL_FEEDS:
         table = parquet.read_table(source / f"{name}.parquet")
         rows = table.to_pylist()
         fields = [field for field in table.schema if field.name not in FOLDER_COLUMNS]
