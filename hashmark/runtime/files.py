@@ -5,7 +5,9 @@ from contextlib import closing
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
-PATH_CLASS = "org.apache.hadoop.fs.Path"
+HADOOP = "org.apache.hadoop.fs"
+# Ends every text, so that one whose write was cut short can be told from a whole one.
+END_OF_TEXT = "\n"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -21,17 +23,22 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    """The file's text, or the empty string when there is no such file."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return ""
-    with closing(file_system.open(location)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+    """The line that ``write_text`` last finished, or the empty string if it never has. A damaged file is an error."""
+    text = _content(spark, path)
+    if text is None:
+        # A file system that cannot replace a file in one step is briefly left with only the draft.
+        return _finished_draft(spark, path).removesuffix(END_OF_TEXT)
+    if not text.endswith(END_OF_TEXT):
+        raise OSError(f"{path} is incomplete")
+    return text.removesuffix(END_OF_TEXT)
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Make ``text`` the file's whole content."""
-    write_bytes(spark, path, text.encode())
+def write_text(spark: SparkSession, path: str, line: str) -> None:
+    """Make ``line`` the file's content, by way of a draft. After a stop it reads as either the old or the new."""
+    if not exists(spark, path) and _finished_draft(spark, path):
+        _adopt_draft(spark, path)
+    write_bytes(spark, f"{path}.draft", (line + END_OF_TEXT).encode())
+    _adopt_draft(spark, path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -50,6 +57,33 @@ def make_transient_folder(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(location)
 
 
+def _content(spark: SparkSession, path: str) -> str | None:
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode(errors="replace")
+
+
+def _finished_draft(spark: SparkSession, path: str) -> str:
+    draft = _content(spark, f"{path}.draft") or ""
+    return draft if draft.endswith(END_OF_TEXT) else ""
+
+
+def _adopt_draft(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(".draft")
+    if not file_system.rename(draft, location):
+        option = getattr(spark._jvm, f"{HADOOP}.Options$Rename")
+        options = spark.sparkContext._gateway.new_array(option, 1)
+        options[0] = option.OVERWRITE
+        contexts = getattr(spark._jvm, f"{HADOOP}.FileContext")
+        context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(draft, location, options)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, PATH_CLASS)(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = getattr(spark._jvm, f"{HADOOP}.Path")(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    # The local file system would keep a checksum file, which cannot be renamed in one step with its file.
+    return file_system.getRawFileSystem() if file_system.getScheme() == "file" else file_system, location

@@ -17,7 +17,8 @@ class Inbox:
     """Its rows can be followed as a stream and read again later, so a job need not keep a copy of them.
 
     Both ways each row names its file in ``INBOX_FILE`` and has been through ``prepare``. Without
-    ``files_per_batch``, a batch takes everything that has arrived.
+    ``files_per_batch``, a batch takes everything that has arrived. A new ``generation`` means that the
+    folder has been filled anew.
     """
 
     spark: SparkSession
@@ -25,6 +26,7 @@ class Inbox:
     schema: StructType
     files_per_batch: int | None = None
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    generation: int = 0
 
     def stream(self) -> DataFrame:
         """The rows as they arrive."""

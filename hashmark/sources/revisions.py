@@ -1,10 +1,10 @@
 """Update a table from its own content in a way that survives a stop at any point.
 
-Parquet folders have no transactions, and an overwrite that stops halfway would destroy the very rows
-that a rerun needs. So each revision is staged in full, and only then copied over the table.
+A whole table is simply replaced, which is one step. Partitions are not: an overwrite that stops halfway
+would destroy the very rows that a rerun needs. So those are staged first, and only then copied over.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,29 +14,31 @@ from hashmark.sources.warehouse import Table
 
 @dataclass(frozen=True)
 class Revisions:
-    """The named revisions of ``table``. With ``partition_by``, one replaces only the partitions of its rows."""
+    """The named revisions of ``table``, which may be partitioned by one integer ``partition_column``."""
 
     table: Table
-    partition_by: Sequence[str] = ()
+    partition_column: str | None = None
 
     def current(self) -> str:
         """The name of the last revision, or the empty string. One that a stop left staged is published first."""
-        staged, published = self._staged.note("revision"), self.table.note("revision")
-        if staged and staged != published:
-            self._publish(staged)
-        return staged or published
-
-    def commit(self, rows: DataFrame, name: str) -> None:
-        """Make ``rows``, which may be computed from the table itself, its next revision."""
-        self._staged.replace(rows)
-        self._staged.set_note("revision", name)
-        self._publish(name)
+        if self.partition_column and self._staged.note("pending"):
+            self._publish()
+        return self.table.note("revision", "")
+
+    def commit(self, rows: DataFrame, name: str, partitions: Collection[int] = ()) -> None:
+        """Make ``rows``, which may be computed from the table itself, the content of it or of its ``partitions``."""
+        if self.partition_column:
+            self._staged.replace(rows, notes={"pending": [name, sorted(partitions)]})
+            self._publish()
+        else:
+            self.table.replace(rows, notes={"revision": name})
 
     @property
     def _staged(self) -> Table:
         return Table(self.table.spark, f"{self.table.path}.staged")
 
-    def _publish(self, name: str) -> None:
-        replace = self.table.replace_partitions if self.partition_by else self.table.replace
-        replace(self._staged.read(), self.partition_by)
+    def _publish(self) -> None:
+        name, partitions = self._staged.note("pending")
+        self.table.replace_where(self._staged.read(), self.partition_column, partitions)
         self.table.set_note("revision", name)
+        self._staged.set_note("pending", None)

@@ -16,13 +16,17 @@ from hashmark.runtime import files, literal_table, map_concurrently, scratch_fol
 from hashmark.sources.feeds import FEEDS, Feed
 from hashmark.sources.inbox import Inbox
 
+# The two folders that take turns at holding a table's rows.
+SIDES = ("a", "b")
+
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder with its schema beside it.
+    """Parquet rows in one of two folders, and a small record of which one that is, the schema and any notes.
 
-    The schema is saved after the rows, so it also marks a finished write. It keeps the column order
-    of a partitioned table, and lets an empty or a widened table be read without opening any footer.
+    A replacement is written to the other folder and takes effect when the record is saved. So the last
+    good rows stay readable during a write and after a failed one, and a query that is running can finish.
+    The saved schema keeps the column order, and lets an empty or a widened table be read without any footer.
     """
 
     spark: SparkSession
@@ -30,56 +34,87 @@ class Table:
 
     def schema(self) -> StructType | None:
         """The saved schema, if there is one."""
-        text = self.note("schema")
-        return StructType.fromJson(json.loads(text)) if text else None
-
-    def declare(self, schema: StructType) -> None:
-        """Save the schema. Declaring one before any rows are written makes an empty table."""
-        if self.schema() != schema.toNullable():
-            self.set_note("schema", schema.toNullable().json())
+        saved = self.note("schema")
+        return StructType.fromJson(saved) if saved else None
 
     def exists(self) -> bool:
         """Whether a write has finished."""
-        return bool(self.note("schema"))
+        return self.note("schema") is not None
+
+    def rows_path(self) -> str:
+        """The folder that holds the rows now."""
+        return f"{self.path}/{self.note('side', SIDES[0])}"
+
+    def partition_columns(self) -> list[str]:
+        return self.note("partition_by", [])
 
     def read(self) -> DataFrame:
         """The rows as they stand now. Read again after a write."""
-        schema = self.schema()
-        if schema is None:
+        record = self._record()
+        if "schema" not in record:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self.spark.read.schema(schema).parquet(self.path).to(schema)
-
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole table, notes included."""
+        schema = StructType.fromJson(record["schema"])
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{record.get('side', SIDES[0])}").to(schema)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        *,
+        notes: Mapping[str, Any] | None = None,
+        measures: Mapping[str, str] | None = None,
+    ) -> dict[str, Any]:
+        """Replace the rows and all notes in one step, and return SQL ``measures`` of the new rows."""
         self._claim()
-        write_parquet(rows, self.path, partition_by, replace="everything")
-        self.declare(rows.schema)
+        side = SIDES[self.note("side", SIDES[0]) == SIDES[0]]
+        measured = write_parquet(rows, f"{self.path}/{side}", partition_by, replace="everything", measures=measures)
+        self._save({**(notes or {}), **_layout(rows, partition_by), "side": side})
+        return measured
 
     def replace_partitions(
         self, rows: DataFrame, partition_by: Sequence[str], measures: Mapping[str, str] | None = None
     ) -> dict[str, Any]:
         """Replace just the partitions for which there are rows, and return SQL ``measures`` of those rows."""
         self._claim()
-        measured = write_parquet(rows, self.path, partition_by, replace="partitions", measures=measures)
-        self.declare(rows.schema)
+        measured = write_parquet(rows, self.rows_path(), partition_by, replace="partitions", measures=measures)
+        self._amend(_layout(rows, partition_by))
         return measured
 
-    def replace_seasons(self, rows: DataFrame, seasons: Collection[int]) -> None:
-        """Make ``rows`` the whole content of ``seasons``, emptying any for which there are no rows."""
-        written = self.replace_partitions(rows, ["season"], {"seasons": "collect_set(season)"})["seasons"]
-        for season in set(seasons).difference(written):
-            path = f"{self.path}/season={season:d}"
+    def replace_where(self, rows: DataFrame, column: str, values: Collection[int]) -> None:
+        """Make ``rows`` the whole content of the partitions ``values``, emptying any for which there are no rows."""
+        written = self.replace_partitions(rows, [column], {"values": f"collect_set({column})"})["values"]
+        for value in set(values).difference(written):
+            path = f"{self.rows_path()}/{column}={value:d}"
             if files.exists(self.spark, path):
-                write_parquet(literal_table(self.spark, [], rows.drop("season").schema), path, replace="everything")
+                write_parquet(literal_table(self.spark, [], rows.drop(column).schema), path, replace="everything")
 
-    def note(self, name: str) -> str:
-        """A short text kept with the table; empty when there is none."""
-        return files.read_text(self.spark, f"{self.path}/_{name}")
+    def replace_seasons(self, rows: DataFrame, seasons: Collection[int]) -> None:
+        self.replace_where(rows, "season", seasons)
+
+    def start_over(self) -> None:
+        """Leave a table that has been written with no rows and no notes."""
+        if schema := self.schema():
+            self.replace(literal_table(self.spark, [], schema), self.partition_columns())
 
-    def set_note(self, name: str, text: str) -> None:
-        """Keep a short text with the table until it is next replaced as a whole."""
+    def note(self, name: str, default: Any = None) -> Any:
+        """A small JSON value kept with the table."""
+        return self._record().get(name, default)
+
+    def set_note(self, name: str, value: Any) -> None:
+        """Keep a small JSON value with the table until it is next replaced as a whole."""
         self._claim()
-        files.write_text(self.spark, f"{self.path}/_{name}", text)
+        self._amend({name: value})
+
+    def _record(self) -> dict[str, Any]:
+        return json.loads(files.read_text(self.spark, f"{self.path}/_table.json") or "{}")
+
+    def _amend(self, changes: Mapping[str, Any]) -> None:
+        record = self._record()
+        if record | changes != record:
+            self._save(record | changes)
+
+    def _save(self, record: Mapping[str, Any]) -> None:
+        files.write_text(self.spark, f"{self.path}/_table.json", json.dumps(record))
 
     def _claim(self) -> None:
         """Mark the folder as ours before first writing to it, so that a mistaken root overwrites nobody's files."""
@@ -88,7 +123,7 @@ class Table:
         if not files.exists(self.spark, marker):
             if files.exists(self.spark, self.path):
                 raise FileExistsError(f"{self.path} was not made by this warehouse and will not be written to")
-            files.write_text(self.spark, marker, "")
+            files.write_bytes(self.spark, marker, b"")
 
 
 @dataclass(frozen=True)
@@ -150,7 +185,8 @@ class Warehouse:
     def inbox(self, name: str) -> Inbox:
         """The bronze table of a feed without stat types, for a stream that follows each ingest."""
         table = self.table("bronze", name)
-        return Inbox(self.spark, table.path, table.read().schema, prepare=partial(_as_sent, feed=FEEDS[name]))
+        prepare, generation = partial(_as_sent, feed=FEEDS[name]), table.note("generation", 0)
+        return Inbox(self.spark, table.rows_path(), table.read().schema, prepare=prepare, generation=generation)
 
 
 def view_name(layer: str, name: str) -> str:
@@ -158,6 +194,10 @@ def view_name(layer: str, name: str) -> str:
     return name if layer == "gold" else f"{layer}_{name}"
 
 
+def _layout(rows: DataFrame, partition_by: Sequence[str]) -> dict[str, Any]:
+    return {"schema": rows.schema.toNullable().jsonValue(), "partition_by": list(partition_by)}
+
+
 def _as_sent(rows: DataFrame, feed: Feed) -> DataFrame:
     """Bronze rows without lineage and in the source's column order, which settles the least row of a key.
 

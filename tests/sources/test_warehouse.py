@@ -2,7 +2,7 @@ import pytest
 
 from hashmark.runtime import literal_table
 from tests.support.compare import rows_of
-from tests.support.disturb import stopped_after_writing
+from tests.support.disturb import stopped_after_writing, stopped_inside_note
 
 COLUMNS = "season int, name string"
 
@@ -29,7 +29,8 @@ def test_a_replaced_season_without_rows_is_emptied(spark, table):
     assert rows_of(table.read()) == [(2022, "a"), (2024, "d")]
 
 
-def test_an_unfinished_write_is_not_mistaken_for_a_table(spark, table):
+def test_an_unfinished_first_write_is_not_mistaken_for_a_table(spark, warehouse):
+    table = warehouse.table("gold", "names")
     with stopped_after_writing("gold/names"):
         table.replace(literal_table(spark, [(2024, "d")], COLUMNS))
     assert not table.exists()
@@ -37,6 +38,20 @@ def test_an_unfinished_write_is_not_mistaken_for_a_table(spark, table):
         table.read()
 
 
+def test_the_last_good_rows_outlast_a_failed_task_and_a_stop(spark, table):
+    with pytest.raises(Exception, match="halfway"):
+        table.replace(spark.range(8).selectExpr("if(id = 5, raise_error('halfway'), id) AS id"))
+    with stopped_after_writing("gold/names"):
+        table.replace(spark.range(1))
+    assert rows_of(table.read()) == [(2022, "a"), (2023, "b"), (2024, "c")]
+
+
+def test_a_table_can_be_replaced_from_itself_while_an_earlier_reader_finishes(table):
+    earlier = table.read()
+    table.replace(earlier.where("season = 2024"))
+    assert (earlier.count(), table.read().count()) == (3, 1)
+
+
 def test_a_folder_that_something_else_made_is_never_overwritten(spark, warehouse):
     foreign = warehouse.table("gold", "sales")
     spark.range(3).write.parquet(foreign.path)
@@ -53,3 +68,10 @@ def test_a_table_name_cannot_lead_out_of_its_layer(warehouse, name):
 
 def test_runs_are_numbered_from_one(warehouse):
     assert [warehouse.start_run() for _ in range(3)] == [1, 2, 3]
+
+
+def test_a_stop_while_numbering_a_run_does_not_restart_the_count(warehouse):
+    warehouse.start_run()
+    with stopped_inside_note("_last_run"):
+        warehouse.start_run()
+    assert warehouse.start_run() == 2
