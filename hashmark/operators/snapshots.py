@@ -4,19 +4,18 @@ A snapshot is complete for its *scope*: the columns, such as ``season``, that on
 no scope, a pull covers the whole table.
 """
 
-import operator
-from collections import defaultdict
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashmark.functions.expressions import quoted
 from hashmark.operators.lookups import lookup
+from hashmark.runtime import literal_table
 
 SNAPSHOT_DATE = "ingest_date"
-MAX_LISTED_SNAPSHOTS = 500
+MAX_BROADCAST_SNAPSHOTS = 10_000
 
 
 def newest_dates(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -30,28 +29,19 @@ def newest_snapshot(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def only_snapshots(history: DataFrame, snapshots: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """All rows of the given snapshots.
+    """All rows of the given snapshots, by a semi-join in which null equals null.
 
-    These are looked up right away and turned into a literal filter, which keeps other partitions and
-    row groups from being read. Snapshots too many to list are joined instead.
+    The snapshots are counted right away. While they are few they are broadcast, and a filter on their
+    dates keeps other partitions and row groups from being read.
     """
     names = [SNAPSHOT_DATE, *scope]
-    listed = snapshots.take(MAX_LISTED_SNAPSHOTS + 1)
-    if len(listed) > MAX_LISTED_SNAPSHOTS or any(row[name] is None for row in listed for name in names):
-        return lookup(history, snapshots, names, "left_semi", nulls_match=True)
-    return history.where(_matches_any(listed, names))
-
-
-def _matches_any(rows: Sequence[Row], names: Sequence[str]) -> Column:
-    *leading, last = names
-    values_by_prefix = defaultdict(list)
-    for row in rows:
-        values_by_prefix[tuple(row[name] for name in leading)].append(row[last])
-    alternatives = []
-    for prefix, values in sorted(values_by_prefix.items()):
-        equalities = [F.col(name) == value for name, value in zip(leading, prefix, strict=True)]
-        alternatives.append(reduce(operator.and_, equalities, F.col(last).isin(sorted(values))))
-    return reduce(operator.or_, alternatives, F.lit(False))
+    wanted = snapshots.select(*map(quoted, names))
+    listed = wanted.take(MAX_BROADCAST_SNAPSHOTS + 1)
+    if len(listed) <= MAX_BROADCAST_SNAPSHOTS:
+        wanted = F.broadcast(literal_table(history.sparkSession, listed, wanted.schema))
+        dates = {row[0] for row in listed}
+        history = history if None in dates else history.where(F.col(SNAPSHOT_DATE).isin(sorted(dates)))
+    return lookup(history, wanted, names, "left_semi", nulls_match=True)
 
 
 def as_of(history: DataFrame, day: date) -> DataFrame:

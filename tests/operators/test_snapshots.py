@@ -1,6 +1,7 @@
 import pytest
 
 from hashmark.operators import snapshots
+from hashmark.operators.curation import TableSpec, curate
 from hashmark.operators.snapshots import as_of, newest_snapshot
 from hashmark.runtime import literal_table
 from tests.support.compare import values_of
@@ -10,9 +11,9 @@ COLUMNS = "season int, ingest_date date, id string"
 HISTORY = [(2023, DAY_1, "old season"), (2024, DAY_1, "deleted"), (2024, DAY_2, "current")]
 
 
-@pytest.mark.parametrize("most_listed", [1, 500])
-def test_each_scope_has_its_own_newest_snapshot(spark, monkeypatch, most_listed):
-    monkeypatch.setattr(snapshots, "MAX_LISTED_SNAPSHOTS", most_listed)
+@pytest.mark.parametrize("most_broadcast", [1, 500])
+def test_each_scope_has_its_own_newest_snapshot(spark, monkeypatch, most_broadcast):
+    monkeypatch.setattr(snapshots, "MAX_BROADCAST_SNAPSHOTS", most_broadcast)
     newest = newest_snapshot(literal_table(spark, HISTORY, COLUMNS), ["season"])
     assert values_of(newest, "id") == ["current", "old season"]
 
@@ -31,3 +32,11 @@ def test_a_null_scope_is_a_scope(spark):
 @pytest.mark.parametrize("scope", [[], ["season"]])
 def test_an_empty_history_has_no_rows(spark, scope):
     assert newest_snapshot(literal_table(spark, [], COLUMNS), scope).isEmpty()
+
+
+@pytest.mark.parametrize("scopes", [1, 300, 500, 501, 5_000, 10_000, 10_001])
+def test_any_number_of_scopes_may_each_have_their_own_date(spark, scopes):
+    pulls = ["id DIV 2 AS scope", "id % 2 AS is_newest", "date_from_unix_date(id DIV 2 + id % 2) AS ingest_date"]
+    history = spark.range(2 * scopes).selectExpr(*pulls)
+    for newest in (newest_snapshot(history, ["scope"]), curate(history, TableSpec(["scope"], ["scope"])).clean):
+        assert values_of(newest, "is_newest") == [1] * scopes
