@@ -11,7 +11,9 @@ from hashmark.functions.expressions import quoted
 SOURCE_FILE = "source_file"
 INGESTED_AT = "ingested_at"
 RESCUED_DATA = "_rescued_data"
-LINEAGE_COLUMNS = (SOURCE_FILE, INGESTED_AT, RESCUED_DATA)
+# How many files of a row's snapshot had been loaded before its own, which is 0 unless that came late.
+LOAD = "_load"
+LINEAGE_COLUMNS = (SOURCE_FILE, INGESTED_AT, LOAD, RESCUED_DATA)
 
 
 def widen(schemas: Iterable[StructType]) -> StructType:

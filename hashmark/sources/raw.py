@@ -85,8 +85,10 @@ class RawStore:
         which is taken from one of them unless it is given.
         """
         base = self.path(feed, stat_type)
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        rows = reader.option("basePath", base).parquet(*(paths or [base]))
+        reader = self.spark.read.options(basePath=base, pathGlobFilter="*.parquet")
+        if schema:
+            reader = reader.schema(StructType([field for field in schema if field.name not in feed.partition_columns]))
+        rows = reader.parquet(*(paths or [base]))
         return cast_columns(rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path")), PATH_TYPES)
 
     def inventory(self) -> DataFrame:

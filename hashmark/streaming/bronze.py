@@ -1,67 +1,91 @@
-"""Append newly landed snapshots to the bronze history tables, exactly once and with lineage.
+"""Append newly landed files to the bronze history tables, exactly once and with lineage.
 
 The stream carries file names, not rows, because files of one feed may disagree about their columns.
-Their footers are read on the executors, and each group of like files is then read natively and
-fitted to the table: new columns widen it, and values of a conflicting type are rescued.
+Each group of like files is read natively and fitted to the table: new columns widen it, and values of
+a conflicting type are rescued.
 
-A snapshot folder is loaded once and as a whole, so a landing must be over before an ingest starts.
+Every consumed file is logged. A file that comes late to a consumed snapshot is added to it. A snapshot
+whose consumed files are gone has been landed again; it is reported and left as it was until a rebuild.
 """
 
 import logging
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Sequence
 from functools import partial, reduce
-from urllib.parse import quote
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow import parquet
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from hashmark.operators.drift import INGESTED_AT, LINEAGE_COLUMNS, RESCUED_DATA, SOURCE_FILE, conform, widen
+from hashmark.operators.drift import INGESTED_AT, LINEAGE_COLUMNS, LOAD, RESCUED_DATA, SOURCE_FILE, conform, widen
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.runtime import files, literal_table, map_concurrently
+from hashmark.runtime import files, literal_table, map_concurrently, materialize, run_concurrently
 from hashmark.sources.feeds import BRONZE_TABLES, FEEDS
+from hashmark.sources.footers import common_schema, file_layouts, list_files
 from hashmark.sources.inbox import ANY_FILE_AGE
-from hashmark.sources.raw import RawStore, branch, branch_of
+from hashmark.sources.raw import PATH_TYPES, RawStore, branch, branch_of
 from hashmark.sources.warehouse import Table, Warehouse
 from hashmark.streaming.batches import drain
 
 log = logging.getLogger(__name__)
 
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
+CONSUMED = "table_name string, folder string, file_name string, run_number int"
 INVENTORY = """
     folder string, table_name string, season int, ingest_date date, run_number int, row_count long, rescued_rows long"""
-LINEAGE_TYPES = f"{SOURCE_FILE} string, {INGESTED_AT} timestamp, {RESCUED_DATA} string"
-# Each raw branch's bronze table, feed and stat type.
-DESTINATIONS = {
-    branch(feed, stat_type): (name, feed, stat_type)
-    for feed in FEEDS.values()
-    for name, stat_type in feed.tables.items()
-}
+LINEAGE_TYPES = f"{SOURCE_FILE} string, {INGESTED_AT} timestamp, {LOAD} int, {RESCUED_DATA} string"
+COUNTS = {"rows": "count(*)", "rescued": f"count({RESCUED_DATA})"}
+# Each bronze table's feed and stat type.
+SOURCES = {name: (feed, stat_type) for feed in FEEDS.values() for name, stat_type in feed.tables.items()}
 
 
-def load_log(warehouse: Warehouse) -> Table:
-    """One row per consumed snapshot ``folder``, with its table and the run that loaded it."""
-    return warehouse.table("audit", "bronze_loads")
+class Delivery(NamedTuple):
+    """A snapshot folder to load: all of it, or only ``late_files`` when ``consumed`` of its files are in bronze."""
 
+    folder: str
+    table_name: str
+    consumed: int = 0
+    late_files: Sequence[str] = ()
 
-def rescue_log(warehouse: Warehouse) -> Table:
-    """Per run and bronze table, how many rows were loaded and how many of them had a value rescued."""
+
+class Finding(NamedTuple):
+    """A row of the ``warning_log``."""
+
+    table_name: str
+    rule_name: str
+    rows_checked: int
+    violations: int
+
+
+def file_log(warehouse: Warehouse) -> Table:
+    """One row per file ever loaded, with its ``folder``, its run, and its table's name and ``generation``."""
+    return warehouse.table("audit", "bronze_files")
+
+
+def warning_log(warehouse: Warehouse) -> Table:
+    """Per run and table, rows with a rescued value (``nothing_rescued``) and skipped snapshots (``landed_once``)."""
     return warehouse.table("audit", "bronze_warnings")
 
 
+def consumed_files(warehouse: Warehouse) -> DataFrame:
+    """The logged files whose rows are in bronze, which leaves out those from before a table was rebuilt."""
+    if not file_log(warehouse).exists():
+        return literal_table(warehouse.spark, [], CONSUMED)
+    current = [f"{name} {warehouse.table('bronze', name).note('generation', 0)}" for name in BRONZE_TABLES]
+    entries = file_log(warehouse).read().where(F.concat_ws(" ", "table_name", "generation").isin(current))
+    return entries.select(StructType.fromDDL(CONSUMED).names)
+
+
 def start_table(warehouse: Warehouse, name: str, schema: StructType) -> None:
     """Give a bronze table known columns and types before any file arrives. An existing table is left alone."""
     table = warehouse.table("bronze", name)
     if not table.exists():
-        table.declare(widen([schema, StructType.fromDDL(LINEAGE_TYPES)]))
+        table.replace(_no_rows(warehouse.spark, name, schema), _partitioning(name))
 
 
 def ingest(raw: RawStore, warehouse: Warehouse, run: int | None = None) -> None:
-    """Load every snapshot that no earlier run has loaded, then stop. Nothing is cleaned or dropped."""
+    """Load every file that no earlier run has loaded, then stop. Nothing is cleaned or dropped."""
     run = run or warehouse.start_run()
     if not files.exists(raw.spark, raw.root):
         raise FileNotFoundError(f"nothing has landed in {raw.root}")
@@ -70,96 +94,159 @@ def ingest(raw: RawStore, warehouse: Warehouse, run: int | None = None) -> None:
     drain(arrivals.select("path"), warehouse.checkpoint("bronze"), partial(_load_batch, raw, warehouse, run))
 
 
-def _load_batch(raw: RawStore, warehouse: Warehouse, run: int, arrivals: DataFrame, batch_id: int) -> None:
-    """Write the tables first and the load log last: until then a replay overwrites the same partitions."""
-    spark, loads = warehouse.spark, load_log(warehouse)
-    located = arrivals.withColumns({"branch": branch_of(F.col("path")), "folder": raw.folder_of(F.col("path"))})
-    fresh = located.where(F.col("branch").isin(*DESTINATIONS))
-    if loads.exists():
-        # Landing a snapshot again gives its files new names, which the stream takes for new data.
-        fresh = fresh.join(loads.read(), "folder", "left_anti")
-
-    described = _with_file_schemas(fresh)
-    snapshots = described.groupBy("branch", "folder").agg(F.collect_set("file_schema").alias("schemas")).collect()
-    if not snapshots:
-        return
-    groups = _group_like_files(raw, described, snapshots)
-    counts = map_concurrently(spark, lambda name: _append(raw, warehouse, name, groups[name]), groups)
-
-    warnings = [(batch_id, run, name, "nothing_rescued", rows, rescued) for name, rows, rescued in counts]
-    columns = "batch_id long, run_number int, table_name string, rule_name string, rows_checked long, violations long"
-    rescue_log(warehouse).replace_partitions(literal_table(spark, warnings, columns).coalesce(1), ["batch_id"])
-    consumed = [(batch_id, run, DESTINATIONS[snapshot.branch][0], snapshot.folder) for snapshot in snapshots]
-    columns = "batch_id long, run_number int, table_name string, folder string"
-    loads.replace_partitions(literal_table(spark, consumed, columns).coalesce(1), ["batch_id"])
-
-
-def _with_file_schemas(arrivals: DataFrame) -> DataFrame:
-    """Add ``file_schema``, a digest of the column names and types in each file's footer."""
-
-    def read_footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schemas = []
-            for path in batch["path"].to_pylist():
-                uri = quote(path, safe="/:@").replace("s3a://", "s3://", 1)
-                file_system, inner_path = FileSystem.from_uri(uri)
-                schema = parquet.read_schema(inner_path, filesystem=file_system)
-                schemas.append(repr([(field.name, str(field.type)) for field in schema]))
-            yield batch.append_column("file_schema", pa.array(schemas, pa.string()))
-
-    described = arrivals.mapInArrow(read_footers, StructType(list(arrivals.schema)).add("file_schema", "string"))
-    return described.withColumn("file_schema", F.sha2("file_schema", 256))
+def rebuild(raw: RawStore, warehouse: Warehouse, names: Collection[str]) -> None:
+    """Replace the named tables' rows, schemas and consumed files by what their raw folders hold now.
 
-
-def _group_like_files(raw: RawStore, described: DataFrame, snapshots: Sequence[Row]) -> dict[str, list[list[str]]]:
-    """Per branch, lists of paths that share a schema, the list with the earliest path first.
-
-    A snapshot is named by its folder; only one whose files disagree is listed file by file.
+    The files are logged under a new generation, which counts only from the moment that the table is
+    replaced. So a stop changes either all three or nothing, and later ingests carry on from there.
     """
-    entries = [(row.branch, row.folder, "", row.schemas[0]) for row in snapshots if len(row.schemas) == 1]
-    if mixed := [row.folder for row in snapshots if len(row.schemas) > 1]:
-        listing = described.select("branch", "folder", F.substring_index("path", "/", -1), "file_schema")
-        entries += listing.where(F.col("folder").isin(mixed)).collect()
-
-    groups = defaultdict(lambda: defaultdict(list))
-    for branch_name, folder, file_name, schema in sorted(entries):
-        groups[branch_name][schema].append(f"{raw.target}/{folder}/{file_name}")
-    return {branch_name: list(by_schema.values()) for branch_name, by_schema in groups.items()}
-
-
-def _append(raw: RawStore, warehouse: Warehouse, branch_name: str, groups: list[list[str]]) -> tuple[str, int, int]:
-    """Add snapshots to one table; returns its name and how many rows were loaded and rescued."""
-    name, feed, stat_type = DESTINATIONS[branch_name]
-    table = warehouse.table("bronze", name)
-    parts = [raw.read(feed, stat_type, paths).withColumn(INGESTED_AT, F.current_timestamp()) for paths in groups]
+    if unknown := set(names).difference(SOURCES):
+        raise ValueError(f"there is no bronze table {min(unknown)!r}; the tables are {', '.join(SOURCES)}")
+    if absent := [name for name in names if not files.exists(raw.spark, raw.path(*SOURCES[name]))]:
+        raise FileNotFoundError(f"nothing of {absent[0]} has landed in {raw.root}")
+    run = warehouse.start_run()
 
-    widened = widen([table.schema() or StructType(), *(part.schema for part in parts)])
-    source_fields = [field for field in widened if field.name not in LINEAGE_COLUMNS]
-    schema = StructType([*source_fields, widened[SOURCE_FILE], widened[INGESTED_AT]])
-    rows = reduce(DataFrame.union, (conform(part, schema) for part in parts))
+    def rebuild_table(name: str) -> None:
+        present = _located(raw, list_files(raw.spark, [raw.path(*SOURCES[name])]))
+        deliveries = [Delivery(folder, name) for (folder,) in present.select("folder").distinct().collect()]
+        rows = _rows(raw, deliveries, None) if deliveries else _no_rows(raw.spark, name, StructType())
+        entry, table = f"rebuild-{run}-{name}", warehouse.table("bronze", name)
+        _log_files(warehouse, entry, run, present, {name: run})
+        counts = table.replace(rows, _partitioning(name), notes={"generation": run}, measures=COUNTS)
+        _log_findings(warehouse, entry, run, [Finding(name, "nothing_rescued", counts["rows"], counts["rescued"])])
 
-    measures = {"rows": "count(*)", "rescued": f"count({RESCUED_DATA})"}
-    counts = table.replace_partitions(rows, feed.partition_columns, measures)
-    if counts["rescued"]:
-        log.warning("%s: %d of %d rows had a value of a conflicting type", name, counts["rescued"], counts["rows"])
-    return name, counts["rows"], counts["rescued"]
+    map_concurrently(raw.spark, rebuild_table, set(names))
 
 
 def inventory(raw: RawStore, warehouse: Warehouse) -> DataFrame:
-    """What bronze holds of each source folder: the table, the run that loaded it, its rows and rescues."""
+    """What bronze holds of each source folder: the table, the run that first loaded it, its rows and rescues."""
 
     def lineage(name: str) -> DataFrame:
         rows = warehouse.table("bronze", name).read()
         season = "season" if "season" in rows.columns else "int(NULL) AS season"
         return rows.selectExpr(SOURCE_FILE, f"'{name}' AS table_name", season, SNAPSHOT_DATE, RESCUED_DATA)
 
-    if not load_log(warehouse).exists():
+    stored = warehouse.stored("bronze", BRONZE_TABLES)
+    if not stored:
         return literal_table(warehouse.spark, [], INVENTORY)
     keys = ["table_name", "season", SNAPSHOT_DATE]
-    rows = reduce(DataFrame.union, map_concurrently(raw.spark, lineage, warehouse.stored("bronze", BRONZE_TABLES)))
+    rows = reduce(DataFrame.union, map_concurrently(raw.spark, lineage, stored))
     by_file = rows.groupBy(SOURCE_FILE, *keys).agg(F.count("*").alias("rows"), F.count(RESCUED_DATA).alias("rescued"))
     by_folder = by_file.groupBy(raw.folder_of(F.col(SOURCE_FILE)).alias("folder"), *keys).agg(
         F.sum("rows").alias("row_count"), F.sum("rescued").alias("rescued_rows")
     )
-    runs = load_log(warehouse).read().select("folder", "run_number")
+    runs = consumed_files(warehouse).groupBy("folder").agg(F.min("run_number").alias("run_number"))
     return by_folder.join(runs, "folder", "left").select("folder", *keys, "run_number", "row_count", "rescued_rows")
+
+
+def _load_batch(raw: RawStore, warehouse: Warehouse, run: int, arrivals: DataFrame, batch_id: int) -> None:
+    """Write the tables first and the file log last: until then a replay overwrites the same partitions."""
+    consumed = consumed_files(warehouse)
+    sizes = consumed.groupBy("folder").agg(F.count("*").alias("consumed"))
+    unseen = _located(raw, arrivals).join(consumed, ["folder", "file_name"], "left_anti").join(sizes, "folder", "left")
+    late_files = F.expr("collect_list(file_name) FILTER (WHERE consumed > 0)")
+    by_folder = unseen.fillna(0, "consumed").groupBy("folder", "table_name", "consumed").agg(late_files)
+    arrived = [Delivery(*row) for row in by_folder.collect()]
+    if not arrived:
+        return
+
+    replaced = _landed_again(raw, consumed, [delivery.folder for delivery in arrived if delivery.consumed])
+    by_table = defaultdict(list)
+    for delivery in arrived:
+        by_table[delivery.table_name].append(delivery)
+
+    def append(name: str) -> list[Finding]:
+        table, fresh = warehouse.table("bronze", name), [item for item in by_table[name] if item.folder not in replaced]
+        findings = []
+        if fresh:
+            counts = table.replace_partitions(_rows(raw, fresh, table.schema()), _partitioning(name), COUNTS)
+            findings.append(Finding(name, "nothing_rescued", counts["rows"], counts["rescued"]))
+        if skipped := len(by_table[name]) - len(fresh):
+            findings.append(Finding(name, "landed_once", len(by_table[name]), skipped))
+        return findings
+
+    findings = [finding for found in map_concurrently(warehouse.spark, append, by_table) for finding in found]
+    _log_findings(warehouse, f"batch-{batch_id}", run, findings)
+    generations = {name: warehouse.table("bronze", name).note("generation", 0) for name in by_table}
+    _log_files(warehouse, f"batch-{batch_id}-{run}", run, unseen.where(~F.col("folder").isin(replaced)), generations)
+
+
+def _located(raw: RawStore, listing: DataFrame) -> DataFrame:
+    """The ``table_name``, ``folder`` and ``file_name`` of each listed file that belongs to a bronze table."""
+    names = ", ".join(f"'{branch(*source)}', '{name}'" for name, source in SOURCES.items())
+    path = F.col("path")
+    table_name = F.try_element_at(F.expr(f"map({names})"), branch_of(path))
+    places = {"table_name": table_name, "folder": raw.folder_of(path), "file_name": F.substring_index(path, "/", -1)}
+    return listing.withColumns(places).where("table_name IS NOT NULL")
+
+
+def _landed_again(raw: RawStore, consumed: DataFrame, folders: list[str]) -> list[str]:
+    """Those of the consumed ``folders`` that no longer have all the files which were loaded from them."""
+    if not folders:
+        return []
+    present = _located(raw, list_files(raw.spark, [f"{raw.target}/{folder}" for folder in folders]))
+    gone = consumed.where(F.col("folder").isin(folders)).join(present, ["folder", "file_name"], "left_anti")
+    replaced = sorted(folder for (folder,) in gone.select("folder").distinct().collect())
+    for folder in replaced:
+        log.warning("%s was landed again after it had been loaded; rebuild its table to take the new files", folder)
+    return replaced
+
+
+def _rows(raw: RawStore, deliveries: Sequence[Delivery], known: StructType | None) -> DataFrame:
+    """One table's deliveries with their lineage, in the ``known`` schema widened by any new columns."""
+    feed, stat_type = SOURCES[deliveries[0].table_name]
+
+    def read(load: int, paths: list[str], schema: StructType | None) -> DataFrame:
+        rows = raw.read(feed, stat_type, paths, schema)
+        return rows.withColumns({INGESTED_AT: F.current_timestamp(), LOAD: F.lit(load)})
+
+    paths_by_load = defaultdict(list)
+    for folder, _, consumed, late_files in sorted(deliveries):
+        paths_by_load[consumed] += [f"{raw.target}/{folder}/{name}" for name in late_files or [""]]
+    groups = [(load, *group) for load, paths in paths_by_load.items() for group in _like_files(raw, paths)]
+    parts = run_concurrently(raw.spark, *(partial(read, *group) for group in groups))
+
+    widened = widen([known or StructType(), *(part.schema for part in parts)])
+    source_fields = [field for field in widened if field.name not in LINEAGE_COLUMNS]
+    schema = StructType([*source_fields, *(widened[name] for name in (SOURCE_FILE, INGESTED_AT, LOAD))])
+    return reduce(DataFrame.union, (conform(part, schema) for part in parts))
+
+
+def _like_files(raw: RawStore, paths: list[str]) -> list[tuple[list[str], StructType | None]]:
+    """Lists of paths that can be read together, the earliest first, each with its schema if that is known.
+
+    Only the files of a folder that is not read as a whole are named one by one.
+    """
+    if schema := common_schema(raw.spark, paths):
+        return [(paths, schema)]
+    described = materialize(_located(raw, file_layouts(raw.spark, paths)))
+    is_whole = (F.min("layout") == F.max("layout")) & F.lit(paths[0].endswith("/"))
+    folders = described.groupBy("folder").agg(is_whole.alias("is_whole"))
+    path = F.concat_ws("/", F.lit(raw.target), "folder", F.expr("if(is_whole, '', file_name)"))
+    groups = described.join(folders, "folder").groupBy("layout").agg(F.sort_array(F.collect_set(path)).alias("paths"))
+    return sorted((row.paths, None) for row in groups.collect())
+
+
+def _no_rows(spark: SparkSession, name: str, schema: StructType) -> DataFrame:
+    levels = [f"{column} {PATH_TYPES[column]}" for column in SOURCES[name][0].partition_columns]
+    return literal_table(spark, [], widen([schema, StructType.fromDDL(", ".join([*levels, LINEAGE_TYPES]))]))
+
+
+def _partitioning(name: str) -> list[str]:
+    return [*SOURCES[name][0].partition_columns, LOAD]
+
+
+def _log_files(warehouse: Warehouse, entry: str, run: int, loaded: DataFrame, generations: dict[str, int]) -> None:
+    tables = literal_table(warehouse.spark, generations.items(), "table_name string, generation int")
+    rows = loaded.select("table_name", "folder", "file_name").join(F.broadcast(tables), "table_name")
+    rows = rows.withColumns({"run_number": F.lit(run), "entry": F.lit(entry)})
+    file_log(warehouse).replace_partitions(rows.hint("rebalance"), ["entry"])
+
+
+def _log_findings(warehouse: Warehouse, entry: str, run: int, findings: Sequence[Finding]) -> None:
+    for name, rule, checked, violations in findings:
+        if violations:
+            log.warning("%s: %s does not hold for %d of %d", name, rule, violations, checked)
+    columns = "entry string, run_number int, table_name string, rule_name string, rows_checked long, violations long"
+    rows = literal_table(warehouse.spark, [(entry, run, *finding) for finding in findings], columns)
+    warning_log(warehouse).replace_partitions(rows.coalesce(1), ["entry"])

@@ -6,12 +6,13 @@ import pytest
 from pyarrow import parquet
 
 from hashmark.runtime import literal_table
-from hashmark.sources.feeds import FEEDS, PBP, archive
+from hashmark.sources.feeds import FEEDS, PBP, TEAMS, archive
 from hashmark.sources.raw import RawStore
-from hashmark.streaming.bronze import ingest, inventory, rescue_log
+from hashmark.streaming.bronze import ingest, inventory, rebuild, warning_log
+from hashmark.streaming.quality import maintain_quality_metrics
 from tests.support.compare import assert_same_rows, rows_of, values_of
-from tests.support.disturb import stopped_after_writing
-from tests.support.league import DATA, DAY_1, DAY_2, DAY_3
+from tests.support.disturb import stopped_after_writing, stopped_inside_note
+from tests.support.league import DATA, DAY_1, DAY_2, DAY_3, USUAL_ROWS, carry, feed_frame
 
 
 def deliver(raw, day, name="part", **columns):
@@ -49,9 +50,71 @@ def test_each_snapshot_is_loaded_once_with_its_lineage(spark, raw, warehouse):
         (f"raw/pbp/season=2024/ingest_date={DAY_1}", 1, 1),
         (f"raw/pbp/season=2024/ingest_date={DAY_2}", 3, 1),
     ]
+    skipped = warning_log(warehouse).read().where("rule_name = 'landed_once'")
+    assert rows_of(skipped, "run_number", "table_name", "violations") == [(3, "pbp", 1)]
 
 
-@pytest.mark.parametrize("table", ["bronze/pbp", "audit/bronze_loads"])
+def test_a_file_that_comes_late_to_a_consumed_snapshot_lands_once(raw, warehouse):
+    deliver(raw, DAY_1, "first", play_id=[1])
+    ingest(raw, warehouse)
+    before = set(warehouse.feed("pbp").inputFiles())
+    deliver(raw, DAY_1, "second", play_id=[2, 3])
+    deliver(raw, DAY_1, "third", play_id=["4"])
+    with stopped_after_writing("bronze/pbp"):
+        ingest(raw, warehouse)
+    for _ in range(2):
+        ingest(raw, warehouse)
+    loaded = bronze_plays(warehouse, "play_id", "_rescued_data")
+    assert loaded == [(None, '{"play_id":"4"}'), (1, None), (2, None), (3, None)]
+    assert before < set(warehouse.feed("pbp").inputFiles())
+
+
+def test_a_stop_while_saving_the_schema_hides_no_column(raw, warehouse):
+    deliver(raw, DAY_1, epa=[0.5])
+    ingest(raw, warehouse)
+    deliver(raw, DAY_2, cpoe=[9.0])
+    with stopped_inside_note("bronze/pbp/"):
+        ingest(raw, warehouse)
+    ingest(raw, warehouse)
+    assert bronze_plays(warehouse, "epa", "cpoe") == [(None, 9.0), (0.5, None)]
+
+
+def test_a_raw_layer_that_only_spark_can_open(spark, raw, warehouse):
+    deliver(raw, DAY_1, "first", play_id=[1])
+    deliver(raw, DAY_1, "second", play_id=[2.5])
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.mounted.link./lake", f"file://{raw.target}")
+    ingest(RawStore(spark, "viewfs://mounted/lake"), warehouse)
+    assert bronze_plays(warehouse, "play_id", "_rescued_data") == [(None, '{"play_id":2.5}'), (1, None)]
+
+
+@pytest.mark.parametrize("table", ["audit/bronze_files", "bronze/pbp"])
+def test_a_rebuild_takes_the_files_as_they_stand_all_at_once_and_ingest_carries_on(spark, raw, warehouse, table):
+    raw.write(TEAMS, feed_frame(spark, "teams", USUAL_ROWS["teams"]))
+    deliver(raw, DAY_1, play_id=[1], dropped=[0])
+    ingest(raw, warehouse)
+    teams = warehouse.feed("teams").inputFiles()
+
+    deliver(raw, DAY_1, play_id=["corrected"])
+    deliver(raw, DAY_2, play_id=["unseen"])
+    with stopped_after_writing(table):
+        rebuild(raw, warehouse, ["pbp"])
+    assert bronze_plays(warehouse, "play_id") == [(1,)]
+    rebuild(raw, warehouse, ["pbp"])
+    deliver(raw, DAY_3, play_id=["later"])
+    ingest(raw, warehouse)
+    expected = [("corrected", 2024, DAY_1), ("later", 2024, DAY_3), ("unseen", 2024, DAY_2)]
+    assert rows_of(warehouse.feed("pbp")) == expected
+    assert warehouse.feed("teams").inputFiles() == teams
+
+
+def test_a_stream_starts_over_after_a_rebuild(spark, raw, warehouse):
+    for plays, load in [(2, ingest), (3, lambda *places: rebuild(*places, ["pbp"]))]:
+        raw.write(PBP, feed_frame(spark, "pbp", map(carry, range(plays))))
+        load(raw, warehouse)
+        assert values_of(maintain_quality_metrics(warehouse.inbox("pbp"), warehouse).read(), "row_count") == [plays]
+
+
+@pytest.mark.parametrize("table", ["bronze/pbp", "audit/bronze_files"])
 def test_a_stop_neither_loses_nor_repeats_rows(raw, warehouse, table):
     deliver(raw, DAY_1, play_id=[1, 1])
     with stopped_after_writing(table):
@@ -89,7 +152,7 @@ def test_a_conflicting_type_is_rescued_file_by_file_counted_and_restored_when_pi
         (3, None, None),
         (4, 0.0, None),
     ]
-    assert rows_of(rescue_log(warehouse).read(), "table_name", "rows_checked", "violations") == [("pbp", 4, 1)]
+    assert rows_of(warning_log(warehouse).read(), "table_name", "rows_checked", "violations") == [("pbp", 4, 1)]
     assert rows_of(warehouse.feed("pbp"), "play_id", "goal_to_go") == [(1, 1.0), (2, 1.0), (3, None), (4, 0.0)]
 
 
