@@ -9,8 +9,8 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import all_present, differing_fields, quoted
-from hashmark.operators.dedupe import least_bulky_rows, least_rows
+from hashmark.functions.expressions import all_present, differing_fields, named, quoted
+from hashmark.operators.dedupe import least_rows
 from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import SNAPSHOT_DATE, only_snapshots, snapshot_calendar
 from hashmark.runtime import materialize
@@ -21,14 +21,19 @@ def diff_snapshots(history: DataFrame, keys: Sequence[str], scope: Sequence[str]
 
     ``changed_columns`` names the columns that differ, sorted and comma-separated. Rows without a
     complete key are ignored, and a scope's first snapshot has nothing to be compared with.
+
+    A first pass shuffles only a digest of each row. Whole rows are fetched just for the keys that it finds
+    to differ, and once their least rows are chosen, even those go on with digests in place of their texts.
     """
-    snapshot = [*scope, SNAPSHOT_DATE]
+    snapshot, compared = [*scope, SNAPSHOT_DATE], sorted(set(history.columns).difference(scope, keys, [SNAPSHOT_DATE]))
     calendar = materialize(snapshot_calendar(history, scope).dropna(how="all", subset=["previous_date", "next_date"]))
     keyed = only_snapshots(history, calendar, scope).where(all_present(map(quoted, keys)))
-    versions = lookup(least_bulky_rows(keyed, [quoted(name) for name in (*snapshot, *keys)]), calendar, snapshot)
+    differing = lookup(keyed, _unsteady_keys(keyed, calendar, keys, scope, compared), [*scope, *keys], "left_semi")
+    versions = lookup(least_rows(differing, [quoted(name) for name in (*snapshot, *keys)]), calendar, snapshot)
 
-    compared = sorted(set(history.columns).difference(snapshot, keys))
-    content = F.expr(f"struct({', '.join(map(quoted, compared))}) AS content")
+    types = dict(history.dtypes)
+    values = {name: f"unhex(md5({quoted(name)}))" if types[name] == "string" else quoted(name) for name in compared}
+    content = F.struct(*named(values)).alias("content")
     by_date = Window.partitionBy(*scope, *keys).orderBy(SNAPSHOT_DATE)
     before = F.when(F.lag(SNAPSHOT_DATE).over(by_date) == F.col("previous_date"), F.lag("content").over(by_date))
     stays = F.lead(SNAPSHOT_DATE).over(by_date).eqNullSafe(F.col("next_date"))
@@ -49,6 +54,19 @@ def diff_snapshots(history: DataFrame, keys: Sequence[str], scope: Sequence[str]
     return events.where("change IS NOT NULL").select(*snapshot, *keys, "previous_date", "change", "changed_columns")
 
 
+def _unsteady_keys(
+    rows: DataFrame, calendar: DataFrame, keys: Sequence[str], scope: Sequence[str], compared: Sequence[str]
+) -> DataFrame:
+    """The keys that are missing from a snapshot of their scope, or whose rows are not all alike."""
+    # The hash passes over nulls, so without the flags a value could move to another column unnoticed.
+    parts = [f"{quoted(name)}, {quoted(name)} IS NULL" for name in compared]
+    digests = rows.select(*scope, *keys, SNAPSHOT_DATE, F.expr(f"xxhash64({', '.join(['0', *parts])}) AS _digest"))
+    summary = {"_varies": "min(_digest) != max(_digest)", "_seen": f"size(collect_set({SNAPSHOT_DATE}))"}
+    pulls = calendar.groupBy(F.struct(*scope).alias("_scope")).agg(F.count("*").alias("_pulls"))
+    by_key = digests.groupBy(*scope, *keys).agg(*named(summary)).withColumn("_scope", F.struct(*scope))
+    return materialize(lookup(by_key, pulls, ["_scope"]).where("_varies OR _seen < _pulls").select(*scope, *keys))
+
+
 def extend_versions(
     versions: DataFrame | None, snapshots: DataFrame, dates: Sequence[date], key: str, tracked: Sequence[str]
 ) -> DataFrame:

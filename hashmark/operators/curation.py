@@ -20,7 +20,7 @@ from hashmark.operators.columns import cast_columns, cast_sql, null_blanks, requ
 from hashmark.operators.dedupe import contested_keys, except_keys, least_rows, only_keys, rank_copies
 from hashmark.operators.drift import LINEAGE_COLUMNS
 from hashmark.operators.snapshots import SNAPSHOT_DATE, newest_snapshot
-from hashmark.runtime import materialize
+from hashmark.runtime import fits_broadcast, materialize
 
 REASONS = ("missing_key", "duplicate_key", "failed_rule")
 
@@ -88,9 +88,9 @@ def clean_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
         return cast_columns(least_rows(rows.where(spec.has_key), spec.cast_keys), spec.casts).where(spec.passes_rules)
 
     snapshot = current_rows(history, spec)
-    if not spec.bulky:
+    undisputed, doubtful = _triage(snapshot, spec) if spec.bulky else (None, snapshot)
+    if undisputed is None:
         return spec.derive(passing_winners(snapshot))
-    undisputed, doubtful = _triage(snapshot, spec)
     return spec.derive(undisputed.union(materialize(passing_winners(doubtful))))
 
 
@@ -98,9 +98,11 @@ def curate(history: DataFrame, spec: TableSpec) -> Curated:
     """The clean table, and the rejects as uncast evidence with ``key_rank`` and ``quarantine_reason``.
 
     Rows that are in doubt are set aside once and ranked; all others go straight to the clean table.
+    Either way, no row is shuffled more than once.
     """
     undisputed, doubtful = _triage(current_rows(history, spec), spec)
-    ranked = rank_copies(doubtful, spec.cast_keys, "key_rank").selectExpr("*", "struct(*) AS _evidence")
+    ranked = rank_copies(doubtful, spec.cast_keys, "key_rank")
+    ranked = (materialize(ranked) if undisputed is None else ranked).selectExpr("*", "struct(*) AS _evidence")
     reason = f"""
         CASE WHEN NOT ({spec.has_key}) THEN 'missing_key'
              WHEN key_rank > 1 THEN 'duplicate_key'
@@ -108,7 +110,7 @@ def curate(history: DataFrame, spec: TableSpec) -> Curated:
     judged = cast_columns(ranked, spec.casts).selectExpr("*", reason)
     cleared = judged.where("quarantine_reason IS NULL").drop("key_rank", "_evidence", "quarantine_reason")
     rejects = judged.where("quarantine_reason IS NOT NULL").select("_evidence.*", "quarantine_reason")
-    return Curated(spec.derive(undisputed.union(cleared)), rejects)
+    return Curated(spec.derive(cleared if undisputed is None else undisputed.union(cleared)), rejects)
 
 
 def count_rejects(history: DataFrame, spec: TableSpec) -> DataFrame:
@@ -133,8 +135,14 @@ def count_rejects(history: DataFrame, spec: TableSpec) -> DataFrame:
     return typed.groupBy("_snapshot").agg(*named(counts)).select("_snapshot.*", *counts)
 
 
-def _triage(snapshot: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
-    """The cast rows that are certainly clean, and the uncast rows of every key that is in any doubt."""
+def _triage(snapshot: DataFrame, spec: TableSpec) -> tuple[DataFrame | None, DataFrame]:
+    """The cast rows that are certainly clean, and the uncast rows of every key that is in any doubt.
+
+    Parting them pays only while the doubtful keys can be broadcast. Beyond that it would take two shuffles
+    to save one, and would send all copies of a key to one task, so no row is taken for certain.
+    """
     typed = cast_columns(snapshot, spec.casts)
     contested = contested_keys(typed, spec.cast_keys, is_flawed=f"NOT ({spec.has_key} AND {spec.passes_rules})")
+    if not fits_broadcast(contested):
+        return None, snapshot
     return except_keys(typed, spec.cast_keys, contested), only_keys(snapshot, spec.cast_keys, contested)

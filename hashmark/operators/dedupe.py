@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.sequences import in_sequence
-from hashmark.runtime import materialize
+from hashmark.runtime import fits_broadcast, materialize
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,17 +30,6 @@ def least_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_rows(packed, key_columns, ["_row"]).select("_row.*")
 
 
-def least_bulky_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``least_rows`` for large rows of which few have a rival.
-
-    Only those are compared in full, once and right away. The others are never sorted by content, and
-    a later projection still prunes their scan.
-    """
-    contested = contested_keys(rows, keys)
-    winners = materialize(least_rows(only_keys(rows, keys, contested), keys))
-    return except_keys(rows, keys, contested).union(winners)
-
-
 def rank_copies(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key from 1, least row first. Null keys equal each other."""
     packed, key_columns = _pack(rows, keys)
@@ -49,7 +38,8 @@ def rank_copies(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
 
 def losing_versions(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each distinct row that lost as the struct ``loser``, with its ``key``, losing ``copies`` and ``winner``."""
-    packed, key_columns = _pack(only_keys(rows, keys, contested_keys(rows, keys)), keys)
+    contested = contested_keys(rows, keys)
+    packed, key_columns = _pack(only_keys(rows, keys, contested) if fits_broadcast(contested) else rows, keys)
     versions = materialize(packed.groupBy(F.struct(*key_columns).alias("key"), "_row").count())
     winners = with_true_size(first_rows(versions, ["key"], ["_row"]).selectExpr("key", "_row AS winner"))
     copies = "count - int(_row = winner) AS copies"

@@ -1,8 +1,10 @@
 import math
+import re
 
 from hashmark.operators.changes import diff_snapshots, extend_versions
 from hashmark.runtime import literal_table
 from tests.support.compare import rows_of
+from tests.support.disturb import AS_IF_HUGE, final_plan, recorded_shuffles, settings
 from tests.support.league import DAY_1, DAY_2, DAY_3
 
 
@@ -34,3 +36,18 @@ def test_a_version_ends_with_a_change_or_a_missed_snapshot(spark):
         ("skips", 2, "A", DAY_3, None, True),
         ("stays", 1, None, DAY_1, None, True),
     ]
+
+
+def test_a_value_that_moves_to_another_column_is_a_change_and_a_losing_copy_is_none(spark):
+    rows = [(1, 5, None, DAY_1), (1, None, 5, DAY_2), (2, 1, 1, DAY_1), (2, 1, 1, DAY_2), (2, 9, 9, DAY_2)]
+    history = literal_table(spark, rows, "id int, a int, b int, ingest_date date")
+    assert rows_of(diff_snapshots(history, ["id"], []), "id", "changed_columns") == [(1, "a,b")]
+
+
+def test_texts_take_no_part_in_finding_or_pairing_the_changed_keys(spark):
+    rows = [(key, 2024, f"text {day if key == 1 else ''}", day) for key in range(9) for day in (DAY_1, DAY_2)]
+    history = literal_table(spark, rows, "id int, season int, play_desc string, ingest_date date")
+    with settings(spark, AS_IF_HUGE), recorded_shuffles() as searching:
+        plan = final_plan(diff_snapshots(history, ["id"], ["season"]))
+    assert not any("play_desc" in columns for columns in searching)
+    assert re.search(r"unhex\(md5\(cast\(\S*play_desc.* AS content", plan)

@@ -3,7 +3,8 @@ import math
 import pytest
 
 from hashmark.operators import dedupe
-from hashmark.operators.dedupe import least_bulky_rows, least_rows, rank_copies
+from hashmark.operators.curation import TableSpec, clean_rows
+from hashmark.operators.dedupe import least_rows, rank_copies
 from hashmark.runtime import literal_table
 from tests.support.compare import rows_of, values_of
 from tests.support.disturb import AS_IF_HUGE, final_plan, settings
@@ -13,15 +14,21 @@ ROWS = [(1, math.nan, "a"), (1, math.inf, "z"), (2, 0.0, "a"), (2, None, "z"), (
 LEAST = [(1, math.inf, "z"), (2, None, "z"), (3, 1.0, "Z")]
 
 
-@pytest.mark.parametrize("choose", [least_rows, least_bulky_rows])
+def winners(rows):
+    """The least rows by way of the pass over key fingerprints."""
+    history = rows.selectExpr("*", "current_date() AS ingest_date")
+    return clean_rows(history, TableSpec(["id"], bulky=True)).drop("ingest_date")
+
+
+@pytest.mark.parametrize("choose", [lambda rows: least_rows(rows, ["id"]), winners])
 def test_nulls_come_first_nan_last_and_text_by_code_point(spark, choose):
-    assert rows_of(choose(literal_table(spark, ROWS, COLUMNS), ["id"])) == LEAST
+    assert rows_of(choose(literal_table(spark, ROWS, COLUMNS))) == LEAST
 
 
 def test_keys_that_share_a_fingerprint_stay_apart(spark, monkeypatch):
     monkeypatch.setattr(dedupe, "_fingerprint", lambda keys: "bigint(id % 2)")
     rows = literal_table(spark, [*ROWS, (5, 2.0, "alone")], COLUMNS)
-    assert rows_of(least_bulky_rows(rows, ["id"])) == [*LEAST, (5, 2.0, "alone")]
+    assert rows_of(winners(rows)) == [*LEAST, (5, 2.0, "alone")]
 
 
 def test_copies_are_reduced_before_the_shuffle(spark):

@@ -4,12 +4,13 @@ import re
 
 import pytest
 
+from hashmark.jobs.silver import silver_plays
 from hashmark.operators.drift import conform
 from hashmark.operators.snapshots import newest_snapshot
-from hashmark.plans import players, teams
+from hashmark.plans import players, published, teams
 from hashmark.plans.model import open_model
 from hashmark.plans.star import in_seasons
-from tests.support.disturb import final_plan
+from tests.support.disturb import AS_IF_HUGE, final_plan, recorded_shuffles, settings, shuffled_columns
 from tests.support.league import DATA, DAY_1, DAY_2, carry, feed_frame
 
 
@@ -52,3 +53,17 @@ def test_superseded_snapshots_are_pruned_from_bronze(spark, warehouse):
     warehouse.table("bronze", "pbp").replace(conform(history, history.schema), ["season", "ingest_date"])
     plan = final_plan(newest_snapshot(warehouse.feed("pbp"), ["season"]))
     assert re.search(rf"PartitionFilters: \[[^\]]*ingest_date#\d+ = {DAY_2}", plan)
+
+
+@pytest.mark.parametrize("query", [silver_plays, published.fact_play])
+def test_without_broadcasts_whole_plays_are_shuffled_once_to_deduplicate_and_once_for_franchise_ids(spark, query):
+    with settings(spark, AS_IF_HUGE), recorded_shuffles() as carried:
+        carried += shuffled_columns(query(spark, str(DATA / "sf0.001")))
+    deduplicating = [columns for columns in carried if {"_row", "_key_1"} <= columns]
+    assert (len(deduplicating), sum("play_desc" in columns for columns in carried)) == (1, 1)
+
+
+def test_without_broadcasts_the_roles_and_their_teams_totals_take_one_aggregation(spark):
+    with settings(spark, AS_IF_HUGE):
+        plan = final_plan(open_model(spark, str(DATA / "sf0.001")).agg_player_season)
+    assert plan.count("posexplode") == 1 and not re.search(r"sum\(air_yards", plan)
