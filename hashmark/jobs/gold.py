@@ -12,18 +12,26 @@ from hashmark.plans.published import TEAM_DETAIL
 from hashmark.runtime import map_concurrently
 from hashmark.sources.warehouse import Warehouse, scratch_warehouse
 
-# The tables that are large enough to be read and replaced season by season.
-SEASON_PARTITIONED = ("fact_play", "agg_player_game", "agg_player_season")
+# The aggregates that, like the fact, are large enough to be read and replaced season by season.
+SEASON_AGGREGATES = ("agg_player_game", "agg_player_season")
 # The EPA columns by which tables can be reconciled with each other; each table has at most one.
 EPA_COLUMNS = ("epa", "total_epa", "off_epa")
 
 
+def by_season(aggregate: DataFrame) -> DataFrame:
+    """Gather hashed rows into evenly sized tasks by season, or each task would write a file for every season."""
+    return aggregate.hint("rebalance", "season")
+
+
 def store_gold(model: Model, warehouse: Warehouse, names: Iterable[str]) -> Model:
     """Replace gold tables that do not depend on each other, and return the model over them."""
     tables = {name: warehouse.table("gold", name) for name in names}
 
     def store(name: str) -> None:
-        tables[name].replace(getattr(model, name), ["season"] if name in SEASON_PARTITIONED else [])
+        rows = getattr(model, name)
+        if name in SEASON_AGGREGATES:
+            rows = by_season(rows)
+        tables[name].replace(rows, ["season"] if name in ("fact_play", *SEASON_AGGREGATES) else [])
 
     map_concurrently(warehouse.spark, store, tables)
     return model.using(**tables)
@@ -36,7 +44,7 @@ def refresh_gold(silver: Model, warehouse: Warehouse, seasons: Collection[int] |
     all other seasons are left out, even if they were stored before.
     """
     inputs = {name: table for name, table in silver.stored.items() if name not in GOLD_TABLES}
-    model = Model(silver.spark, silver.feed, inputs, seasons)
+    model = Model(silver.spark, silver.feed, inputs, seasons, silver.unverified)
     for stage in GOLD_STAGES:
         model = store_gold(model, warehouse, stage)
     warehouse.publish("gold", GOLD_TABLES)

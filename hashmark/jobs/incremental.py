@@ -2,31 +2,33 @@
 
 A season's plays are rebuilt when it has a new snapshot or one of its abbreviations now belongs to
 another franchise. Its aggregates are rebuilt then too, and also when a name, position or team label
-in them is out of date. Everything else stays unwritten.
+in them is out of date. The plays of all other seasons are neither read nor written: what the
+other tables need of them is kept season by season in small summaries.
 """
 
-import json
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from functools import partial
+from functools import cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashmark.jobs.gold import store_gold
-from hashmark.operators.lookups import lookup
+from hashmark.jobs.gold import by_season, store_gold
 from hashmark.operators.snapshots import newest_dates
-from hashmark.plans import players
+from hashmark.plans import players, teams
+from hashmark.plans.freshness import SOURCES, is_current, newest_snapshots
 from hashmark.plans.model import GOLD_STAGES, Model, open_feeds
-from hashmark.plans.seasons import fact_of_seasons, with_linked_seasons
-from hashmark.plans.silver import PLAYS
+from hashmark.plans.seasons import SeasonLedger, fact_of_seasons, seasons_of
+from hashmark.plans.silver import PLAYS, TABLES
 from hashmark.plans.star import in_seasons, team_dimension
-from hashmark.runtime import run_concurrently
+from hashmark.runtime import map_concurrently, run_concurrently
 from hashmark.sources.feeds import FeedReader, feeds_as_of
-from hashmark.sources.warehouse import Warehouse, scratch_warehouse
+from hashmark.sources.warehouse import Table, Warehouse, scratch_warehouse
 
 PLAYER_TABLES = ("fact_play", "dim_team", "dim_player", "agg_player_game", "agg_player_season")
+# What the team dimension and the team aggregates need of a season's plays.
+PLAY_SUMMARIES = {"offenses": lambda fact: fact.select("season", "posteam").distinct(), "team_sides": teams.game_totals}
 SUMMARY_COLUMNS = """
     season season_type player_id player_name position_group team_id team_abbr games pass_plays carries targets
     scrimmage_yards total_tds total_epa target_share
@@ -45,19 +47,28 @@ def stored_snapshots(warehouse: Warehouse) -> dict[int, date | None]:
 
     The record is a note on the fact table, so a full refresh discards it along with the rows.
     """
-    record = json.loads(warehouse.table("gold", "fact_play").note("snapshots") or "{}")
+    record = warehouse.table("gold", "fact_play").note("snapshots", {})
     return {int(season): day and date.fromisoformat(day) for season, day in record.items()}
 
 
 def _record_snapshots(warehouse: Warehouse, snapshots: Mapping[int, date], unfinished: Collection[int] = ()) -> None:
-    record = {**snapshots, **dict.fromkeys(unfinished)}
-    warehouse.table("gold", "fact_play").set_note("snapshots", json.dumps(record, default=date.isoformat))
+    record = {str(season): day.isoformat() for season, day in snapshots.items()} | dict.fromkeys(map(str, unfinished))
+    warehouse.table("gold", "fact_play").set_note("snapshots", record)
 
 
 def update_gold(feeds: FeedReader, warehouse: Warehouse) -> Update:
-    """``update_players``, and then replace the much smaller other gold tables from what it has stored."""
+    """``update_players``, and then replace the much smaller other gold tables from what it has stored.
+
+    Silver is not rewritten. Those of its tables that gold overtakes are marked, so that nothing is built on them.
+    """
+    snapshots = cache(partial(newest_snapshots, feeds))
+    for name, stored in warehouse.stored("silver", TABLES).items():
+        if not is_current(stored, TABLES[name], snapshots):
+            stored.set_note(SOURCES, None)
+
     update = update_players(feeds, warehouse)
     model = Model(warehouse.spark, feeds, warehouse.stored("gold", PLAYER_TABLES))
+    model = model.using(team_sides=warehouse.table("summaries", "team_sides"))
     for stage in GOLD_STAGES:
         model = store_gold(model, warehouse, [name for name in stage if name not in PLAYER_TABLES])
     return update
@@ -83,50 +94,49 @@ def update_players(feeds: FeedReader, warehouse: Warehouse) -> Update:
 def _update_plays(current: Model, warehouse: Warehouse, newest: Mapping[int, date]) -> set[int]:
     """Rewrite the stale seasons of the fact, then the team dimension that depends on it. Returns those seasons."""
     fact, history, built = warehouse.table("gold", "fact_play"), current.feed(PLAYS.feed), stored_snapshots(warehouse)
+    ledger = SeasonLedger(warehouse.table("ledgers", "fact_play"))
     unchanged = {season for season, day in newest.items() if built.get(season) == day}
-    stale = {*newest, *built} - unchanged
-    if unchanged:
-        stale |= _seasons_with_moved_teams(in_seasons(fact.read(), unchanged), current.teams)
-        stale = with_linked_seasons(history, stale)
-    if stale or not fact.exists():
-        _record_snapshots(warehouse, newest, unfinished=stale)
-        fact.replace_seasons(fact_of_seasons(history, current.teams, stale), stale)
-    warehouse.table("gold", "dim_team").replace(team_dimension(current.teams, fact.read()))
+    stale = ({*newest, *built} - unchanged) | ledger.outdated(current.teams)
+
+    def summarize(name: str) -> None:
+        warehouse.table("summaries", name).replace_seasons(PLAY_SUMMARIES[name](in_seasons(fact.read(), stale)), stale)
+
+    if stale or not built:
+        with ledger.rebuilding(history, current.teams, stale) as stale:
+            _record_snapshots(warehouse, newest, unfinished=stale)
+            fact.replace_seasons(fact_of_seasons(history, current.teams, stale), stale)
+            map_concurrently(warehouse.spark, summarize, PLAY_SUMMARIES)
+    offenses = warehouse.table("summaries", "offenses").read()
+    warehouse.table("gold", "dim_team").replace(team_dimension(current.teams, offenses))
     return stale
 
 
 def _update_aggregates(warehouse: Warehouse, newest: Mapping[int, date], rebuilt: set[int]) -> set[int]:
     """Rewrite the player aggregates of the ``rebuilt`` seasons and of any with old labels. Returns all of those."""
-    fact, dim_team, dim_player, by_game, by_season = (warehouse.table("gold", name) for name in PLAYER_TABLES)
+    fact, dim_team, dim_player, games, seasons = (warehouse.table("gold", name) for name in PLAYER_TABLES)
     with_labels = partial(players.with_labels, dim_player=dim_player.read(), dim_team=dim_team.read())
-    outdated = set(rebuilt)
+    totals, outdated = warehouse.table("summaries", "player_games"), set(rebuilt)
+    if rebuilt or not totals.exists():
+        totals.replace_seasons(by_season(players.game_totals(in_seasons(fact.read(), rebuilt))), rebuilt)
     if others := newest.keys() - rebuilt:
-        outdated |= _seasons_with_old_labels(in_seasons(by_game.read(), others), with_labels)
-    if outdated or not by_season.exists():
+        outdated |= _seasons_with_old_labels(in_seasons(games.read(), others), with_labels)
+    if outdated or not seasons.exists():
         _record_snapshots(warehouse, newest, unfinished=outdated)
-        plays = in_seasons(fact.read(), outdated)
-        games = players.with_team_volume(players.role_totals(plays), plays)
-        by_game.replace_seasons(with_labels(players.with_rates(games)), outdated)
-        seasons = players.season_totals(in_seasons(by_game.read(), outdated))
-        by_season.replace_seasons(with_labels(players.with_rates(seasons)), outdated)
-    return outdated
+        by_game = in_seasons(totals.read(), outdated)
 
+        def store(table: Table, rows: DataFrame) -> None:
+            table.replace_seasons(by_season(with_labels(players.with_rates(rows))), outdated)
 
-def _seasons_with_moved_teams(fact: DataFrame, teams: DataFrame) -> set[int]:
-    pairs = [f"struct({abbr} AS team_abbr, {team_id} AS stored_id)" for abbr, team_id in PLAYS.team_ids.items()]
-    used = fact.select("season", *PLAYS.team_ids, *PLAYS.team_ids.values()).distinct()
-    current = lookup(used.selectExpr("season", f"inline(array({', '.join(pairs)}))"), teams, ["team_abbr"])
-    return _seasons_of(current.where("stored_id IS DISTINCT FROM team_id"))
+        run_concurrently(
+            warehouse.spark, lambda: store(games, by_game), lambda: store(seasons, players.season_totals(by_game))
+        )
+    return outdated
 
 
 def _seasons_with_old_labels(player_games: DataFrame, with_labels: Callable[[DataFrame], DataFrame]) -> set[int]:
     labels = F.struct(*players.PLAYER_LABELS, "team_abbr")
     used = player_games.select("season", "player_id", "team_id", labels.alias("stored_labels")).distinct()
-    return _seasons_of(with_labels(used).where(labels != F.col("stored_labels")))
-
-
-def _seasons_of(rows: DataFrame) -> set[int]:
-    return {row.season for row in rows.select("season").distinct().collect()}
+    return seasons_of(with_labels(used).where(labels != F.col("stored_labels")))
 
 
 def incremental_refresh(spark: SparkSession, location: str, since: date = date(2026, 9, 29)) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.jobs.gold import refresh_gold
-from hashmark.jobs.silver import refresh_silver
+from hashmark.jobs.silver import refresh_silver, with_stored_tables
 from hashmark.plans.model import GOLD_TABLES
 from hashmark.plans.silver import CORE_TABLES, SilverTable, stored_names
 from hashmark.runtime import literal_table, map_concurrently
@@ -30,10 +30,11 @@ def refresh_warehouse(
 ) -> int:
     """Load new snapshots into bronze, then replace silver from stored bronze and gold from stored silver.
 
-    A stage that fails raises before the next one starts. Every stage can be repeated, so the way to
-    recover from a stop is to run again. Returns the run's number in the ``run_log``.
+    Silver tables that were stored before are renewed too. A stage that fails raises before the next
+    one starts. Every stage can be repeated, so the way to recover from a stop is to run again.
+    Returns the run's number in the ``run_log``.
     """
-    run = warehouse.start_run()
+    run, silver_tables = warehouse.start_run(), with_stored_tables(warehouse, silver_tables)
     ingest(raw, warehouse, run)
     refresh_gold(refresh_silver(warehouse.feed, warehouse, silver_tables, run), warehouse, seasons)
 

@@ -5,7 +5,7 @@ that the source has deleted.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from hashmark.operators.curation import REASONS, Curated, TableSpec, curate
 from hashmark.operators.lookups import lookup
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans import silver
+from hashmark.plans.freshness import SOURCES, newest_snapshots, sources_of
 from hashmark.plans.model import Model, open_feeds
 from hashmark.plans.silver import SilverTable
 from hashmark.runtime import map_concurrently, run_concurrently
@@ -34,8 +35,14 @@ def store_curated(
         if spec.warnings:
             record_warnings(warehouse, run, name, table.read(), spec.warnings)
 
-    store_quarantine = partial(warehouse.table("silver", f"{name}_quarantine").replace, curated.quarantine)
-    run_concurrently(warehouse.spark, store_clean, store_quarantine)
+    quarantine = warehouse.table("silver", f"{name}_quarantine")
+    run_concurrently(warehouse.spark, store_clean, partial(quarantine.replace, curated.quarantine, partition_by))
+
+
+def with_stored_tables(warehouse: Warehouse, tables: Sequence[SilverTable]) -> list[SilverTable]:
+    """The given silver tables and all others that the warehouse stores, which a refresh must not leave behind."""
+    others = silver.TABLES.keys() - {table.name for table in tables}
+    return [*tables, *(silver.TABLES[name] for name in warehouse.stored("silver", sorted(others)))]
 
 
 def read_curated(warehouse: Warehouse, name: str) -> Curated:
@@ -54,7 +61,8 @@ def refresh_silver(
 ) -> Model:
     """Replace the given silver tables and return the model over them.
 
-    Teams are stored before the tables that take franchise ids from them.
+    Teams are stored before the tables that take franchise ids from them. Each table is marked with the
+    snapshots that it came from.
     """
     run = run or warehouse.start_run()
     model = Model(warehouse.spark, feeds, {table.name: warehouse.table("silver", table.name) for table in tables})
@@ -73,8 +81,15 @@ def refresh_silver(
             curated = curated._replace(clean=table.with_team_ids(curated.clean, teams))
         store_curated(warehouse, table.name, curated, table.spec, run, table.partition_by)
 
-    teams, *splits = run_concurrently(model.spark, refresh_teams, *(partial(split, table) for table in others))
+    def list_sources() -> list[dict[str, list[str]]]:
+        snapshots = cache(partial(newest_snapshots, feeds))
+        return [sources_of(table, snapshots) for table in tables]
+
+    splitting = (partial(split, table) for table in others)
+    sources, teams, *splits = run_concurrently(model.spark, list_sources, refresh_teams, *splitting)
     run_concurrently(model.spark, *(partial(store, *pair) for pair in zip(others, splits, strict=True)))
+    for table, snapshots in zip(tables, sources, strict=True):
+        warehouse.table("silver", table.name).set_note(SOURCES, snapshots)
     return model
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.jobs.gold import refresh_gold
-from hashmark.jobs.silver import refresh_silver
+from hashmark.jobs.silver import refresh_silver, with_stored_tables
 from hashmark.plans.model import Model, open_feeds
+from hashmark.plans.silver import CORE_TABLES
 from hashmark.plans.star import in_seasons
 from hashmark.reports.standing import POOLS, REPORTS, build_report, completed_weeks
 from hashmark.runtime import map_concurrently
@@ -25,7 +26,8 @@ def run_weekly(
 ) -> DataFrame:
     """Refresh silver and gold, and only if that succeeds, ``write_reports`` from the stored gold."""
     _check_choices(cutoffs, report)
-    return write_reports(refresh_gold(refresh_silver(feeds, warehouse), warehouse), warehouse, season, cutoffs, report)
+    silver = refresh_silver(feeds, warehouse, with_stored_tables(warehouse, CORE_TABLES))
+    return write_reports(refresh_gold(silver, warehouse), warehouse, season, cutoffs, report)
 
 
 def write_reports(

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import date
-from functools import partial, wraps
+from functools import cache, partial, wraps
 from threading import Lock
 from typing import Self
 
@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.operators.curation import clean_rows
 from hashmark.plans import players, silver, star, teams
+from hashmark.plans.freshness import is_current, newest_snapshots
 from hashmark.runtime import configure, map_concurrently, materialize, run_concurrently
-from hashmark.sources.feeds import BRONZE_TABLES, FeedReader, archive, feeds_as_of
+from hashmark.sources.feeds import FeedReader, archive, feeds_as_of
 from hashmark.sources.warehouse import Table, Warehouse
 
 # The gold tables in building order. Those of one stage do not depend on each other.
@@ -22,7 +23,6 @@ GOLD_STAGES = (
     ("agg_qb_season", "agg_rb_season", "agg_wr_te_season"),
 )
 GOLD_TABLES = [name for stage in GOLD_STAGES for name in stage]
-LAYERS = {"bronze": BRONZE_TABLES, "silver": silver.stored_names(silver.TABLES.values()), "gold": GOLD_TABLES}
 
 
 def _table(stored_as: str | None = None) -> Callable:
@@ -31,8 +31,11 @@ def _table(stored_as: str | None = None) -> Callable:
     def declare(derive: Callable[["Model"], DataFrame]) -> property:
         @wraps(derive)
         def read_or_derive(model: "Model") -> DataFrame:
-            stored = model.stored.get(stored_as or derive.__name__)
-            return model._once(derive.__name__, stored.read if stored else lambda: derive(model))
+            def build() -> DataFrame:
+                stored = model._usable(stored_as) or model._usable(derive.__name__)
+                return stored.read() if stored else derive(model)
+
+            return model._once(derive.__name__, build)
 
         return property(read_or_derive)
 
@@ -40,7 +43,10 @@ def _table(stored_as: str | None = None) -> Callable:
 
 
 class Model:
-    """The football model over some feeds. ``seasons`` limits the gold tables that are derived."""
+    """The football model over some feeds. ``seasons`` limits the gold tables that are derived.
+
+    Stored silver tables named in ``unverified`` are used only if they came from the feeds' newest snapshots.
+    """
 
     def __init__(
         self,
@@ -48,22 +54,31 @@ class Model:
         feed: FeedReader,
         stored: Mapping[str, Table] | None = None,
         seasons: Collection[int] | None = None,
+        unverified: Collection[str] = (),
     ) -> None:
         self.spark = configure(spark)
         self.feed = feed
         self.stored = stored or {}
         self.seasons = seasons
+        self.unverified = unverified
+        self._snapshots = cache(partial(newest_snapshots, feed))
         self._frames: dict[str, DataFrame] = {}
         self._locks: dict[str, Lock] = {}
 
     def using(self, **tables: Table) -> Self:
         """The same model with some more tables taken from storage."""
-        return type(self)(self.spark, self.feed, {**self.stored, **tables}, self.seasons)
+        return type(self)(self.spark, self.feed, {**self.stored, **tables}, self.seasons, self.unverified)
 
     def tables(self, *names: str) -> list[DataFrame]:
         """Several tables at once. Those that take Spark jobs to derive are derived side by side."""
         return map_concurrently(self.spark, partial(getattr, self), names)
 
+    def _usable(self, name: str | None) -> Table | None:
+        stored = self.stored.get(name)
+        if stored and name in self.unverified and not is_current(stored, silver.TABLES[name], self._snapshots):
+            return None
+        return stored
+
     def _once(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         with self._locks.setdefault(name, Lock()):
             if name not in self._frames:
@@ -130,7 +145,7 @@ class Model:
     @_table(stored_as="agg_player_game")
     def player_games(self) -> DataFrame:
         """``agg_player_game`` for callers that need neither its rates nor its labels."""
-        return players.with_team_volume(self.player_roles, self.fact_play)
+        return players.game_totals(self.fact_play)
 
     @_table(stored_as="agg_player_season")
     def player_seasons(self) -> DataFrame:
@@ -189,11 +204,11 @@ def open_feeds(spark: SparkSession, location: str) -> FeedReader:
 
 
 def open_model(spark: SparkSession, location: str) -> Model:
-    """The model over the feeds at ``location``, using any silver and gold tables stored there."""
+    """The model over the feeds at ``location``, using the gold and the current silver tables stored there."""
     warehouse = Warehouse(spark, location)
     layers = {"silver": silver.TABLES, "gold": GOLD_TABLES}
     stored = {name: table for layer, names in layers.items() for name, table in warehouse.stored(layer, names).items()}
-    return Model(spark, open_feeds(spark, location), stored)
+    return Model(spark, open_feeds(spark, location), stored, unverified=silver.TABLES)
 
 
 def model_as_of(spark: SparkSession, location: str, day: date) -> Model:

@@ -88,6 +88,11 @@ RECEIVING = Role(
 )
 ROLES = (PASSING, RUSHING, RECEIVING)
 ROLE_MEASURES = [measure for role in ROLES for measure in role.amounts]
+ROLE_SUMS = {
+    measure: f"sum(if(role = {index}, {amount}, NULL))"
+    for index, role in enumerate(ROLES)
+    for measure, amount in role.amounts.items()
+}
 TEAM_VOLUME = {"team_targets": "count(*)", "team_air_yards": "sum(air_yards)"}
 ADDITIVE_MEASURES = (*ROLE_MEASURES, *TEAM_VOLUME)
 
@@ -137,11 +142,7 @@ def role_totals(fact: DataFrame, keys: Sequence[str] = PLAYER_GAME_KEYS) -> Data
 
     A role's measures are 0 for a player who did not have it.
     """
-    measures = {
-        measure: f"coalesce(sum(if(role = {index}, {amount}, NULL)), 0)"
-        for index, role in enumerate(ROLES)
-        for measure, amount in role.amounts.items()
-    }
+    measures = {measure: f"coalesce({total}, 0)" for measure, total in ROLE_SUMS.items()}
     return _credited_plays(fact).groupBy(*keys).agg(*named(measures))
 
 
@@ -151,9 +152,18 @@ def team_volume(fact: DataFrame) -> DataFrame:
     return targets.groupBy("game_id", "team_id").agg(*named(TEAM_VOLUME))
 
 
-def with_team_volume(player_games: DataFrame, fact: DataFrame) -> DataFrame:
-    """Put the denominators of shares on every row, also for players who were never targeted."""
-    return lookup(player_games, team_volume(fact), ["game_id", "team_id"])
+def game_totals(fact: DataFrame) -> DataFrame:
+    """``role_totals`` with the denominators of shares on every row, also for players who were never targeted.
+
+    These equal ``team_volume``, but are summed from the rows of the team's players, so the plays are
+    aggregated once. They are taken before nulls become zeros, and are null for an unknown team.
+    """
+    totals = _credited_plays(fact).groupBy(*PLAYER_GAME_KEYS).agg(*named(ROLE_SUMS))
+    volume = {
+        name: f"if(team_id IS NULL, NULL, sum({measure}) OVER (PARTITION BY game_id, team_id))"
+        for name, measure in zip(TEAM_VOLUME, ("targets", "receiving_air_yards"), strict=True)
+    }
+    return define(totals, {**{measure: f"coalesce({measure}, 0)" for measure in ROLE_MEASURES}, **volume})
 
 
 def roll_up(player_games: DataFrame, keys: Sequence[str], others: Mapping[str, str]) -> DataFrame:

@@ -1,29 +1,86 @@
-"""Rebuild some seasons of plays with the same outcome as rebuilding them all."""
+"""Rebuild some seasons of plays with the same outcome as rebuilding them all.
 
-from collections.abc import Collection
+Two things reach beyond a season that has a new snapshot. An abbreviation may pass to another franchise,
+which changes every season that uses it. And a play's key does not include its season: if the source
+files a play under two seasons, the copies compete, and a change to one decides what is clean in the other.
+"""
+
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.operators.curation import clean_rows
+from hashmark.operators.curation import clean_rows, current_rows
+from hashmark.operators.lookups import lookup
 from hashmark.plans.silver import PLAYS
 from hashmark.plans.star import in_seasons, play_fact
+from hashmark.sources.warehouse import Table
 
 
-def with_linked_seasons(play_history: DataFrame, seasons: Collection[int]) -> set[int]:
-    """The seasons that must be rebuilt together with the given ones.
+@dataclass(frozen=True)
+class SeasonLedger:
+    """Each built season's games and the franchise ids that it was built with.
 
-    A play's key does not include its season. If the source ever filed a game under two seasons, its
-    copies compete, and a change to one season can decide what is clean in the other.
+    This small table tells which seasons a change reaches, so that the plays of all others stay unread.
     """
-    if not seasons:
-        return set()
-    by_game = play_history.where("game_id IS NOT NULL").groupBy("game_id").agg(F.collect_set("season").alias("seasons"))
-    shared = by_game.where(F.size("seasons") > 1).select(F.explode("seasons").alias("season")).distinct()
-    linked = {row.season for row in shared.collect()}
-    return set(seasons) if linked.isdisjoint(seasons) else linked.union(seasons)
+
+    table: Table
+
+    def outdated(self, teams: DataFrame) -> set[int]:
+        """The seasons whose franchise ids are no longer those of ``teams``, or whose rebuild did not finish."""
+        unfinished = set(self.table.note("unfinished", []))
+        if not self.table.exists():
+            return unfinished
+        used = self.table.read().selectExpr("season", "team_abbr", "team_id AS built_with").distinct()
+        return unfinished | seasons_of(lookup(used, teams, ["team_abbr"]).where("built_with IS DISTINCT FROM team_id"))
+
+    @contextmanager
+    def rebuilding(self, play_history: DataFrame, teams: DataFrame, changed: Collection[int]) -> Iterator[set[int]]:
+        """Gives the seasons to rebuild for the ``changed`` ones. They stay ``outdated`` until the block ends well."""
+        seasons = {*changed, *self.table.note("unfinished", [])}
+        self.table.set_note("unfinished", sorted(seasons))
+        self._enter(current_rows(in_seasons(play_history, seasons), PLAYS.spec), teams, seasons)
+
+        # A link that has just ended counts too, since the copy that used to lose may now be clean.
+        earlier, links = self.table.note("links", []), []
+        sharing_games = _shared(self.table.read().where("game_id IS NOT NULL"), ["game_id"])
+        nearby = _reachable(seasons, [*earlier, *sharing_games])
+        if suspects := nearby.intersection(season for group in sharing_games for season in group):
+            plays = current_rows(in_seasons(play_history, suspects), PLAYS.spec)
+            links = _shared(plays.where(PLAYS.spec.has_key), PLAYS.spec.cast_keys)
+        seasons = _reachable(seasons, [*earlier, *links])
+
+        self.table.set_note("unfinished", sorted(seasons))
+        self.table.set_note("links", [*(group for group in earlier if nearby.isdisjoint(group)), *links])
+        yield seasons
+        self.table.set_note("unfinished", [])
+
+    def _enter(self, plays: DataFrame, teams: DataFrame, seasons: Collection[int]) -> None:
+        used = plays.select("season", "game_id", F.explode(F.array(*PLAYS.team_ids)).alias("team_abbr")).distinct()
+        self.table.replace_seasons(lookup(used, teams.select("team_abbr", "team_id"), ["team_abbr"]), seasons)
 
 
 def fact_of_seasons(play_history: DataFrame, silver_teams: DataFrame, seasons: Collection[int]) -> DataFrame:
     """The ``fact_play`` rows of ``seasons``, which must include all linked seasons. No others are read."""
     return play_fact(PLAYS.with_team_ids(clean_rows(in_seasons(play_history, seasons), PLAYS.spec), silver_teams))
+
+
+def seasons_of(rows: DataFrame) -> set[int]:
+    """The seasons that occur in ``rows``."""
+    return {row.season for row in rows.select("season").distinct().collect()}
+
+
+def _shared(rows: DataFrame, keys: Sequence[str]) -> list[list[int]]:
+    """Pairs of seasons that connect all those in which one key occurs."""
+    by_key = rows.groupBy(*map(F.expr, keys)).agg(F.collect_set("season").alias("seasons"))
+    pairs = by_key.selectExpr("array_min(seasons) AS first", "explode(seasons) AS other").where("first != other")
+    return [list(pair) for pair in pairs.distinct().collect()]
+
+
+def _reachable(seasons: Iterable[int], groups: Sequence[Sequence[int]]) -> set[int]:
+    reached = set(seasons)
+    while more := {season for group in groups if reached.intersection(group) for season in group} - reached:
+        reached |= more
+    return reached

@@ -7,10 +7,10 @@ from hashmark.operators.columns import cast_sql
 from hashmark.operators.lookups import lookup, with_group_totals, with_true_size
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.silver import PLAYS
-from hashmark.plans.star import in_seasons
 from hashmark.sources.inbox import Inbox
+from hashmark.sources.revisions import Revisions
 from hashmark.sources.warehouse import Table, Warehouse
-from hashmark.streaming.batches import drain, upsert
+from hashmark.streaming.batches import checkpoint_for, drain, upsert
 
 KEYS = ("season", *PLAYS.spec.keys)
 
@@ -21,23 +21,18 @@ def maintain_play_register(inbox: Inbox, warehouse: Warehouse) -> Table:
     An entry holds at most one date per pull, however often the play was repeated. Rows without a usable
     key share one entry per season, since they still prove that a snapshot was taken.
     """
-    register = warehouse.table("live", "play_register")
+    register = Revisions(warehouse.table("live", "play_register"), "season")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        seasons = [row.season for row in batch.select("season").distinct().collect()]
-
-        def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
-            entries = in_seasons(stored, seasons).unionByName(changes)
-            sightings = entries.select(*KEYS, F.explode("dates").alias("date"))
-            return sightings.groupBy(*KEYS).agg(F.collect_set("date").alias("dates"))
-
-        upsert(register, batch, batch_id, merge, partition_by=["season"])
+    def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
+        sightings = stored.unionByName(changes).select(*KEYS, F.explode("dates").alias("date"))
+        return sightings.groupBy(*KEYS).agg(F.collect_set("date").alias("dates"))
 
     spec = PLAYS.spec
     keys = [f"if({spec.has_key}, {cast_sql(name, spec.casts)}, NULL) AS {name}" for name in spec.keys]
     entries = inbox.stream().selectExpr("season", *keys, f"array({SNAPSHOT_DATE}) AS dates")
-    drain(entries, warehouse.checkpoint("play_register"), apply)
-    return register
+    checkpoint = checkpoint_for(warehouse, "play_register", inbox, register)
+    drain(entries, checkpoint, lambda batch, batch_id: upsert(register, batch, batch_id, merge))
+    return register.table
 
 
 def play_arrivals(register: DataFrame) -> DataFrame:

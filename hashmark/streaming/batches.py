@@ -1,12 +1,24 @@
 """Run a stream batch by batch, and update tables from it so that a replayed batch does no harm."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from hashmark.runtime import literal_table
+from hashmark.runtime import files, literal_table
+from hashmark.sources.inbox import Inbox
 from hashmark.sources.revisions import Revisions
-from hashmark.sources.warehouse import Table
+from hashmark.sources.warehouse import Warehouse
+
+
+def checkpoint_for(warehouse: Warehouse, name: str, inbox: Inbox, *filled: Revisions) -> str:
+    """Where a stream resumes. Once its inbox has been rebuilt it starts over, with the ``filled`` tables emptied."""
+    checkpoint = warehouse.checkpoint(f"{name}-{inbox.generation}")
+    if inbox.generation and not files.exists(warehouse.spark, checkpoint):
+        for revisions in filled:
+            revisions.current()
+            revisions.table.start_over()
+    return checkpoint
 
 
 def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int], None]) -> None:
@@ -23,17 +35,17 @@ def drain(stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, int],
 
 
 def upsert(
-    table: Table,
-    changes: DataFrame,
-    batch_id: int,
-    merge: Callable[[DataFrame, DataFrame], DataFrame],
-    partition_by: Sequence[str] = (),
+    revisions: Revisions, changes: DataFrame, batch_id: int, merge: Callable[[DataFrame, DataFrame], DataFrame]
 ) -> None:
-    """Replace a table by ``merge(stored, changes)``; with ``partition_by``, only the partitions returned.
+    """Replace a table by ``merge(stored, changes)``. Of a partitioned one, only what the changes touch is read.
 
     Each batch is a revision of the table, so one that is replayed is not merged a second time.
     """
-    revisions = Revisions(table, partition_by)
-    if revisions.current() != f"batch {batch_id}":
-        stored = table.read() if table.exists() else literal_table(table.spark, [], changes.schema)
-        revisions.commit(merge(stored, changes), f"batch {batch_id}")
+    if revisions.current() == f"batch {batch_id}":
+        return
+    table, column, touched = revisions.table, revisions.partition_column, []
+    stored = table.read() if table.exists() else literal_table(table.spark, [], changes.schema)
+    if column:
+        touched = [value for (value,) in changes.select(column).distinct().collect()]
+        stored = stored.where(F.col(column).isin(touched))
+    revisions.commit(merge(stored, changes), f"batch {batch_id}", touched)

@@ -3,7 +3,7 @@
 A snapshot may be split over batches, and an older one may follow a newer one. So each batch is first
 entered in a small manifest of what has been received. Then the seasons whose newest snapshot it added
 to are rebuilt from the received files, which withdraws whatever the source has corrected or deleted.
-All other seasons stay unwritten.
+So are, in every run, the seasons whose franchise ids have changed. All others stay unwritten.
 """
 
 from collections.abc import Callable
@@ -17,17 +17,19 @@ from hashmark.operators.curation import clean_rows, curate
 from hashmark.operators.dedupe import rank_copies
 from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.plans.seasons import fact_of_seasons, with_linked_seasons
-from hashmark.plans.silver import PLAYS, TEAMS
+from hashmark.plans.freshness import SOURCES, newest_snapshots, sources_of
+from hashmark.plans.seasons import SeasonLedger, fact_of_seasons, seasons_of
+from hashmark.plans.silver import PLAYS, TEAMS, stored_names
 from hashmark.plans.star import in_seasons, scrimmage_plays
 from hashmark.plans.teams import BOTH_SIDES
 from hashmark.runtime import materialize, run_concurrently
 from hashmark.sources.inbox import INBOX_FILE, Inbox
+from hashmark.sources.revisions import Revisions
 from hashmark.sources.warehouse import Table, Warehouse
-from hashmark.streaming.batches import drain, upsert
+from hashmark.streaming.batches import checkpoint_for, drain
 
-Rebuild = Callable[[DataFrame, set[int], int], None]
-"""Rewrites some seasons, given all plays received so far, those seasons and the batch's id."""
+Rebuild = Callable[[DataFrame, set[int]], None]
+"""Rewrites some seasons, given all plays received so far and those seasons."""
 
 EFFICIENCY = {
     "snapshot_date": f"max({SNAPSHOT_DATE})",
@@ -40,19 +42,21 @@ EFFICIENCY = {
 
 def maintain_silver_plays(inbox: Inbox, team_history: DataFrame, warehouse: Warehouse) -> Table:
     """Bring the silver plays and their quarantine up to date with the arriving plays, and return the former."""
-    plays, quarantine = warehouse.table("silver", PLAYS.name), warehouse.table("silver", PLAYS.quarantine_name)
+    plays, quarantine = (Revisions(warehouse.table("silver", name), "season") for name in stored_names([PLAYS]))
     teams = materialize(clean_rows(team_history, TEAMS.spec))
 
-    def rebuild(received: DataFrame, seasons: set[int], batch_id: int) -> None:
+    def rebuild(received: DataFrame, seasons: set[int]) -> None:
         clean, rejects = curate(in_seasons(received, seasons), PLAYS.spec)
         run_concurrently(
             warehouse.spark,
-            lambda: plays.replace_seasons(PLAYS.with_team_ids(clean, teams), seasons),
-            lambda: upsert(quarantine, rejects, batch_id, partial(_merge_rejects, seasons)),
+            lambda: plays.table.replace_seasons(PLAYS.with_team_ids(clean, teams), seasons),
+            lambda: _replace_rejects(quarantine, rejects, seasons),
         )
 
-    _follow_seasons("silver_plays", inbox, warehouse, rebuild)
-    return plays
+    _follow_seasons("silver_plays", inbox, teams, warehouse, rebuild, plays, quarantine)
+    feeds = {PLAYS.feed: inbox.read(), TEAMS.feed: team_history}
+    plays.table.set_note(SOURCES, sources_of(PLAYS, partial(newest_snapshots, feeds.get)))
+    return plays.table
 
 
 def maintain_team_efficiency(inbox: Inbox, team_history: DataFrame, warehouse: Warehouse) -> Table:
@@ -60,10 +64,10 @@ def maintain_team_efficiency(inbox: Inbox, team_history: DataFrame, warehouse: W
     efficiency = warehouse.table("live", "team_efficiency")
     teams = materialize(clean_rows(team_history, TEAMS.spec))
 
-    def rebuild(received: DataFrame, seasons: set[int], batch_id: int) -> None:
+    def rebuild(received: DataFrame, seasons: set[int]) -> None:
         efficiency.replace_seasons(team_efficiency(fact_of_seasons(received, teams, seasons)), seasons)
 
-    _follow_seasons("team_efficiency", inbox, warehouse, rebuild)
+    _follow_seasons("team_efficiency", inbox, teams, warehouse, rebuild, Revisions(efficiency))
     return efficiency
 
 
@@ -73,24 +77,42 @@ def team_efficiency(fact: DataFrame) -> DataFrame:
     return sides.groupBy("season", "season_type", "side", "team_id").agg(*named(EFFICIENCY))
 
 
-def _follow_seasons(name: str, inbox: Inbox, warehouse: Warehouse, rebuild: Rebuild) -> None:
-    manifest = warehouse.table("manifests", name)
+def _follow_seasons(
+    name: str, inbox: Inbox, teams: DataFrame, warehouse: Warehouse, rebuild: Rebuild, *filled: Revisions
+) -> None:
+    manifest, ledger = warehouse.table("manifests", name), SeasonLedger(warehouse.table("ledgers", name))
+
+    def renew(changed: set[int]) -> None:
+        files = with_true_size(manifest.read().select(INBOX_FILE).distinct())
+        received = lookup(inbox.read(), files, [INBOX_FILE], "left_semi").drop(INBOX_FILE)
+        with ledger.rebuilding(received, teams, changed) as seasons:
+            rebuild(received, seasons)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         manifest.replace_partitions(batch.distinct().withColumn("batch_id", F.lit(batch_id)), ["batch_id"])
-        entries = manifest.read()
-        latest = entries.groupBy("season").agg(F.max(F.struct(SNAPSHOT_DATE, "batch_id")).alias("addition")).collect()
-        changed = [row.season for row in latest if row.addition.batch_id == batch_id]
+        latest = manifest.read().groupBy("season").agg(F.max(F.struct(SNAPSHOT_DATE, "batch_id"))).collect()
+        changed = {season for season, addition in latest if addition.batch_id == batch_id}
         if changed or not latest:
-            files = with_true_size(entries.select(INBOX_FILE).distinct())
-            received = lookup(inbox.read(), files, [INBOX_FILE], "left_semi").drop(INBOX_FILE)
-            rebuild(received, with_linked_seasons(entries, changed), batch_id)
-
-    drain(inbox.stream().select(INBOX_FILE, "season", SNAPSHOT_DATE, "game_id"), warehouse.checkpoint(name), apply)
-
-
-def _merge_rejects(seasons: set[int], stored: DataFrame, rejects: DataFrame) -> DataFrame:
-    """Replace the rejects of ``seasons``. Those without a game share their keys across seasons and are ranked anew."""
-    merged = stored.where(~F.col("season").isin(*seasons)).unionByName(rejects, allowMissingColumns=True)
-    gameless = rank_copies(merged.where("game_id IS NULL").drop("key_rank"), PLAYS.spec.cast_keys, "key_rank")
-    return merged.where("game_id IS NOT NULL").unionByName(gameless)
+            renew(changed)
+
+    checkpoint = checkpoint_for(warehouse, name, inbox, Revisions(manifest), Revisions(ledger.table), *filled)
+    drain(inbox.stream().select(INBOX_FILE, "season", SNAPSHOT_DATE), checkpoint, apply)
+    if outdated := ledger.outdated(teams):
+        renew(outdated)
+
+
+def _replace_rejects(quarantine: Revisions, rejects: DataFrame, seasons: set[int]) -> None:
+    """Replace the rejects of ``seasons``, and rewrite any other season only if a rank in it changes.
+
+    Rows without a game share their keys across seasons, so they are ranked anew together.
+    """
+    quarantine.current()
+    if not quarantine.table.exists():
+        quarantine.table.replace_seasons(rejects, seasons)
+        return
+    others = quarantine.table.read().where(~F.col("season").isin(*seasons))
+    merged = rejects.unionByName(others, allowMissingColumns=True)
+    gameless = rank_copies(merged.where("game_id IS NULL"), PLAYS.spec.cast_keys, "new_rank")
+    touched = seasons | seasons_of(gameless.where("new_rank != key_rank"))
+    ranked = gameless.withColumn("key_rank", F.col("new_rank")).drop("new_rank")
+    quarantine.commit(in_seasons(merged.where("game_id IS NOT NULL").union(ranked), touched), "rejects", touched)

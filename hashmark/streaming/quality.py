@@ -6,8 +6,9 @@ from hashmark.functions.expressions import named, sums
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.silver import PLAY_TEAM_IDS, PLAY_WARNINGS, WEEK_RULE
 from hashmark.sources.inbox import Inbox
+from hashmark.sources.revisions import Revisions
 from hashmark.sources.warehouse import Table, Warehouse
-from hashmark.streaming.batches import drain, upsert
+from hashmark.streaming.batches import checkpoint_for, drain, upsert
 
 
 def _breaks(*warnings: str) -> str:
@@ -27,7 +28,7 @@ SNAPSHOT = ("season", SNAPSHOT_DATE)
 
 def maintain_quality_metrics(inbox: Inbox, warehouse: Warehouse) -> Table:
     """Add each batch of plays to the stored counts, and return their table. No row is ever too late."""
-    metrics = warehouse.table("live", "quality_metrics")
+    metrics = Revisions(warehouse.table("live", "quality_metrics"))
 
     def add_up(stored: DataFrame, counts: DataFrame) -> DataFrame:
         return stored.unionByName(counts).groupBy(*SNAPSHOT).agg(*named(sums(COUNTS)))
@@ -35,5 +36,6 @@ def maintain_quality_metrics(inbox: Inbox, warehouse: Warehouse) -> Table:
     def apply(batch: DataFrame, batch_id: int) -> None:
         upsert(metrics, batch.groupBy(*SNAPSHOT).agg(*named(COUNTS)), batch_id, add_up)
 
-    drain(inbox.stream().select(*SNAPSHOT, *named(DEFECTS)), warehouse.checkpoint("quality_metrics"), apply)
-    return metrics
+    checkpoint = checkpoint_for(warehouse, "quality_metrics", inbox, metrics)
+    drain(inbox.stream().select(*SNAPSHOT, *named(DEFECTS)), checkpoint, apply)
+    return metrics.table

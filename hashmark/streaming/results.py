@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 
 from hashmark.functions.expressions import named
 from hashmark.sources.inbox import Inbox
+from hashmark.sources.revisions import Revisions
 from hashmark.sources.warehouse import Table, Warehouse
-from hashmark.streaming.batches import drain, upsert
+from hashmark.streaming.batches import checkpoint_for, drain, upsert
 
+BUCKETS = 16
 IS_FINAL = "home_score IS NOT NULL AND away_score IS NOT NULL"
 # What one schedule row says about its game. The least ``result`` is the newest, and then the lowest score.
 SIGHTING = {
@@ -26,21 +28,28 @@ MERGED = {
 }
 
 
-def maintain_game_results(inbox: Inbox, warehouse: Warehouse) -> Table:
-    """Upsert each batch of schedules into a table with one row per game ever seen, and return that table."""
-    games = warehouse.table("live", "game_results")
+def maintain_game_results(inbox: Inbox, warehouse: Warehouse, buckets: int = BUCKETS) -> Table:
+    """Upsert each batch of schedules into a table with one row per game ever seen, and return that table.
+
+    Games are hashed into ``buckets``, and a batch rewrites only those of its games. A table keeps the number
+    of buckets with which it was begun.
+    """
+    games = Revisions(warehouse.table("live", "game_results"), "bucket")
+    checkpoint = checkpoint_for(warehouse, "game_results", inbox, games)
+    buckets = games.table.note("buckets", buckets)
+    games.table.set_note("buckets", buckets)
 
     def merge(stored: DataFrame, changes: DataFrame) -> DataFrame:
         return _by_game(stored.unionByName(changes).selectExpr("*", "explode_outer(scores) AS score"))
 
-    sightings = inbox.stream().where("game_id IS NOT NULL").select("game_id", *named(SIGHTING))
-    checkpoint = warehouse.checkpoint("game_results")
+    columns = named({**SIGHTING, "bucket": f"pmod(hash(game_id), {buckets:d})"})
+    sightings = inbox.stream().where("game_id IS NOT NULL").select("game_id", *columns)
     drain(sightings, checkpoint, lambda batch, batch_id: upsert(games, _by_game(batch), batch_id, merge))
-    return games
+    return games.table
 
 
 def _by_game(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy("game_id").agg(*named(MERGED))
+    return sightings.groupBy("bucket", "game_id").agg(*named(MERGED))
 
 
 def results_board(games: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
 import shutil
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
-from hashmark.jobs.incremental import PLAYER_TABLES, Update, stored_snapshots, update_players
+from hashmark.jobs.incremental import PLAYER_TABLES, Update, stored_snapshots, update_gold, update_players
 from hashmark.plans.model import open_model
 from hashmark.sources.feeds import archive
 from hashmark.sources.warehouse import Warehouse
-from tests.support.compare import assert_same_rows
+from tests.support.compare import assert_same_rows, rows_of
 from tests.support.disturb import stopped_after_writing
-from tests.support.league import DAY_1, DAY_2, USUAL_ROWS, carry, player, team, write_archive
+from tests.support.league import DAY_1, DAY_2, DAY_3, USUAL_ROWS, carry, player, team, write_archive
 
 LAST_YEAR = {"season": 2023, "game_id": "G0"}
 PLAYS = [carry(1, rusher_player_id="W", defteam="CCC", **LAST_YEAR), carry(1), carry(2, rusher_player_id="Q")]
@@ -66,3 +68,30 @@ def test_a_rerun_finishes_what_a_stop_left_undone(spark, built, tmp_path):
     update_players(archive(spark, location), built)
     assert stored_snapshots(built) == {2023: DAY_1, 2024: DAY_2}
     assert_equals_a_full_build(built, location)
+
+
+def test_only_a_play_filed_under_two_seasons_links_them_and_only_until_it_is_withdrawn(spark, warehouse, tmp_path):
+    plays = [carry(1, season=season, game_id="old") for season in (2001, 2002)] + [carry(1, season=2025)]
+    steps = [
+        ([carry(2, season=2026)], {2001, 2002, 2025, 2026}),
+        ([carry(3, season=2026, ingest_date=DAY_2)], {2026}),
+        ([carry(3, season=2025, ingest_date=DAY_2)], {2025, 2026}),
+        ([carry(1, season=2025, ingest_date=DAY_3)], {2025, 2026}),
+        ([carry(4, season=2026, ingest_date=DAY_3)], {2026}),
+    ]
+    for number, (arrived, expected) in enumerate(steps):
+        plays += arrived
+        location = write_archive(tmp_path / str(number), pbp=plays)
+        assert update_players(archive(spark, location), warehouse).plays == expected
+        assert_same_rows(warehouse.table("gold", "fact_play").read(), open_model(spark, location).fact_play)
+
+
+def test_the_plays_of_other_seasons_are_not_even_read(spark, built, tmp_path):
+    # Last year's stored plays are deliberately corrupted, and its raw keys fail when they are looked at.
+    for path in Path(built.table("gold", "fact_play").rows_path()).glob("season=2023/*.parquet"):
+        path.write_text("unreadable")
+    feeds = archive(spark, write_archive(tmp_path / "feeds", **CORRECTED))
+    trapped = feeds("pbp").withColumn("game_id", F.expr("if(season = 2023, raise_error('read'), game_id)"))
+    assert update_gold(lambda name: trapped if name == "pbp" else feeds(name), built) == Update({2024}, {2024})
+    offenses = built.table("gold", "agg_team_season").read().where("team_id = '01'")
+    assert rows_of(offenses, "season", "off_yards") == [(2023, 3), (2024, 9)]

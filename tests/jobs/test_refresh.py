@@ -1,11 +1,13 @@
+from hashmark.analytics.lineups import snap_counts
 from hashmark.jobs.gold import refresh_gold, summarize_gold
 from hashmark.jobs.quality import warning_log
 from hashmark.jobs.refresh import refresh_warehouse, run_log
 from hashmark.plans.model import open_model
+from hashmark.plans.silver import CORE_TABLES, PARTICIPATION
 from hashmark.sources.feeds import FEEDS, PBP
 from tests.support.compare import rows_of, values_of
 from tests.support.disturb import stopped_after_writing
-from tests.support.league import DAY_2, USUAL_ROWS, carry, feed_frame, write_archive
+from tests.support.league import CALENDAR, DAY_2, USUAL_ROWS, carry, feed_frame, write_archive
 
 
 def test_a_deleted_play_stays_in_bronze_and_leaves_gold_even_across_a_stop(spark, raw, warehouse):
@@ -38,3 +40,17 @@ def test_seasons_outside_the_list_leave_the_tables_stored_earlier(spark, warehou
     refresh_gold(refresh_gold(model, warehouse), warehouse, seasons=[2023])
     assert set(values_of(summarize_gold(warehouse), "season")) == {None, 2023}
     assert spark.table("dim_player").count() == 3
+
+
+def test_a_default_refresh_renews_every_silver_table_that_is_stored(spark, raw, warehouse):
+    lineup = {**CALENDAR, "play_id": 1, "offense_players": "Q"}
+    for name, rows in (USUAL_ROWS | {"pbp": [carry(1)], "participation": [lineup]}).items():
+        raw.write(FEEDS[name], feed_frame(spark, name, rows))
+    refresh_warehouse(raw, warehouse, silver_tables=[*CORE_TABLES, PARTICIPATION])
+
+    corrected = {**lineup, "offense_players": "R", "ingest_date": DAY_2}
+    raw.write(FEEDS["participation"], feed_frame(spark, "participation", [corrected]))
+    refresh_warehouse(raw, warehouse)
+    assert values_of(warehouse.table("silver", "participation").read(), "offense_players") == ["R"]
+    assert values_of(snap_counts(spark, warehouse.root), "player_id") == ["R"]
+    assert all("/silver/" in path for path in open_model(spark, warehouse.root).participation.inputFiles())

@@ -10,12 +10,23 @@ from hashmark.plans.model import open_model
 from hashmark.plans.silver import PLAYS
 from hashmark.sources.inbox import Inbox
 from hashmark.streaming.arrivals import maintain_play_register, play_arrivals
-from hashmark.streaming.plays import maintain_silver_plays, maintain_team_efficiency
+from hashmark.streaming.plays import maintain_silver_plays, maintain_team_efficiency, team_efficiency
 from hashmark.streaming.quality import maintain_quality_metrics
 from hashmark.streaming.results import maintain_game_results, results_board
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.disturb import stopped_after_writing
-from tests.support.league import DAY_1, DAY_2, DAY_3, USUAL_ROWS, carry, feed_frame, feed_table, game, write_archive
+from tests.support.league import (
+    DAY_1,
+    DAY_2,
+    DAY_3,
+    USUAL_ROWS,
+    carry,
+    feed_frame,
+    feed_table,
+    game,
+    team,
+    write_archive,
+)
 
 LAST_YEAR = {"season": 2023, "game_id": "G0"}
 # This year's newest snapshot is split over two batches, drops play 2, and is followed by an older one.
@@ -136,3 +147,31 @@ def test_the_results_board_follows_corrections_in_any_order(stop_and_resume, war
         ("G1", DAY_1, DAY_3, DAY_2, 27, 17, 3),
         ("withdrawn", DAY_1, DAY_1, None, None, None, 0),
     ]
+
+
+def test_a_change_of_teams_alone_reaches_the_seasons_that_it_concerns(spark, arrive, teams, warehouse, tmp_path):
+    batch = [carry(1), carry(1, posteam="CCC", **LAST_YEAR)]
+    later_teams = [*USUAL_ROWS["teams"], team("CCC", "03")]
+    model = open_model(spark, write_archive(tmp_path / "all", pbp=batch, teams=later_teams))
+    inbox, efficiency = arrive("pbp", [batch]), team_efficiency(model.fact_play)
+    for job, expected in [(maintain_silver_plays, model.plays), (maintain_team_efficiency, efficiency)]:
+        untouched = {path for path in job(inbox, teams, warehouse).read().inputFiles() if "season=2024" in path}
+        rows = job(inbox, model.feed("teams"), warehouse).read()
+        assert_same_rows(rows, expected)
+        assert set() < untouched < set(rows.inputFiles())
+
+
+def test_a_batch_leaves_the_rejects_of_other_seasons_unwritten(arrive, teams, warehouse):
+    quarantine = warehouse.table("silver", PLAYS.quarantine_name)
+    maintain_silver_plays(arrive("pbp", [[carry(None, **LAST_YEAR)]]), teams, warehouse)
+    before = set(quarantine.read().inputFiles())
+    maintain_silver_plays(arrive("pbp", [[carry(None)]]), teams, warehouse)
+    assert set() < before < set(quarantine.read().inputFiles())
+
+
+def test_a_batch_of_one_game_rewrites_one_bucket(arrive, warehouse):
+    season = [game(game_id=f"G{number}") for number in range(40)]
+    before = set(maintain_game_results(arrive("schedules", [season]), warehouse, buckets=4).read().inputFiles())
+    games = maintain_game_results(arrive("schedules", [[game(home_score=3, ingest_date=DAY_2)]]), warehouse).read()
+    assert (len(before), len(before.difference(games.inputFiles()))) == (4, 1)
+    assert rows_of(results_board(games).groupBy("home_score").count()) == [(3, 1), (24, 39)]
