@@ -12,11 +12,14 @@ from pyspark.sql import DataFrame
 from hashmark import commands
 from hashmark.catalog import QUERIES
 from hashmark.jobs.landing import LandingError, season_on, today
+from hashmark.jobs.publishing import renew_registrations
 from hashmark.operators.quadrants import Labels
 from hashmark.plans.silver import CORE_TABLES, TABLES
 from hashmark.reports.standing import POOLS, REPORTS
 from hashmark.runtime import build_session
+from hashmark.sources.feeds import BRONZE_TABLES
 from hashmark.sources.raw import DEFAULT_PREFIX
+from hashmark.sources.warehouse import Warehouse
 
 OUTPUT_OPTIONS = ("out", "file_format", "show", "fail_if")
 
@@ -29,7 +32,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("hashmark").setLevel(logging.INFO)
     try:
-        rows = command(build_session(f"hashmark {command.__name__}"), **options)
+        spark = build_session(f"hashmark {command.__name__}")
+        try:
+            rows = command(spark, **options)
+        finally:
+            if "warehouse" in options and command is not commands.publish:
+                renew_registrations(Warehouse(spark, options["warehouse"]))
         if output:
             _deliver(rows, **output)
     except (AnalysisException, FileExistsError, FileNotFoundError, LandingError, ValueError) as error:
@@ -41,6 +49,7 @@ def build_parser() -> ArgumentParser:
     option_groups = {
         commands.land: [_landing, _raw_layer, _output],
         commands.ingest: [_raw_layer, _warehouse],
+        commands.rebuild: [_raw_layer, _warehouse, _bronze_tables],
         commands.silver: [_warehouse, _source, _silver_tables, _output],
         commands.gold: [_warehouse, _source, _seasons, _output],
         commands.refresh: [_raw_layer, _warehouse, _seasons, _silver_tables, _output],
@@ -119,6 +128,10 @@ def _location(parser: ArgumentParser) -> None:
     parser.add_argument("--location", required=True, help="a warehouse, or a folder of <feed>.parquet histories")
 
 
+def _bronze_tables(parser: ArgumentParser) -> None:
+    parser.add_argument("--tables", nargs="+", choices=BRONZE_TABLES, required=True, help="the tables to rebuild")
+
+
 def _silver_tables(parser: ArgumentParser) -> None:
     core = [table.name for table in CORE_TABLES]
     parser.add_argument("--tables", nargs="+", choices=TABLES, default=core, help="the silver tables to store")

@@ -66,6 +66,11 @@ def ingest(spark: SparkSession, target: str, prefix: str, warehouse: str) -> Non
     bronze.ingest(RawStore(spark, target, prefix), Warehouse(spark, warehouse))
 
 
+def rebuild(spark: SparkSession, target: str, prefix: str, warehouse: str, tables: Sequence[str]) -> None:
+    """Replace bronze tables by what their raw folders hold now, consumed files included."""
+    bronze.rebuild(RawStore(spark, target, prefix), Warehouse(spark, warehouse), tables)
+
+
 def silver(spark: SparkSession, warehouse: str, source: str | None, tables: Sequence[str]) -> DataFrame:
     """Replace silver tables and their quarantines, and account for every row."""
     feeds, store = open_feeds(spark, source or warehouse), Warehouse(spark, warehouse)

@@ -1,38 +1,78 @@
 """Register stored tables in the session's catalog, so that other applications and BI tools find them by name."""
 
-from pyspark.sql.types import StructType
+import json
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import quoted
-from hashmark.plans.model import LAYERS
-from hashmark.runtime import files
+from hashmark.plans.dictionary import LAYERS, Entry
+from hashmark.runtime import files, literal_table, map_concurrently
 from hashmark.sources.warehouse import Table, Warehouse
 
 
-def register_tables(warehouse: Warehouse, database_prefix: str = "") -> list[str]:
-    """Make each stored table the external table ``<database_prefix><layer>.<name>``, and return those names.
+def register_tables(warehouse: Warehouse, database_prefix: str = "") -> dict[str, Entry]:
+    """Make each stored table the described, external table ``<database_prefix><layer>.<name>``, and list them.
 
-    A catalog remembers columns and partitions, so run this again after a refresh.
+    A catalog remembers a table's folder, columns and partitions, so ``renew_registrations`` after a refresh.
     """
-    registered = []
-    for layer, names in LAYERS.items():
-        database = f"{database_prefix}{layer}"
-        for name, table in warehouse.stored(layer, names).items():
+    files.write_text(warehouse.spark, _record(warehouse), json.dumps(sorted({*_prefixes(warehouse), database_prefix})))
+    registered, tables = {}, []
+    for layer, entries in LAYERS.items():
+        database, stored = f"{database_prefix}{layer}", warehouse.stored(layer, entries)
+        if stored:
             warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}")
-            _register(table, f"{quoted(database)}.{name}")
-            registered.append(f"{database}.{name}")
+        registered |= {f"{database}.{name}": entries[name] for name in stored}
+        tables += [(table, f"{quoted(database)}.{name}", entries[name]) for name, table in stored.items()]
+    map_concurrently(warehouse.spark, lambda arguments: _register(*arguments), tables)
     return registered
 
 
-def _register(table: Table, name: str) -> None:
+def renew_registrations(warehouse: Warehouse) -> None:
+    """Register the tables as they stand now under every prefix that they have been registered with."""
+    for prefix in _prefixes(warehouse):
+        register_tables(warehouse, prefix)
+
+
+def inspect_catalog(spark: SparkSession, registered: dict[str, Entry]) -> DataFrame:
+    """Each registered table as a reader finds it: its grain, its description, and its rows.
+
+    ``repeated_keys`` counts the values of the grain that several rows share. It is null without a grain.
+    """
+
+    def key_sizes(name: str) -> DataFrame:
+        return spark.table(name).groupBy(*registered[name].grain).count().select(F.lit(name), "count")
+
+    def described(name: str) -> tuple[str, str | None, str]:
+        return name, ",".join(registered[name].grain) or None, spark.catalog.getTable(name).description
+
+    tables = literal_table(spark, map(described, registered), "qualified_name string, grain string, description string")
+    none = tables.selectExpr("qualified_name", "0L AS rows")
+    sizes = reduce(DataFrame.union, map_concurrently(spark, key_sizes, registered), none).groupBy("qualified_name")
+    counts = sizes.agg(F.sum("rows").alias("row_count"), F.count_if(F.col("rows") > 1).alias("repeated_keys"))
+    repeated = F.when(F.col("grain").isNotNull(), F.col("repeated_keys"))
+    return tables.join(counts, "qualified_name").withColumn("repeated_keys", repeated)
+
+
+def _register(table: Table, name: str, entry: Entry) -> None:
     spark = table.spark
     # Dropping an external table only forgets it, but dropping any other would delete someone's files.
     if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType != "EXTERNAL":
         raise ValueError(f"{name} is taken by something other than an external table")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
 
-    folder_columns = spark.read.schema(StructType()).parquet(table.path).columns
+    folder_columns = table.partition_columns()
     partitioning = f"PARTITIONED BY ({', '.join(folder_columns)})" if folder_columns else ""
-    location = files.absolute(spark, table.path)
-    spark.sql(f"CREATE TABLE {name} ({table.schema().toDDL()}) USING parquet {partitioning} LOCATION {location!r}")
+    details = f"{partitioning} COMMENT {entry.description!r} LOCATION {files.absolute(spark, table.rows_path())!r}"
+    spark.sql(f"CREATE TABLE {name} ({table.schema().toDDL()}) USING parquet {details}")
     if folder_columns:
         spark.catalog.recoverPartitions(name)
+
+
+def _record(warehouse: Warehouse) -> str:
+    return f"{warehouse.root}/_registered"
+
+
+def _prefixes(warehouse: Warehouse) -> list[str]:
+    return json.loads(files.read_text(warehouse.spark, _record(warehouse)) or "[]")

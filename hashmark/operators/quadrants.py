@@ -52,6 +52,7 @@ def place_points(
 
     A point on a mean counts as top or right. With a ``volume`` column, ``draw_order`` numbers each
     group by ascending volume, nulls last, and then by ``ties``, so the busiest point is drawn on top.
+    Each added column replaces any of the same name, so a report can be placed again by other axes.
     """
     require_columns(rows, [axes.x, axes.y, *by, *ties, *([volume] if volume else [])])
     x, y = quoted(axes.x), quoted(axes.y)
@@ -59,23 +60,26 @@ def place_points(
     is_complete = (is_finite(x) & is_finite(y)).eqNullSafe(True)
     if volume:
         drawn = in_sequence(typed, by, [is_complete.desc(), F.asc_nulls_last(quoted(volume)), *ties])
-        stored, points = drawn.rows, drawn.numbered("draw_order").rows
+        stored, points = drawn.rows, drawn.numbered("_draw_order").rows
     else:
         stored = points = materialize(typed)
 
-    means = stored.where(is_complete).groupBy(*by).agg(F.avg(x).alias("mean_x"), F.avg(y).alias("mean_y"))
+    means = stored.where(is_complete).groupBy(*by).agg(F.avg(x).alias("_mean_x"), F.avg(y).alias("_mean_y"))
     if by:
         points = lookup(points, with_true_size(means), by, nulls_match=True)
     else:
         points = points.withColumns({name: means.select(name).scalar() for name in means.columns})
 
-    added = ["mean_x", "mean_y", _quadrant(axes).alias("quadrant"), *(["draw_order"] if volume else [])]
-    return Scatter(points.where(is_complete).select(*map(quoted, rows.columns), *added), stored.where(~is_complete))
+    added = {"mean_x": F.col("_mean_x"), "mean_y": F.col("_mean_y"), "quadrant": _quadrant(axes)}
+    added |= {"draw_order": F.col("_draw_order")} if volume else {}
+    kept = [quoted(name) for name in rows.columns if name.lower() not in added]
+    placed = points.where(is_complete).select(*kept, *(column.alias(name) for name, column in added.items()))
+    return Scatter(placed, stored.where(~is_complete))
 
 
 def _quadrant(axes: Axes) -> Column:
-    right = _is_good(F.col(quoted(axes.x)), F.col("mean_x"), axes.invert_x)
-    top = _is_good(F.col(quoted(axes.y)), F.col("mean_y"), axes.invert_y)
+    right = _is_good(F.col(quoted(axes.x)), F.col("_mean_x"), axes.invert_x)
+    top = _is_good(F.col(quoted(axes.y)), F.col("_mean_y"), axes.invert_y)
     labels = axes.labels
     return (
         F.when(top & right, labels.top_right)

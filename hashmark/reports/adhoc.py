@@ -1,6 +1,7 @@
 """Questions that have no standing report: any SQL over the star schema, and a scatter of any rows."""
 
 import logging
+import re
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -8,11 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hashmark.functions.expressions import mentions
 from hashmark.operators.quadrants import Axes, place_points
-from hashmark.plans.model import GOLD_TABLES, LAYERS, Model, open_model
+from hashmark.plans.dictionary import LAYERS
+from hashmark.plans.model import GOLD_TABLES, Model, open_model
 from hashmark.sources.warehouse import Warehouse, view_name
 
 log = logging.getLogger(__name__)
 
+# Temporary views cannot be put in a database, so qualified names are replaced. Strings and comments are passed over.
+QUALIFIED_NAME = re.compile(
+    r"""'(?:\\.|[^'\\])*'|"(?:\\.|[^"\\])*"|--[^\n]*|/\*.*?\*/"""
+    rf"|(?<![\w.`])`?(?P<layer>{'|'.join(LAYERS)})`?\.`?(?P<name>\w+)`?",
+    re.IGNORECASE | re.DOTALL,
+)
+NAMING_PARAMETER = re.compile(r"IDENTIFIER\s*\(\s*:(\w+)\s*\)", re.IGNORECASE)
+# These let a statement reach tables that its text does not name.
+INDIRECT_KEYWORDS = ("SHOW", "IDENTIFIER", "EXECUTE")
+
 # Uses the team dimension in two roles, and the player dimension for whoever had the ball.
 PRODUCTION_BY_MATCHUP = """
     SELECT play.season, game.roof,
@@ -30,15 +42,35 @@ PRODUCTION_BY_MATCHUP = """
 """
 
 
-def run_sql(model: Model, text: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Answer Spark SQL in which the gold tables go by their names and ``:name`` marks a parameter.
+def run_sql(
+    model: Model, text: str, parameters: Mapping[str, Any] | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Answer Spark SQL over a model's gold tables and a warehouse's other tables; ``:name`` marks a parameter.
 
-    Only the tables that the text mentions are opened and published.
+    A table goes by ``<layer>.<name>`` or by its ``view_name``. Every stored table is published. Those that
+    must be derived are too, unless the text is a plain query that does not name them. Whatever an earlier
+    call published under these names is withdrawn, so no other location's or day's rows can be read.
     """
-    names = [name for name in GOLD_TABLES if mentions(text, name)]
+    text = QUALIFIED_NAME.sub(_as_view, text)
+    arguments = dict(parameters or {})
+    for name in arguments.keys() & NAMING_PARAMETER.findall(text):
+        arguments[name] = QUALIFIED_NAME.sub(_as_view, arguments[name])
+
+    for layer, entries in LAYERS.items():
+        for name in entries:
+            model.spark.catalog.dropTempView(view_name(layer, name))
+        if warehouse and layer != "gold":
+            warehouse.publish(layer, entries)
+    is_plain = not any(mentions(text, keyword) for keyword in INDIRECT_KEYWORDS)
+    names = [name for name in GOLD_TABLES if name in model.stored or mentions(text, name) or not is_plain]
     for name, table in zip(names, model.tables(*names), strict=True):
         table.createOrReplaceTempView(name)
-    return model.spark.sql(text, args=dict(parameters or {}))
+    return model.spark.sql(text, args=arguments)
+
+
+def _as_view(found: re.Match) -> str:
+    layer, name = (found["layer"] or "").lower(), (found["name"] or "").lower()
+    return view_name(layer, name) if name in LAYERS.get(layer, ()) else found[0]
 
 
 def scatter(rows: DataFrame, axes: Axes, volume: str | None = None, ties: Sequence[str] = ()) -> DataFrame:
@@ -54,12 +86,9 @@ def warehouse_sql(
 ) -> DataFrame:
     """Answer SQL over the star schema; by default, production by roof, divisions and position group.
 
-    A warehouse's other tables can be named too, as in ``bronze_pbp`` or ``silver_plays_quarantine``.
+    A warehouse's other tables can be named too, as in ``bronze.pbp`` or ``silver.plays_quarantine``.
     """
-    for layer in ("bronze", "silver"):
-        mentioned = [name for name in LAYERS[layer] if mentions(text, view_name(layer, name))]
-        Warehouse(spark, location).publish(layer, mentioned)
-    return run_sql(open_model(spark, location), text, parameters)
+    return run_sql(open_model(spark, location), text, parameters, Warehouse(spark, location))
 
 
 def mean_quadrants(spark: SparkSession, location: str) -> DataFrame:

@@ -145,46 +145,56 @@ def latest_completed_week(spark: SparkSession, location: str) -> DataFrame:
     return completed_weeks(open_model(spark, location).dim_game)
 
 
-def qb_epa_cpoe(spark: SparkSession, location: str, cutoff: float = POOLS["qb"].cutoff) -> DataFrame:
+def qb_epa_cpoe(
+    spark: SparkSession, location: str, cutoff: float = POOLS["qb"].cutoff, season: int | None = None
+) -> DataFrame:
     """Qualified quarterbacks by accuracy and efficiency."""
-    return build_report(open_model(spark, location), "qb_epa_cpoe", cutoffs={"qb": cutoff})
+    return build_report(open_model(spark, location), "qb_epa_cpoe", season, {"qb": cutoff})
 
 
-def qb_air_vs_yac(spark: SparkSession, location: str, cutoff: float = POOLS["qb"].cutoff) -> DataFrame:
+def qb_air_vs_yac(
+    spark: SparkSession, location: str, cutoff: float = POOLS["qb"].cutoff, season: int | None = None
+) -> DataFrame:
     """Qualified quarterbacks by value from the throw and value after the catch."""
-    return build_report(open_model(spark, location), "qb_air_vs_yac", cutoffs={"qb": cutoff})
+    return build_report(open_model(spark, location), "qb_air_vs_yac", season, {"qb": cutoff})
 
 
-def rb_efficiency(spark: SparkSession, location: str, cutoff: float = POOLS["rb"].cutoff) -> DataFrame:
+def rb_efficiency(
+    spark: SparkSession, location: str, cutoff: float = POOLS["rb"].cutoff, season: int | None = None
+) -> DataFrame:
     """Qualified running backs by rushing efficiency and consistency."""
-    return build_report(open_model(spark, location), "rb_efficiency", cutoffs={"rb": cutoff})
+    return build_report(open_model(spark, location), "rb_efficiency", season, {"rb": cutoff})
 
 
-def wr_role_efficiency(spark: SparkSession, location: str, cutoff: float = POOLS["wr"].cutoff) -> DataFrame:
+def wr_role_efficiency(
+    spark: SparkSession, location: str, cutoff: float = POOLS["wr"].cutoff, season: int | None = None
+) -> DataFrame:
     """Qualified wide receivers by size of role and efficiency."""
-    return build_report(open_model(spark, location), "wr_role_efficiency", cutoffs={"wr": cutoff})
+    return build_report(open_model(spark, location), "wr_role_efficiency", season, {"wr": cutoff})
 
 
-def te_role_efficiency(spark: SparkSession, location: str, cutoff: float = POOLS["te"].cutoff) -> DataFrame:
+def te_role_efficiency(
+    spark: SparkSession, location: str, cutoff: float = POOLS["te"].cutoff, season: int | None = None
+) -> DataFrame:
     """Qualified tight ends by size of role and efficiency."""
-    return build_report(open_model(spark, location), "te_role_efficiency", cutoffs={"te": cutoff})
+    return build_report(open_model(spark, location), "te_role_efficiency", season, {"te": cutoff})
 
 
-def team_epa(spark: SparkSession, location: str) -> DataFrame:
+def team_epa(spark: SparkSession, location: str, season: int | None = None) -> DataFrame:
     """Which teams are efficient on offense, on defense or on both."""
-    return build_report(open_model(spark, location), "team_epa")
+    return build_report(open_model(spark, location), "team_epa", season)
 
 
-def team_success_rate(spark: SparkSession, location: str) -> DataFrame:
+def team_success_rate(spark: SparkSession, location: str, season: int | None = None) -> DataFrame:
     """Which teams are consistent on offense, on defense or on both."""
-    return build_report(open_model(spark, location), "team_success_rate")
+    return build_report(open_model(spark, location), "team_success_rate", season)
 
 
-def offense_epa_vs_success(spark: SparkSession, location: str) -> DataFrame:
+def offense_epa_vs_success(spark: SparkSession, location: str, season: int | None = None) -> DataFrame:
     """Offenses by efficiency and consistency."""
-    return build_report(open_model(spark, location), "offense_epa_vs_success")
+    return build_report(open_model(spark, location), "offense_epa_vs_success", season)
 
 
-def defense_epa_vs_success(spark: SparkSession, location: str) -> DataFrame:
+def defense_epa_vs_success(spark: SparkSession, location: str, season: int | None = None) -> DataFrame:
     """Defenses by efficiency and consistency, where allowing less is better on both axes."""
-    return build_report(open_model(spark, location), "defense_epa_vs_success")
+    return build_report(open_model(spark, location), "defense_epa_vs_success", season)

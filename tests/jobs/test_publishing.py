@@ -1,6 +1,6 @@
 import pytest
 
-from hashmark.jobs.publishing import register_tables
+from hashmark.jobs.publishing import inspect_catalog, register_tables, renew_registrations
 from hashmark.runtime import literal_table
 from tests.support.compare import rows_of
 
@@ -9,7 +9,7 @@ def test_another_session_finds_the_tables_as_they_stand_after_each_refresh(spark
     warehouse.table("silver", "teams").replace(literal_table(spark, [], "team_abbr string"))
     for plays in ([(2023, 1), (2024, 2)], [(2025, 3)]):
         warehouse.table("gold", "fact_play").replace(literal_table(spark, plays, "season int, play_id int"), ["season"])
-        assert register_tables(warehouse, "league_") == ["league_silver.teams", "league_gold.fact_play"]
+        assert list(register_tables(warehouse, "league_")) == ["league_silver.teams", "league_gold.fact_play"]
         assert rows_of(spark.newSession().table("league_gold.fact_play"), "season", "play_id") == plays
     assert spark.table("league_silver.teams").isEmpty()
 
@@ -21,3 +21,19 @@ def test_someone_elses_managed_table_is_never_dropped(spark, warehouse):
     with pytest.raises(ValueError, match="is taken"):
         register_tables(warehouse, "taken_")
     assert spark.table("taken_gold.dim_team").count() == 3
+
+
+def test_readers_find_each_table_with_its_description_and_whether_its_grain_holds(spark, warehouse):
+    warehouse.table("bronze", "teams").replace(literal_table(spark, [("a",)] * 2, "team_id string"))
+    warehouse.table("gold", "dim_game").replace(literal_table(spark, [], "game_id string"))
+    warehouse.table("gold", "dim_team").replace(literal_table(spark, [], "team_id string"))
+    registered = register_tables(warehouse, "described_")
+    warehouse.table("gold", "dim_team").replace(literal_table(spark, zip([None, None, "a", "A"]), "team_id string"))
+    renew_registrations(warehouse)
+
+    assert rows_of(inspect_catalog(spark, registered), "qualified_name", "grain", "row_count", "repeated_keys") == [
+        ("described_bronze.teams", None, 2, None),
+        ("described_gold.dim_game", "game_id", 0, 0),
+        ("described_gold.dim_team", "team_id", 4, 1),
+    ]
+    assert spark.catalog.getTable("described_gold.dim_team").description.endswith("One row per team_id.")

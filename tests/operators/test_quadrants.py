@@ -33,3 +33,12 @@ def test_incomplete_rows_count_for_neither_the_means_nor_the_order(spark):
 def test_all_missing_columns_are_named(spark):
     with pytest.raises(ValueError, match="missing columns: speed, carries"):
         place_points(literal_table(spark, [], COLUMNS), Axes("x", "speed"), volume="carries")
+
+
+def test_placed_points_can_be_placed_again_and_written(spark, tmp_path):
+    rows = literal_table(spark, [("a", 1, 1.0, -4.0, 5), ("b", 1, 3.0, 2.0, 1)], COLUMNS)
+    first = place_points(rows, Axes("x", "y"), by=["season"], volume="plays").points
+    again = place_points(first, Axes("y", "plays"), by=["season"], volume="x").points
+    again.write.parquet(str(tmp_path / "again"))
+    assert again.columns == first.columns
+    assert rows_of(again, "mean_x", "quadrant", "draw_order") == [(-1.0, "bottom_right", 2), (-1.0, "top_left", 1)]

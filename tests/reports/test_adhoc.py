@@ -1,7 +1,12 @@
+import pytest
+from pyspark.errors import AnalysisException
+
 from hashmark.operators.quadrants import Axes
+from hashmark.plans.model import GOLD_TABLES
 from hashmark.reports.adhoc import scatter, warehouse_sql
 from hashmark.runtime import literal_table
-from tests.support.compare import sql_result
+from tests.support.compare import rows_of, sql_result, values_of
+from tests.support.league import carry, write_archive
 
 
 def test_sql_can_take_parameters_and_name_a_quarantine(spark, rough_warehouse):
@@ -15,3 +20,21 @@ def test_a_scatter_says_how_many_rows_it_skipped(spark, caplog):
     rows = literal_table(spark, [(1, "2"), (3, "n/a"), (None, "4")], "yards int, value string")
     assert scatter(rows, Axes("yards", "value")).count() == 1
     assert "skipped 2 rows" in caplog.text
+
+
+def test_every_stored_table_is_listed(spark, rough_warehouse):
+    listed = values_of(warehouse_sql(spark.newSession(), rough_warehouse, "SHOW TABLES"), "tableName")
+    assert {*GOLD_TABLES, "silver_plays_quarantine"} <= set(listed)
+
+
+def test_another_locations_tables_are_never_read(spark, rough_warehouse, tmp_path):
+    text, small = "SELECT count(*) FROM IDENTIFIER(:t)", write_archive(tmp_path, pbp=[carry(1)])
+    assert warehouse_sql(spark, rough_warehouse, text, {"t": "gold.dim_player"}).first()[0] > 3
+    assert warehouse_sql(spark, small, text, {"t": "dim_player"}).first()[0] == 3
+    with pytest.raises(AnalysisException, match="silver_plays"):
+        warehouse_sql(spark, small, "FROM silver.plays")
+
+
+def test_names_may_carry_their_layer_and_strings_stay_as_written(spark, tmp_path):
+    text = "SELECT 'gold.fact_play', gold.fact_play.play_id /* it's fine */ FROM `GOLD`.fact_play"
+    assert rows_of(warehouse_sql(spark, write_archive(tmp_path, pbp=[carry(1)]), text)) == [("gold.fact_play", 1)]

@@ -1,5 +1,9 @@
-from hashmark.reports.standing import latest_completed_week, rb_efficiency
-from tests.support.compare import rows_of, values_of
+import shutil
+from pathlib import Path
+
+from hashmark.catalog import run_query
+from hashmark.reports.standing import latest_completed_week, qb_air_vs_yac, rb_efficiency
+from tests.support.compare import assert_same_rows, rows_of, values_of
 from tests.support.league import carry, game, player, write_archive
 
 
@@ -20,3 +24,14 @@ def test_only_completed_regular_season_games_advance_the_week(spark, tmp_path):
         game(game_id="next year", season=2025, home_score=None, away_score=None),
     ]
     assert rows_of(latest_completed_week(spark, write_archive(tmp_path, schedules=games))) == [(2024, 3), (2025, None)]
+
+
+def test_one_season_of_a_report_reads_no_other_partition(spark, rough_warehouse, tmp_path):
+    location = shutil.copytree(rough_warehouse, str(tmp_path / "copy"))
+    # The other seasons' files are deliberately corrupted.
+    for path in Path(location).glob("gold/*/*/season=*/*.parquet"):
+        if path.parent.name != "season=2025":
+            path.write_text("unreadable")
+    one_season = run_query(spark, "qb_air_vs_yac", location, {"season": "2025"})
+    assert not one_season.isEmpty()
+    assert_same_rows(one_season, qb_air_vs_yac(spark, rough_warehouse).where("season = 2025"))

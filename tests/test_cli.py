@@ -49,7 +49,7 @@ def test_a_scatter_of_any_query(spark, home, tmp_path):
         (f"sql --location {{home}}/store --as-of {DAY_1} --sql 'SELECT sum(yards_gained) FROM fact_play'", "23"),
         ("silver --warehouse {home}/store --tables teams", "clean_rows"),
         ("gold --source {home}/monday --warehouse {home}/other --seasons 2024", "agg_team_season"),
-        ("reconcile --location {home}/store --published {home}/store/gold/agg_rb_season", "only_plays"),
+        ("reconcile --location {home}/store --published {home}/monday/player_stats.parquet", "only_plays"),
     ],
 )
 def test_commands_print_their_rows(home, capsys, line, printed):
@@ -86,3 +86,9 @@ def test_a_problem_ends_the_process_with_a_message(home, line, message):
 def test_unusable_arguments_are_refused(line):
     with pytest.raises(SystemExit, match="2"):
         run(line)
+
+
+def test_gold_after_an_update_does_not_go_back_to_the_older_silver(spark, home, tmp_path):
+    run(f"gold --warehouse {home}/store")
+    run(f"sql --location {home}/store --sql 'SELECT yards_gained FROM gold.fact_play' --out {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(4,), (20,)]
