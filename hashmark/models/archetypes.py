@@ -1,5 +1,6 @@
 """Receiver styles, found by k-means over depth, reliability, role and yards after the catch."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -12,6 +13,8 @@ from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON
 from hashmark.runtime import map_concurrently, materialize_measured
 
+log = logging.getLogger(__name__)
+
 STYLES = 5
 LEAST_TARGETS = 10
 STYLE_FEATURES = {
@@ -22,6 +25,7 @@ STYLE_FEATURES = {
 }
 # K-means only finds a local optimum, so the best of several starts is kept.
 SEEDS = range(4)
+MAX_ITERATIONS = 100
 
 
 def cluster(rows: DataFrame, features: Sequence[str], clusters: int, label: str) -> DataFrame:
@@ -34,9 +38,11 @@ def cluster(rows: DataFrame, features: Sequence[str], clusters: int, label: str)
     points = rows.withColumn("features", array_to_vector(F.array(*scaled)))
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=clusters, seed=seed, maxIter=100, tol=0.01, predictionCol=label).fit(points)
+        return KMeans(k=clusters, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01, predictionCol=label).fit(points)
 
     best = min(map_concurrently(rows.sparkSession, fit, SEEDS), key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= MAX_ITERATIONS:
+        log.warning("k-means had not converged after %d iterations", MAX_ITERATIONS)
     return best.transform(points).drop("features")
 
 

@@ -4,6 +4,7 @@ Every model is fitted on all seasons but the latest and then scores every row, s
 ``is_holdout`` show how well it does on a season that it has not seen.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -19,12 +20,17 @@ from hashmark.operators.sequences import MIN, in_sequence
 from hashmark.plans.model import open_model
 from hashmark.runtime import materialize_measured
 
+log = logging.getLogger(__name__)
+
 PLAY = ("game_id", "play_id", "season")
 KNOWN_SITUATION = """
     is_scrimmage_play = 1 AND down BETWEEN 1 AND 4 AND ydstogo BETWEEN 1 AND 99 AND yardline_100 BETWEEN 1 AND 99"""
 MOST_POINTS = 7
+MAX_ITERATIONS = 100
 
-# Each input's (least, greatest, stand-in for null). Impossible values are pulled back into the range.
+# Each input's (least, greatest, stand-in for null). Values beyond are pulled back into the range. For distance,
+# lead, spread and depth that is a modelling choice: greater values do occur, but their effect has levelled off,
+# and a linear model would extrapolate it.
 INPUT_RANGES = {
     "down": (1, 4, 1),
     "ydstogo": (1, 30, 10),
@@ -133,7 +139,9 @@ def _fit(training: DataFrame, model: Expectation) -> str:
     examples = training.select(F.col(model.label).alias("label"), array_to_vector(features).alias("features"))
     penalty = model.prior_plays / training.count()
     if model.is_probability:
-        fitted = LogisticRegression(family="binomial", regParam=penalty, tol=1e-5).fit(examples)
+        fitted = LogisticRegression(family="binomial", regParam=penalty, tol=1e-5, maxIter=MAX_ITERATIONS).fit(examples)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            log.warning("the model of %s had not converged after %d iterations", model.label, MAX_ITERATIONS)
     else:
         fitted = LinearRegression(solver="normal", regParam=penalty).fit(examples)
 

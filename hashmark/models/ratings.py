@@ -14,7 +14,7 @@ from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.plans.model import open_model
 from hashmark.plans.star import REGULAR_SEASON, scrimmage_plays
 from hashmark.plans.teams import game_results
-from hashmark.runtime import broadcast_if_small, literal_table, materialize, materialize_measured
+from hashmark.runtime import RollingCopy, broadcast_if_small, literal_table, materialize, materialize_measured
 
 TEAM = ("season", "team_id")
 
@@ -51,10 +51,11 @@ def adjust_for_opponents(fact: DataFrame, sweeps: int = ADJUSTMENT_SWEEPS) -> Da
         return by_team.agg(*named({"plays": "sum(plays)", "effect": effect}))
 
     defenses = literal_table(fact.sparkSession, [], "season int, team_id string, effect double")
+    states = RollingCopy(fact.sparkSession)
     for remaining in reversed(range(sweeps)):
         offenses = refit("off", "def", defenses)
         if remaining % SWEEPS_PER_CHECKPOINT == 0:
-            offenses = materialize(offenses)
+            offenses, _ = states.store(offenses)
         defenses = refit("def", "off", offenses)
 
     both = offenses.toDF(*TEAM, "off_plays", "off_effect").unionByName(

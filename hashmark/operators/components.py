@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import materialize
+from hashmark.runtime import RollingCopy, materialize
 
 
 def connected_components(pairs: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(pairs: DataFrame) -> DataFrame:
     """
     ordered = pairs.toDF("a", "b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
     given = materialize(ordered.dropna().distinct())
-    edges = given.where("child != parent")
+    edges, passes = given.where("child != parent"), RollingCopy(pairs.sparkSession)
     while not _is_forest_of_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges, _ = passes.store(_small_star(_large_star(edges)))
 
     nodes = given.selectExpr("explode(array(child, parent)) AS node").selectExpr("node", "node AS component")
     return nodes.union(edges).groupBy("node").agg(F.min("component").alias("component"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import define, named
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import broadcast_if_small, materialize, materialize_measured
+from hashmark.runtime import RollingCopy, broadcast_if_small, materialize_measured
 
 MAX_ITERATIONS = 500
 PROGRESS = {
@@ -34,11 +34,12 @@ def fit_ridge(observations: DataFrame, penalty: float, tolerance: float) -> Data
         raise ValueError("the penalty must be positive")
     matrix, counted = materialize_measured(observations, {"rows": "count(*)"})
     start = {"diagonal": f"sum(weight) + {penalty}D", "residual": "sum(weight * target)"}
-    state = materialize(_by_feature(matrix, start))
+    states = RollingCopy(observations.sparkSession)
+    state, _ = states.store(_by_feature(matrix, start))
     state = define(state, dict.fromkeys(["effect", "direction", "direction_image"], "0D"))
     size, bend = None, 0.0
     for _ in range(MAX_ITERATIONS):
-        state, progress = materialize_measured(_with_step(state, matrix, counted["rows"], penalty), PROGRESS)
+        state, progress = states.store(_with_step(state, matrix, counted["rows"], penalty), PROGRESS)
         if progress["worst"] <= tolerance:
             return state.select("feature", "effect")
         momentum = progress["size"] / size if size else 0.0

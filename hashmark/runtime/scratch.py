@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 from functools import cache
+from itertools import cycle
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,3 +46,16 @@ def materialize_measured(rows: DataFrame, measures: Mapping[str, str]) -> tuple[
     path = scratch_folder(spark, "rows")
     measured = write_parquet(rows, path, measures=measures)
     return spark.read.schema(rows.schema).parquet(path), measured
+
+
+class RollingCopy:
+    """Materializes the successive states of an iteration in two folders, each overwriting the one before last."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._paths = cycle([scratch_folder(spark, "state") for _ in range(2)])
+
+    def store(self, rows: DataFrame, measures: Mapping[str, str] | None = None) -> tuple[DataFrame, dict[str, Any]]:
+        """Like ``materialize_measured``. Only the state before this one remains readable."""
+        path = next(self._paths)
+        measured = write_parquet(rows, path, replace="everything", measures=measures)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
