@@ -5,27 +5,20 @@ vocabulary, one order, one smoothing, and background counts scaled to the size o
 without its own counts, so that being part of a model is no advantage.
 
 No n-gram is pruned and no model is broadcast, since both grow with the corpus. Documents are hashed into blocks of
-bounded size, and the counts are joined to the blocks in two shuffles:
-
-1. each block tallies its n-grams and sends the tallies to the shards that own them;
-2. each shard adds them up and answers every block with the corpus totals of the n-grams that it sent.
-
-An n-gram that is everywhere thus costs one entry per block, and no key is hot. All that goes from one block to one
-shard travels as one compressed row, which is several times smaller than a row for each n-gram.
+bounded size, and ``ngram_totals`` joins to each block the counts that it needs.
 """
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import quoted
+from hashmark.llm.ngram_totals import MAX_FAN_OUT, by_block, corpus_totals, totals_in
 from hashmark.llm.tasks import whole_text
 from hashmark.llm.words import hashed, split_tokens, sum_per_text, word_counts
 from hashmark.runtime import shuffle_partitions
@@ -46,6 +39,7 @@ def cross_entropy_difference(
     order: int = ORDER,
     *,
     block_ngrams: int = BLOCK_NGRAMS,
+    max_fan_out: int = MAX_FAN_OUT,
     key: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
@@ -57,31 +51,27 @@ def cross_entropy_difference(
 
     A null or empty text has that end as its only token. Repeated rows each count and each get a result, a null key
     is never in the target, and other columns are ignored. With an empty target both models are uniform and every
-    score is 0. ``block_ngrams`` sets a task's memory and does not change the result.
+    score is 0. ``block_ngrams`` sets a task's memory; neither it nor ``max_fan_out`` changes the result.
     """
     if order < 1:
         raise ValueError(f"an n-gram model has an order of 1 or more, not {order}")
     vocabulary = word_counts(documents, split_tokens, text)
     words, tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(n_occurrences), 0)").first()
     needed = order * (tokens + documents.count()) // block_ngrams + 1
-    models = _Models(order, words + 1, max(needed, shuffle_partitions(documents.sparkSession)))
+    models, blocks = _Models(order, words + 1), max(needed, shuffle_partitions(documents.sparkSession))
 
     # The target's keys go to their documents' blocks as rows without a text, which saves joining the texts to them.
     name = F.col(quoted(key)).alias("key")
     texts = documents.select(name, whole_text(text).alias("text"))
     rows = texts.unionByName(target.select(name).dropna().distinct(), allowMissingColumns=True)
-    block = F.expr(f"int(pmod(if(key IS NULL, xxhash64(text), xxhash64(key)), {models.parts}))")
-    blocks = rows.withColumn("block", block).repartitionById(models.parts, "block")
+    block = F.expr(f"int(pmod(if(key IS NULL, xxhash64(text), xxhash64(key)), {blocks}))")
+    groups = by_block(rows.withColumn("block", block), blocks)
 
-    message = "block int, shard int, counts binary"
-    tallies = blocks.groupBy("block").applyInArrow(lambda part: models.tally(part), message)
-    shards = tallies.repartitionById(models.parts, "shard").groupBy("shard")
-    totals = shards.applyInArrow(_add_up, message).repartitionById(models.parts, "block")
     result = f"""
         key {rows.schema["key"].dataType.simpleString()}, in_target boolean, n_tokens bigint,
         target_entropy double, background_entropy double, score double
     """
-    paired = blocks.groupBy(F.col("block")).cogroup(totals.groupBy(F.col("block")))
+    paired = groups.cogroup(corpus_totals(groups, models.tally, blocks, max_fan_out))
     return paired.applyInArrow(lambda part, answers: models.score(part, answers), result).withColumnRenamed("key", key)
 
 
@@ -112,30 +102,24 @@ class _Block:
 
 @dataclass(frozen=True)
 class _Models:
-    """What every task must know of the two models. There are as many shards as blocks: ``parts``."""
+    """What every task must know of the two models."""
 
     order: int
     vocabulary: int
-    parts: int
 
-    def tally(self, rows: pa.Table) -> pa.Table:
-        """For each shard, the block's n-grams there in rising order, with their target and background counts."""
+    def tally(self, rows: pa.Table) -> np.ndarray:
+        """A block's n-grams in rising order, with their target and background counts."""
         block = _Block(rows, self.order)
         counts = np.zeros((2, len(block.ngrams)))
         for codes in block.sections[1:]:
             counts[0] += np.bincount(codes, block.in_target[block.token_owners], len(block.ngrams))
             counts[1] += np.bincount(codes, minlength=len(block.ngrams))
         counts[:, :1] = [[block.lengths[block.in_target].sum()], [block.lengths.sum()]]
-
-        entries = np.column_stack([block.ngrams, *counts.astype(np.uint64)])
-        shards, starts = np.unique((block.ngrams >> 32) * self.parts >> 32, return_index=True)
-        packed = pa.array([_packed(entries[start:stop]) for start, stop in pairwise([*starts, None])], pa.binary())
-        return pa.table({"block": pa.repeat(rows["block"][0], len(shards)), "shard": shards.astype(np.int32), "counts": packed})
+        return np.column_stack([block.ngrams, *counts.astype(np.uint64)])
 
     def score(self, rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, self.order)
-        parts = [_unpacked(counts, 2) for counts in answers.sort_by("shard")["counts"].to_pylist()]
-        totals = np.concatenate([np.empty((0, 2)), *parts]).T
+        totals = totals_in(answers).T.astype(np.float64) if len(answers) else np.empty((2, 0))
         counted = np.stack([block.in_target, np.ones_like(block.in_target)])
         owners = block.token_owners
 
@@ -156,27 +140,8 @@ class _Models:
         return pa.table({"key": block.keys, "in_target": block.in_target, "n_tokens": block.lengths, **measures})
 
 
-def _add_up(tallies: pa.Table) -> pa.Table:
-    """Replace each block's tally by the totals of the same n-grams, in the same order, over all blocks."""
-    parts = [_unpacked(counts, 3) for counts in tallies["counts"].to_pylist()]
-    ngrams, *counts = np.concatenate(parts).T
-    codes, _ = pd.factorize(ngrams)
-    totals = np.column_stack([np.bincount(codes, column).astype(np.uint64)[codes] for column in counts])
-    answers = map(_packed, np.split(totals, np.cumsum([len(part) for part in parts[:-1]], dtype=np.int64)))
-    return tallies.select(["block", "shard"]).append_column("counts", pa.array(answers, pa.binary()))
-
-
 def _mixed(hashes: np.ndarray) -> np.ndarray:
     """The finalizer of SplitMix64, which makes an n-gram's hash depend on the order of its words."""
     hashes = (hashes ^ hashes >> 30) * np.uint64(0xBF58476D1CE4E5B9)
     hashes = (hashes ^ hashes >> 27) * np.uint64(0x94D049BB133111EB)
     return hashes ^ hashes >> 31
-
-
-def _packed(entries: np.ndarray) -> bytes:
-    """Rows of 64-bit numbers, compressed byte by byte down the columns, where most bytes are alike."""
-    return zstandard.compress(entries.view(np.uint8).T.tobytes(), 1)
-
-
-def _unpacked(packed: bytes, columns: int) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8 * columns, -1).T.copy().view(np.uint64)

@@ -14,7 +14,7 @@ TOKEN = r"[!-/:-@\[-`{-~]+|[^!-/:-@\[-`{-~\x20\x09-\x0D]+"
 def events(text, order):
     """Each token, and the end, with the tokens before it."""
     padded = [*[None] * (order - 1), *re.findall(TOKEN, text or ""), None]
-    return [(tuple(padded[start : start + order - 1]), padded[start + order - 1]) for start in range(len(padded) - order + 1)]
+    return [(tuple(padded[at - order + 1 : at]), padded[at]) for at in range(order - 1, len(padded))]
 
 
 def entropy(text, training, size, vocabulary, order):
@@ -31,11 +31,11 @@ def entropy(text, training, size, vocabulary, order):
     return sum(losses) / len(losses)
 
 
-@pytest.mark.parametrize(("order", "block_ngrams"), [(1, 10**6), (2, 10**6), (3, 150)])
-def test_losses_equal_models_built_without_each_document(spark, order, block_ngrams):
+@pytest.mark.parametrize(("order", "sizes"), [(1, {}), (2, {}), (3, {"block_ngrams": 150, "max_fan_out": 3})])
+def test_losses_equal_models_built_without_each_document(spark, order, sizes):
     texts = [*ODD_TEXTS, *(prose(seed % 9, 30) for seed in range(12)), *map(junk, range(3))]
     corpus, vocabulary = documents(spark, texts), len({token for text in texts for _, token in events(text, 1)})
-    scored = cross_entropy_difference(corpus, corpus.where("doc_id % 2 = 0"), order, block_ngrams=block_ngrams)
+    scored = cross_entropy_difference(corpus, corpus.where("doc_id % 2 = 0"), order, **sizes)
     for row, text in zip(in_order(scored), texts, strict=True):
         others = {doc_id: other for doc_id, other in enumerate(texts) if doc_id != row.doc_id}
         target = [other for doc_id, other in others.items() if doc_id % 2 == 0]
@@ -50,11 +50,12 @@ def test_unlabelled_documents_like_the_target_score_lowest(spark):
     assert sum(score > max(scores[100:150]) for score in scores[150:]) >= 20
 
 
-def test_an_empty_target_gives_no_difference(plain_corpus):
-    assert {row.score for row in cross_entropy_difference(plain_corpus, plain_corpus.limit(0)).collect()} == {0}
+def test_a_target_that_names_no_document_gives_no_difference(plain_corpus):
+    scored = cross_entropy_difference(plain_corpus.where("doc_id < 2"), plain_corpus.where("doc_id >= 2"))
+    assert [row.score for row in scored.collect()] == [0, 0]
 
 
 def test_texts_are_shuffled_once_and_nothing_is_broadcast(plain_corpus):
     plan = final_plan(cross_entropy_difference(plain_corpus, plain_corpus))
     assert "ReusedExchange" in plan and "Broadcast" not in plan
-    assert not re.search(r"Exchange hashpartitioning\((block|shard)", plan)
+    assert "Exchange hashpartitioning(block" not in plan
