@@ -23,6 +23,8 @@ from hashmark.runtime import materialize
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
+# How many hashes are spread into single bits at a time.
+VOTING_SHINGLES = 1 << 15
 
 
 def with_fingerprint(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, text: str = "text") -> DataFrame:
@@ -47,8 +49,8 @@ def near_duplicate_groups(
     are copies of each other. A row with a null key links like any other, and its group's id is null only if all
     its keys are. Other columns are ignored.
     """
-    prints = with_fingerprint(documents.select(F.col(quoted(key)).alias("id"), whole_text(text).alias("text")), shingle_words)
-    prints = materialize(prints.drop("text"))
+    texts = documents.select(F.col(quoted(key)).alias("id"), whole_text(text).alias("text"))
+    prints = materialize(with_fingerprint(texts, shingle_words).drop("text"))
     groups = materialize(_grouped_fingerprints(prints, max_distance))
     names = groups.groupBy("component").agg(F.min("id").alias("component_id"))
     named = lookup(groups, names, ["component"]).select("fingerprint", "component_id")
@@ -96,6 +98,11 @@ def _fingerprints(shingle_words: int, texts: pa.LargeStringArray) -> list[np.nda
         words = text.lower().split()
         shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
         hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-        bits = np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS)
-        majority[:] = bits.sum(axis=0, dtype=np.uint32) > len(hashes) // 2
+        votes = sum(_ones(hashes[start : start + VOTING_SHINGLES]) for start in range(0, len(hashes), VOTING_SHINGLES))
+        majority[:] = votes > len(hashes) // 2
     return [np.packbits(majorities, axis=1, bitorder="little").view("<i8").ravel()]
+
+
+def _ones(hashes: np.ndarray) -> np.ndarray:
+    """How many of the hashes have each bit set."""
+    return np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
