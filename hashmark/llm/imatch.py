@@ -137,7 +137,7 @@ def _with_joined_signatures(documents: DataFrame, lexicon: Lexicon, text: str, n
     words = documents.select(digest, F.explode_outer(split(whole_text(text))["terms"]).alias("word")).distinct()
     marked = lookup(words, lexicon.terms.withColumn("listed", F.col("word")), ["word"])
     chosen = f"sort_array(if(count(listed) < {MIN_TERMS}, collect_list(word), collect_list(listed)))"
-    per_text = marked.groupBy("digest").agg(F.expr(chosen).alias("terms")).select("digest", sign("terms").alias("found"))
+    per_text = marked.groupBy("digest").agg(sign(F.expr(chosen)).alias("found"))
 
     joined = lookup(documents.select(digest, F.struct("*").alias("row")), per_text, ["digest"])
     return joined.select(F.col("row").withField(quoted(name), F.col("found")).alias("row")).select("row.*")

@@ -59,12 +59,14 @@ def fit_pii_model(
     collected. Null spans and unknown kinds are skipped. With no rows, the made-up examples alone are learned.
     """
     marked = F.filter(F.coalesce("spans", F.array()), lambda span: span.kind.isin(*KINDS) & (span.start < span.end))
-    sample = bounded_sample(labelled.select(whole_text(text).alias("text"), marked.alias("spans")), max_documents, ["text"])
+    texts = labelled.select(whole_text(text).alias("text"), marked.alias("spans"))
+    sample = bounded_sample(texts, max_documents, ["text"])
     around = f"transform(slice(spans, 1, {PASSAGES_PER_DOCUMENT}), s -> greatest(0, s.start - {PASSAGE_CHARS // 4}))"
     evenly = f"sequence(0, length(text), length(text) DIV {PASSAGES_PER_DOCUMENT} + {PASSAGE_CHARS // 2})"
     inside = f"filter(spans, s -> s.end > at AND s.start < at + {PASSAGE_CHARS})"
     cut = sample.selectExpr("*", f"explode(concat({around}, {evenly})) AS at").selectExpr(
-        f"substring(text, at + 1, {PASSAGE_CHARS})", f"transform({inside}, s -> struct(s.kind, s.start - at, s.end - at))"
+        f"substring(text, at + 1, {PASSAGE_CHARS})",
+        f"transform({inside}, s -> struct(s.kind, s.start - at, s.end - at))",
     )
     passages = sorted((passage, [Span(*span) for span in spans]) for passage, spans in cut.collect())
 

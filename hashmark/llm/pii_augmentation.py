@@ -54,8 +54,10 @@ def _planted(text: str, spans: Sequence[Span], value: str, kind: str | None, cha
     gaps = [gap.end() for gap in re.finditer(r"^|\s", text[: len(text) // 2])]
     at = chance.choice([gap for gap in gaps if not any(span.start < gap < span.end for span in spans)] or [len(text)])
     insert = value + chance.choice([" ", " ", " ", ". ", ", ", "\n"])
-    moved = [span if span.start < at else Span(span.kind, span.start + len(insert), span.end + len(insert)) for span in spans]
-    return text[:at] + insert + text[at:], [*moved, Span(kind, at, at + len(value))] if kind else moved
+    before = [span for span in spans if span.start < at]
+    after = [Span(name, start + len(insert), end + len(insert)) for name, start, end in spans if start >= at]
+    planted = [Span(kind, at, at + len(value))] if kind else []
+    return text[:at] + insert + text[at:], [*before, *planted, *after]
 
 
 def _spelled(shape: str, chance: random.Random) -> str:

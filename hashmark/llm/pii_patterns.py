@@ -15,7 +15,9 @@ PATTERNS = {
 }
 DIGIT = re.compile("[0-9]")
 NUMBER = re.compile("[0-9]+")
-SPELLED_ADDRESS = re.compile(r"(?i)[\w.%+-]++(?: ?@ ?| ?[\[(]at[\])] ?| at (?=\S+ dot ))[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)+")
+AT = r" ?@ ?| ?[\[(]at[\])] ?| at (?=\S+ dot )"
+DOT = r"\.| ?[\[(]dot[\])] ?| dot "
+SPELLED_ADDRESS = re.compile(rf"(?i)[\w.%+-]++(?:{AT})[\w-]++(?:(?:{DOT})[\w-]++)+")
 
 
 class Span(NamedTuple):

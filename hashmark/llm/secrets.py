@@ -75,7 +75,8 @@ def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
     texts = bounded_sample(documents.select(whole_text(text).alias("text")), max_documents, ["text"])
     words = texts.select(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]++(?![0-9])"), 0).alias("words"))
     starts = f"sequence(1, size(words), size(words) DIV {SAMPLES_PER_DOCUMENT} + 1)"
-    phrases = words.where("size(words) > 0").selectExpr(f"explode(transform({starts}, at -> slice(words, at, 3))) AS words")
+    cut = f"explode(transform({starts}, at -> slice(words, at, 3))) AS words"
+    phrases = words.where("size(words) > 0").selectExpr(cut)
 
     phrase = F.array_join("words", " ")
     capitalized = F.replace(F.initcap(phrase), F.lit(" "), F.lit(""))
@@ -169,7 +170,10 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         stride = F.pow(2, level).cast("int")
         return F.transform(totals, lambda total, at: combine(total, F.coalesce(F.get(totals, at - stride), F.lit(0))))
 
-    return _let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widened))
+    def totals_of(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widened)
+
+    return _let(values, totals_of)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:

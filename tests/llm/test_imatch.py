@@ -34,22 +34,25 @@ def brute_force(text, band):
 
 
 def likenesses(spark, lexicon, pairs):
-    table = literal_table(spark, [(doc_id, *pair) for doc_id, pair in enumerate(pairs)], "doc_id int, a string, b string")
+    rows = [(doc_id, *pair) for doc_id, pair in enumerate(pairs)]
+    table = literal_table(spark, rows, "doc_id int, a string, b string")
     signed = with_signatures(table, lexicon, {"a": "first", "b": "second"})
     return [row.alike for row in in_order(signed.withColumn("alike", likeness("first", "second")))]
 
 
 @pytest.mark.parametrize("max_broadcast_terms", [10**6, 0])
-def test_signatures_equal_brute_force_whether_the_lexicon_is_broadcast_or_joined(spark, lexicon, band, max_broadcast_terms):
+def test_a_broadcast_and_a_joined_lexicon_both_equal_brute_force(spark, lexicon, band, max_broadcast_terms):
     rows = in_order(with_signatures(documents(spark, TEXTS), lexicon, max_broadcast_terms=max_broadcast_terms))
     assert lexicon.size == len(band)
-    assert [[part and part % 2**64 for part in row.signatures] for row in rows] == [brute_force(text, band) for text in TEXTS]
+    unsigned = [[part and part % 2**64 for part in row.signatures] for row in rows]
+    assert unsigned == [brute_force(text, band) for text in TEXTS]
 
 
 def test_order_case_repeats_and_words_outside_the_band_do_not_matter(spark, lexicon):
     text = TEXTS[10]
     reworded = ", ".join([*reversed(text.upper().split()), text, "unheardof", VOCABULARY[0]])
-    assert likenesses(spark, lexicon, [(text, reworded), (None, ""), (text, ""), ("one word", "another")]) == [1, 1, 0, 0]
+    pairs = [(text, reworded), (None, ""), (text, ""), ("one word", "another")]
+    assert likenesses(spark, lexicon, pairs) == [1, 1, 0, 0]
 
 
 @pytest.mark.parametrize("terms", [30, 300])

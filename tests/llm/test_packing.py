@@ -63,7 +63,8 @@ def test_the_plan_stays_small_for_a_trillion_pieces():
 
 @pytest.mark.parametrize("partitions", ["3", "40"])
 def test_a_hot_length_is_packed_alike_on_any_cluster(spark, partitions):
-    pieces = spark.range(1500).selectExpr("id DIV 2 AS doc_id", "0 AS piece", "if(id % 3 = 0, 9, id * id % 61 + 1) AS length")
+    length = "if(id % 3 = 0, 9, id * id % 61 + 1) AS length"
+    pieces = spark.range(1500).selectExpr("id DIV 2 AS doc_id", "0 AS piece", length)
     with settings(spark, {**AS_IF_HUGE, "spark.sql.shuffle.partitions": partitions}):
         places = rows_of(with_places(pieces, 64), "sequence_id", "offset", "length")
     assert fills(places) == one_by_one([row.length for row in pieces.collect()], 64)
@@ -72,7 +73,8 @@ def test_a_hot_length_is_packed_alike_on_any_cluster(spark, partitions):
 def test_an_impossible_length_gets_no_place(spark):
     rows = [(1, 0, None, "old"), (2, 0, 0, "old"), (3, 0, 65, "old"), (4, 0, 64, "old")]
     placed = with_places(literal_table(spark, rows, "doc_id int, piece int, length int, offset string"), 64)
-    assert rows_of(placed, "doc_id", "sequence_id", "offset") == [(1, None, None), (2, None, None), (3, None, None), (4, 0, 0)]
+    assert rows_of(placed.where("sequence_id IS NULL AND offset IS NULL"), "doc_id") == [(1,), (2,), (3,)]
+    assert rows_of(placed.where("doc_id = 4"), "sequence_id", "offset") == [(0, 0)]
 
 
 @pytest.mark.parametrize("by_word", [True, False])

@@ -25,7 +25,8 @@ def test_context_vectors_equal_brute_force(spark, partitions):
 
 def test_words_in_like_company_get_like_vectors(spark):
     texts = ["my small cat eats fish", "my small dog eats fish", "prices of oil rose sharply", *map(prose, range(50))]
-    cat, dog, oil = fit_word_vectors(documents(spark, texts * 5)).pooled(arrow_texts(["cat", "dog", "oil"]))[:, :DIMENSIONS]
+    vectors = fit_word_vectors(documents(spark, texts * 5))
+    cat, dog, oil = vectors.pooled(arrow_texts(["cat", "dog", "oil"]))[:, :DIMENSIONS]
     assert cat @ dog > 0.9 * cat @ cat > 2 * abs(cat @ oil)
 
 

@@ -42,7 +42,7 @@ def test_the_suffix_array_sorts_and_measures_neighbours(symbols):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a ", "é#\n", "a ", "bb "]), max_size=40).map("".join), min_size=1, max_size=4))
+@given(st.lists(st.lists(st.sampled_from(["a ", "é#\n", "bb "]), max_size=40).map("".join), min_size=1, max_size=4))
 def test_measures_equal_brute_force_whatever_the_neighbouring_texts(texts):
     *measures, _ = RepetitionRules().measure(arrow_texts(texts))
     assert list(zip(*measures, strict=True)) == [brute_force(text) for text in texts]

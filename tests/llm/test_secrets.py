@@ -33,7 +33,9 @@ def test_known_shapes_equal_brute_force(spark, randomness_model):
     assert {span[0] for spans in found for span in spans} == set(PATTERN_KINDS)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789abcdef"])
+@pytest.mark.parametrize(
+    "alphabet", [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789abcdef"]
+)
 def test_unseen_random_strings_of_no_known_shape_are_found(spark, randomness_model, alphabet):
     keys = ["".join(random.Random(seed).choices(alphabet, k=28)) for seed in range(100)]
     found = scan(spark, randomness_model, [f"é {key}." for key in keys])

@@ -37,7 +37,8 @@ def test_gradients_match_finite_differences_of_the_likelihood_over_all_paths():
     for index, gradient in enumerate(Tagger(*parameters).gradients(symbols, tags)):
         nudge = random.normal(0, 1e-6, gradient.shape)
         above, below = (
-            loss(Tagger(*parameters[:index], parameters[index] + sign * nudge, *parameters[index + 1 :])) for sign in (1, -1)
+            loss(Tagger(*parameters[:index], parameters[index] + sign * nudge, *parameters[index + 1 :]))
+            for sign in (1, -1)
         )
         assert (above - below) / 2 == pytest.approx((gradient * nudge).sum(), rel=1e-4)
 

@@ -22,7 +22,8 @@ def test_words_never_run_from_one_text_into_the_next(texts):
 
 
 @pytest.mark.parametrize(
-    ("split", "expected"), [(split_tokens, ["Été", "!!", "it", "'", "s", "“so”"]), (split_terms, ["été", "it", "s", "so"])]
+    ("split", "expected"),
+    [(split_tokens, ["Été", "!!", "it", "'", "s", "“so”"]), (split_terms, ["été", "it", "s", "so"])],
 )
 def test_punctuation_is_a_token_but_no_term(split, expected):
     assert listed(split(arrow_texts(["Été!! it's “so”", ""]))) == [expected, []]
