@@ -29,6 +29,11 @@ def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
 
 
+def count_files(rows: DataFrame) -> int:
+    """How many files Spark has found for ``rows``. Their names stay in the JVM."""
+    return len(rows._jdf.inputFiles())
+
+
 def file_layouts(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """Each file's ``path`` and ``layout``, a digest of its column names and types.
 

@@ -22,7 +22,7 @@ from hashmark.operators.drift import INGESTED_AT, LINEAGE_COLUMNS, LOAD, RESCUED
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.runtime import files, literal_table, map_concurrently, materialize, run_concurrently
 from hashmark.sources.feeds import BRONZE_TABLES, FEEDS
-from hashmark.sources.footers import common_schema, file_layouts, list_files
+from hashmark.sources.footers import common_schema, count_files, file_layouts, list_files
 from hashmark.sources.inbox import ANY_FILE_AGE
 from hashmark.sources.raw import PATH_TYPES, RawStore, branch, branch_of
 from hashmark.sources.warehouse import Table, Warehouse
@@ -41,12 +41,13 @@ SOURCES = {name: (feed, stat_type) for feed in FEEDS.values() for name, stat_typ
 
 
 class Delivery(NamedTuple):
-    """A snapshot folder to load: all of it, or only ``late_files`` when ``consumed`` of its files are in bronze."""
+    """So many new ``files`` of a snapshot folder, after ``consumed`` others. Without ``names`` they are all it has."""
 
     folder: str
     table_name: str
-    consumed: int = 0
-    late_files: Sequence[str] = ()
+    consumed: int
+    files: int
+    names: Sequence[str]
 
 
 class Finding(NamedTuple):
@@ -108,8 +109,9 @@ def rebuild(raw: RawStore, warehouse: Warehouse, names: Collection[str]) -> None
 
     def rebuild_table(name: str) -> None:
         present = _located(raw, list_files(raw.spark, [raw.path(*SOURCES[name])]))
-        deliveries = [Delivery(folder, name) for (folder,) in present.select("folder").distinct().collect()]
-        rows = _rows(raw, deliveries, None) if deliveries else _no_rows(raw.spark, name, StructType())
+        listing = present.withColumn("consumed", F.lit(0))
+        deliveries = _deliveries(listing)
+        rows = _rows(raw, listing, deliveries, None) if deliveries else _no_rows(raw.spark, name, StructType())
         entry, table = f"rebuild-{run}-{name}", warehouse.table("bronze", name)
         _log_files(warehouse, entry, run, present, {name: run})
         counts = table.replace(rows, _partitioning(name), notes={"generation": run}, measures=COUNTS)
@@ -143,10 +145,9 @@ def _load_batch(raw: RawStore, warehouse: Warehouse, run: int, arrivals: DataFra
     """Write the tables first and the file log last: until then a replay overwrites the same partitions."""
     consumed = consumed_files(warehouse)
     sizes = consumed.groupBy("folder").agg(F.count("*").alias("consumed"))
-    unseen = _located(raw, arrivals).join(consumed, ["folder", "file_name"], "left_anti").join(sizes, "folder", "left")
-    late_files = F.expr("collect_list(file_name) FILTER (WHERE consumed > 0)")
-    by_folder = unseen.fillna(0, "consumed").groupBy("folder", "table_name", "consumed").agg(late_files)
-    arrived = [Delivery(*row) for row in by_folder.collect()]
+    unseen = _located(raw, arrivals).join(consumed, ["folder", "file_name"], "left_anti")
+    unseen = unseen.join(sizes, "folder", "left").fillna(0, "consumed")
+    arrived = _deliveries(unseen)
     if not arrived:
         return
 
@@ -159,7 +160,7 @@ def _load_batch(raw: RawStore, warehouse: Warehouse, run: int, arrivals: DataFra
         table, fresh = warehouse.table("bronze", name), [item for item in by_table[name] if item.folder not in replaced]
         findings = []
         if fresh:
-            counts = table.replace_partitions(_rows(raw, fresh, table.schema()), _partitioning(name), COUNTS)
+            counts = table.replace_partitions(_rows(raw, unseen, fresh, table.schema()), _partitioning(name), COUNTS)
             findings.append(Finding(name, "nothing_rescued", counts["rows"], counts["rescued"]))
         if skipped := len(by_table[name]) - len(fresh):
             findings.append(Finding(name, "landed_once", len(by_table[name]), skipped))
@@ -180,6 +181,13 @@ def _located(raw: RawStore, listing: DataFrame) -> DataFrame:
     return listing.withColumns(places).where("table_name IS NOT NULL")
 
 
+def _deliveries(listing: DataFrame, to_name: str = "consumed > 0") -> list[Delivery]:
+    """One per folder of the listed files, with the names of those that meet the SQL condition ``to_name``."""
+    names = F.expr(f"collect_list(file_name) FILTER (WHERE {to_name})")
+    by_folder = listing.groupBy("folder", "table_name", "consumed").agg(F.count("*"), names)
+    return [Delivery(*row) for row in by_folder.collect()]
+
+
 def _landed_again(raw: RawStore, consumed: DataFrame, folders: list[str]) -> list[str]:
     """Those of the consumed ``folders`` that no longer have all the files which were loaded from them."""
     if not folders:
@@ -192,8 +200,20 @@ def _landed_again(raw: RawStore, consumed: DataFrame, folders: list[str]) -> lis
     return replaced
 
 
-def _rows(raw: RawStore, deliveries: Sequence[Delivery], known: StructType | None) -> DataFrame:
-    """One table's deliveries with their lineage, in the ``known`` schema widened by any new columns."""
+def _rows(raw: RawStore, listing: DataFrame, deliveries: Sequence[Delivery], known: StructType | None) -> DataFrame:
+    """One table's deliveries with their lineage, in the ``known`` schema widened by any new columns.
+
+    A folder may have grown since the ``listing``, as between a stop and the replay. The further files will come
+    with a later batch, so the listed ones are then read by name.
+    """
+    rows = _fitted(raw, deliveries, known)
+    if count_files(rows) == sum(delivery.files for delivery in deliveries):
+        return rows
+    listed = listing.where(F.col("folder").isin([delivery.folder for delivery in deliveries]))
+    return _fitted(raw, _deliveries(listed, to_name="true"), known)
+
+
+def _fitted(raw: RawStore, deliveries: Sequence[Delivery], known: StructType | None) -> DataFrame:
     feed, stat_type = SOURCES[deliveries[0].table_name]
 
     def read(load: int, paths: list[str], schema: StructType | None) -> DataFrame:
@@ -201,8 +221,8 @@ def _rows(raw: RawStore, deliveries: Sequence[Delivery], known: StructType | Non
         return rows.withColumns({INGESTED_AT: F.current_timestamp(), LOAD: F.lit(load)})
 
     paths_by_load = defaultdict(list)
-    for folder, _, consumed, late_files in sorted(deliveries):
-        paths_by_load[consumed] += [f"{raw.target}/{folder}/{name}" for name in late_files or [""]]
+    for folder, _, consumed, _, names in sorted(deliveries):
+        paths_by_load[consumed] += [f"{raw.target}/{folder}/{name}" for name in sorted(names) or [""]]
     groups = [(load, *group) for load, paths in paths_by_load.items() for group in _like_files(raw, paths)]
     parts = run_concurrently(raw.spark, *(partial(read, *group) for group in groups))
 

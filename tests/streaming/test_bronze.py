@@ -69,6 +69,15 @@ def test_a_file_that_comes_late_to_a_consumed_snapshot_lands_once(raw, warehouse
     assert before < set(warehouse.feed("pbp").inputFiles())
 
 
+def test_a_file_that_comes_between_a_stop_and_the_replay_lands_once(raw, warehouse):
+    deliver(raw, DAY_1, "first", play_id=[1])
+    with stopped_after_writing("bronze/pbp"):
+        ingest(raw, warehouse)
+    deliver(raw, DAY_1, "second", play_id=[2])
+    ingest(raw, warehouse)
+    assert bronze_plays(warehouse, "play_id") == [(1,), (2,)]
+
+
 def test_a_stop_while_saving_the_schema_hides_no_column(raw, warehouse):
     deliver(raw, DAY_1, epa=[0.5])
     ingest(raw, warehouse)
