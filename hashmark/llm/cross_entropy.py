@@ -21,7 +21,8 @@ from hashmark.functions.expressions import quoted
 from hashmark.llm.ngram_totals import MAX_FAN_OUT, by_block, corpus_totals, totals_in
 from hashmark.llm.tasks import whole_text
 from hashmark.llm.words import hashed, split_tokens, sum_per_text, word_counts
-from hashmark.runtime import shuffle_partitions
+from hashmark.operators.lookups import lookup
+from hashmark.runtime import materialize, shuffle_partitions
 
 ORDER = 2
 # An n-gram's estimate leans on that of the next shorter one as if on so many observations.
@@ -29,6 +30,8 @@ PRIOR_WEIGHT = 200.0
 # What is added to the count of every word of the vocabulary.
 WORD_PRIOR = 0.1
 BLOCK_NGRAMS = 1_500_000
+# Beyond so many rows with one key, or with none, rows are spread over the blocks singly, at the cost of a join.
+MAX_ROWS_PER_KEY = 100
 # The hashes of the boundary, which precedes and ends each text, and of the empty n-gram, which counts all tokens.
 BOUNDARY, EMPTY = np.uint64(0x9E3779B97F4A7C15), np.uint64(0)
 
@@ -55,26 +58,37 @@ def cross_entropy_difference(
     """
     if order < 1:
         raise ValueError(f"an n-gram model has an order of 1 or more, not {order}")
-    vocabulary = word_counts(documents, split_tokens, text)
-    words, tokens = vocabulary.selectExpr("count(*)", "coalesce(sum(n_occurrences), 0)").first()
-    needed = order * (tokens + documents.count()) // block_ngrams + 1
-    models, blocks = _Models(order, words + 1), max(needed, shuffle_partitions(documents.sparkSession))
-
-    # The target's keys go to their documents' blocks as rows without a text, which saves joining the texts to them.
     name = F.col(quoted(key)).alias("key")
     texts = documents.select(name, whole_text(text).alias("text"))
-    rows = texts.unionByName(target.select(name).dropna().distinct(), allowMissingColumns=True)
-    block = F.expr(f"int(pmod(if(key IS NULL, xxhash64(text), xxhash64(key)), {blocks}))")
-    groups = by_block(rows.withColumn("block", block), blocks)
+    listed = target.select(name.try_cast(texts.schema["key"].dataType)).toDF("key").dropna().distinct()
+    words, tokens = word_counts(texts, split_tokens).selectExpr("count(*)", "coalesce(sum(n_occurrences), 0)").first()
+    rows, most_repeats = texts.groupBy("key").count().agg(F.sum("count"), F.max("count")).fillna(0).first()
+    blocks = max(order * (tokens + rows) // block_ngrams + 1, shuffle_partitions(documents.sparkSession))
+    deal = _dealt_by_key if most_repeats <= MAX_ROWS_PER_KEY else _dealt_by_row
+    models, groups = _Models(order, words + 1), by_block(deal(texts, listed, blocks), blocks)
 
     result = f"""
-        key {rows.schema["key"].dataType.simpleString()}, in_target boolean, n_tokens bigint,
+        key {texts.schema["key"].dataType.simpleString()}, in_target boolean, n_tokens bigint,
         target_entropy double, background_entropy double, score double
     """
     paired = groups.cogroup(corpus_totals(groups, models.tally, blocks, max_fan_out))
     return paired.applyInArrow(lambda part, answers: models.score(part, answers), result).withColumnRenamed("key", key)
 
 
+def _dealt_by_key(texts: DataFrame, listed: DataFrame, blocks: int) -> DataFrame:
+    """The target's keys go to their documents' blocks as rows without a text, which saves joining the texts to them."""
+    rows = texts.unionByName(listed, allowMissingColumns=True)
+    return rows.withColumn("block", F.expr(f"int(pmod(xxhash64(key), {blocks}))"))
+
+
+def _dealt_by_row(texts: DataFrame, listed: DataFrame, blocks: int) -> DataFrame:
+    """The same for keys that would crowd a block. The deal is stored, so that a retried task cannot change it."""
+    block = F.expr(f"int(pmod(xxhash64(monotonically_increasing_id()), {blocks}))")
+    dealt = materialize(lookup(texts, listed.withColumn("is_listed", F.lit(True)), ["key"]).withColumn("block", block))
+    marks = dealt.where("is_listed").select("key", "block").distinct()
+    return dealt.drop("is_listed").unionByName(marks, allowMissingColumns=True)
+
+
 class _Block:
     """The n-grams of some documents. An *entry* is the empty n-gram of a document, or one n-gram of one token."""
 

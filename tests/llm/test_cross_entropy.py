@@ -6,6 +6,7 @@ import pytest
 
 from hashmark.llm.cross_entropy import PRIOR_WEIGHT, WORD_PRIOR, cross_entropy_difference
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, junk, prose
+from tests.support.compare import values_of
 from tests.support.disturb import final_plan
 
 TOKEN = r"[!-/:-@\[-`{-~]+|[^!-/:-@\[-`{-~\x20\x09-\x0D]+"
@@ -59,3 +60,10 @@ def test_texts_are_shuffled_once_and_nothing_is_broadcast(plain_corpus):
     plan = final_plan(cross_entropy_difference(plain_corpus, plain_corpus))
     assert "ReusedExchange" in plan and "Broadcast" not in plan
     assert "Exchange hashpartitioning(block" not in plan
+
+
+def test_a_hot_key_is_spread_without_changing_a_score(plain_corpus):
+    crowded = plain_corpus.selectExpr("greatest(doc_id, 150) AS doc_id", "text")
+    expected, found = (cross_entropy_difference(rows, rows.where("doc_id <= 150")) for rows in (plain_corpus, crowded))
+    assert values_of(found, "score") == values_of(expected, "score")
+    assert len(set(values_of(found.where("in_target"), "spark_partition_id()"))) > 1
