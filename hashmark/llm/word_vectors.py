@@ -7,6 +7,7 @@ a fixed number of slots, which bounds the table however large the vocabulary is.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -34,22 +35,24 @@ class WordVectors:
 
     @property
     def features(self) -> int:
-        return self.table.shape[1] + 2
+        return self.table.shape[1] + 1 + WINDOW
 
     def pooled(self, texts: pa.LargeStringArray) -> np.ndarray:
-        """Per text: its mean word vector, that mean's length, and the mean cosine between neighbouring words.
+        """Per text: its mean word vector, that mean's length, and the mean cosine of neighbours at each distance.
 
-        The last two tell how narrow and how repetitive the text is. A text without words has zeros.
+        The length tells how narrow the text is, and the cosines how repetitive. A text without words has zeros.
         """
         words = split_tokens(texts)
         slots = _slots(words, len(self.table))
-        pooled = np.zeros((len(texts), self.features))
-        for row, first, stop in zip(pooled, words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
+        sums, cosines = np.zeros((len(texts), self.table.shape[1])), np.zeros((len(texts), WINDOW))
+        for text, (first, stop) in enumerate(pairwise(words.bounds.tolist())):
             for start in range(first, stop, POOLING_WORDS):
-                vectors = self.table.take(slots[start : min(start + POOLING_WORDS + 1, stop)], axis=0)
-                row[:-2] += vectors[:POOLING_WORDS].sum(axis=0)
-                row[-1] += np.vdot(vectors[1:], vectors[:-1])
-        pooled[:, -2] = np.linalg.norm(pooled[:, :-2], axis=1)
+                vectors = self.table.take(slots[start : min(start + POOLING_WORDS + WINDOW, stop)], axis=0)
+                sums[text] += vectors[:POOLING_WORDS].sum(axis=0)
+                for distance in range(1, WINDOW + 1):
+                    later = vectors[distance : distance + POOLING_WORDS]
+                    cosines[text, distance - 1] += np.vdot(vectors[: len(later)], later)
+        pooled = np.column_stack([sums, np.linalg.norm(sums, axis=1), cosines])
         return pooled / (words.counts[:, None] + PRIOR_WORDS)
 
 
