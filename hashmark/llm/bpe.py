@@ -92,10 +92,8 @@ class ByteCodec:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. The names of special tokens are ordinary text."""
         split = [self._splitter.findall(text, concurrent=False) for text in texts.to_pylist()]
-        known = self._memo.covering(chain.from_iterable(split), self._merge)
-        packed = pa.array([b"".join(map(known.__getitem__, pieces)) for pieces in split], pa.large_binary())
-        content, bounds = raw_bytes(packed)
-        return nested(content.view(np.int32), bounds // 4)
+        content, bounds = raw_bytes(self._memo.look_up(list(chain.from_iterable(split)), self._merge))
+        return nested(content.view(np.int32), bounds[np.cumsum([0, *map(len, split)])] // 4)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids stands for."""

@@ -1,6 +1,10 @@
 """Remember how words were tokenized, since most words of a text have been seen before."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 MEMO_BYTES = 128 << 20
 # Roughly what Python spends on an entry besides its characters and ids.
@@ -14,12 +18,16 @@ class Memo:
         self._budget, self._used = budget, 0
         self._known: dict[str, bytes] = {}
 
-    def covering(self, words: Iterable[str], encode: Callable[[list[str]], list[bytes]]) -> Mapping[str, bytes]:
-        """A mapping that holds all ``words``; the new ones are passed to ``encode`` together."""
+    def look_up(self, words: Sequence[str], encode: Callable[[list[str]], list[bytes]]) -> pa.LargeBinaryArray:
+        """The ids of each word. Those that are not known yet are passed to ``encode`` together, each once."""
         if self._used > self._budget:
             self._known, self._used = {}, 0
-        if new := list(set(words).difference(self._known)):
-            encoded = encode(new)
-            self._known.update(zip(new, encoded, strict=True))
-            self._used += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, encoded))
-        return self._known
+        found = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        missing = [words[place] for place in np.flatnonzero(found.is_null()).tolist()]
+        if not missing:
+            return found
+        new = list(dict.fromkeys(missing))
+        learned = dict(zip(new, encode(new), strict=True))
+        self._known |= learned
+        self._used += ENTRY_BYTES * len(new) + sum(map(len, new)) + sum(map(len, learned.values()))
+        return pc.replace_with_mask(found, found.is_null(), pa.array(list(map(learned.get, missing)), found.type))

@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,25 +25,29 @@ from tokenizers import Tokenizer
 from hashmark.functions.expressions import quoted
 from hashmark.llm.memo import Memo
 from hashmark.llm.tasks import nested, text_udf, whole_text
-from hashmark.llm.words import raw_bytes, split_words
+from hashmark.llm.words import raw_bytes, split_before_punctuation
 from hashmark.runtime import literal_table, materialize, shuffle_partitions
 
 CAPACITY = 2048
 TOKEN = np.dtype("<u4")
+# What each worker may spend on remembering tokenized words.
+MEMO_BYTES = 192 << 20
 
 
 class PieceCutter:
     """Tokenizes with a ``tokenizers`` file, ends each document with ``end_id``, and cuts it every ``capacity`` ids.
 
     The names of special tokens are ordinary text. Set ``by_word`` only for a tokenizer that drops white space and
-    looks at no word's neighbours: each different word is then tokenized once, which is several times faster.
+    starts afresh there and where punctuation follows a letter or digit. Each different word is then tokenized
+    once, which is several times faster.
     """
 
     def __init__(self, path: str | Path, capacity: int = CAPACITY, end_id: int = 0, *, by_word: bool = False) -> None:
         self.capacity, self._end_id, self._by_word = capacity, end_id, by_word
-        self._tokenizer, self._memo = Tokenizer.from_file(str(path)), Memo()
+        self._tokenizer, self._memo = Tokenizer.from_file(str(path)), Memo(MEMO_BYTES)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._ignores_case = bool(self._tokenizer.normalizer) and self._tokenizer.normalizer.normalize_str("A") == "a"
 
     def __call__(self, texts: pa.LargeStringArray) -> list[pa.ListArray]:
         # This setting is not part of the tokenizer's state, so it does not survive the way to an executor.
@@ -61,10 +66,11 @@ class PieceCutter:
         return raw_bytes(pa.array([np.array(ids, TOKEN).tobytes() for ids in encoded], pa.large_binary()))
 
     def _word_by_word(self, texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        words = split_words(texts)
-        distinct = words.distinct.to_numpy(zero_copy_only=False)
-        known = self._memo.covering(distinct, self._encode_words)
-        encoded = pa.array([known[word] for word in distinct], pa.large_binary())
+        words = split_before_punctuation(texts)
+        distinct = words.distinct
+        if self._ignores_case:
+            distinct = pc.if_else(pc.string_is_ascii(distinct), pc.ascii_lower(distinct), distinct)
+        encoded = self._memo.look_up(distinct.to_numpy(zero_copy_only=False).tolist(), self._encode_words)
         content, word_bounds = raw_bytes(encoded.take(words.codes))
         return content, word_bounds[words.bounds]
 
@@ -76,7 +82,7 @@ class PieceCutter:
 
 
 class Placement(NamedTuple):
-    """``pieces`` of one length, from the ``first_rank``-th on, go ``per_sequence`` at a time to consecutive sequences."""
+    """``pieces`` of one length, from ``first_rank`` on, go ``per_sequence`` at a time to consecutive sequences."""
 
     length: int
     first_rank: int

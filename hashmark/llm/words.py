@@ -20,11 +20,6 @@ GAP, LETTER, MARK = range(3)
 WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
 
 
-def _byte_classes(punctuation: int) -> bytes:
-    special = dict.fromkeys(string.whitespace.encode(), GAP) | dict.fromkeys(string.punctuation.encode(), punctuation)
-    return bytes(special.get(byte, LETTER) for byte in range(256))
-
-
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, in order. Text i has the words ``distinct[codes[bounds[i]:bounds[i + 1]]]``."""
@@ -51,17 +46,24 @@ class Words:
 
 def split_words(texts: pa.LargeStringArray) -> Words:
     """The runs of anything but ASCII white space, exactly as written."""
-    return _split(texts, _byte_classes(LETTER))
+    return _split(texts, LETTER)
+
+
+def split_before_punctuation(texts: pa.LargeStringArray) -> Words:
+    """Like ``split_words``, but ASCII punctuation that follows an ASCII letter or digit starts a new word."""
+    content, _ = raw_bytes(texts)
+    before_marks = np.flatnonzero(_classified(content, MARK)[1:] == MARK)
+    return _split(texts, LETTER, 1 + before_marks[np.strings.isalnum(content[before_marks].view("S1"))])
 
 
 def split_tokens(texts: pa.LargeStringArray) -> Words:
     """Like ``split_words``, but each run of ASCII punctuation is a word of its own."""
-    return _split(texts, _byte_classes(MARK))
+    return _split(texts, MARK)
 
 
 def split_terms(texts: pa.LargeStringArray) -> Words:
     """The words in lower case, with punctuation read as white space."""
-    return _split(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "), _byte_classes(GAP))
+    return _split(pc.replace_substring_regex(pc.utf8_lower(texts), WIDE_PUNCTUATION, " "), GAP)
 
 
 def hashed(words: pa.Array, seed: int = 0) -> np.ndarray:
@@ -110,12 +112,17 @@ def word_counts(documents: DataFrame, split=split_terms, text: str = "text") ->
     return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("n_documents", "n_occurrences")))
 
 
-def _split(texts: pa.LargeStringArray, byte_classes: bytes) -> Words:
+def _classified(content: np.ndarray, punctuation: int) -> np.ndarray:
+    special = dict.fromkeys(string.whitespace.encode(), GAP) | dict.fromkeys(string.punctuation.encode(), punctuation)
+    return np.frombuffer(content.tobytes().translate(bytes(special.get(byte, LETTER) for byte in range(256))), np.uint8)
+
+
+def _split(texts: pa.LargeStringArray, punctuation: int, further_cuts: np.ndarray | int = 0) -> Words:
     content, text_bounds = raw_bytes(texts)
-    classes = np.frombuffer(content.tobytes().translate(byte_classes), np.uint8)
+    classes = _classified(content, punctuation)
     changes = np.ones(len(content) + 1, bool)
     changes[1:-1] = classes[1:] != classes[:-1]
-    changes[text_bounds] = True
+    changes[text_bounds] = changes[further_cuts] = True
     run_bounds = np.flatnonzero(changes)
     runs = pa.LargeStringArray.from_buffers(len(run_bounds) - 1, pa.py_buffer(run_bounds), pa.py_buffer(content))
 

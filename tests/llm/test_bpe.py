@@ -82,6 +82,12 @@ def test_a_vocabulary_needs_all_bytes():
 
 
 def test_a_full_memo_starts_afresh():
-    memo = Memo(budget=1)
-    for words in (["a", "b"], ["b", "c"]):
-        assert memo.covering(words, lambda new: [word.encode() for word in new]) == {word: word.encode() for word in words}
+    memo, asked = Memo(budget=400), []
+
+    def encode(words):
+        asked.extend(words)
+        return [word.encode() for word in words]
+
+    for words in ("aba", "bc", "a"):
+        assert b"".join(memo.look_up(words, encode).to_pylist()) == words.encode()
+    assert asked == ["a", "b", "c", "a"]
