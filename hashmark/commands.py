@@ -12,7 +12,7 @@ from hashmark.jobs.gold import refresh_gold, summarize_gold
 from hashmark.jobs.history import update_player_history
 from hashmark.jobs.incremental import update_gold
 from hashmark.jobs.publishing import register_tables
-from hashmark.jobs.refresh import refresh_warehouse, run_log
+from hashmark.jobs.refresh import rebuild_bronze, refresh_warehouse, run_log
 from hashmark.jobs.silver import account_for_rows, refresh_silver
 from hashmark.jobs.weekly import run_weekly, write_reports
 from hashmark.monitoring.reconciliation import reconcile_published
@@ -68,7 +68,7 @@ def ingest(spark: SparkSession, target: str, prefix: str, warehouse: str) -> Non
 
 def rebuild(spark: SparkSession, target: str, prefix: str, warehouse: str, tables: Sequence[str]) -> None:
     """Replace bronze tables by what their raw folders hold now, consumed files included."""
-    bronze.rebuild(RawStore(spark, target, prefix), Warehouse(spark, warehouse), tables)
+    rebuild_bronze(RawStore(spark, target, prefix), Warehouse(spark, warehouse), tables)
 
 
 def silver(spark: SparkSession, warehouse: str, source: str | None, tables: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Update the stored plays and player aggregates, rewriting only the seasons that need it.
 
-A season's plays are rebuilt when it has a new snapshot or one of its abbreviations now belongs to
+A season's plays are rebuilt when its newest snapshot is new or has grown, or an abbreviation now belongs to
 another franchise. Its aggregates are rebuilt then too, and also when a name, position or team label
 in them is out of date. The plays of all other seasons are neither read nor written: what the
 other tables need of them is kept season by season in small summaries.
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.jobs.gold import by_season, store_gold
-from hashmark.operators.snapshots import newest_dates
+from hashmark.operators.snapshots import newest_sizes
 from hashmark.plans import players, teams
 from hashmark.plans.freshness import SOURCES, is_current, newest_snapshots
 from hashmark.plans.model import GOLD_STAGES, Model, open_feeds
@@ -42,18 +42,29 @@ class Update(NamedTuple):
     aggregates: set[int]
 
 
-def stored_snapshots(warehouse: Warehouse) -> dict[int, date | None]:
-    """The snapshot from which each stored season was built; none for a season whose update did not finish.
+class Snapshot(NamedTuple):
+    day: date
+    rows: int
+
+
+def stored_snapshots(warehouse: Warehouse) -> dict[int, Snapshot | None]:
+    """The snapshot from which each stored season was built; none for a season that must be built again.
 
     The record is a note on the fact table, so a full refresh discards it along with the rows.
     """
     record = warehouse.table("gold", "fact_play").note("snapshots", {})
-    return {int(season): day and date.fromisoformat(day) for season, day in record.items()}
+    return {int(season): built and Snapshot(date.fromisoformat(built[0]), built[1]) for season, built in record.items()}
+
 
+def forget_snapshots(warehouse: Warehouse) -> None:
+    """Make the next update rebuild every season."""
+    if built := stored_snapshots(warehouse):
+        _record_snapshots(warehouse, {}, unfinished=built)
 
-def _record_snapshots(warehouse: Warehouse, snapshots: Mapping[int, date], unfinished: Collection[int] = ()) -> None:
-    record = {str(season): day.isoformat() for season, day in snapshots.items()} | dict.fromkeys(map(str, unfinished))
-    warehouse.table("gold", "fact_play").set_note("snapshots", record)
+
+def _record_snapshots(warehouse: Warehouse, built: Mapping[int, Snapshot], unfinished: Collection[int] = ()) -> None:
+    record = {str(season): [day.isoformat(), rows] for season, (day, rows) in built.items()}
+    warehouse.table("gold", "fact_play").set_note("snapshots", record | dict.fromkeys(map(str, unfinished)))
 
 
 def update_gold(feeds: FeedReader, warehouse: Warehouse) -> Update:
@@ -80,7 +91,7 @@ def update_players(feeds: FeedReader, warehouse: Warehouse) -> Update:
     Seasons are marked unfinished before they are touched, so a rerun after a stop picks them up again.
     """
     current = Model(warehouse.spark, feeds)
-    newest = dict(newest_dates(feeds(PLAYS.feed), ["season"]).collect())
+    newest = {season: Snapshot(*size) for season, *size in newest_sizes(feeds(PLAYS.feed), ["season"]).collect()}
     rebuilt, _ = run_concurrently(
         warehouse.spark,
         lambda: _update_plays(current, warehouse, newest),
@@ -91,11 +102,11 @@ def update_players(feeds: FeedReader, warehouse: Warehouse) -> Update:
     return update
 
 
-def _update_plays(current: Model, warehouse: Warehouse, newest: Mapping[int, date]) -> set[int]:
+def _update_plays(current: Model, warehouse: Warehouse, newest: Mapping[int, Snapshot]) -> set[int]:
     """Rewrite the stale seasons of the fact, then the team dimension that depends on it. Returns those seasons."""
     fact, history, built = warehouse.table("gold", "fact_play"), current.feed(PLAYS.feed), stored_snapshots(warehouse)
     ledger = SeasonLedger(warehouse.table("ledgers", "fact_play"))
-    unchanged = {season for season, day in newest.items() if built.get(season) == day}
+    unchanged = {season for season, snapshot in newest.items() if built.get(season) == snapshot}
     stale = ({*newest, *built} - unchanged) | ledger.outdated(current.teams)
 
     def summarize(name: str) -> None:
@@ -111,14 +122,15 @@ def _update_plays(current: Model, warehouse: Warehouse, newest: Mapping[int, dat
     return stale
 
 
-def _update_aggregates(warehouse: Warehouse, newest: Mapping[int, date], rebuilt: set[int]) -> set[int]:
+def _update_aggregates(warehouse: Warehouse, newest: Mapping[int, Snapshot], rebuilt: set[int]) -> set[int]:
     """Rewrite the player aggregates of the ``rebuilt`` seasons and of any with old labels. Returns all of those."""
     fact, dim_team, dim_player, games, seasons = (warehouse.table("gold", name) for name in PLAYER_TABLES)
     with_labels = partial(players.with_labels, dim_player=dim_player.read(), dim_team=dim_team.read())
     totals, outdated = warehouse.table("summaries", "player_games"), set(rebuilt)
     if rebuilt or not totals.exists():
         totals.replace_seasons(by_season(players.game_totals(in_seasons(fact.read(), rebuilt))), rebuilt)
-    if others := newest.keys() - rebuilt:
+    labels, others = _label_digest(dim_player.read(), dim_team.read()), newest.keys() - rebuilt
+    if others and labels != games.note("labels"):
         outdated |= _seasons_with_old_labels(in_seasons(games.read(), others), with_labels)
     if outdated or not seasons.exists():
         _record_snapshots(warehouse, newest, unfinished=outdated)
@@ -130,9 +142,17 @@ def _update_aggregates(warehouse: Warehouse, newest: Mapping[int, date], rebuilt
         run_concurrently(
             warehouse.spark, lambda: store(games, by_game), lambda: store(seasons, players.season_totals(by_game))
         )
+    games.set_note("labels", labels)
     return outdated
 
 
+def _label_digest(dim_player: DataFrame, dim_team: DataFrame) -> str:
+    """Changes with any label, so that the aggregates are searched for old ones only then."""
+    people = dim_player.select(F.to_json(F.struct("player_id", *players.PLAYER_LABELS)).alias("entry"))
+    entries = people.union(dim_team.select(F.to_json(F.struct("team_id", "team_abbr"))))
+    return str(entries.agg(F.bit_xor(F.xxhash64("entry"))).first()[0])
+
+
 def _seasons_with_old_labels(player_games: DataFrame, with_labels: Callable[[DataFrame], DataFrame]) -> set[int]:
     labels = F.struct(*players.PLAYER_LABELS, "team_abbr")
     used = player_games.select("season", "player_id", "team_id", labels.alias("stored_labels")).distinct()
@@ -144,6 +164,6 @@ def incremental_refresh(spark: SparkSession, location: str, since: date = date(2
     feeds, warehouse = open_feeds(spark, location), scratch_warehouse(spark)
     update_players(feeds_as_of(feeds, since), warehouse)
     update_players(feeds, warehouse)
-    renewed = [season for season, day in stored_snapshots(warehouse).items() if day > since]
+    renewed = [season for season, snapshot in stored_snapshots(warehouse).items() if snapshot.day > since]
     seasons = warehouse.table("gold", "agg_player_season").read()
     return seasons.select(*SUMMARY_COLUMNS, F.col("season").isin(renewed).alias("has_new_snapshot"))

@@ -7,14 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.jobs.gold import refresh_gold
+from hashmark.jobs.incremental import forget_snapshots
 from hashmark.jobs.silver import refresh_silver, with_stored_tables
+from hashmark.plans.freshness import SOURCES
 from hashmark.plans.model import GOLD_TABLES
-from hashmark.plans.silver import CORE_TABLES, SilverTable, stored_names
+from hashmark.plans.silver import CORE_TABLES, TABLES, SilverTable, stored_names
 from hashmark.runtime import literal_table, map_concurrently
-from hashmark.sources.feeds import BRONZE_TABLES
+from hashmark.sources.feeds import BRONZE_TABLES, FEEDS, PBP
 from hashmark.sources.raw import RawStore
 from hashmark.sources.warehouse import Table, Warehouse
-from hashmark.streaming.bronze import ingest
+from hashmark.streaming.bronze import ingest, rebuild
 
 
 def run_log(warehouse: Warehouse) -> Table:
@@ -44,6 +46,20 @@ def refresh_warehouse(
     return run
 
 
+def rebuild_bronze(raw: RawStore, warehouse: Warehouse, names: Collection[str]) -> None:
+    """Rebuild bronze tables, after marking what was built from them as outdated.
+
+    The marks are needed because a rebuilt snapshot may differ from the old one in neither date nor size.
+    """
+    feeds = {feed.name for feed in FEEDS.values() if feed.tables.keys() & names}
+    for table in warehouse.stored("silver", TABLES).values():
+        if feeds.intersection(table.note(SOURCES) or ()):
+            table.set_note(SOURCES, None)
+    if PBP.name in feeds:
+        forget_snapshots(warehouse)
+    rebuild(raw, warehouse, names)
+
+
 def _count_rows(warehouse: Warehouse, tables: Sequence[tuple[str, str]]) -> DataFrame:
     """The ``row_count`` of each (layer, name), 0 for a table that is empty or was never written."""
 

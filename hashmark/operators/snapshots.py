@@ -54,6 +54,12 @@ def snapshot_sizes(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return history.groupBy(*scope, SNAPSHOT_DATE).agg(F.count("*").alias("row_count"))
 
 
+def newest_sizes(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The date and ``row_count`` of each scope's newest snapshot. The count tells of a file that came late."""
+    newest = F.max(F.struct(SNAPSHOT_DATE, "row_count")).alias("_newest")
+    return snapshot_sizes(history, scope).groupBy(*scope).agg(newest).select(*scope, "_newest.*")
+
+
 def snapshot_calendar(history: DataFrame, scope: Sequence[str]) -> DataFrame:
     """One row per snapshot with the ``previous_date`` and ``next_date`` of its scope."""
     by_date = Window.partitionBy(*scope).orderBy(SNAPSHOT_DATE)

@@ -3,9 +3,7 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import functions as F
-
-from hashmark.operators.snapshots import SNAPSHOT_DATE, snapshot_sizes
+from hashmark.operators.snapshots import newest_sizes
 from hashmark.plans.silver import TEAMS, SilverTable
 from hashmark.sources.feeds import FEEDS, FeedReader
 from hashmark.sources.warehouse import Table
@@ -16,10 +14,8 @@ SOURCES = "sources"
 
 
 def newest_snapshots(feeds: FeedReader, name: str) -> list[str]:
-    """The scope, date and size of each of a feed's newest snapshots. The size tells of a file that came late."""
-    scope = FEEDS[name].scope
-    newest = snapshot_sizes(feeds(name), scope).groupBy(*scope).agg(F.max(F.struct(SNAPSHOT_DATE, "row_count")))
-    return sorted(" ".join(map(str, [*values, *snapshot])) for *values, snapshot in newest.collect() if snapshot)
+    """The scope, date and size of each of a feed's newest snapshots."""
+    return sorted(" ".join(map(str, row)) for row in newest_sizes(feeds(name), FEEDS[name].scope).collect())
 
 
 def sources_of(table: SilverTable, snapshots: Callable[[str], list[str]]) -> dict[str, list[str]]:

@@ -19,6 +19,7 @@ CORRECTED = {"pbp": [*PLAYS, carry(1, 9, ingest_date=DAY_2)]}
 CHANGES = {
     "nothing": ({}, Update(set(), set())),
     "a new snapshot": (CORRECTED, Update({2024}, {2024})),
+    "a late file": ({"pbp": [*PLAYS, carry(3)]}, Update({2024}, {2024})),
     "a snapshot without clean plays": ({"pbp": [*PLAYS, carry(None, ingest_date=DAY_2)]}, Update({2024}, {2024})),
     "a game filed under two seasons": (
         {"pbp": [*PLAYS, carry(1, season=2023, ingest_date=DAY_2)]},
@@ -63,10 +64,10 @@ def test_a_rerun_finishes_what_a_stop_left_undone(spark, built, tmp_path):
     location = write_archive(tmp_path / "feeds", **CORRECTED)
     with stopped_after_writing("gold/agg_player_game"):
         update_players(archive(spark, location), built)
-    assert stored_snapshots(built) == {2023: DAY_1, 2024: None}
+    assert stored_snapshots(built) == {2023: (DAY_1, 1), 2024: None}
 
     update_players(archive(spark, location), built)
-    assert stored_snapshots(built) == {2023: DAY_1, 2024: DAY_2}
+    assert stored_snapshots(built) == {2023: (DAY_1, 1), 2024: (DAY_2, 1)}
     assert_equals_a_full_build(built, location)
 
 

@@ -1,6 +1,7 @@
 """A team's week at the command line, from the first landing to the reports."""
 
 import shlex
+import shutil
 
 import pytest
 
@@ -92,3 +93,14 @@ def test_gold_after_an_update_does_not_go_back_to_the_older_silver(spark, home,
     run(f"gold --warehouse {home}/store")
     run(f"sql --location {home}/store --sql 'SELECT yards_gained FROM gold.fact_play' --out {tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(4,), (20,)]
+
+
+def test_an_update_follows_a_rebuilt_snapshot_of_the_same_date_and_size(spark, home, tmp_path):
+    for folder in ("lake", "store"):
+        shutil.copytree(home / folder, tmp_path / folder)
+    source = write_archive(tmp_path / "again", pbp=[carry(1, 5), carry(2, 21)])
+    run(f"land --source {source} --target {tmp_path}/lake --run-date {DAY_2} --datasets pbp")
+    run(f"rebuild --target {tmp_path}/lake --warehouse {tmp_path}/store --tables pbp")
+    run(f"update --warehouse {tmp_path}/store")
+    run(f"sql --location {tmp_path}/store --sql 'SELECT rushing_yards FROM agg_rb_season' --out {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(26,)]
