@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import quoted
-from hashmark.llm.pii_augmentation import augmented
+from hashmark.llm.pii_augmentation import Passage, augmented
 from hashmark.llm.pii_patterns import KINDS, Span, is_plausible, pattern_spans
 from hashmark.llm.tagger import OUTSIDE, PADDING, STEPS, Tagger, fit_tagger, symbols_of
 from hashmark.llm.tasks import text_udf, whole_text, with_text_columns
@@ -24,7 +24,7 @@ from hashmark.llm.training import bounded_sample
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 TAGS = {kind: tag for tag, kind in enumerate(KINDS, start=OUTSIDE + 1)}
 MAX_TRAINING_DOCUMENTS = 2_000
-PASSAGES_PER_DOCUMENT, PASSAGE_CHARS = 4, 72
+PASSAGES_PER_DOCUMENT, PASSAGE_CHARS, MAX_INDENT = 4, 72, 8
 TRAINING_PASSAGES = 16_000
 
 
@@ -69,18 +69,7 @@ def fit_pii_model(
         f"transform({inside}, s -> struct(s.kind, s.start - at, s.end - at))",
     )
     passages = sorted((passage, [Span(*span) for span in spans]) for passage, spans in cut.collect())
-
-    # A passage is framed by padding, as a short text is.
-    symbols = np.full((TRAINING_PASSAGES, PASSAGE_CHARS), PADDING, np.uint8)
-    tags = np.full(symbols.shape, OUTSIDE, np.uint8)
-    for row, (passage, spans) in enumerate(augmented(passages, TRAINING_PASSAGES)):
-        indent = row % 8 * (row % 3 == 0)
-        shown = passage[: max(span.end for span in spans)] if spans and row % 10 == 0 else passage
-        shown = shown[: PASSAGE_CHARS - indent]
-        symbols[row, indent : indent + len(shown)] = symbols_of(shown)
-        for kind, start, end in spans:
-            tags[row, indent + max(start, 0) : indent + min(end, len(shown))] = TAGS[kind]
-    return PiiModel(fit_tagger(symbols, tags, len(TAGS) + 1, steps))
+    return PiiModel(fit_tagger(*_framed(list(augmented(passages, TRAINING_PASSAGES))), len(TAGS) + 1, steps))
 
 
 def with_personal_data(documents: DataFrame, model: PiiModel, text: str = "text") -> DataFrame:
@@ -101,6 +90,24 @@ def redact_personal_data(documents: DataFrame, model: PiiModel, text: str = "tex
     return documents.withColumn(text, F.coalesce(masked, quoted(text)))
 
 
+def _framed(passages: list[Passage]) -> tuple[np.ndarray, np.ndarray]:
+    """The passages' symbols and tags, one row each.
+
+    So that the edges of a text are learned too, every third starts after some padding, and every tenth ends
+    right after its last span.
+    """
+    symbols = np.full((len(passages), PASSAGE_CHARS), PADDING, np.uint8)
+    tags = np.full(symbols.shape, OUTSIDE, np.uint8)
+    for row, (passage, spans) in enumerate(passages):
+        indent = row % MAX_INDENT if row % 3 == 0 else 0
+        shown = passage[: max(span.end for span in spans)] if spans and row % 10 == 0 else passage
+        shown = shown[: PASSAGE_CHARS - indent]
+        symbols[row, indent : indent + len(shown)] = symbols_of(shown)
+        for kind, start, end in spans:
+            tags[row, indent + max(start, 0) : indent + min(end, len(shown))] = TAGS[kind]
+    return symbols, tags
+
+
 def _added(text: str, tags: np.ndarray, known: list[Span]) -> Iterator[Span]:
     """The runs of one tag that lie outside the ``known`` spans, trimmed or widened to whole words."""
     if not tags.any():
