@@ -1,5 +1,6 @@
 import numpy as np
 
+from hashmark.models import archetypes
 from hashmark.models.archetypes import STYLE_FEATURES, STYLES, cluster, receiver_archetypes
 from hashmark.runtime import literal_table
 from tests.support.compare import rows_of
@@ -26,3 +27,9 @@ def test_a_constant_feature_and_fewer_points_than_clusters_do_no_harm(spark):
 
 def test_no_rows_give_no_rows(spark):
     assert cluster(literal_table(spark, [], "depth double"), ["depth"], 5, "style").columns == ["depth", "style"]
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, monkeypatch, caplog):
+    monkeypatch.setattr(archetypes, "MAX_ITERATIONS", 1)
+    cluster(spark.range(50).selectExpr("sqrt(id) AS depth"), ["depth"], 3, "style")
+    assert "had not converged" in caplog.text

@@ -3,7 +3,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from hashmark.runtime import files, materialize_measured, scratch_folder
+from hashmark.runtime import RollingCopy, files, materialize_measured, scratch_folder
 from tests.support.compare import values_of
 from tests.support.disturb import settings
 
@@ -38,3 +38,12 @@ def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
 def test_scratch_folders_are_new(spark):
     first, second = scratch_folder(spark, "rows"), scratch_folder(spark, "rows")
     assert first != second and not Path(first).exists()
+
+
+def test_an_iteration_keeps_only_its_last_two_states(spark):
+    states, state, paths = RollingCopy(spark), spark.range(0, 1, numPartitions=1), []
+    for _ in range(4):
+        state, _ = states.store(state.selectExpr("id + 1 AS id"))
+        paths += state.inputFiles()
+    assert values_of(state, "id") == [4]
+    assert [Path(path.removeprefix("file:")).exists() for path in paths] == [False, False, True, True]
