@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.tasks import prepare_executors
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import materialize, materialize_measured
+from hashmark.runtime import materialize, materialize_measured, shuffle_partitions
 
 BITS = 64
 MAX_RADIUS = 6
@@ -60,7 +60,9 @@ def deal_into_cells(fingerprints: DataFrame, reach: int, cell_variants: int) ->
     pending, settled = fingerprints.selectExpr("fingerprint", "fingerprint AS variant"), []
     while True:
         masks = ", ".join(f"{mask}L" for mask in (_ball(depth - done, reach) << BITS - depth).view(np.int64))
-        flipped = pending.selectExpr("fingerprint", "variant", f"explode(array({masks})) AS mask")
+        # Each row is about to become many, so the tasks are not sized by the few bytes that it has now.
+        spread = pending.repartition(shuffle_partitions(pending.sparkSession), "variant")
+        flipped = spread.selectExpr("fingerprint", "variant", f"explode(array({masks})) AS mask")
         flipped = flipped.selectExpr("fingerprint", "variant ^ mask AS variant")
         spent = F.expr("bit_count(fingerprint ^ variant)")
         cell = F.shiftrightunsigned("variant", BITS - depth)
