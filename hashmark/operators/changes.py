@@ -28,8 +28,10 @@ def diff_snapshots(history: DataFrame, keys: Sequence[str], scope: Sequence[str]
     snapshot, compared = [*scope, SNAPSHOT_DATE], sorted(set(history.columns).difference(scope, keys, [SNAPSHOT_DATE]))
     calendar = materialize(snapshot_calendar(history, scope).dropna(how="all", subset=["previous_date", "next_date"]))
     keyed = only_snapshots(history, calendar, scope).where(all_present(map(quoted, keys)))
-    differing = lookup(keyed, _unsteady_keys(keyed, calendar, keys, scope, compared), [*scope, *keys], "left_semi")
-    versions = lookup(least_rows(differing, [quoted(name) for name in (*snapshot, *keys)]), calendar, snapshot)
+    unsteady = _unsteady_keys(keyed, calendar, keys, scope, compared)
+    differing = lookup(keyed, unsteady, unsteady.columns, "left_semi", nulls_match=True)
+    winners = least_rows(differing, [quoted(name) for name in (*snapshot, *keys)])
+    versions = lookup(winners, calendar, snapshot, nulls_match=True)
 
     types = dict(history.dtypes)
     values = {name: f"unhex(md5({quoted(name)}))" if types[name] == "string" else quoted(name) for name in compared}

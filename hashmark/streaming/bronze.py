@@ -31,7 +31,7 @@ from hashmark.streaming.batches import drain
 log = logging.getLogger(__name__)
 
 FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-CONSUMED = "table_name string, folder string, file_name string, run_number int"
+CONSUMED = "table_name string, folder string, file_name string, length long, run_number int"
 INVENTORY = """
     folder string, table_name string, season int, ingest_date date, run_number int, row_count long, rescued_rows long"""
 LINEAGE_TYPES = f"{SOURCE_FILE} string, {INGESTED_AT} timestamp, {LOAD} int, {RESCUED_DATA} string"
@@ -92,7 +92,7 @@ def ingest(raw: RawStore, warehouse: Warehouse, run: int | None = None) -> None:
         raise FileNotFoundError(f"nothing has landed in {raw.root}")
     reader = raw.spark.readStream.format("binaryFile").schema(FILE_LISTING)
     arrivals = reader.load(raw.root, recursiveFileLookup=True, pathGlobFilter="*.parquet", maxFileAge=ANY_FILE_AGE)
-    drain(arrivals.select("path"), warehouse.checkpoint("bronze"), partial(_load_batch, raw, warehouse, run))
+    drain(arrivals.select("path", "length"), warehouse.checkpoint("bronze"), partial(_load_batch, raw, warehouse, run))
 
 
 def rebuild(raw: RawStore, warehouse: Warehouse, names: Collection[str]) -> None:
@@ -189,11 +189,11 @@ def _deliveries(listing: DataFrame, to_name: str = "consumed > 0") -> list[Deliv
 
 
 def _landed_again(raw: RawStore, consumed: DataFrame, folders: list[str]) -> list[str]:
-    """Those of the consumed ``folders`` that no longer have all the files which were loaded from them."""
+    """Those of the consumed ``folders`` in which a file that was loaded is now gone or of another size."""
     if not folders:
         return []
     present = _located(raw, list_files(raw.spark, [f"{raw.target}/{folder}" for folder in folders]))
-    gone = consumed.where(F.col("folder").isin(folders)).join(present, ["folder", "file_name"], "left_anti")
+    gone = consumed.where(F.col("folder").isin(folders)).join(present, ["folder", "file_name", "length"], "left_anti")
     replaced = sorted(folder for (folder,) in gone.select("folder").distinct().collect())
     for folder in replaced:
         log.warning("%s was landed again after it had been loaded; rebuild its table to take the new files", folder)
@@ -258,7 +258,7 @@ def _partitioning(name: str) -> list[str]:
 
 def _log_files(warehouse: Warehouse, entry: str, run: int, loaded: DataFrame, generations: dict[str, int]) -> None:
     tables = literal_table(warehouse.spark, generations.items(), "table_name string, generation int")
-    rows = loaded.select("table_name", "folder", "file_name").join(F.broadcast(tables), "table_name")
+    rows = loaded.select("table_name", "folder", "file_name", "length").join(F.broadcast(tables), "table_name")
     rows = rows.withColumns({"run_number": F.lit(run), "entry": F.lit(entry)})
     file_log(warehouse).replace_partitions(rows.hint("rebalance"), ["entry"])
 

@@ -51,3 +51,9 @@ def test_texts_take_no_part_in_finding_or_pairing_the_changed_keys(spark):
         plan = final_plan(diff_snapshots(history, ["id"], ["season"]))
     assert not any("play_desc" in columns for columns in searching)
     assert re.search(r"unhex\(md5\(cast\(\S*play_desc.* AS content", plan)
+
+
+def test_a_null_scope_is_compared_like_any_other(spark):
+    rows = [(1, None, 3, DAY_1), (1, None, 4, DAY_2)]
+    history = literal_table(spark, rows, "id int, season int, yards int, ingest_date date")
+    assert rows_of(diff_snapshots(history, ["id"], ["season"]), "change") == [("changed",)]

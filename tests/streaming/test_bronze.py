@@ -69,6 +69,15 @@ def test_a_file_that_comes_late_to_a_consumed_snapshot_lands_once(raw, warehouse
     assert before < set(warehouse.feed("pbp").inputFiles())
 
 
+def test_a_second_landing_that_reuses_file_names_is_not_mixed_with_the_first(raw, warehouse):
+    deliver(raw, DAY_1, "first", play_id=[1, 2, 3])
+    ingest(raw, warehouse)
+    deliver(raw, DAY_1, "first", play_id=[1])
+    deliver(raw, DAY_1, "second", play_id=[2, 3])
+    ingest(raw, warehouse)
+    assert bronze_plays(warehouse, "play_id") == [(1,), (2,), (3,)]
+
+
 def test_a_file_that_comes_between_a_stop_and_the_replay_lands_once(raw, warehouse):
     deliver(raw, DAY_1, "first", play_id=[1])
     with stopped_after_writing("bronze/pbp"):
