@@ -32,6 +32,8 @@ CAPACITY = 2048
 TOKEN = np.dtype("<u4")
 # What each worker may spend on remembering tokenized words.
 MEMO_BYTES = 192 << 20
+# Lanes are hashed to tasks, which evens out only if there are many.
+LANES_PER_TASK = 32
 
 
 class PieceCutter:
@@ -195,9 +197,11 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _ranked_within_length(stored: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is salted into lanes of half a task's share each."""
-    share = sum(histogram.values()) // (2 * shuffle_partitions(stored.sparkSession)) + 1
-    lanes = ", ".join(str(histogram.get(length, 0) // share + 1) for length in range(max(histogram, default=0) + 1))
+    """Number the pieces of each length from 0. A length is salted into lanes by its share of the pieces or tokens."""
+    pieces, tokens = sum(histogram.values()) or 1, sum(length * count for length, count in histogram.items()) or 1
+    lengths, spread = range(max(histogram, default=0) + 1), LANES_PER_TASK * shuffle_partitions(stored.sparkSession)
+    shares = (histogram.get(length, 0) * max(1 / pieces, length / tokens) for length in lengths)
+    lanes = ", ".join(str(int(share * spread) + 1) for share in shares)
     salted = stored.withColumn("lane", F.expr(f"pmod(xxhash64(`order`), array({lanes})[length])"))
 
     sizes = salted.groupBy("length", "lane").agg(F.count("*").alias("size"))
