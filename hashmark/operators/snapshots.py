@@ -40,7 +40,9 @@ def only_snapshots(history: DataFrame, snapshots: DataFrame, scope: Sequence[str
     if len(listed) <= MAX_BROADCAST_SNAPSHOTS:
         wanted = F.broadcast(literal_table(history.sparkSession, listed, wanted.schema))
         dates = {row[0] for row in listed}
-        history = history if None in dates else history.where(F.col(SNAPSHOT_DATE).isin(sorted(dates)))
+        if dates and all(type(day) is date for day in dates):
+            literals = ", ".join(f"DATE '{day}'" for day in sorted(dates))
+            history = history.where(f"{SNAPSHOT_DATE} IN ({literals})")
     return lookup(history, wanted, names, "left_semi", nulls_match=True)
 
 

@@ -224,7 +224,12 @@ CASES = {
     "published_stats_reconciliation": (
         "player_id = 'R' AND season = 2024",
         "statistic play_value published_value status",
-        [("carries", 2, 2, "match"), ("rushing_epa", -2, -0.5, "match"), ("rushing_yards", 14, 5, "mismatch")],
+        [
+            ("carries", 2, 2, "match"),
+            ("rushing_epa", -2, -0.5, "match"),
+            ("rushing_tds", 1, None, "only_plays"),
+            ("rushing_yards", 14, 5, "mismatch"),
+        ],
     ),
 }
 
