@@ -1,6 +1,6 @@
 """The Spark session and its settings."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,9 +28,9 @@ def build_session(app_name: str = "hashmark") -> SparkSession:
     return configure(SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate())
 
 
-def configure(spark: SparkSession) -> SparkSession:
-    """Apply those of ``PLAN_SETTINGS`` that the session's owner has left unset."""
-    for name, value in PLAN_SETTINGS.items():
+def configure(spark: SparkSession, further: Mapping[str, str] | None = None) -> SparkSession:
+    """Apply those of ``PLAN_SETTINGS`` and of any ``further`` settings that the session's owner has left unset."""
+    for name, value in {**PLAN_SETTINGS, **(further or {})}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark
