@@ -21,6 +21,8 @@ from hashmark.runtime import configure, files, scratch_folder
 SLICE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a slice of empty texts is bounded too.
 ROW_BYTES = 128
+# A batch on its way to Python is held several times over outside the heap, where Spark cannot spill it.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * SLICE_BYTES)}
 
 # Takes texts without nulls and gives one sequence of values, as long as the texts, for each result column.
 TextFunction = Callable[[pa.LargeStringArray], Sequence]
@@ -74,8 +76,8 @@ def nested(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
 
 @cache
 def prepare_executors(spark: SparkSession) -> None:
-    """Send this package to the executors through the shared folder, so that it need not be installed there."""
-    configure(spark)
+    """Bound their batches, and send them this package through the shared folder, so it need not be installed there."""
+    configure(spark, BATCH_SETTINGS)
     package = Path(__file__).parents[1]
     if not package.is_dir():
         return  # It was imported from an archive, which is how it reached the executors too.
