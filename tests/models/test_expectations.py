@@ -38,6 +38,14 @@ def test_holdout_labels_do_not_reach_the_fit(spark):
     assert estimates(0) == pytest.approx(estimates(1))
 
 
+@pytest.mark.parametrize(("iterations", "is_reported"), [(1, True), (expectations.MAX_ITERATIONS, False)])
+def test_a_fit_that_runs_out_of_iterations_is_reported(spark, monkeypatch, caplog, iterations, is_reported):
+    monkeypatch.setattr(expectations, "MAX_ITERATIONS", iterations)
+    training = [play(number, season=2023, down=number % 4 + 1) | {"pass": number % 4 // 2} for number in range(20)]
+    fit_and_score(feed_frame(spark, "pbp", [*training, play(99)]), PASS_TENDENCY)
+    assert ("had not converged" in caplog.text) == is_reported
+
+
 @pytest.mark.parametrize(("seasons", "expected"), [([2024, 2024], None), ([2023, 2024], 0.0)])
 def test_no_training_rows_give_null_and_a_constant_label_gives_itself(spark, seasons, expected):
     plays = feed_frame(spark, "pbp", [play(1, season=season) for season in seasons])
