@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hashmark.llm.tasks import whole_text
 from hashmark.llm.training import bounded_sample
+from hashmark.runtime import shuffle_partitions
 
 # The known shapes: a value of 8 or more characters given to a telling name, an access key id, and a long hex string.
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -72,7 +73,9 @@ def labelled_samples(documents: DataFrame, max_documents: int = SAMPLE_DOCUMENTS
     Each of up to ``SAMPLES_PER_DOCUMENT`` phrases, spread over a text, gives one ordinary identifier in a common
     naming style, and one random string: its digest in an encoding that keys are written in.
     """
-    texts = bounded_sample(documents.select(whole_text(text).alias("text")), max_documents, ["text"])
+    chosen = bounded_sample(documents.select(whole_text(text).alias("text")), max_documents, ["text"])
+    # The choice ends in one task, which would otherwise do all of the training too.
+    texts = chosen.repartition(shuffle_partitions(documents.sparkSession), "text")
     words = texts.select(F.regexp_extract_all("text", F.lit(r"(?<![A-Za-z0-9])[A-Za-z]++(?![0-9])"), 0).alias("words"))
     starts = f"sequence(1, size(words), size(words) DIV {SAMPLES_PER_DOCUMENT} + 1)"
     cut = f"explode(transform({starts}, at -> slice(words, at, 3))) AS words"

@@ -6,9 +6,10 @@ import string
 
 import pytest
 
-from hashmark.llm.secrets import MODEL_KIND, PATTERN_KINDS, fit_randomness_model, with_secrets
+from hashmark.llm.secrets import MODEL_KIND, PATTERN_KINDS, fit_randomness_model, labelled_samples, with_secrets
 from hashmark.runtime import literal_table
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
+from tests.support.compare import values_of
 
 ASSIGN = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 FRAGMENTS = ["token", "API_KEY", "ſecret", "=", ": ", '"', " ", "🙂", "AKIA", "ABCD1234", "0123456789abcdef", "x"]
@@ -65,6 +66,10 @@ def test_the_chains_learn_from_their_labels(spark):
     assert alternating > empty == 0 > paired
 
 
+def test_training_samples_are_made_in_many_tasks(plain_corpus):
+    assert len(set(values_of(labelled_samples(plain_corpus, max_documents=50), "spark_partition_id()"))) > 1
+
+
 def test_the_scan_needs_no_python_and_no_shuffle(spark, randomness_model):
     scanned = with_secrets(spark.range(3).selectExpr("string(id) AS text"), randomness_model)
     assert not re.search("Python|Arrow|Exchange", scanned._jdf.queryExecution().executedPlan().toString())
