@@ -3,7 +3,7 @@
 from hashmark.runtime.concurrency import map_concurrently, run_concurrently
 from hashmark.runtime.parquet import write_parquet
 from hashmark.runtime.scratch import RollingCopy, materialize, materialize_measured, scratch_folder
-from hashmark.runtime.session import build_session, configure, literal_table, shuffle_partitions
+from hashmark.runtime.session import build_session, configure, configure_wide_tables, literal_table, shuffle_partitions
 from hashmark.runtime.sizes import broadcast_if_small, fits_broadcast
 
 __all__ = [
@@ -11,6 +11,7 @@ __all__ = [
     "broadcast_if_small",
     "build_session",
     "configure",
+    "configure_wide_tables",
     "fits_broadcast",
     "literal_table",
     "map_concurrently",

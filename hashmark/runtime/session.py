@@ -21,6 +21,14 @@ PLAN_SETTINGS = {
     # The JVM never compiles a method longer than this, and a stage fused over all play columns is.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
+# A play takes some 35 bytes in Parquet and 1,000 in a task, so tasks are sized by what their rows grow to.
+WIDE_TABLE_SETTINGS = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    # Counting 4 MB for each small file, as Spark does, leaves most rows to the few tasks that get the large ones.
+    "spark.sql.files.openCostInBytes": "512k",
+    # Rows go straight to their folders' files. A task sorts only those that remain once this many are open.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+}
 
 
 def build_session(app_name: str = "hashmark") -> SparkSession:
@@ -36,6 +44,11 @@ def configure(spark: SparkSession, further: Mapping[str, str] | None = None) ->
     return spark
 
 
+def configure_wide_tables(spark: SparkSession) -> SparkSession:
+    """``configure`` a session to read and write wide tables in tasks whose size does not grow with the table."""
+    return configure(spark, WIDE_TABLE_SETTINGS)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.operators.snapshots import SNAPSHOT_DATE, as_of, snapshot_sizes
-from hashmark.runtime import files, literal_table, map_concurrently
+from hashmark.runtime import configure_wide_tables, files, literal_table, map_concurrently
 
 FeedReader = Callable[[str], DataFrame]
 """Gives the rows of a feed by its name, or raises ``FileNotFoundError`` for one that it has never had."""
@@ -114,6 +114,7 @@ BRONZE_TABLES = [table for feed in FEEDS.values() for table in feed.tables]
 
 def archive(spark: SparkSession, folder: str) -> FeedReader:
     """Read feeds from a folder that holds each one's snapshot history as ``<feed>.parquet``."""
+    configure_wide_tables(spark)
 
     @cache
     def read(name: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from hashmark.operators.columns import cast_columns
 from hashmark.operators.drift import SOURCE_FILE
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.runtime import map_concurrently, write_parquet
+from hashmark.runtime import configure_wide_tables, map_concurrently, write_parquet
 from hashmark.sources.feeds import Feed
 
 DEFAULT_PREFIX = "raw"
@@ -45,6 +45,7 @@ class RawStore:
     def __post_init__(self) -> None:
         if not self.target:
             raise ValueError("a target location is required for the raw layer")
+        configure_wide_tables(self.spark)
 
     @property
     def root(self) -> str:

@@ -12,7 +12,14 @@ from pyspark.sql.types import StructType
 
 from hashmark.operators.drift import LINEAGE_COLUMNS, restore_rescued
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.runtime import files, literal_table, map_concurrently, scratch_folder, write_parquet
+from hashmark.runtime import (
+    configure_wide_tables,
+    files,
+    literal_table,
+    map_concurrently,
+    scratch_folder,
+    write_parquet,
+)
 from hashmark.sources.feeds import FEEDS, Feed
 from hashmark.sources.inbox import Inbox
 
@@ -136,6 +143,7 @@ class Warehouse:
     def __post_init__(self) -> None:
         if not self.root:
             raise ValueError("a location is required for the warehouse")
+        configure_wide_tables(self.spark)
 
     def table(self, layer: str, name: str) -> Table:
         """A table by name, whether or not it has been written."""
