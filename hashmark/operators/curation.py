@@ -145,4 +145,6 @@ def _triage(snapshot: DataFrame, spec: TableSpec) -> tuple[DataFrame | None, Dat
     contested = contested_keys(typed, spec.cast_keys, is_flawed=f"NOT ({spec.has_key} AND {spec.passes_rules})")
     if not fits_broadcast(contested):
         return None, snapshot
-    return except_keys(typed, spec.cast_keys, contested), only_keys(snapshot, spec.cast_keys, contested)
+    # Cast after the join, so that the casts and whatever is derived from them take one copy of each row.
+    undisputed = cast_columns(except_keys(snapshot, spec.cast_keys, contested), spec.casts)
+    return undisputed, only_keys(snapshot, spec.cast_keys, contested)
