@@ -1,6 +1,6 @@
 """Adjusted plus-minus: each player's effect on play value, given everyone else on the field."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashmark.analytics.lineups import staffed_plays
@@ -8,7 +8,7 @@ from hashmark.functions.expressions import named
 from hashmark.functions.numeric import is_finite
 from hashmark.functions.parsing import ID_SEPARATOR
 from hashmark.operators.lookups import lookup, with_true_size
-from hashmark.operators.ridge import fit_ridge
+from hashmark.operators.ridge import weighted_effects
 from hashmark.plans.model import open_model
 from hashmark.runtime import materialize
 
@@ -27,15 +27,20 @@ def player_effects(plays: DataFrame, penalty: float = PENALTY, tolerance: float
     lineups = _numbered(matchups.agg(*named({"weight": "count(*)", "epa": "sum(epa)"})), "observation")
     means = with_true_size(lineups.groupBy("season").agg(F.expr("sum(epa) / sum(weight) AS mean_epa")))
 
-    units = lineups.unpivot(["observation", "season", "weight", "epa"], ["off", "def"], "side", "lineup")
-    listed = units.withColumn("player_id", F.explode(F.split("lineup", ID_SEPARATOR)))
-    counted = listed.groupBy(*PLAYER).agg(F.sum("weight").alias("plays"))
-    players = _numbered(lookup(counted, means, ["season"]), "feature")
+    listed = F.concat_ws(ID_SEPARATOR, _features("off"), _features("def"))
+    described = {"target": F.expr("epa / weight - mean_epa"), "features": F.split(listed, ID_SEPARATOR)}
+    observations = lookup(lineups, means, ["season"]).withColumns(described)
+    effects = weighted_effects(observations, penalty, tolerance)
 
-    # An observation collects just the players of its own two lineups.
-    described = {"weight": "max(weight)", "target": "max(epa / weight - mean_epa)", "features": "collect_list(feature)"}
-    observations = lookup(listed, players, PLAYER).groupBy("observation").agg(*named(described))
-    return lookup(players, fit_ridge(observations, penalty, tolerance), ["feature"]).select(*PLAYER, "plays", "effect")
+    player = {name: F.split("feature", " ", len(PLAYER))[place] for place, name in enumerate(PLAYER)}
+    player["season"] = player["season"].cast(sides.schema["season"].dataType)
+    return effects.withColumns(player).selectExpr(*PLAYER, "bigint(weight) AS plays", "effect")
+
+
+def _features(side: str) -> Column:
+    """A side's lineup with the season and the side before every id, which names its features without a join."""
+    prefix = F.concat(F.col("season").cast("string"), F.lit(f" {side} "))
+    return F.concat(prefix, F.replace(side, F.lit(ID_SEPARATOR), F.concat(F.lit(ID_SEPARATOR), prefix)))
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:

@@ -4,18 +4,26 @@ The normal equations are solved by conjugate gradients with a diagonal precondit
 Chronopoulos and Gear (1989), which needs all its inner products at one point. The vectors are columns
 of a table with one row per feature, so an iteration is a single query, and only three numbers leave
 the executors.
+
+Observations that share features are packed into blocks, which stay where they are. An iteration sends a
+block one number for each of its distinct features and gets one back, however many observations have them.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hashmark.functions.expressions import define, named
+from hashmark.functions.expressions import define, named, sums
 from hashmark.operators.lookups import lookup
-from hashmark.runtime import RollingCopy, broadcast_if_small, materialize_measured
+from hashmark.runtime import RollingCopy, materialize_measured, shuffle_partitions
 
 MAX_ITERATIONS = 500
+BLOCK_OBSERVATIONS = 2500
+TASK_BLOCKS = 100
 PROGRESS = {
     "size": "sum(residual * step)",
     "curvature": "sum(step_image * step)",
@@ -26,39 +34,98 @@ PROGRESS = {
 def fit_ridge(observations: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """The ``effect`` of each ``feature`` that minimises weighted squared error plus ``penalty`` times squared effects.
 
-    Each row has a unique ``observation`` id, a ``weight``, a ``target`` and an array of the ``features``
-    that are 1 for it. The fit ends when no feature's gradient exceeds ``tolerance`` times its weight
-    plus the penalty.
+    Each row has a unique ``observation`` id, a ``weight``, a ``target`` and an array of the ``features``,
+    numbers or texts, that are 1 for it. The fit ends when no feature's gradient exceeds ``tolerance`` times
+    its weight plus the penalty.
     """
+    return weighted_effects(observations, penalty, tolerance).drop("weight")
+
+
+def weighted_effects(observations: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+    """``fit_ridge``, with the total ``weight`` of each feature's observations."""
     if penalty <= 0:
         raise ValueError("the penalty must be positive")
-    matrix, counted = materialize_measured(observations, {"rows": "count(*)"})
-    start = {"diagonal": f"sum(weight) + {penalty}D", "residual": "sum(weight * target)"}
-    states = RollingCopy(observations.sparkSession)
-    state, _ = states.store(_by_feature(matrix, start))
+    blocks, counted = materialize_measured(_blocks(observations), {"blocks": "count(*)"})
+    tasks = min(counted["blocks"] // TASK_BLOCKS + 1, shuffle_partitions(blocks.sparkSession))
+    matrix = blocks.drop("weight", "residual").repartition(tasks, "block").sortWithinPartitions("block")
+    matrix.persist(StorageLevel.DISK_ONLY)
+    try:
+        return _solve(_by_feature(blocks, "weight", "residual"), matrix, tasks, penalty, tolerance)
+    finally:
+        matrix.unpersist()
+
+
+def _solve(totals: DataFrame, matrix: DataFrame, tasks: int, penalty: float, tolerance: float) -> DataFrame:
+    states = RollingCopy(matrix.sparkSession)
+    state, _ = states.store(define(totals, {"diagonal": f"weight + {penalty}D"}))
     state = define(state, dict.fromkeys(["effect", "direction", "direction_image"], "0D"))
     size, bend = None, 0.0
     for _ in range(MAX_ITERATIONS):
-        state, progress = states.store(_with_step(state, matrix, counted["rows"], penalty), PROGRESS)
+        state, progress = states.store(_with_step(state, matrix, tasks, penalty), PROGRESS)
         if progress["worst"] <= tolerance:
-            return state.select("feature", "effect")
+            return state.select("feature", "weight", "effect")
         momentum = progress["size"] / size if size else 0.0
         size, bend = progress["size"], progress["curvature"] - momentum**2 * bend
         state = _advance(state, momentum, size / bend)
     raise RuntimeError(f"the ridge fit did not converge in {MAX_ITERATIONS} iterations")
 
 
-def _by_feature(observations: DataFrame, totals: Mapping[str, str]) -> DataFrame:
-    return observations.selectExpr("*", "explode(features) AS feature").groupBy("feature").agg(*named(totals))
+def _blocks(observations: DataFrame) -> DataFrame:
+    """One row per ``block``, with its distinct ``features`` and their total ``weight`` and starting ``residual``.
+
+    Its observations are packed as their ``weights``, their numbers of features (``sizes``) and, one observation
+    after the other, the positions of those among the block's (``slots``).
+    """
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK_OBSERVATIONS):
+                lists, *numbers = batch.slice(start, BLOCK_OBSERVATIONS).columns
+                weights, targets = (column.fill_null(0).to_numpy() for column in numbers)
+                entries = lists.flatten().dictionary_encode(null_encoding="encode")
+                sizes, slots = lists.value_lengths().fill_null(0).to_numpy(), entries.indices.to_numpy()
+                if len(slots):
+                    totals = (np.bincount(slots, values.repeat(sizes)) for values in (weights, weights * targets))
+                    by_feature = [entries.dictionary, *map(pa.array, totals)]
+                    columns = [pa.ListArray.from_arrays([0, len(values)], values) for values in by_feature]
+                    columns += [pa.array([values.tobytes()]) for values in (weights, sizes, slots)]
+                    yield pa.record_batch(columns, ["features", "weight", "residual", "weights", "sizes", "slots"])
 
-def _with_step(state: DataFrame, matrix: DataFrame, row_count: int, penalty: float) -> DataFrame:
+    schema = f"""
+        features {dict(observations.dtypes)["features"]}, weight array<double>, residual array<double>,
+        weights binary, sizes binary, slots binary"""
+    keyed = observations.withColumn("_least", F.array_min("features"))
+    ordered = keyed.repartitionByRange("_least", "observation").sortWithinPartitions("_least")
+    packed = ordered.selectExpr("features", "double(weight)", "double(target)").mapInArrow(pack, schema)
+    return packed.withColumn("block", F.monotonically_increasing_id())
+
+
+def _by_feature(blocks: DataFrame, *amounts: str) -> DataFrame:
+    """Add up arrays that run parallel to each block's ``features``."""
+    entries = blocks.select(F.inline(F.arrays_zip("features", *amounts))).toDF("feature", *amounts)
+    return entries.groupBy("feature").agg(*named(sums(amounts)))
+
+
+def _with_step(state: DataFrame, matrix: DataFrame, tasks: int, penalty: float) -> DataFrame:
     """Add ``step``, the preconditioned residual, and ``step_image``, its product with the normal matrix."""
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            pulls = []
+            for steps, *packed in zip(*batch.columns[1:], strict=True):
+                weights, sizes, slots = map(np.frombuffer, (part.as_buffer() for part in packed), ("f8", "i4", "i4"))
+                rows = np.arange(len(sizes)).repeat(sizes)
+                fitted = np.bincount(rows, steps.values.to_numpy()[slots], len(sizes))
+                pulls.append(np.bincount(slots, (weights * fitted)[rows]))
+            yield pa.record_batch([batch["features"], pa.array(pulls, pa.list_(pa.float64()))], ["features", "pull"])
+
     state = define(state, {"step": "residual / diagonal"})
-    entries = matrix.selectExpr("observation", "explode(features) AS feature")
-    fitted = lookup(entries, state, ["feature"]).groupBy("observation").agg(F.expr("sum(step) AS fitted"))
-    weighed = lookup(matrix, broadcast_if_small(fitted, row_count), ["observation"])
-    pulls = _by_feature(weighed, {"pull": "sum(weight * fitted)"})
+    entries = lookup(matrix.selectExpr("block", "posexplode(features) AS (slot, feature)"), state, ["feature"])
+    by_block = entries.repartition(tasks, "block").groupBy("block")
+    sent = by_block.agg(F.expr("sort_array(collect_list(struct(slot, step))).step AS steps"))
+    supplied = matrix.hint("merge").join(sent, "block").select("features", "steps", "weights", "sizes", "slots")
+    products = supplied.mapInArrow(multiply, f"features {dict(matrix.dtypes)['features']}, pull array<double>")
+    pulls = _by_feature(products, "pull")
     return define(lookup(pulls, state, ["feature"]), {"step_image": f"pull + {penalty}D * step"}).drop("pull")
 
 

@@ -3,6 +3,7 @@ import pytest
 
 from hashmark.operators.ridge import fit_ridge
 from hashmark.runtime import literal_table
+from tests.support.disturb import AS_IF_HUGE, recorded_shuffles, settings
 
 COLUMNS = "observation long, weight long, target double, features array<long>"
 
@@ -20,6 +21,18 @@ def test_effects_solve_the_normal_equations(spark):
     assert effects == pytest.approx(dict(enumerate(expected)), abs=1e-6)
 
 
+def test_observations_in_several_blocks_are_shuffled_once_and_not_in_every_iteration(spark):
+    chance = np.random.default_rng(6)
+    design, targets = chance.random((6000, 3)) < 0.5, chance.normal(size=6000)
+    rows = [(number, 1, targets[number], np.flatnonzero(row).tolist()) for number, row in enumerate(design)]
+    with settings(spark, AS_IF_HUGE), recorded_shuffles() as carried:
+        effects = dict(fit_ridge(literal_table(spark, rows, COLUMNS), penalty=20, tolerance=1e-7).collect())
+
+    expected = np.linalg.solve(design.T @ design.astype(float) + 20 * np.eye(3), design.T @ targets)
+    assert effects == pytest.approx(dict(enumerate(expected)), abs=1e-6)
+    assert sum("observation" in columns for columns in carried) == 1
+
+
 def test_no_observations_give_no_effects(spark):
     assert fit_ridge(literal_table(spark, [], COLUMNS), penalty=1, tolerance=1e-3).isEmpty()
 
