@@ -54,7 +54,9 @@ def count_snaps(plays: DataFrame, dim_player: DataFrame) -> DataFrame:
     """Each player's games and snaps per team and side, and their share of that unit's snaps."""
     unit = ["season", "season_type", "team_id", "side"]
     counts = named({"games": "count(DISTINCT game_id)", "snaps": "count(*)"})
-    snaps = _beside_unit(_appearances(plays).groupBy(*unit, "player_id").agg(*counts), unit, ["snaps"])
+    # With a game's plays together, a task keeps one count per player and game instead of nearly one per appearance.
+    by_game = plays.hint("rebalance", "game_id")
+    snaps = _beside_unit(_appearances(by_game).groupBy(*unit, "player_id").agg(*counts), unit, ["snaps"])
     labelled = lookup(snaps, dim_player.select("player_id", "player_name", "position"), ["player_id"])
     share = "snaps / team_snaps AS snap_share"
     return labelled.selectExpr(*unit, "player_id", "player_name", "position", "games", "snaps", "team_snaps", share)
