@@ -7,6 +7,23 @@ from pyspark.sql import DataFrame, Observation
 
 from hashmark.functions.expressions import named
 
+WIDE_TABLE_COLUMNS = 50
+WIDE_TABLE_ENCODING = {
+    # Looking every value up in its column's dictionary costs more than compressing plain pages, and saves less.
+    "parquet.enable.dictionary": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    # Unlike each column's least and greatest value, which are kept, these let Spark skip nothing.
+    "parquet.size.statistics.enabled": "false",
+    # Every open file holds one uncompressed page of each column.
+    "parquet.page.row.count.limit": "8192",
+}
+
+
+def encoding_options(rows: DataFrame) -> dict[str, str]:
+    """The Parquet options for ``rows``. Narrow tables are written as the session says."""
+    return dict(WIDE_TABLE_ENCODING) if len(rows.columns) >= WIDE_TABLE_COLUMNS else {}
+
 
 def write_parquet(
     rows: DataFrame,
@@ -24,6 +41,7 @@ def write_parquet(
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *named(measures))
-    writer = rows.write.option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
+    overwrite_mode = "dynamic" if replace == "partitions" else "static"
+    writer = rows.write.options(partitionOverwriteMode=overwrite_mode, **encoding_options(rows))
     writer.parquet(path, "error" if replace == "nothing" else "overwrite", list(partition_by))
     return observation.get if measures else {}
