@@ -27,7 +27,8 @@ WIDE_TABLE_SETTINGS = {
     # Counting 4 MB for each small file, as Spark does, leaves most rows to the few tasks that get the large ones.
     "spark.sql.files.openCostInBytes": "512k",
     # Rows go straight to their folders' files. A task sorts only those that remain once this many are open.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # There is room for every season, since a task may hold rows of them all.
+    "spark.sql.maxConcurrentOutputFileWriters": "48",
 }
 
 
