@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hashmark.operators.lookups import lookup, with_true_size
+
 INBOX_FILE = "_inbox_file"
+MAX_NAMED_FILES = 10_000
 # A file stream otherwise ignores files that are a week older than the newest it has seen.
 ANY_FILE_AGE = "36500d"
 
@@ -39,5 +42,13 @@ class Inbox:
         """All rows that have arrived by now."""
         return self._prepared(self.spark.read.schema(self.schema).parquet(self.path))
 
+    def read_files(self, files: DataFrame) -> DataFrame:
+        """The rows of the files that ``files`` lists in ``INBOX_FILE``. While they are few, no other is opened."""
+        wanted = files.select(INBOX_FILE).distinct()
+        names = [name for (name,) in wanted.take(MAX_NAMED_FILES + 1)]
+        if len(names) <= MAX_NAMED_FILES:
+            return self.read().where(F.col(INBOX_FILE).isin(names))
+        return lookup(self.read(), with_true_size(wanted), [INBOX_FILE], "left_semi")
+
     def _prepared(self, rows: DataFrame) -> DataFrame:
         return self.prepare(rows.withColumn(INBOX_FILE, F.col("_metadata.file_path")))

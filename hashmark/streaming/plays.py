@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from hashmark.functions.expressions import named
 from hashmark.operators.curation import clean_rows, curate
 from hashmark.operators.dedupe import rank_copies
-from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.snapshots import SNAPSHOT_DATE
 from hashmark.plans.freshness import SOURCES, newest_snapshots, sources_of
 from hashmark.plans.seasons import SeasonLedger, fact_of_seasons, seasons_of
@@ -83,8 +82,7 @@ def _follow_seasons(
     manifest, ledger = warehouse.table("manifests", name), SeasonLedger(warehouse.table("ledgers", name))
 
     def renew(changed: set[int]) -> None:
-        files = with_true_size(manifest.read().select(INBOX_FILE).distinct())
-        received = lookup(inbox.read(), files, [INBOX_FILE], "left_semi").drop(INBOX_FILE)
+        received = inbox.read_files(manifest.read()).drop(INBOX_FILE)
         with ledger.rebuilding(received, teams, changed) as seasons:
             rebuild(received, seasons)
 
