@@ -19,6 +19,7 @@ from hashmark.functions.expressions import all_hold, all_present, mentions, name
 from hashmark.operators.columns import cast_columns, cast_sql, null_blanks, require_columns
 from hashmark.operators.dedupe import contested_keys, except_keys, least_rows, only_keys, rank_copies
 from hashmark.operators.drift import LINEAGE_COLUMNS
+from hashmark.operators.lookups import ALL_PARTITIONS
 from hashmark.operators.snapshots import SNAPSHOT_DATE, newest_snapshot
 from hashmark.runtime import fits_broadcast, materialize
 
@@ -146,5 +147,7 @@ def _triage(snapshot: DataFrame, spec: TableSpec) -> tuple[DataFrame | None, Dat
     if not fits_broadcast(contested):
         return None, snapshot
     # Cast after the join, so that the casts and whatever is derived from them take one copy of each row.
-    undisputed = cast_columns(except_keys(snapshot, spec.cast_keys, contested), spec.casts)
-    return undisputed, only_keys(snapshot, spec.cast_keys, contested)
+    # Coalescing moves no row, but has the scan and joins compiled apart from the casts. Together they are too
+    # long to compile, and then every one of those steps copies the row.
+    undisputed = except_keys(snapshot, spec.cast_keys, contested).coalesce(ALL_PARTITIONS)
+    return cast_columns(undisputed, spec.casts), only_keys(snapshot, spec.cast_keys, contested)

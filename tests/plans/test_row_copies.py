@@ -15,3 +15,13 @@ def test_undisputed_plays_are_cast_and_parsed_in_one_copy(spark, tmp_path):
         plan = curate(plays, PLAYS.spec).clean._jdf.queryExecution().optimizedPlan().toString()
     above_the_join = plan[: plan.index("Join LeftAnti")]
     assert re.search(r"try_cast\(yards_gained.* AS drive_time_of_possession_sec", above_the_join)
+
+
+def test_the_scan_and_joins_of_undisputed_plays_are_short_enough_to_compile(spark, tmp_path):
+    plays = archive(spark, write_archive(tmp_path, pbp=[carry(1), carry(2), carry(2, 5)]))("pbp")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        execution = curate(plays, PLAYS.spec).clean._jdf.queryExecution()
+        code = spark._jvm.PythonSQLUtils.explainString(execution, "codegen")
+    stage = re.search(r"\*\((\d+)\) BroadcastHashJoin .*LeftAnti", code)[1]
+    size = int(re.search(rf"maxMethodCodeSize:(\d+).*\n\*\({stage}\) ", code)[1])
+    assert size <= int(spark.conf.get("spark.sql.codegen.hugeMethodLimit"))
