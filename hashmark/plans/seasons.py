@@ -58,7 +58,8 @@ class SeasonLedger:
         self.table.set_note("unfinished", [])
 
     def _enter(self, plays: DataFrame, teams: DataFrame, seasons: Collection[int]) -> None:
-        used = plays.select("season", "game_id", F.explode(F.array(*PLAYS.team_ids)).alias("team_abbr")).distinct()
+        matchups = plays.select("season", "game_id", *PLAYS.team_ids).distinct()
+        used = matchups.select("season", "game_id", F.explode(F.array(*PLAYS.team_ids)).alias("team_abbr")).distinct()
         self.table.replace_seasons(lookup(used, teams.select("team_abbr", "team_id"), ["team_abbr"]), seasons)
 
 
