@@ -3,11 +3,14 @@
 import pytest
 
 from hashmark.sources.feeds import PBP, archive
+from hashmark.streaming.bronze import ingest
+from tests.support.disturb import settings
 from tests.support.events import recorded_writers
 from tests.support.league import carry, write_archive
 
 SEASONS = range(1999, 2027)
 UNSORTED = (len(SEASONS), 0)
+ONE_TASK = {"spark.sql.files.minPartitionNum": "1"}
 
 
 @pytest.fixture
@@ -20,3 +23,10 @@ def test_landing(spark, feeds, raw, tmp_path):
     with recorded_writers(spark, tmp_path / "log") as tasks:
         raw.write(PBP, feeds("pbp"))
     assert max(tasks) == UNSORTED
+
+
+def test_ingest(spark, feeds, raw, warehouse, tmp_path):
+    raw.write(PBP, feeds("pbp"))
+    with settings(spark, ONE_TASK), recorded_writers(spark, tmp_path / "log") as tasks:
+        ingest(raw, warehouse)
+    assert {task for task in tasks if task[0] == len(SEASONS)} == {UNSORTED}
