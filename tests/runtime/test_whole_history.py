@@ -1,9 +1,12 @@
 """A task that holds plays of every season writes them without keeping them for a sort."""
 
+from dataclasses import replace
+
 import pytest
 
 from hashmark.sources.feeds import PBP, archive
-from hashmark.streaming.bronze import ingest
+from hashmark.streaming.bronze import ingest, start_table
+from tests.support.compare import rows_of
 from tests.support.disturb import settings
 from tests.support.events import recorded_writers
 from tests.support.league import carry, write_archive
@@ -30,3 +33,13 @@ def test_ingest(spark, feeds, raw, warehouse, tmp_path):
     with settings(spark, ONE_TASK), recorded_writers(spark, tmp_path / "log") as tasks:
         ingest(raw, warehouse)
     assert {task for task in tasks if task[0] == len(SEASONS)} == {UNSORTED}
+
+
+def test_ingest_of_values_that_are_rescued_and_restored(spark, feeds, raw, warehouse, tmp_path):
+    raw.write(replace(PBP, pinned_types={}), feeds("pbp").drop("goal_to_go").selectExpr("*", "1 AS goal_to_go"))
+    start_table(warehouse, "pbp", feeds("pbp").schema)
+    with settings(spark, ONE_TASK), recorded_writers(spark, tmp_path / "log") as tasks:
+        ingest(raw, warehouse)
+    assert {task for task in tasks if task[0] == len(SEASONS)} == {UNSORTED}
+    assert rows_of(warehouse.table("bronze", "pbp").read(), "goal_to_go") == [(None,)] * len(SEASONS)
+    assert rows_of(warehouse.feed("pbp"), "goal_to_go") == [(1.0,)] * len(SEASONS)
