@@ -4,6 +4,8 @@ from dataclasses import replace
 
 import pytest
 
+from hashmark.jobs.gold import store_gold
+from hashmark.plans.model import Model
 from hashmark.sources.feeds import PBP, archive
 from hashmark.streaming.bronze import ingest, start_table
 from tests.support.compare import rows_of
@@ -43,3 +45,9 @@ def test_ingest_of_values_that_are_rescued_and_restored(spark, feeds, raw, wareh
     assert {task for task in tasks if task[0] == len(SEASONS)} == {UNSORTED}
     assert rows_of(warehouse.table("bronze", "pbp").read(), "goal_to_go") == [(None,)] * len(SEASONS)
     assert rows_of(warehouse.feed("pbp"), "goal_to_go") == [(1.0,)] * len(SEASONS)
+
+
+def test_the_play_fact(spark, feeds, warehouse, tmp_path):
+    with recorded_writers(spark, tmp_path / "log") as tasks:
+        store_gold(Model(spark, feeds), warehouse, ["fact_play"])
+    assert max(tasks) == UNSORTED
