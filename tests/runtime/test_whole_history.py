@@ -5,7 +5,9 @@ from dataclasses import replace
 import pytest
 
 from hashmark.jobs.gold import store_gold
+from hashmark.jobs.silver import refresh_silver
 from hashmark.plans.model import Model
+from hashmark.plans.silver import PLAYS
 from hashmark.sources.feeds import PBP, archive
 from hashmark.streaming.bronze import ingest, start_table
 from tests.support.compare import rows_of
@@ -51,3 +53,9 @@ def test_the_play_fact(spark, feeds, warehouse, tmp_path):
     with recorded_writers(spark, tmp_path / "log") as tasks:
         store_gold(Model(spark, feeds), warehouse, ["fact_play"])
     assert max(tasks) == UNSORTED
+
+
+def test_silver_plays(spark, feeds, warehouse, tmp_path):
+    with recorded_writers(spark, tmp_path / "log") as tasks:
+        refresh_silver(feeds, warehouse, [PLAYS])
+    assert {task for task in tasks if task[0] == len(SEASONS)} == {UNSORTED}
