@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from hashmark.jobs.gold import store_gold
+from hashmark.jobs.landing import Request, land
 from hashmark.jobs.silver import refresh_silver
 from hashmark.plans.model import Model
 from hashmark.plans.silver import PLAYS
@@ -59,3 +60,9 @@ def test_silver_plays(spark, feeds, warehouse, tmp_path):
     with recorded_writers(spark, tmp_path / "log") as tasks:
         refresh_silver(feeds, warehouse, [PLAYS])
     assert {task for task in tasks if task[0] == len(SEASONS)} == {UNSORTED}
+
+
+def test_a_backfill(spark, feeds, raw, tmp_path):
+    with recorded_writers(spark, tmp_path / "log") as tasks:
+        land(feeds, raw, Request("pbp", "all"), current_season=SEASONS[-1])
+    assert max(tasks) == UNSORTED
