@@ -66,3 +66,12 @@ def test_a_backfill(spark, feeds, raw, tmp_path):
     with recorded_writers(spark, tmp_path / "log") as tasks:
         land(feeds, raw, Request("pbp", "all"), current_season=SEASONS[-1])
     assert max(tasks) == UNSORTED
+
+
+def test_ingest_of_a_new_column(spark, feeds, raw, warehouse, tmp_path):
+    raw.write(PBP, feeds("pbp"))
+    start_table(warehouse, "pbp", feeds("pbp").drop("epa").schema)
+    with settings(spark, ONE_TASK), recorded_writers(spark, tmp_path / "log") as tasks:
+        ingest(raw, warehouse)
+    assert {task for task in tasks if task[0] == len(SEASONS)} == {UNSORTED}
+    assert rows_of(warehouse.feed("pbp"), "epa") == [(0.0,)] * len(SEASONS)
