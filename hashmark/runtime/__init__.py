@@ -1,7 +1,7 @@
 """What every job needs from Spark: a session, files, shared scratch space, sizes and concurrent actions."""
 
 from hashmark.runtime.concurrency import map_concurrently, run_concurrently
-from hashmark.runtime.parquet import encoding_options, write_parquet
+from hashmark.runtime.parquet import encoding_options, gather_folders, is_wide, write_parquet
 from hashmark.runtime.scratch import RollingCopy, materialize, materialize_measured, scratch_folder
 from hashmark.runtime.session import build_session, configure, configure_wide_tables, literal_table, shuffle_partitions
 from hashmark.runtime.sizes import broadcast_if_small, fits_broadcast
@@ -14,6 +14,8 @@ __all__ = [
     "configure_wide_tables",
     "encoding_options",
     "fits_broadcast",
+    "gather_folders",
+    "is_wide",
     "literal_table",
     "map_concurrently",
     "materialize",

@@ -20,9 +20,26 @@ WIDE_TABLE_ENCODING = {
 }
 
 
+def is_wide(rows: DataFrame) -> bool:
+    """Whether ``rows`` have so many columns that they take far more room in a task than in Parquet."""
+    return len(rows.columns) >= WIDE_TABLE_COLUMNS
+
+
 def encoding_options(rows: DataFrame) -> dict[str, str]:
     """The Parquet options for ``rows``. Narrow tables are written as the session says."""
-    return dict(WIDE_TABLE_ENCODING) if len(rows.columns) >= WIDE_TABLE_COLUMNS else {}
+    return dict(WIDE_TABLE_ENCODING) if is_wide(rows) else {}
+
+
+def gather_folders(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Gather wide rows by folder into evenly sized tasks, if they fill more folders than a task keeps open.
+
+    A task would otherwise sort all that it reads, which is a whole row group however large that is.
+    The folders are counted right away.
+    """
+    open_files = int(rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters"))
+    if not is_wide(rows) or rows.select(*partition_by).distinct().count() < open_files:
+        return rows
+    return rows.hint("rebalance", *partition_by)
 
 
 def write_parquet(

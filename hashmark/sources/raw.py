@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 from hashmark.operators.columns import cast_columns
 from hashmark.operators.drift import SOURCE_FILE
 from hashmark.operators.snapshots import SNAPSHOT_DATE
-from hashmark.runtime import configure_wide_tables, map_concurrently, write_parquet
+from hashmark.runtime import configure_wide_tables, gather_folders, map_concurrently, write_parquet
 from hashmark.sources.feeds import Feed
 
 DEFAULT_PREFIX = "raw"
@@ -72,6 +72,7 @@ class RawStore:
             rows = pinned
             if stat_type is not None:
                 rows = rows.where(F.col("stat_type") == stat_type).drop("stat_type", *feed.foreign_measures(stat_type))
+            rows = gather_folders(rows, feed.partition_columns)
             path, counts = self.path(feed, stat_type), {"rows": "count(*)"}
             return write_parquet(rows, path, feed.partition_columns, replace="partitions", measures=counts)["rows"]
 
