@@ -235,10 +235,25 @@ def _fitted(raw: RawStore, deliveries: Sequence[Delivery], known: StructType | N
 def _like_files(raw: RawStore, paths: list[str]) -> list[tuple[list[str], StructType | None]]:
     """Lists of paths that can be read together, the earliest first, each with its schema if that is known.
 
-    Only the files of a folder that is not read as a whole are named one by one.
+    Types drift between snapshots far more often than within one, so folders are first told apart by their footers.
     """
     if schema := common_schema(raw.spark, paths):
         return [(paths, schema)]
+    if len(paths) == 1 or not paths[0].endswith("/"):
+        return _by_layout(raw, paths)
+    folders = defaultdict(list)
+    schemas = map_concurrently(raw.spark, lambda path: common_schema(raw.spark, [path]), paths)
+    for path, schema in zip(paths, schemas, strict=True):
+        folders[schema].append(path)
+    mixed = _by_layout(raw, folders.pop(None)) if None in folders else []
+    return sorted([*mixed, *((alike, schema) for schema, alike in folders.items())])
+
+
+def _by_layout(raw: RawStore, paths: list[str]) -> list[tuple[list[str], None]]:
+    """``_like_files`` for paths whose files disagree, each of which a task has to hold whole.
+
+    Only the files of a folder that is not read as a whole are named one by one.
+    """
     described = materialize(_located(raw, file_layouts(raw.spark, paths)))
     is_whole = (F.min("layout") == F.max("layout")) & F.lit(paths[0].endswith("/"))
     folders = described.groupBy("folder").agg(is_whole.alias("is_whole"))
