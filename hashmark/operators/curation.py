@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import all_hold, all_present, mentions, named, quoted
 from hashmark.operators.columns import cast_columns, cast_sql, null_blanks, require_columns
-from hashmark.operators.dedupe import contested_keys, except_keys, least_rows, only_keys, rank_copies
+from hashmark.operators.dedupe import contested_keys, except_keys, least_bulky_rows, least_rows, only_keys, rank_copies
 from hashmark.operators.drift import LINEAGE_COLUMNS
 from hashmark.operators.lookups import ALL_PARTITIONS
 from hashmark.operators.snapshots import SNAPSHOT_DATE, newest_snapshot
@@ -85,13 +85,13 @@ def current_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
 def clean_rows(history: DataFrame, spec: TableSpec) -> DataFrame:
     """The clean table alone, for callers that have no use for the rejects."""
 
-    def passing_winners(rows: DataFrame) -> DataFrame:
-        return cast_columns(least_rows(rows.where(spec.has_key), spec.cast_keys), spec.casts).where(spec.passes_rules)
+    def passing_winners(rows: DataFrame, least: Callable = least_rows) -> DataFrame:
+        return cast_columns(least(rows.where(spec.has_key), spec.cast_keys), spec.casts).where(spec.passes_rules)
 
     snapshot = current_rows(history, spec)
     undisputed, doubtful = _triage(snapshot, spec) if spec.bulky else (None, snapshot)
     if undisputed is None:
-        return spec.derive(passing_winners(snapshot))
+        return spec.derive(passing_winners(snapshot, least_bulky_rows if spec.bulky else least_rows))
     return spec.derive(undisputed.union(materialize(passing_winners(doubtful))))
 
 

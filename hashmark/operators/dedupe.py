@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hashmark.operators.lookups import lookup, with_true_size
 from hashmark.operators.sequences import in_sequence
-from hashmark.runtime import fits_broadcast, materialize
+from hashmark.runtime import fits_broadcast, materialize, sorting_tasks
 
 
 def first_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -30,6 +30,20 @@ def least_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return first_rows(packed, key_columns, ["_row"]).select("_row.*")
 
 
+def least_bulky_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``least_rows`` for large rows, which are sorted only after the shuffle, in as many tasks as they need.
+
+    The keys are counted right away. If the copies of one are too many for a task, they are ranked in blocks.
+    """
+    packed, key_columns = _pack(rows, keys)
+    copies = rows.groupBy(F.expr(_fingerprint(keys))).count()
+    row_count, most_copies = copies.selectExpr("zeroifnull(sum(count))", "zeroifnull(max(count))").first()
+    if sorting_tasks(packed, most_copies) > 1:
+        return rank_copies(rows, keys, "_place").where("_place = 1").drop("_place")
+    tasks = max(sorting_tasks(packed, row_count), rows.sparkSession.sparkContext.defaultParallelism)
+    return first_rows(packed.repartition(tasks, *key_columns), key_columns, ["_row"]).select("_row.*")
+
+
 def rank_copies(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """Number the rows of each key from 1, least row first. Null keys equal each other."""
     packed, key_columns = _pack(rows, keys)

@@ -4,7 +4,7 @@ from hashmark.runtime.concurrency import map_concurrently, run_concurrently
 from hashmark.runtime.parquet import encoding_options, gather_folders, is_wide, write_parquet
 from hashmark.runtime.scratch import RollingCopy, materialize, materialize_measured, scratch_folder
 from hashmark.runtime.session import build_session, configure, configure_wide_tables, literal_table, shuffle_partitions
-from hashmark.runtime.sizes import broadcast_if_small, fits_broadcast
+from hashmark.runtime.sizes import broadcast_if_small, fits_broadcast, sorting_tasks
 
 __all__ = [
     "RollingCopy",
@@ -23,5 +23,6 @@ __all__ = [
     "run_concurrently",
     "scratch_folder",
     "shuffle_partitions",
+    "sorting_tasks",
     "write_parquet",
 ]

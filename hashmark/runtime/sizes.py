@@ -1,8 +1,13 @@
 """Size checks. Nothing is broadcast unless it is within ``spark.sql.autoBroadcastJoinThreshold``."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+SORT_TASK_SETTING = "spark.hashmark.sortTaskBytes"
+SORT_TASK_BYTES = 256 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner's size for ``rows``, which for a stored table is that of its files, is within the limit."""
@@ -17,5 +22,11 @@ def broadcast_if_small(rows: DataFrame, most_rows: int) -> DataFrame:
     return F.broadcast(rows) if most_rows * rows._jdf.schema().defaultSize() <= _broadcast_limit(rows) else rows
 
 
+def sorting_tasks(rows: DataFrame, row_count: int) -> int:
+    """How many tasks it takes to sort so many of ``rows``, going by the usual sizes of their columns' types."""
+    task_bytes = int(rows.sparkSession.conf.get(SORT_TASK_SETTING, str(SORT_TASK_BYTES)))
+    return math.ceil(row_count * rows._jdf.schema().defaultSize() / task_bytes)
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
