@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashmark.operators.lookups import lookup, with_true_size
-from hashmark.runtime import materialize, materialize_measured, shuffle_partitions
+from hashmark.runtime import materialize, materialize_measured, shuffle_partitions, sorting_tasks
 
 SMALL_GROUP_SETTING = "spark.hashmark.smallGroupRows"
 SMALL_GROUP_ROWS = 20_000
@@ -93,15 +93,20 @@ class Sequences:
 def in_sequence(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str]) -> Sequences:
     """Materialize ``rows`` for ordering within groups, cut into blocks if a group exceeds one task's share.
 
-    With no ``by`` the whole table is one group, and is always cut.
+    With no ``by`` the whole table is one group, and is always cut. Rows that are too many to sort in the
+    session's shuffle partitions get as many tasks as they need.
     """
-    tasks = shuffle_partitions(rows.sparkSession)
+    usual_tasks = shuffle_partitions(rows.sparkSession)
     rows, measured = materialize_measured(rows, {"rows": "count(*)"})
+    tasks = max(usual_tasks, sorting_tasks(rows, measured["rows"]))
+    # Spark merges small tasks only while their number is left to it.
+    spread = [tasks, *by] if tasks > usual_tasks else by
     if by and not _has_hot_group(rows, by, measured["rows"], tasks):
-        return Sequences(rows, by, order, blocks=None)
+        return Sequences(rows.repartition(*spread) if tasks > usual_tasks else rows, by, order, blocks=None)
     # The arrival number lets a boundary fall inside a run of identical rows. A retried task reads the
     # same files in the same order, so it gives every row the same number again.
-    ranged = rows.withColumn("_arrival", F.monotonically_increasing_id()).repartitionByRange(*by, *order, "_arrival")
+    arrived = rows.withColumn("_arrival", F.monotonically_increasing_id())
+    ranged = arrived.repartitionByRange(*spread, *order, "_arrival")
     ordered = ranged.drop("_arrival").sortWithinPartitions(*by, *order)
     placed = ordered.withColumns({BLOCK: F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
     return Sequences(materialize(placed), by, [POSITION], tasks)
