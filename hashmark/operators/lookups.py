@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashmark.functions.expressions import named, quoted
-from hashmark.runtime import fits_broadcast, materialize
+from hashmark.runtime import fits_broadcast, is_wide, materialize
 
 ALL_PARTITIONS = 2**31 - 1
 
@@ -63,7 +63,8 @@ def translate(rows: DataFrame, table: DataFrame, key: str, value: str, columns:
     """Look several columns up in one table; ``columns`` maps each to the name of its new ``value`` column.
 
     When the table is too large to broadcast, the distinct combinations of the columns are translated
-    first, so ``rows`` is shuffled once and not once per column.
+    first, so ``rows`` is shuffled once and not once per column. Wide rows then pass by a hash table of their
+    task's combinations, so that none of them is held for a sort.
     """
     # Grouping proves to Spark that keys are unique, so it drops any join whose value goes unused.
     pairs = table.groupBy(key).agg(F.max(value))
@@ -77,4 +78,7 @@ def translate(rows: DataFrame, table: DataFrame, key: str, value: str, columns:
         return translated(rows)
     combined = rows.withColumn("_combination", F.struct(*columns))
     combinations = combined.select("_combination").distinct().select("*", "_combination.*")
-    return lookup(combined, translated(combinations).drop(*columns), ["_combination"]).drop("_combination")
+    entries = translated(combinations).drop(*columns)
+    if is_wide(rows):
+        entries = entries.hint("shuffle_hash")
+    return lookup(combined, entries, ["_combination"]).drop("_combination")
